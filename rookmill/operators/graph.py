@@ -1,7 +1,7 @@
 """The link graph, prepared once for algorithms that pass over it many times."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rookmill.operators.joins import lookup
 from rookmill.operators.links import known_links
 from rookmill.operators.partitioning import shuffle_partitions
+from rookmill.session import settings
 from rookmill.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 BROADCAST_ROWS = 500_000
 # A vertex with more out-edges than this has them split into shards of about this size.
 SHARD_EDGES = 100_000
+MIN_PARTITION_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,6 @@ class LinkGraph:
     edge_count: int
     max_out_degree: int
 
-    @property
-    def is_small(self) -> bool:
-        return self.vertex_count + self.edge_count <= BROADCAST_ROWS
-
 
 def build_graph(documents: DataFrame, links: DataFrame, *attributes: str) -> LinkGraph:
     """Documents become vertices with the named columns; links with an unknown end are dropped."""
@@ -55,7 +53,7 @@ def mark_starts(documents: DataFrame, start_urls: DataFrame) -> DataFrame:
 
 
 class Messenger:
-    """Sends one message along each edge, as a join followed by an aggregate.
+    """Builds steps that send one message along each edge, as a join followed by an aggregate.
 
     Every vertex also has a route to itself that carries its state. A step therefore reads the
     previous state once and shuffles once, and several steps can run as one Spark job whose plan
@@ -66,41 +64,61 @@ class Messenger:
         self._routes = routes
         self._sharded = sharded
 
-    def gather(
-        self, state: DataFrame, message: Column, combine: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add ``inbox`` to each vertex: the combined ``message`` of the vertices linking to it."""
-        carried = [
-            F.expr(f"max(if(_own, `{name}`, NULL)) AS `{name}`")
-            for name in state.columns
-            if name != "id"
-        ]
-        if self._sharded:
-            shards = F.expr(f"explode(sequence(0, out_degree DIV {SHARD_EDGES}))")
-            sent = self._routes.join(state.withColumn("_shard", shards), ["id", "_shard"])
-        else:
-            sent = self._routes.join(state, "id")
+    def step(
+        self, carried: Sequence[str], message: Column, combine: Callable[[Column], Column]
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A function from a state to its ``id``, its ``carried`` columns and ``inbox``.
+
+        The inbox is the combined ``message`` of the vertices linking to a vertex.
+        """
+        receiver = F.expr("_receiver AS id")
+        kept = [F.expr(f"max(if(_own, `{name}`, NULL)) AS `{name}`") for name in carried]
         inbox = combine(F.when(F.expr("NOT _own"), message)).alias("inbox")
-        return sent.groupBy(F.expr("_receiver AS id")).agg(*carried, inbox)
+
+        def deliver(state: DataFrame) -> DataFrame:
+            if self._sharded:
+                shards = F.expr(f"explode(sequence(0, out_degree DIV {SHARD_EDGES}))")
+                sent = self._routes.join(state.withColumn("_shard", shards), ["id", "_shard"])
+            else:
+                sent = self._routes.join(state, "id")
+            return sent.groupBy(receiver).agg(*kept, inbox)
+
+        return deliver
 
 
 @contextmanager
 def messenger_for(graph: LinkGraph) -> Iterator[Messenger]:
-    """Lay out the edges for repeated use: broadcast if few, else partitioned and cached."""
+    """Lay out the edges for repeated use: broadcast if few, else partitioned and cached.
+
+    Sizes and hot keys are known here, so adaptive execution has nothing to find out. It is turned
+    off inside the block, where planning each step anew would take longer than running it.
+    """
+    spark = graph.edges.sparkSession
+    rows = graph.vertex_count + graph.edge_count
+    partitions = min(shuffle_partitions(spark), 2 + rows // MIN_PARTITION_ROWS)
+    fixed_plans = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
     routes = graph.edges.selectExpr("source_id AS id", "target_id AS _receiver", "false AS _own")
     routes = routes.union(graph.vertices.selectExpr("id", "id", "true"))
-    if graph.is_small:
-        yield Messenger(F.broadcast(routes))
+    if rows <= BROADCAST_ROWS:
+        with settings(spark, fixed_plans):
+            yield Messenger(F.broadcast(scratch.save(routes, "routes")))
         return
+
     sharded = graph.max_out_degree >= SHARD_EDGES
     if sharded:
         hubs = graph.vertices.where(F.col("out_degree") >= SHARD_EDGES).select("id", "out_degree")
-        shard = f"coalesce(pmod(xxhash64(_receiver), out_degree DIV {SHARD_EDGES} + 1), 0)"
-        routes = lookup(routes, hubs, "id", "left").selectExpr(*routes.columns, f"{shard} AS _shard")
+        shard = F.expr(f"coalesce(pmod(xxhash64(_receiver), out_degree DIV {SHARD_EDGES} + 1), 0)")
+        routes = lookup(routes, hubs, "id", "left").select(*routes.columns, shard.alias("_shard"))
     keys = ["id", "_shard"] if sharded else ["id"]
-    partitioned = routes.repartition(shuffle_partitions(routes.sparkSession), *keys)
-    cached = partitioned.sortWithinPartitions(*keys).persist()
+    cached = routes.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
-        yield Messenger(cached.hint("merge"), sharded)
+        cached.count()
+        with settings(spark, fixed_plans):
+            yield Messenger(cached.hint("merge"), sharded)
     finally:
         cached.unpersist()

@@ -95,9 +95,10 @@ def _follow_links(messenger: Messenger, ranks: DataFrame, damping: float, length
     """
     state = ranks.withColumnRenamed("pagerank", "walk0")
     for n in range(length):
-        arrived = messenger.gather(state, F.expr(f"walk{n} / out_degree"), F.sum)
+        carried = ["out_degree", *(f"walk{earlier}" for earlier in range(n + 1))]
+        deliver = messenger.step(carried, F.expr(f"walk{n} / out_degree"), F.sum)
         walk = f"{damping!r}D * coalesce(inbox, 0) AS walk{n + 1}"
-        state = arrived.selectExpr("* EXCEPT (inbox)", walk)
+        state = deliver(state).selectExpr("* EXCEPT (inbox)", walk)
     table = scratch.save(state, "walks")
     return _Walks(table, table.selectExpr(*[f"sum(walk{n})" for n in range(length + 1)]).first())
 

@@ -57,10 +57,11 @@ def run_program(
     next_state = [changes.get(name, F.col(name)).alias(name) for name in state.columns]
     steps, active = 0, graph.vertex_count
     with messenger_for(graph) as messenger:
+        deliver = messenger.step(state.drop("id").columns, message, program.combine)
         while active and steps != max_steps:
             previous = state
             for _ in range(min(steps_per_save, max_steps - steps if max_steps else steps_per_save)):
-                state = messenger.gather(state, message, program.combine).select(*next_state)
+                state = deliver(state).select(*next_state)
                 steps += 1
             state = scratch.save(state, "vertex-state")
             scratch.discard(previous)
