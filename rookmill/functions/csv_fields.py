@@ -14,13 +14,15 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 def split_fields(line: Column) -> Column:
     """Split at commas outside quotes, keeping the quotes. An unclosed quote runs to the end."""
     field_after_comma = F.lit(f',((?:"{_QUOTED_TEXT})?+[^,]*+)')
-    return F.regexp_extract_all(F.concat(F.lit(","), line), field_after_comma, 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), field_after_comma, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:
     """Remove the enclosing quotes of a field and turn each doubled quote into one."""
     inside = F.regexp_replace(field, f'\\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)
 
 
 def exact_integer(text: Column, data_type: str) -> Column:

@@ -15,5 +15,5 @@ def distinct_sketch(value: Column) -> Column:
 
 def set_fingerprint(*columns: str) -> Column:
     """Aggregate distinct rows into 128 bits that identify their set, whatever their order."""
-    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(28)")) for seed in (1, 2)]
-    return F.unhex(F.md5(F.concat_ws(" ", *sums)))
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *columns))) for seed in (1, 2)]
+    return F.concat_ws("-", *halves)

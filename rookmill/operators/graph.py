@@ -65,7 +65,11 @@ class Messenger:
         self._sharded = sharded
 
     def step(
-        self, carried: Sequence[str], message: Column, combine: Callable[[Column], Column]
+        self,
+        carried: Sequence[str],
+        message: Column,
+        combine: Callable[[Column], Column],
+        inbox: str = "inbox",
     ) -> Callable[[DataFrame], DataFrame]:
         """A function from a state to its ``id``, its ``carried`` columns and ``inbox``.
 
@@ -73,7 +77,7 @@ class Messenger:
         """
         receiver = F.expr("_receiver AS id")
         kept = [F.expr(f"max(if(_own, `{name}`, NULL)) AS `{name}`") for name in carried]
-        inbox = combine(F.when(F.expr("NOT _own"), message)).alias("inbox")
+        received = combine(F.when(F.expr("NOT _own"), message)).alias(inbox)
 
         def deliver(state: DataFrame) -> DataFrame:
             if self._sharded:
@@ -81,7 +85,7 @@ class Messenger:
                 sent = self._routes.join(state.withColumn("_shard", shards), ["id", "_shard"])
             else:
                 sent = self._routes.join(state, "id")
-            return sent.groupBy(receiver).agg(*kept, inbox)
+            return sent.groupBy(receiver).agg(*kept, received)
 
         return deliver
 

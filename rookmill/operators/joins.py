@@ -25,7 +25,7 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
+        .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
 

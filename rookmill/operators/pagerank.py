@@ -93,12 +93,15 @@ def _follow_links(messenger: Messenger, ranks: DataFrame, damping: float, length
 
     The jumps depend on a total over all vertices, which would force a job for every iteration.
     """
+
+    def damped_sum(shares: Column) -> Column:
+        return damping * F.coalesce(F.sum(shares), F.lit(0.0))
+
     state = ranks.withColumnRenamed("pagerank", "walk0")
     for n in range(length):
         carried = ["out_degree", *(f"walk{earlier}" for earlier in range(n + 1))]
-        deliver = messenger.step(carried, F.expr(f"walk{n} / out_degree"), F.sum)
-        walk = f"{damping!r}D * coalesce(inbox, 0) AS walk{n + 1}"
-        state = deliver(state).selectExpr("* EXCEPT (inbox)", walk)
+        share = F.expr(f"walk{n} / out_degree")
+        state = state.transform(messenger.step(carried, share, damped_sum, f"walk{n + 1}"))
     table = scratch.save(state, "walks")
     return _Walks(table, table.selectExpr(*[f"sum(walk{n})" for n in range(length + 1)]).first())
 

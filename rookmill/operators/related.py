@@ -6,7 +6,9 @@ work is linear in the documents. A partner that is similar only through many lig
 missed; copies never are, because documents with equal weights are searched as one class.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.functions.sketches import set_fingerprint
@@ -24,45 +26,63 @@ def related_documents(
     ``effort`` is how many of its heaviest words a document looks up, and how many of its heaviest
     holders each word offers. More effort misses fewer partners.
     """
-    weights = index.weighted()
-    members = weights.groupBy("doc_id").agg(
-        set_fingerprint("word", "weight").alias("class"), F.expr("sqrt(sum(weight * weight)) AS norm")
-    )
-    members = scratch.save(members, "classes")
+    vectors = scratch.save(_vectors(index), "vectors")
+    members = vectors.select("class", "id")
     # Ties go to the smallest id, so only the first few of a class can be anyone's partner.
-    stand_ins = scratch.save(top_k(members, "class", ["doc_id"], k + 1, "place"), "stand-ins")
-    leaders = stand_ins.where("place = 1").drop("place")
-    vectors = lookup(weights, leaders, "doc_id").selectExpr(
-        "doc_id", "word", "weight / norm AS unit", "df"
-    )
-    vectors = scratch.save(vectors, "vectors")
-
-    cosines = _cosines(_propose(vectors, 2 * k, effort), vectors)
-    both_ways = cosines.selectExpr("stack(2, a, b, b, a) AS (a, b)", "similarity")
-    with_copies = both_ways.union(leaders.selectExpr("doc_id", "doc_id", "1D"))
-    similar = with_copies.where(F.col("similarity") >= min_similarity)
-    similar = lookup(similar, leaders.selectExpr("doc_id AS a", "class"), "a")
-    similar = lookup(similar, leaders.selectExpr("doc_id AS b", "class AS related_class"), "b")
-    offers = lookup(
-        similar, stand_ins.selectExpr("class AS related_class", "doc_id AS related_id"), "related_class"
+    firsts = top_k(members, "class", ["id"], k + 1, "place").groupBy("class")
+    classes = firsts.agg(F.min("id").alias("id"), F.collect_list("id").alias("stand_ins"))
+    classes = scratch.save(classes, "classes")
+    leaders = vectors.join(classes.drop("class"), "id")
+
+    pairs = _propose(leaders, 2 * k, effort)
+    for side in "ab":
+        pairs = lookup(pairs, leaders.selectExpr(f"id AS {side}", f"struct(*) AS of_{side}"), side)
+    both_ways = "array(struct(of_a.class, of_b.stand_ins), struct(of_b.class, of_a.stand_ins))"
+    offers = (
+        pairs.withColumn("similarity", _cosine("of_a", "of_b"))
+        .selectExpr(f"inline({both_ways})", "similarity")
+        .union(classes.selectExpr("class", "stand_ins", "1D"))
+        .where(F.col("similarity") >= min_similarity)
+        .selectExpr("class", "explode(stand_ins) AS related_id", "similarity")
     )
 
     order = best_first("similarity", "related_id")
     best_offers = top_k(offers, "class", order, k + 1, "place").drop("place")
-    partners = lookup(members.selectExpr("doc_id AS id", "class"), best_offers, "class")
-    best = top_k(partners.where("id != related_id"), "id", order, k, "place")
+    partners = lookup(members, best_offers, "class").where("id != related_id")
+    best = top_k(partners, "id", order, k, "place")
     return best.select("id", "related_id", "similarity", "place")
 
 
+def _vectors(index: Index) -> DataFrame:
+    """One row for each document: hashed ``words`` and their ``units``, the weights over the norm.
+
+    A word that no other document holds adds to the norm and the class but needn't be listed.
+    """
+    shared = "FILTER (WHERE df > 1)"
+    gathered = (
+        index.weighted()
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(
+            set_fingerprint("word", "weight").alias("class"),
+            F.expr(f"collect_list(xxhash64(word)) {shared} AS words"),
+            F.expr(f"collect_list(weight) {shared} AS weights"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+        )
+    )
+    units = "transform(weights, weight -> weight / norm) AS units"
+    return gathered.selectExpr("doc_id AS id", "class", "words", units)
+
+
 def _propose(vectors: DataFrame, per_document: int, effort: int) -> DataFrame:
     """Unordered pairs ``(a, b)`` with the most promising overlap in heavy words."""
-    shared = vectors.where("df > 1")
-    heavy_words = top_k(shared, "doc_id", [F.desc("unit"), "word"], effort, "place")
-    heavy_holders = top_k(shared, "word", [F.desc("unit"), "doc_id"], effort, "place")
+    heaviest = f"slice(sort_array(arrays_zip(units, words), false), 1, {effort})"
+    heavy = scratch.save(vectors.selectExpr("id", f"inline({heaviest}) AS (unit, word)"), "heavy")
+    holders = top_k(heavy, "word", [F.desc("unit"), "id"], effort, "place")
     overlaps = (
         lookup(
-            heavy_words.selectExpr("word", "doc_id AS a", "unit AS unit_a"),
-            heavy_holders.selectExpr("word", "doc_id AS b", "unit AS unit_b"),
+            heavy.selectExpr("word", "id AS a", "unit AS unit_a"),
+            holders.selectExpr("word", "id AS b", "unit AS unit_b"),
             "word",
         )
         .where("a != b")
@@ -73,7 +93,14 @@ def _propose(vectors: DataFrame, per_document: int, effort: int) -> DataFrame:
     return best.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    words = lookup(pairs, vectors.selectExpr("doc_id AS a", "word", "unit AS unit_a"), "a")
-    shared = lookup(words, vectors.selectExpr("doc_id AS b", "word", "unit AS unit_b"), ["b", "word"])
-    return shared.groupBy("a", "b").agg(F.expr("least(sum(unit_a * unit_b), 1) AS similarity"))
+def _cosine(a: str, b: str) -> Column:
+    def dot(words_a, units_a, words_b, units_b) -> float:
+        _, in_a, in_b = np.intersect1d(words_a, words_b, assume_unique=True, return_indices=True)
+        return min(units_a[in_a] @ units_b[in_b], 1.0)
+
+    @F.pandas_udf("double")
+    def dots(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(dot, *columns), dtype=float)
+
+    # The marker keeps Spark from repeating the call in the filter on its result.
+    return dots.asNondeterministic()(f"{a}.words", f"{a}.units", f"{b}.words", f"{b}.units")

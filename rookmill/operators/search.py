@@ -143,7 +143,7 @@ class _Bags:
             "bag_id", "depth", "word", "occurrences AS repeats", "df", "idf"
         )
         terms = scratch.save(terms, "terms")
-        postings = index.weighted(terms.select("word", "idf").distinct())
+        postings = index.weighted_for(terms.select("word", "idf").distinct())
         return cls(lookup(queries, bags.drop("depth"), "bag"), terms.drop("idf"), postings)
 
     def hand_out(self, hits: DataFrame) -> DataFrame:

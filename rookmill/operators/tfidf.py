@@ -17,6 +17,12 @@ from rookmill.operators.ordering import best_first, number_rows, top_k
 from rookmill.operators.partitioning import spread
 from rookmill.sources import scratch
 
+# A word is broadcast if it has one in this many of all postings, so at most this many words are.
+MAX_BROADCAST_WORDS = 500_000
+MAX_BROADCAST_LETTERS = 32
+
+_WEIGHT = "coalesce(fixed_weight, tf * idf)"
+
 
 @dataclass(frozen=True)
 class Index:
@@ -32,10 +38,23 @@ class Index:
     def words(self) -> DataFrame:
         return with_idf(self.word_stats, self.size)
 
-    def weighted(self, words: DataFrame | None = None) -> DataFrame:
-        """The postings with ``df``, ``idf`` and ``weight``, for all ``words()`` or some of them."""
-        joined = lookup(self.postings, self.words() if words is None else words, "word")
-        return joined.withColumn("weight", F.expr("coalesce(fixed_weight, tf * idf)"))
+    def weighted(self) -> DataFrame:
+        """All postings with their ``df``, ``idf`` and ``weight``.
+
+        Most postings belong to a few frequent words. Those words are broadcast, so their postings
+        aren't shuffled at all, and none of the words that are left can be a hot key.
+        """
+        words = self.words()
+        least_df = self.postings.selectExpr(f"count(*) / {MAX_BROADCAST_WORDS}").scalar()
+        is_frequent = (F.col("df") >= least_df) & (F.length("word") <= MAX_BROADCAST_LETTERS)
+        frequent = F.broadcast(words.where(is_frequent))
+        rest = self.postings.join(frequent, "word", "left_anti")
+        joined = self.postings.join(frequent, "word").unionByName(lookup(rest, words, "word"))
+        return joined.withColumn("weight", F.expr(_WEIGHT))
+
+    def weighted_for(self, words: DataFrame) -> DataFrame:
+        """The postings of some ``(word, idf)`` rows, with their ``weight``."""
+        return lookup(self.postings, words, "word").withColumn("weight", F.expr(_WEIGHT))
 
 
 def count_words(rows: DataFrame, tokens: str, *keep: str) -> DataFrame:
@@ -86,7 +105,8 @@ def word_statistics(documents: DataFrame) -> DataFrame:
 def index_documents(documents: DataFrame) -> Index:
     """A throwaway index of ``documents``. Their texts are read once, into the scratch folder."""
     postings = scratch.save(term_frequencies(documents).drop("occurrences"), "postings")
-    return Index(postings, document_frequencies(postings), documents.count())
+    word_stats = scratch.save(document_frequencies(postings), "word-stats")
+    return Index(postings, word_stats, documents.count())
 
 
 def new_words(vocabulary: DataFrame, postings: DataFrame) -> DataFrame:
@@ -94,8 +114,10 @@ def new_words(vocabulary: DataFrame, postings: DataFrame) -> DataFrame:
     (last_id,) = vocabulary.agg(F.max("word_id")).first()
     unseen = (
         postings.groupBy("word")
-        .agg(F.expr("min(struct(doc_id, first_position)) AS first"))
-        .selectExpr("word", "first.doc_id AS first_doc_id", "first.first_position")
+        .agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.min_by("first_position", "doc_id").alias("first_position"),
+        )
         .join(vocabulary, "word", "left_anti")
     )
     return number_rows(unseen, ["first_doc_id", "first_position"], "word_id", (last_id or 0) + 1)

@@ -70,6 +70,7 @@ def open_fetch_log(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, {"fetches": FETCHES})
 
 
+@scratch.discarding()
 def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch the URLs that ``store`` has no answer for, and return the answers to all of ``urls``.
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.operators import tfidf
+from rookmill.sources import scratch
 from rookmill.sources.store import Change, Snapshot, Store
 
 Statistics = Literal["corpus", "batch"]
 
 
+@scratch.discarding()
 def build_index(
     corpus: Store, statistics: Statistics = "corpus", include_pending: bool = True
 ) -> None:
@@ -35,6 +37,7 @@ def build_index(
             _mark_indexed(change)
 
 
+@scratch.discarding()
 def update_index(corpus: Store) -> None:
     """Add the waiting documents to the index, reading no other text, and mark them as indexed."""
     if "statistics" not in corpus.snapshot().notes:

@@ -49,6 +49,7 @@ def load_corpus(
     return Added(added_documents, added_links)
 
 
+@scratch.discarding()
 def ingest_documents(store: Store, fetches: DataFrame) -> DataFrame:
     """Add a document for each fetched page whose URL is new, and return those documents."""
     with store.change() as change:
@@ -59,6 +60,7 @@ def ingest_documents(store: Store, fetches: DataFrame) -> DataFrame:
         return change.append("documents", new_documents(stored, parsed, ["fetch_id"]))
 
 
+@scratch.discarding()
 def ingest_fetches(store: Store, fetches: DataFrame) -> Added:
     """Add the new documents, and the links of all fetched pages, in whatever order they came."""
     with store.change() as change:

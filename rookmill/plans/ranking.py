@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rookmill.operators import pagerank
 from rookmill.operators.documents import with_ranks
 from rookmill.operators.graph import LinkGraph, build_graph
+from rookmill.sources import scratch
 from rookmill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,7 @@ def write_ranks(corpus: Store, ranks: DataFrame) -> int:
     return updated
 
 
+@scratch.discarding()
 def rank_by_power_iteration(
     corpus: Store,
     damping: float = pagerank.DAMPING,
@@ -33,6 +35,7 @@ def rank_by_power_iteration(
     return result.changes
 
 
+@scratch.discarding()
 def rank_by_vertex_program(
     corpus: Store,
     damping: float = pagerank.DAMPING,

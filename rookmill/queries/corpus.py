@@ -7,19 +7,8 @@ from rookmill.operators import documents, tfidf
 from rookmill.operators.joins import lookup
 from rookmill.plans import indexing, ingest, ranking, search_engine
 from rookmill.sources import scratch
-from rookmill.sources.corpus import open_corpus
-from rookmill.sources.store import Store
-from rookmill.sources.tables import read_table, table_path
-
-
-def existing_corpus(spark: SparkSession, data_dir: str) -> Store:
-    """A corpus in the scratch folder that starts from ``corpus_docs`` and ``doc_links``."""
-    return open_corpus(
-        spark,
-        scratch.new_folder(spark, "corpus"),
-        documents=table_path(data_dir, "corpus_docs"),
-        links=table_path(data_dir, "doc_links"),
-    )
+from rookmill.sources.corpus import open_corpus, scratch_corpus
+from rookmill.sources.tables import read_table
 
 
 def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +26,7 @@ def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after the fetched pages with new URLs have been added."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     before = corpus.read("documents")
     added = ingest.ingest_documents(corpus, read_table(spark, data_dir, "page_fetches"))
     return _old_and_new(before, added)
@@ -45,7 +34,7 @@ def documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after the links of the fetched pages have been merged into it."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     before = corpus.read("links")
     added = ingest.ingest_fetches(corpus, read_table(spark, data_dir, "page_fetches"))
     return _old_and_new(before, added.links)
@@ -53,7 +42,7 @@ def link_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents after a feed of ranks has been applied; unlisted ones keep their rank."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     ranks = documents.latest_ranks(read_table(spark, data_dir, "rank_updates"))
     ranking.write_ranks(corpus, ranks)
     listed = corpus.read("documents").join(ranks.selectExpr("id", "true AS updated"), "id", "left")
@@ -62,7 +51,7 @@ def pagerank_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's share of the index and its rank after a refresh with the fetched pages."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus, include_pending=False)
     search_engine.refresh(corpus, read_table(spark, data_dir, "page_fetches"))
     refreshed = corpus.snapshot()
@@ -82,7 +71,7 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that wait for indexing; the stored table then marks them as indexed."""
-    return indexing.take_pending(existing_corpus(spark, data_dir))
+    return indexing.take_pending(scratch_corpus(spark, data_dir))
 
 
 def document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookmill.operators import cocitation, components, links, pagerank, vertex_programs
 from rookmill.operators.graph import LinkGraph, build_graph, mark_starts
 from rookmill.plans import ranking
-from rookmill.queries.corpus import existing_corpus
+from rookmill.sources.corpus import scratch_corpus
 from rookmill.sources.tables import read_table
 
 
@@ -78,14 +78,14 @@ def pagerank_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_power_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Iterate PageRank until it converges, write it to the documents and read it back."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     changes = ranking.rank_by_power_iteration(corpus)
     return corpus.read("documents").select("id", "pagerank", F.lit(len(changes)).alias("rounds"))
 
 
 def pagerank_vertex_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute PageRank as a vertex program, write it to the documents and read it back."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     ranking.rank_by_vertex_program(corpus)
     return corpus.read("documents").select("id", "pagerank")
 

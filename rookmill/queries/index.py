@@ -7,7 +7,7 @@ from rookmill.functions.text import tokenize
 from rookmill.operators import related, tfidf
 from rookmill.operators.partitioning import spread
 from rookmill.plans import indexing
-from rookmill.queries.corpus import existing_corpus
+from rookmill.sources.corpus import scratch_corpus
 from rookmill.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word ids in order of first appearance, before and after the waiting documents are added."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus, include_pending=False)
     old_words = corpus.read("words").count()
     indexing.update_index(corpus)
@@ -41,7 +41,7 @@ def vocabulary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the index of the whole corpus, and read its postings back."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus)
     postings = indexing.read_index(corpus.snapshot()).weighted()
     return postings.select("doc_id", "word", "tf", "df", "weight")
@@ -49,7 +49,7 @@ def index_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the waiting documents are added with weights from their own batch."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus, statistics="batch", include_pending=False)
     indexing.update_index(corpus)
     postings = indexing.read_index(corpus.snapshot()).weighted()
@@ -58,7 +58,7 @@ def index_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_reweight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the waiting documents are added, with all weights as in a full rebuild."""
-    corpus = existing_corpus(spark, data_dir)
+    corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus, include_pending=False)
     indexing.update_index(corpus)
     postings = indexing.read_index(corpus.snapshot()).weighted()

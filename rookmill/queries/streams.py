@@ -1,15 +1,12 @@
 """Queries that follow a table as a stream until it has caught up, and return the stored result."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rookmill.operators import tfidf
 from rookmill.plans import indexing
-from rookmill.queries.corpus import existing_corpus
 from rookmill.queries.linear_algebra import FEATURES, LABEL
 from rookmill.sources import scratch
-from rookmill.sources.corpus import open_corpus
+from rookmill.sources.corpus import open_corpus, scratch_corpus
 from rookmill.sources.tables import read_table, stream_table
 from rookmill.streaming import corpus, games, regression, search
 
@@ -30,7 +27,7 @@ def stream_upsets_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that arriving fetches add to the corpus."""
-    store = existing_corpus(spark, data_dir)
+    store = scratch_corpus(spark, data_dir)
     corpus.follow_fetches(stream_table(spark, data_dir, "page_fetches"), store).awaitTermination()
     added = store.read("streamed_pages").join(store.read("documents"), ["id", "url"])
     return added.select("url", "fetch_id", "title", "content", "id")
@@ -55,7 +52,6 @@ def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of arriving search requests, each answered exactly once."""
     documents = read_table(spark, data_dir, "corpus_docs")
     index = tfidf.index_documents(documents)
-    index = replace(index, word_stats=scratch.save(index.word_stats, "word-stats"))
     store = search.open_answers(spark, scratch.new_folder(spark, "answers"))
     requests = stream_table(spark, data_dir, "search_log")
     search.follow_requests(requests, index, documents, store).awaitTermination()

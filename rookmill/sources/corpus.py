@@ -2,8 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from rookmill.sources import scratch
 from rookmill.sources.schemas import DOCUMENTS, LINKS
 from rookmill.sources.store import Store
+from rookmill.sources.tables import table_path
 
 TABLES = {
     "documents": DOCUMENTS,
@@ -31,3 +33,13 @@ def open_corpus(
             if location and not change.tables[table]:
                 change.attach(table, location)
     return store
+
+
+def scratch_corpus(spark: SparkSession, data_dir: str) -> Store:
+    """A corpus in the scratch folder that starts from a data folder's documents and links."""
+    return open_corpus(
+        spark,
+        scratch.new_folder(spark, "corpus"),
+        documents=table_path(data_dir, "corpus_docs"),
+        links=table_path(data_dir, "doc_links"),
+    )

@@ -5,6 +5,9 @@ known size, which lets Spark choose the right join for it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rookmill.sources import filesystem
 
 _saved_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_saved_in_block: ContextVar[list[DataFrame]] = ContextVar("saved_in_block")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,6 +43,7 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     frame.write.parquet(folder)
     saved = spark.read.schema(frame.schema).parquet(folder)
     _saved_in[saved] = folder
+    _saved_in_block.get([]).append(saved)
     return saved
 
 
@@ -48,3 +53,16 @@ def discard(frame: DataFrame) -> None:
     if folder:
         files, location = filesystem.locate(frame.sparkSession, folder)
         files.delete(location, True)
+
+
+@contextmanager
+def discarding() -> Iterator[None]:
+    """Discard all tables saved inside the block when it ends. For work that stores its result."""
+    saved: list[DataFrame] = []
+    token = _saved_in_block.set(saved)
+    try:
+        yield
+    finally:
+        _saved_in_block.reset(token)
+        for frame in saved:
+            discard(frame)

@@ -148,9 +148,9 @@ class Change(Snapshot):
         folders = self.tables.get(table, [])
         if not folders:
             return []
-        holder = F.regexp_extract("_metadata.file_path", f"({_OWN_FOLDER})/[^/]+$", 1)
-        holders = choose(self.read(table).withColumn("_holder", holder)).select("_holder")
-        found = {name for (name,) in holders.distinct().collect()}
+        files = choose(self.read(table).withColumn("_file", F.col("_metadata.file_path")))
+        holder = F.regexp_extract("_file", f"/({_OWN_FOLDER})/[^/]+$", 1)
+        found = set(files.select("_file").distinct().agg(F.collect_set(holder)).first()[0])
         in_attached = not found.issubset(folders)
         taken = [name for name in folders if (name in found if _is_own(name) else in_attached)]
         self.tables[table] = [name for name in folders if name not in taken]

@@ -17,17 +17,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its fixed schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Follow an input table as a stream in which each new Parquet file is a delivery."""
+def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Scan Parquet data anywhere that has the schema of the named input table."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(location)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow an input table as a stream."""
     # The file source refuses the path of a single file but accepts a pattern that matches only it.
-    pattern = re.sub(r"t$", "[t]", table_path(data_dir, name))
+    return stream_as(spark, re.sub(r"t$", "[t]", table_path(data_dir, name)), name)
+
+
+def stream_as(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """Follow a folder in which each new Parquet file delivers rows of the named input table."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

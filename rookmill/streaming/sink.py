@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rookmill.sources import filesystem
+from rookmill.sources import filesystem, scratch
 from rookmill.sources.store import Change, Store
 
 
@@ -29,7 +29,7 @@ def start_into_store(
         raise RuntimeError(f"cannot resume: the checkpoint {checkpoint} is gone")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with store.change() as change:
+        with scratch.discarding(), store.change() as change:
             if number > change.notes.get(progress, -1):
                 apply(change, batch)
                 change.notes[progress] = number

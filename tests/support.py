@@ -2,15 +2,20 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rookmill.sources import filesystem
 from rookmill.sources.schemas import INPUT_TABLES
 from rookmill.sources.tables import small_table, table_path
 
@@ -20,6 +25,38 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return small_table(spark, rows, INPUT_TABLES[name])
 
 
+def documents_of(spark: SparkSession, contents: dict[int, str | None], **values) -> DataFrame:
+    """Documents with the given texts. ``values`` maps a column to its values by id."""
+    rank, indexed = values.get("pagerank", {}), values.get("indexed", {})
+    rows = [
+        (key, f"https://e.test/{key}", f"T{key}", text, rank.get(key, 1.0), indexed.get(key, False))
+        for key, text in contents.items()
+    ]
+    return table(spark, "corpus_docs", rows)
+
+
+def fetch(fetch_id: int, path: str, *targets: str, text: str = "", status: int | None = 200) -> tuple:
+    """A row of ``page_fetches`` for a page on ``e.test`` that links to other paths there."""
+    anchors = "".join(f'<a href="/{target}"></a>' for target in targets)
+    html = f"<title>{path}</title><body>{text}{anchors}</body>"
+    return fetch_id, f"https://e.test/{path}", datetime(2025, 1, 1), status, html
+
+
+@contextmanager
+def stopping_before_commit(number: int = 1):
+    """Expect the block to die just before its ``number``-th change to a store becomes visible."""
+    commits, publish = count(1), filesystem.publish_text
+
+    def publish_or_stop(*arguments) -> None:
+        if next(commits) == number:
+            raise InterruptedError("stopped on purpose")
+        publish(*arguments)
+
+    with patch.object(filesystem, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(frame.collect())
 
