@@ -20,9 +20,9 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove the enclosing quotes of a field and turn each doubled quote into one."""
-    inside = F.regexp_replace(field, f'\\A"({_QUOTED_TEXT})"?', "$1")
-    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+    inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def exact_integer(text: Column, data_type: str) -> Column:

@@ -9,7 +9,9 @@ STOP_WORDS = """
     in is may might must of on or shall should the to was were will with would
 """.split()
 
-_WORD = r"(?<![\p{L}\p{N}_])[a-z]{2,}+(?![\p{L}\p{N}_])"
+# Java looks behind by whole code points only if the pattern spells out one beyond 16 bits.
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}]"
+_WORD = f"(?<!{_WORD_CHARACTER})[a-z]{{2,}}+(?!{_WORD_CHARACTER})"
 
 
 def tokenize(text: Column | str) -> Column:

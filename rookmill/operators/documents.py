@@ -10,7 +10,7 @@ from rookmill.operators.pages import link_pairs
 # The rank of a document that has never been ranked.
 UNRANKED = 1.0
 
-# A corpus is usable with more documents than the first number and crawled with more than the second.
+# Numbers of documents above which a corpus counts as usable and as crawled.
 USABLE_ABOVE = 5
 CRAWLED_ABOVE = 10
 

@@ -40,9 +40,8 @@ def adjacency(documents: DataFrame, links: DataFrame) -> DataFrame:
     return (
         target_lists(documents.select("id"), edges)
         .join(in_degrees, "id", "left")
-        .selectExpr(
-            "id", "targets", "bigint(size(targets)) AS out_degree", "coalesce(count, 0) AS in_degree"
-        )
+        .fillna({"count": 0})
+        .selectExpr("id", "targets", "bigint(size(targets)) AS out_degree", "count AS in_degree")
     )
 
 

@@ -147,7 +147,7 @@ def approximate(graph: LinkGraph, max_error: float = 0.02, damping: float = DAMP
 
 
 def single_step(graph: LinkGraph, damping: float = DAMPING) -> DataFrame:
-    """Scale the vertices' ``pagerank`` attribute to ``old_rank`` and iterate once to ``new_rank``."""
+    """Scale the attribute ``pagerank`` to ``old_rank`` and iterate once to ``new_rank``."""
     size = max(graph.vertex_count, 1)
     total, dangling_total, dangling_count = graph.vertices.selectExpr(
         "sum(pagerank)", "sum(if(out_degree = 0, pagerank, 0))", "count_if(out_degree = 0)"

@@ -150,8 +150,8 @@ def _without_affordable_misses(
 ) -> DataFrame:
     """Drop the tails that cost most for each hit they might improve, as far as the misses allow."""
     demand = scratch.save(requests.groupBy("bag_id", "top_k").count(), "demand")
-    fewest_matches = terms.groupBy("bag_id").agg(F.max("df").alias("df"))
-    (hits,) = demand.join(fewest_matches, "bag_id").selectExpr("sum(count * least(top_k, df))").first()
+    matches = demand.join(terms.groupBy("bag_id").agg(F.max("df").alias("at_least")), "bag_id")
+    (hits,) = matches.selectExpr("sum(count * least(top_k, at_least))").first()
 
     bags = tails.groupBy("bag_id", "ceiling").agg(F.sum("df").alias("cost"))
     certain = (

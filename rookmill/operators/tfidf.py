@@ -130,7 +130,7 @@ def keywords(index: Index, k: int = 5) -> DataFrame:
 
 
 def estimate_vocabulary(documents: DataFrame) -> DataFrame:
-    """Exact documents and tokens, and estimated words, for the indexed, pending and all documents."""
+    """Exact documents and tokens, and estimated words, of indexed, pending and all documents."""
     tokens = spread(documents.select("indexed", "content")).select(
         "indexed", F.posexplode_outer(tokenize("content")).alias("place", "word")
     )

@@ -51,13 +51,10 @@ def as_counters(counts: DataFrame) -> DataFrame:
 
 def with_verdict(counts: DataFrame) -> DataFrame:
     """Add both forfeit percentages and, if any game is a forfeit, their ratio and the verdict."""
+    among_upsets = divide_or_zero(100 * F.col("upset_time_forfeit"), "upset_total")
+    overall = divide_or_zero(100 * F.col("total_time_forfeit"), "total_games")
     return (
-        counts.withColumns(
-            {
-                "upset_percentage": divide_or_zero(100 * F.col("upset_time_forfeit"), "upset_total"),
-                "total_percentage": divide_or_zero(100 * F.col("total_time_forfeit"), "total_games"),
-            }
-        )
+        counts.withColumns({"upset_percentage": among_upsets, "total_percentage": overall})
         .withColumn("ratio", F.try_divide("upset_percentage", "total_percentage"))
         .withColumn("hypothesis_confirmed", F.col("ratio") > 1)
     )

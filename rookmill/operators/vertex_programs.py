@@ -48,7 +48,7 @@ def run_program(
     active vertices. Steps after the last vertex has halted change nothing.
     """
     runs = F.expr("active OR inbox IS NOT NULL" if program.wake else "active")
-    changes = {name: F.when(runs, new).otherwise(F.col(name)) for name, new in program.update.items()}
+    changes = {c: F.when(runs, new).otherwise(F.col(c)) for c, new in program.update.items()}
     changes["active"] = runs & ~F.coalesce(program.halt, F.lit(False))
     changes["step"] = F.expr("step + 1")
     message = F.when(F.col("active"), program.message) if program.wake else program.message

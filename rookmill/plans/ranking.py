@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def write_ranks(corpus: Store, ranks: DataFrame) -> int:
-    """Store ``(id, pagerank)`` rows, ignoring unknown ids; return the number of updated documents."""
+    """Store ``(id, pagerank)`` rows, ignoring unknown ids; count the updated documents."""
     with corpus.change() as change:
         documents = change.replace("documents", with_ranks(change.read("documents"), ranks))
         updated = documents.join(ranks, "id", "left_semi").count()

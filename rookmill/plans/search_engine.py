@@ -46,12 +46,12 @@ def build(
         actions[stage]()
     if last_stage == STAGES[-1]:
         for best in documents.top_ranked(corpus.read("documents"), REPORTED_DOCUMENTS).collect():
-            log.info("place %d: %s (%s), rank %.6f", best.place, best.title, best.url, best.pagerank)
+            log.info("%d. %s (%s), rank %.6f", best.place, best.title, best.url, best.pagerank)
     return missing
 
 
 def refresh(corpus: Store, fetches: DataFrame) -> None:
-    """Merge a new batch of fetches, index what waits and rank again. Safe to repeat after a stop."""
+    """Merge new fetches, index what waits and rank again. Safe to repeat after a stop."""
     ingest.ingest_fetches(corpus, fetches)
     indexing.update_index(corpus)
     ranking.rank_by_vertex_program(corpus)

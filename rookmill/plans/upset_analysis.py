@@ -59,8 +59,8 @@ def summarize_upsets(spark: SparkSession, table_location: str, gap: int = UPSET_
 def validate_lines(lines: DataFrame, output_folder: str) -> Screened:
     """Save the needed fields of valid export lines, and the others whole with their reason."""
     checked = game_lines.check_lines(spread(game_lines.data_lines(lines)))
-    evidence = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
-    valid, rejected = write_screened(checked.withColumn("line_text", evidence), output_folder, "lines")
+    slim = checked.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text")))
+    valid, rejected = write_screened(slim, output_folder, "lines")
     return Screened(
         valid.select("file_path", "line_no", *game_lines.FIELD_POSITIONS),
         rejected.select("file_path", "line_no", "reject_reason", "line_text"),

@@ -1,4 +1,4 @@
-"""The corpus queries in DuckDB SQL, over views named after the input tables."""
+"""The corpus queries in DuckDB SQL, over views of the input tables."""
 
 from rookmill.queries.index_sql import INDEX
 

@@ -1,4 +1,4 @@
-"""The game queries in DuckDB SQL, over views named after the input tables."""
+"""The game queries in DuckDB SQL, over views of the input tables."""
 
 
 def _flagged(games: str) -> str:

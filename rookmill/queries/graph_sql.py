@@ -1,4 +1,4 @@
-"""The graph queries that need no iteration in DuckDB SQL, over views named after the input tables."""
+"""The graph queries that need no iteration in DuckDB SQL, over views of the input tables."""
 
 _GRAPH = """
 edges AS (

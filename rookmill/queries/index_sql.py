@@ -1,4 +1,4 @@
-"""The index queries in DuckDB SQL, over views named after the input tables."""
+"""The index queries in DuckDB SQL, over views of the input tables."""
 
 from rookmill.functions.text import STOP_WORDS
 

@@ -1,4 +1,4 @@
-"""The matrix products and regression sums in DuckDB SQL, over views named after the input tables."""
+"""The matrix products and regression sums in DuckDB SQL, over views of the input tables."""
 
 _CELLS = """
 placed AS (

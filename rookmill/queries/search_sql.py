@@ -1,10 +1,10 @@
-"""The search queries in DuckDB SQL, over views named after the input tables."""
+"""The search queries in DuckDB SQL, over views of the input tables."""
 
 from rookmill.queries.index_sql import INDEX, tokens_of
 
 _SEARCH = f"""
 {INDEX},
-requests AS (SELECT *, {tokens_of("query_text")} AS tokens FROM (SELECT DISTINCT * FROM search_log)),
+requests AS (SELECT DISTINCT *, {tokens_of("query_text")} AS tokens FROM search_log),
 terms AS (
     SELECT query_id, query_text, asked_at, unnest(tokens) AS word,
            generate_subscripts(tokens, 1)::INT AS token_no

@@ -52,7 +52,7 @@ def open_link_graph(spark: SparkSession, path: str) -> Store:
 
 
 def follow_links(fetches: DataFrame, graph: Store, every: str | None = None) -> StreamingQuery:
-    """Grow the table ``edges``. A link waits in ``unresolved`` until its target has been fetched."""
+    """Grow the table ``edges``. A link waits in ``unresolved`` until its target is fetched."""
 
     def add_links(change: Change, batch: DataFrame) -> None:
         good = pages.screen_fetches(batch).where("reject_reason IS NULL")

@@ -1 +1 @@
-"""Plain single-machine versions of the jobs, written for clarity, to compare Spark's results with."""
+"""Plain single-machine versions of the jobs, to compare Spark's results with."""

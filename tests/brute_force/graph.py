@@ -42,7 +42,7 @@ class Graph:
         return {vertex: value / total for vertex, value in values.items()}
 
     def settle(self, values: dict, improve) -> tuple[dict, dict[int, int]]:
-        """Apply ``improve`` to all vertices at once until nothing changes; also tell when it last did."""
+        """The values once ``improve`` changes none of them, and each one's last changing step."""
         changed_at = dict.fromkeys(values, 0)
         for step in count(1):
             better = {v: new for v in values if (new := improve(values, v)) != values[v]}

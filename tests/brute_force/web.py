@@ -108,7 +108,8 @@ def reach(pages: dict[str, tuple[int, Page]], start_urls: list[str]) -> list[tup
 def crawled_corpus(fetches: list[dict], start_urls: list[str]) -> tuple[list[dict], set[tuple]]:
     """The documents and the backward links of a crawl to depth 2."""
     pages = first_pages(fetches)
-    kept = [(url, depth) for url, depth, found, _ in reach(pages, start_urls) if found and depth <= 2]
+    visits = reach(pages, start_urls)
+    kept = [(url, depth) for url, depth, found, _ in visits if found and depth <= 2]
     ids = {url: number for number, (url, _) in enumerate(kept, 1)}
     documents = [{"id": ids[url], "depth": depth, **pages[url][1]._asdict()} for url, depth in kept]
     links = {(ids[url], ids[link]) for url in ids for link in pages[url][1].links if link in ids}

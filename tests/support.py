@@ -35,7 +35,7 @@ def documents_of(spark: SparkSession, contents: dict[int, str | None], **values)
     return table(spark, "corpus_docs", rows)
 
 
-def fetch(fetch_id: int, path: str, *targets: str, text: str = "", status: int | None = 200) -> tuple:
+def fetch(fetch_id: int, path: str, *targets: str, text="", status: int | None = 200) -> tuple:
     """A row of ``page_fetches`` for a page on ``e.test`` that links to other paths there."""
     anchors = "".join(f'<a href="/{target}"></a>' for target in targets)
     html = f"<title>{path}</title><body>{text}{anchors}</body>"
@@ -102,8 +102,8 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
         nulls = [value is None for value in row]
         return nulls, exact, [value for value in row if isinstance(value, float)]
 
-    instants = (tuple(v.astimezone() if isinstance(v, datetime) else v for v in row) for row in rows)
-    return sorted(instants, key=key)
+    zoned = (tuple(v.astimezone() if isinstance(v, datetime) else v for v in row) for row in rows)
+    return sorted(zoned, key=key)
 
 
 def _same(found, wanted, tolerance: float) -> bool:

@@ -5,7 +5,7 @@ from tests.support import assert_rows, documents_of, rows_of, table
 
 
 def test_a_corpus_from_loading_to_searching(spark, tmp_path, capsys):
-    corpus, documents, links, hits = (str(tmp_path / n) for n in ("corpus", "docs", "links", "hits"))
+    corpus, documents, links, hits = (str(tmp_path / name) for name in "cdlh")
     documents_of(spark, {1: "rook endgame", 2: "rook opening", 3: "pawn"}).write.parquet(documents)
     table(spark, "doc_links", [(1, 2), (3, 2)]).write.parquet(links)
     main(["load", corpus, documents, links])

@@ -90,5 +90,6 @@ def test_tied_ranks_go_to_the_smaller_id(spark):
 )
 def test_readiness_thresholds(spark, size, text, links, expected):
     stored = documents_of(spark, dict.fromkeys(range(size), text))
-    state = documents.readiness(stored, table(spark, "doc_links", links), tfidf.term_frequencies(stored))
+    postings = tfidf.term_frequencies(stored)
+    state = documents.readiness(stored, table(spark, "doc_links", links), postings)
     assert rows_of(state) == [(*expected, size, size)]

@@ -20,7 +20,10 @@ SITE = [
     fetch(5, "c/", "d"),
     fetch(6, "d", "b"),
 ]
-PATH = F.substring_index("url", "/", -1)
+
+
+def url_path():
+    return F.substring_index("url", "/", -1)
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def test_a_crawl_goes_on_after_a_stop_and_after_its_budget(spark, tmp_path, star
     asked = []
 
     def source(level):
-        asked.extend(path for (path,) in rows_of(level.select(PATH)))
+        asked.extend(path for (path,) in rows_of(level.select(url_path())))
         return site(level)
 
     def crawl(**limits):
@@ -47,8 +50,8 @@ def test_a_crawl_goes_on_after_a_stop_and_after_its_budget(spark, tmp_path, star
     with stopping_before_commit(4):
         crawl()
     assert asked == ["a"]
-    assert rows_of(crawl(budget=2).select(PATH)) == [("a",), ("b",)]
-    visits = crawling.visit_order(crawl(max_depth=None)).withColumn("url", PATH)
+    assert rows_of(crawl(budget=2).select(url_path())) == [("a",), ("b",)]
+    visits = crawling.visit_order(crawl(max_depth=None)).withColumn("url", url_path())
     assert asked == ["a", "b", "c", "gone", "d"]
     depths = [0, 1, 1, 1, 2]
     assert_rows(visits, zip(asked, depths, range(1, 6), (path != "gone" for path in asked)))
@@ -60,7 +63,7 @@ def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path,
     crawling.crawl_into_corpus(corpus, starts, site, **options)
     assert rows_of(corpus.read("links")) == [(1, 1), (2, 1)]
     crawling.crawl_into_corpus(corpus, starts, site, backward_only=False, **options)
-    assert rows_of(corpus.read("documents").select("id", PATH)) == [(1, "a"), (2, "b"), (3, "c")]
+    assert_rows(corpus.read("documents").select("id", url_path()), enumerate("abc", 1))
     assert rows_of(corpus.read("links")) == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 3)]
     assert rows_of(corpus.read("failed_pages")) == [("https://e.test/gone", "no_page")]
 
@@ -88,7 +91,7 @@ def test_a_crawl_can_take_its_pages_from_the_fetcher(spark, tmp_path, starts):
     store = fetching.open_fetch_log(spark, str(tmp_path))
     source = fetching.live_pages(store, fetching.FetchPolicy(delay=0, get=get))
     visited = crawling.crawl(crawling.open_journal(spark), starts, source)
-    assert_rows(visited.select(PATH, "reject_reason"), [("a", None), ("b", "http_error")])
+    assert_rows(visited.select(url_path(), "reject_reason"), [("a", None), ("b", "http_error")])
 
 
 def test_http_answers_errors_and_silence(monkeypatch):

@@ -20,7 +20,7 @@ HEADER = "event,white,black,result,utcdate,utctime,white_elo,black_elo,a,b,eco,o
 
 
 def line(result="1-0", white="1200", black="1501", termination="Time forfeit", opening="x"):
-    return f"Blitz,w,b,{result},2025.01.01,10:00:00,{white},{black},5,-5,A00,{opening},60+0,{termination},1."
+    return f"Blitz,w,b,{result},day,time,{white},{black},5,-5,A00,{opening},60+0,{termination},1."
 
 
 LINES = [
@@ -44,7 +44,7 @@ def export(path, lines, header=HEADER):
 def exports(tmp_path):
     export(tmp_path / "in put/2025/a+b.csv", LINES[:3])
     export(tmp_path / "in put/c.csv", [*LINES[3:], "", "   "])
-    export(tmp_path / "in put/header only.csv", [])
+    export(tmp_path / "in put/no games.csv", [])
     export(tmp_path / "in put/c.CSV", LINES)
     export(tmp_path / "in put/c.csv.bak", LINES)
     return str(tmp_path / "in put")
@@ -129,7 +129,7 @@ def test_typed_reader_turns_only_the_bad_value_into_null(spark, tmp_path):
 
 
 def test_audit_names_files_relative_to_the_folder(spark, exports):
-    expected = [("2025/a+b.csv", 3, 0, 0, 3), ("c.csv", 6, 2, 1, 3), ("header only.csv", 0, 0, 0, 0)]
+    expected = [("2025/a+b.csv", 3, 0, 0, 3), ("c.csv", 6, 2, 1, 3), ("no games.csv", 0, 0, 0, 0)]
     assert_rows(game_lines.audit_files(read_export_lines(spark, exports)), expected)
 
 

@@ -80,7 +80,8 @@ def test_a_program_of_ones_own_counts_walks(spark):
         halt=F.lit(False),
     )
     graph = graph_of(spark, [1, 2, 3], [(1, 1), (1, 2), (2, 1)])
-    assert rows_of(run_program(graph, walks, max_steps=5, steps_per_save=2)) == [(1, 13), (2, 8), (3, 0)]
+    counted = run_program(graph, walks, max_steps=5, steps_per_save=2)
+    assert rows_of(counted) == [(1, 13), (2, 8), (3, 0)]
 
 
 def test_personalized_ranks_need_a_start(spark):

@@ -31,7 +31,7 @@ PAGES = {
     "boilerplate counts only inside the main element": (
         """<html><head><title>T</title></head><body><nav><a href="/out">n</a></nav>
         <article><header><a href="/lost">h</a></header><p>One &amp;  two</p><script>x()</script>
-        <a href="b?x=1">three</a><a href="#s"></a><a href="mailto:a@e.test"></a></article></body>""",
+        <a href="b?x=1">three</a><a href="#s"></a><a href="mailto:a@e.test"></a></article>""",
         ("T", "One & two three", ["https://e.test/out", BASE, "https://e.test/w/b"]),
     ),
     "an article wins over an earlier main": (
@@ -50,16 +50,16 @@ PAGES = {
         "<body>a<script>'</body><a href=/s>'</script><!-- <a href=/c><main> -->b</body>",
         (BASE, "a b", []),
     ),
-    "references give text and never tags": (
+    "entities give text and never tags": (
         "<title> A &lt;b&gt; </title><body>x&nbsp;&#10;y &lt;nav&gt; 1 < 2 un<b>b</b>old",
         (" A <b> ", "x y <nav> 1 < 2 un b old", []),
     ),
     "attributes may hold brackets and look-alikes": (
-        """<a title="1 > 0" data-href="/no" href='/yes?a=1&amp;b'></a><a name=top></a><a href></a>""",
+        """<a title="1 > 0" data-href="/no" href='/yes?a=1&amp;b'></a><a name=top><a href>""",
         (BASE, "", [BASE, "https://e.test/yes"]),
     ),
     "an empty title is null": ("<title></title><title>2</title><body></body>", (None, "", [])),
-    "a page without a body is read whole": ("<title>T</title> bare\ttext", ("T", "T bare text", [])),
+    "without a body all is read": ("<title>T</title> bare\ttext", ("T", "T bare text", [])),
     "an empty page": ("", (BASE, "", [])),
     "a long page is read to its end": (
         "<p>word</i>" * 30_000 + "<a href=/end>end",
@@ -96,9 +96,10 @@ def test_stored_urls_are_normalized_without_resolving(spark):
 
 @pytest.fixture(scope="module")
 def parsed(spark, tmp_path_factory):
-    dump = table(spark, "pages", [(n, f"{BASE}#top", html) for n, (html, _) in enumerate(PAGES.values())])
-    rows = rows_of(extraction.extract_dump(dump, str(tmp_path_factory.mktemp("dump") / "out")).accepted)
-    return dict(zip(PAGES, rows, strict=True))
+    rows = [(number, f"{BASE}#top", html) for number, (html, _) in enumerate(PAGES.values())]
+    folder = str(tmp_path_factory.mktemp("dump") / "out")
+    accepted, _ = extraction.extract_dump(table(spark, "pages", rows), folder)
+    return dict(zip(PAGES, sorted(accepted.collect()), strict=True))
 
 
 @pytest.mark.parametrize("case", PAGES)
@@ -108,7 +109,7 @@ def test_page(parsed, case):
 
 def test_failed_fetches_are_set_aside_and_reported(spark, tmp_path, caplog):
     good = fetch(1, "a", text="fine")
-    # Made up for the test: a character reference too long for the parser to convert.
+    # Made up for the test: a numeric entity too long for the parser to convert.
     corrupt = "&#" + "9" * 5000 + ";"
     rows = [
         good,
@@ -119,7 +120,8 @@ def test_failed_fetches_are_set_aside_and_reported(spark, tmp_path, caplog):
         (5, "http://[e.test", *good[2:]),
         fetch(6, "f", text=corrupt),
     ]
-    accepted, rejected = extraction.extract_texts(table(spark, "page_fetches", rows), f"{tmp_path}/o")
+    fetches = table(spark, "page_fetches", rows)
+    accepted, rejected = extraction.extract_texts(fetches, str(tmp_path / "out"))
     assert rows_of(accepted) == [(1, "https://e.test/a", "a", "fine")]
     reasons = ["http_error", "no_answer", "no_body", "bad_url", "unreadable_html"]
     assert rows_of(rejected.drop("url")) == list(enumerate(reasons, 2))

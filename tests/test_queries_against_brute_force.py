@@ -344,13 +344,15 @@ class TestGames:
     def test_distinct_players(self, run, played):
         by_clock = defaultdict(list)
         for game in played:
-            by_clock["(none)" if game["time_control"] is None else game["time_control"]].append(game)
+            clock = game["time_control"]
+            by_clock["(none)" if clock is None else clock].append(game)
         rows = run(games.approx_distinct_players).collect()
         assert len(rows) == len(by_clock)
         for clock, total, players, upset_winners in rows:
             own = by_clock[clock]
             seated = {game[side] for game in own for side in ("white", "black")}
-            winners = {g["white" if g["result"] == "1-0" else "black"] for g in own if g["is_upset"]}
+            upsets = [game for game in own if game["is_upset"]]
+            winners = {game["white" if game["result"] == "1-0" else "black"] for game in upsets}
             assert total == len(own)
             assert players == pytest.approx(len(seated - {None}), rel=0.05, abs=2)
             assert upset_winners == pytest.approx(len(winners - {None}), rel=0.05, abs=2)
@@ -392,7 +394,8 @@ class TestTextEstimates:
 
     def test_related_documents(self, run, plain_index):
         cosines = plain_index.cosines()
-        exact = [(key, c) for key in cosines for *_, c in plain_text.best(cosines[key], 5) if c >= 0.3]
+        best = [(key, c) for key in cosines for *_, c in plain_text.best(cosines[key], 5)]
+        exact = [(key, cosine) for key, cosine in best if cosine >= 0.3]
         last_cosine = dict(exact)
         found = defaultdict(list)
         for key, other, similarity, place in run(index.approx_related_documents).collect():

@@ -44,7 +44,8 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(skewed):
 
 
 def test_tiled_join_spreads_the_pairs_of_a_hot_key_and_loses_none(skewed):
-    left, right = skewed.where("id < 1500").toDF("a", "key"), skewed.where("id < 900").toDF("b", "key")
+    left = skewed.where("id < 1500").toDF("a", "key")
+    right = skewed.where("id < 900").toDF("b", "key")
     pairs = tiled_join(left, right, ["key"], tile_side=20)
     per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.distinct().count() == 500 * 300 + 600

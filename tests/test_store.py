@@ -75,6 +75,15 @@ def test_only_folders_with_affected_rows_are_rewritten(spark, store, tmp_path):
     assert rows_of(before) == list(enumerate(["a", "b", "changed", "d", "e"], 1))
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, store):
+    with store.change() as change:
+        change.append("left", pairs(spark, a=1))
+        change.append_missing("left", pairs(spark, ignored=1, b=2), ["key"])
+    store.compact("left")
+    assert len(store.snapshot().tables["left"]) == 1
+    assert rows_of(store.read("left")) == [(1, "a"), (2, "b")]
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_discarded(spark, tmp_path):
     pairs(spark, a=1).write.parquet(str(tmp_path / "kept"))
     foreign = spark.read.parquet(str(tmp_path / "kept"))
