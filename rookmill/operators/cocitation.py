@@ -28,13 +28,14 @@ def most_cocited(graph: LinkGraph, k: int = 5, max_narrow_links: int = 256) -> D
     is_narrow = F.col("width") <= max_narrow_links
     counts = _narrow_counts(citations.where(is_narrow))
     if graph.max_out_degree > max_narrow_links:
-        counts = _add_wide_sources(counts, scratch.save(citations.where(~is_narrow), "wide"), k)
+        wide = scratch.save(citations.where(~is_narrow).distinct(), "wide-citations")
+        counts = _add_wide_sources(counts, wide, k)
     best = top_k(counts, "id", [F.desc("shared_sources"), "related_id"], k, "place")
     return best.select("id", "place", "related_id", "shared_sources")
 
 
 def _narrow_counts(citations: DataFrame) -> DataFrame:
-    lists = spread(citations.groupBy("source_id").agg(F.collect_list("id").alias("cited")))
+    lists = spread(citations.groupBy("source_id").agg(F.collect_set("id").alias("cited")))
     return (
         lists.selectExpr("explode(cited) AS id", "cited")
         .selectExpr("id", "explode(array_remove(cited, id)) AS related_id")

@@ -8,7 +8,7 @@ from rookmill.operators.joins import lookup
 
 
 def known_links(documents: DataFrame, links: DataFrame) -> DataFrame:
-    """The links whose two ends are documents: the edges of the link graph."""
+    """The link rows whose two ends are documents. Each such row is an edge of the link graph."""
     for end in ("source_id", "target_id"):
         links = lookup(links, documents.selectExpr(f"id AS {end}"), end, "left_semi")
     return links.select("source_id", "target_id")

@@ -74,6 +74,8 @@ def merge_pages(
 ) -> Added:
     """Add the documents and links of parsed pages, which must be unique by URL."""
     documents = change.append("documents", new_documents(change.read("documents"), parsed, order))
+    if change.is_attached("links"):
+        change.replace("links", change.read("links").distinct())
     links = resolve_links(parsed, change.read("documents"), backward_only)
     return Added(documents, change.append_missing("links", links, LINK_KEY))
 

@@ -27,17 +27,15 @@ def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after the fetched pages with new URLs have been added."""
     corpus = scratch_corpus(spark, data_dir)
-    before = corpus.read("documents")
     added = ingest.ingest_documents(corpus, read_table(spark, data_dir, "page_fetches"))
-    return _old_and_new(before, added)
+    return _mark_new(corpus.read("documents"), added.select("id"))
 
 
 def link_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after the links of the fetched pages have been merged into it."""
     corpus = scratch_corpus(spark, data_dir)
-    before = corpus.read("links")
     added = ingest.ingest_fetches(corpus, read_table(spark, data_dir, "page_fetches"))
-    return _old_and_new(before, added.links)
+    return _mark_new(corpus.read("links"), added.links)
 
 
 def pagerank_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +106,6 @@ def _as_it_stands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return stored, read_table(spark, data_dir, "doc_links"), postings
 
 
-def _old_and_new(before: DataFrame, added: DataFrame) -> DataFrame:
-    return before.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
+def _mark_new(stored: DataFrame, added_keys: DataFrame) -> DataFrame:
+    marked = stored.join(added_keys.withColumn("is_new", F.lit(True)), added_keys.columns, "left")
+    return marked.fillna({"is_new": False})

@@ -3,7 +3,7 @@
 from rookmill.queries.index_sql import INDEX
 
 LINKS_WITH_URLS = """
-SELECT source_id, target_id, s.url AS source_url, t.url AS target_url
+SELECT DISTINCT source_id, target_id, s.url AS source_url, t.url AS target_url
 FROM doc_links JOIN corpus_docs s ON s.id = source_id JOIN corpus_docs t ON t.id = target_id
 """
 

@@ -46,7 +46,8 @@ WITH {_GRAPH}
 SELECT id,
        (row_number() OVER (PARTITION BY id ORDER BY shared_sources DESC, related_id))::INT AS place,
        related_id, shared_sources
-FROM (SELECT a.target_id AS id, b.target_id AS related_id, count(*) AS shared_sources
+FROM (SELECT a.target_id AS id, b.target_id AS related_id,
+             count(DISTINCT source_id) AS shared_sources
       FROM edges a JOIN edges b USING (source_id) WHERE a.target_id != b.target_id GROUP BY 1, 2)
 QUALIFY place <= 5
 """

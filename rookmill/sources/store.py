@@ -89,6 +89,10 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self._scan(table, self.tables.get(table, []))
 
+    def is_attached(self, table: str) -> bool:
+        """Whether some of the table is outside data, which no job here has checked."""
+        return not all(map(_is_own, self.tables.get(table, [])))
+
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         spark, schema = self.store.spark, self.store.schemas[table]
         if not folders:

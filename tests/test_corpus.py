@@ -57,6 +57,14 @@ def test_ingesting_is_atomic_and_repeatable(spark, corpus):
         assert rows_of(corpus.read("failed_pages")) == [("https://e.test/z", "http_error")]
 
 
+def test_merging_leaves_each_pair_once_even_if_the_given_links_repeat(spark, corpus, tmp_path):
+    table(spark, "doc_links", [(2, 7), (2, 7), (2, 99)]).write.parquet(str(tmp_path / "given"))
+    reopened = open_corpus(spark, corpus.path, links=str(tmp_path / "given"))
+    added = ingest.ingest_fetches(reopened, table(spark, "page_fetches", [fetch(1, "2", "7", "2")]))
+    assert rows_of(added.links) == [(2, 2)]
+    assert rows_of(corpus.read("links")) == [(2, 2), (2, 7), (2, 99)]
+
+
 def test_the_latest_rank_wins_and_nothing_else_changes(spark, corpus):
     before = rows_of(corpus.read("documents"))
     feed = table(spark, "rank_updates", [(3, 7, 0.3), (1, 7, 0.9), (3, 7, 0.3), (2, 99, 0.1)])

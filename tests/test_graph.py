@@ -22,7 +22,7 @@ def graph_of(spark, ids, links):
 
 @pytest.fixture(scope="module")
 def tangle(spark):
-    """A graph with hubs, twin hubs, a hot target, self-links, dead ends and unknown ids."""
+    """Hubs, twin hubs, a hot target, self-links, repeats, dead ends and unknown ids."""
     chance = random.Random(3)
     ids = chance.sample(range(-50, 500), 80)
     links = {(chance.choice(ids[:60]), chance.choice([*ids, 999])) for _ in range(150)}
@@ -30,6 +30,7 @@ def tangle(spark):
     for hub, width in enumerate([70, 40, 25, 12, 12]):
         links |= {(ids[hub], target) for target in chance.sample(ids, width)}
     links |= {(ids[hub], target) for hub in (5, 6) for target in ids[20:50]}
+    links = sorted(links) + sorted(links)[::9]
     return graph_of(spark, ids, links), Graph(ids, links)
 
 

@@ -30,7 +30,7 @@ def documents(data_dir):
 
 @pytest.fixture(scope="module")
 def links(data_dir):
-    return {(link["source_id"], link["target_id"]) for link in records(data_dir, "doc_links")}
+    return [(link["source_id"], link["target_id"]) for link in records(data_dir, "doc_links")]
 
 
 @pytest.fixture(scope="module")
@@ -158,12 +158,13 @@ class TestMerge:
         assert_rows(run(streams.stream_documents_ingest), added)
 
     def test_links(self, run, links, merged):
-        expected = [(*link, link not in links) for link in links | merged[1]]
+        known = set(links)
+        expected = [(*link, link not in known) for link in known | merged[1]]
         assert_rows(run(corpus.link_edges_merge), expected)
 
     def test_refresh(self, run, documents, links, merged):
         urls = {document["id"]: document["url"] for document in documents + merged[0]}
-        ranks = Graph(urls, links | merged[1]).halting_ranks()
+        ranks = Graph(urls, set(links) | merged[1]).halting_ranks()
         expected = [
             (key, urls[key], len(vector), sum(vector.values(), 0.0), ranks[key])
             for key, vector in plain_text.Index(documents + merged[0]).vectors.items()
