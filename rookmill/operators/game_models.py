@@ -1,11 +1,14 @@
 """Regression models of the games themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.functions.games import BLACK_WINS, DRAW, WHITE_WINS, is_time_forfeit, is_upset
 from rookmill.operators.logistic import fit_logistic
-from rookmill.operators.regression import LinearModel, fit
+from rookmill.operators.regression import INTERCEPT, fit
+from rookmill.sources.tables import small_table
 
 # A time control: seconds on the clock, then seconds added per move.
 TIME_CONTROL = r"\A([0-9]{1,6})\+([0-9]{1,6})\z"
@@ -24,11 +27,14 @@ def rating_change_model(games: DataFrame) -> DataFrame:
     ]
     finished = games.where(result.isin(WHITE_WINS, BLACK_WINS, DRAW))
     model = fit(finished.select(F.inline(F.array(*sides))), ["points", "gap"], "change")
-    return _terms(games.sparkSession, model)
+    return model.to_table(games.sparkSession).selectExpr("term", "coef", "n_rows AS examples")
 
 
 def time_forfeit_model(games: DataFrame) -> DataFrame:
-    """Fit the log-odds of a time forfeit on being an upset, the clock and the players' strength."""
+    """Fit the log-odds of a time forfeit on being an upset, the clock and the players' strength.
+
+    Every term gets a row; without a usable game its coefficient is null.
+    """
     base, increment = (F.regexp_extract("time_control", TIME_CONTROL, part) for part in (1, 2))
     features = {
         "upset": is_upset().cast("double"),
@@ -40,8 +46,6 @@ def time_forfeit_model(games: DataFrame) -> DataFrame:
     examples = timed.dropna(subset=["white_elo", "black_elo"]).withColumns(
         {**features, "forfeit": is_time_forfeit()}
     )
-    return _terms(games.sparkSession, fit_logistic(examples, list(features), "forfeit"))
-
-
-def _terms(spark: SparkSession, model: LinearModel) -> DataFrame:
-    return model.to_table(spark).selectExpr("term", "coef", "n_rows AS examples")
+    model = fit_logistic(examples, list(features), "forfeit")
+    terms = [(*term, model.n_rows) for term in zip_longest((INTERCEPT, *features), model.coefs)]
+    return small_table(games.sparkSession, terms, "term string, coef double, examples bigint")

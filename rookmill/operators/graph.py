@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rookmill.operators.joins import lookup
 from rookmill.operators.links import known_links
 from rookmill.operators.partitioning import shuffle_partitions
-from rookmill.session import settings
+from rookmill.session import FIXED_PLANS, side_session
 from rookmill.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,12 @@ BROADCAST_ROWS = 500_000
 SHARD_EDGES = 100_000
 MIN_PARTITION_ROWS = 50_000
 
+# Steps that run as one job. On a small graph a job's start costs more than its steps. On a large
+# one, short jobs lose less to a failure and waste fewer steps past the last one needed.
+STEPS_PER_JOB = 10
+STEPS_PER_LARGE_JOB = 3
+LARGE_ABOVE_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -60,7 +66,9 @@ class Messenger:
     grows only linearly. Messages to a hot target are combined before the shuffle.
     """
 
-    def __init__(self, routes: DataFrame, sharded: bool = False):
+    def __init__(self, vertices: DataFrame, routes: DataFrame, sharded: bool, steps_per_job: int):
+        self.vertices = vertices
+        self.steps_per_job = steps_per_job
         self._routes = routes
         self._sharded = sharded
 
@@ -94,35 +102,34 @@ class Messenger:
 def messenger_for(graph: LinkGraph) -> Iterator[Messenger]:
     """Lay out the edges for repeated use: broadcast if few, else partitioned and cached.
 
-    Sizes and hot keys are known here, so adaptive execution has nothing to find out. It is turned
-    off inside the block, where planning each step anew would take longer than running it.
+    Sizes and hot keys are known here, so adaptive execution has nothing to find out, and planning
+    each step anew can take longer than running it. The messenger therefore works in a session of
+    its own that has it turned off. Use ``scratch.reopen`` to take a result out of that session.
     """
     spark = graph.edges.sparkSession
     rows = graph.vertex_count + graph.edge_count
     partitions = min(shuffle_partitions(spark), 2 + rows // MIN_PARTITION_ROWS)
-    fixed_plans = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
+    session = side_session(spark, {**FIXED_PLANS, "spark.sql.shuffle.partitions": str(partitions)})
+
     routes = graph.edges.selectExpr("source_id AS id", "target_id AS _receiver", "false AS _own")
     routes = routes.union(graph.vertices.selectExpr("id", "id", "true"))
-    if rows <= BROADCAST_ROWS:
-        with settings(spark, fixed_plans):
-            yield Messenger(F.broadcast(scratch.save(routes, "routes")))
-        return
-
-    sharded = graph.max_out_degree >= SHARD_EDGES
+    sharded = rows > BROADCAST_ROWS and graph.max_out_degree >= SHARD_EDGES
     if sharded:
         hubs = graph.vertices.where(F.col("out_degree") >= SHARD_EDGES).select("id", "out_degree")
         shard = F.expr(f"coalesce(pmod(xxhash64(_receiver), out_degree DIV {SHARD_EDGES} + 1), 0)")
         routes = lookup(routes, hubs, "id", "left").select(*routes.columns, shard.alias("_shard"))
-    keys = ["id", "_shard"] if sharded else ["id"]
-    cached = routes.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    saved = scratch.save(routes, "routes")
+    routes = scratch.reopen(saved, session)
+    if rows > BROADCAST_ROWS:
+        keys = ["id", "_shard"] if sharded else ["id"]
+        routes = routes.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        cached.count()
-        with settings(spark, fixed_plans):
-            yield Messenger(cached.hint("merge"), sharded)
+        yield Messenger(
+            scratch.reopen(graph.vertices, session),
+            routes.hint("merge" if routes.is_cached else "broadcast"),
+            sharded,
+            STEPS_PER_LARGE_JOB if rows > LARGE_ABOVE_ROWS else STEPS_PER_JOB,
+        )
     finally:
-        cached.unpersist()
+        routes.unpersist()
+        scratch.discard(saved)

@@ -7,12 +7,15 @@ are ignored. Products come back as ``(i, k, v)`` cells.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rookmill.operators.joins import tiled_join
 from rookmill.sources.tables import small_table
 
+BLOCK_SIDE = 1_024
 # A right factor with at most this many declared cells is written into the plan as constants.
 INLINE_CELLS = 512
 MAX_COMPARED_MATRICES = 1_000
@@ -34,11 +37,15 @@ class Matrix:
 
 
 def multiply(a: Matrix, b: Matrix) -> DataFrame:
-    """The full product, with a row for every cell of its shape, zeros included."""
+    """The full product, with a row for every cell of its shape, zeros included.
+
+    The factors are cut into blocks, and each pair of blocks that meet is multiplied by NumPy in a
+    task, so the single multiplications never exist as rows.
+    """
     _check_inner_sizes(a, b)
     grid = a.cells.sparkSession.range(a.n_rows * b.n_cols)
     zeros = grid.selectExpr(f"id DIV {b.n_cols} AS i", f"id % {b.n_cols} AS k", "0D AS v")
-    return _add_up(_products(a, b).unionByName(zeros))
+    return _add_up(_block_products(a, b).unionByName(zeros))
 
 
 def multiply_sparse(a: Matrix, b: Matrix) -> DataFrame:
@@ -136,5 +143,32 @@ def _products(a: Matrix, b: Matrix) -> DataFrame:
     return factors.selectExpr("i", "k", "a * b AS v")
 
 
+def _block_products(a: Matrix, b: Matrix) -> DataFrame:
+    def blocks(cells: DataFrame, other_axis: str, other_size: int) -> GroupedData:
+        own_blocks = [f"{axis} DIV {BLOCK_SIDE} AS {axis}_block" for axis in cells.columns[:2]]
+        last = max(other_size - 1, 0) // BLOCK_SIDE
+        copies = f"explode(sequence(0L, {last})) AS {other_axis}_block"
+        return cells.selectExpr("*", *own_blocks, copies).groupBy("i_block", "j_block", "k_block")
+
+    left = blocks(a.nonzero(), "k", b.n_cols)
+    right = blocks(b.nonzero().toDF("j", "k", "v"), "i", a.n_rows)
+    return left.cogroup(right).applyInPandas(_multiply_blocks, "i bigint, k bigint, v double")
+
+
+def _multiply_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    inner = np.union1d(left["j"], right["j"])
+
+    def dense(cells: pd.DataFrame, axis: str) -> tuple[np.ndarray, np.ndarray]:
+        labels, places = np.unique(cells[axis], return_inverse=True)
+        values = np.zeros((len(labels), len(inner)))
+        values[places, np.searchsorted(inner, cells["j"])] = cells["v"]
+        return labels, values
+
+    (rows, a), (columns, b) = dense(left, "i"), dense(right, "k")
+    product = a @ b.T
+    i, k = np.nonzero(product)
+    return pd.DataFrame({"i": rows[i], "k": columns[k], "v": product[i, k]})
+
+
 def _add_up(terms: DataFrame) -> DataFrame:
     return terms.groupBy("i", "k").agg(F.sum("v").alias("v"))

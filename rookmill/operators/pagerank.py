@@ -6,6 +6,7 @@ it, and ``D`` the total rank of vertices without out-edges.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,6 @@ MAX_ITERATIONS = 100
 VERTEX_TOLERANCE = 1e-4
 VERTEX_MAX_STEPS = 30
 
-ITERATIONS_PER_JOB = 10
 PLACE_DECIMALS = 12
 
 
@@ -56,28 +56,42 @@ def power_iteration(
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     if jump_share is None:
         jump_share = F.lit(1 / max(graph.vertex_count, 1))
-    ranks = graph.vertices.select("id", "out_degree", jump_share.alias("pagerank"))
     changes: list[float] = []
-    jumps = walks = None
-    converged = graph.vertex_count == 0
     with messenger_for(graph) as messenger:
-        while not converged and len(changes) < max_iterations:
-            length = min(ITERATIONS_PER_JOB, max_iterations - len(changes))
-            superseded, walks = walks, _follow_links(messenger, ranks, damping, length)
-            jumps = jumps or walks
-            if superseded not in (None, jumps):
-                scratch.discard(superseded.table)
-            iterates = _add_jumps(walks, jumps)
-            moves = [f"sum(abs(rank{n + 1} - rank{n}))" for n in range(length)]
-            kept = length
-            for n, change in enumerate(iterates.selectExpr(*moves).first()):
-                changes.append(change)
-                log.info("PageRank iteration %d changed the ranks by %.3g", len(changes), change)
-                if change < tolerance:
-                    kept, converged = n, True
-                    break
-            ranks = iterates.selectExpr("id", "out_degree", f"rank{kept} AS pagerank")
-    return PowerIteration(ranks.select("id", "pagerank"), changes)
+        ranks = messenger.vertices.select("id", "out_degree", jump_share.alias("pagerank"))
+        kept = ranks, "pagerank"
+        for change, *iterate in _iterates(messenger, ranks, damping, max_iterations):
+            changes.append(change)
+            log.info("PageRank iteration %d changed the ranks by %.3g", len(changes), change)
+            if change < tolerance:
+                break
+            kept = iterate
+        table, column = kept
+        ranks = scratch.save(table.selectExpr("id", f"{column} AS pagerank"), "ranks")
+    return PowerIteration(scratch.reopen(ranks, graph.edges.sparkSession), changes)
+
+
+def _iterates(
+    messenger: Messenger, ranks: DataFrame, damping: float, limit: int
+) -> Iterator[tuple[float, DataFrame, str]]:
+    """For each iteration: its total change, and the table and column that hold its ranks."""
+    jumps = walks = None
+    for done in range(0, limit, messenger.steps_per_job):
+        length = min(messenger.steps_per_job, limit - done)
+        superseded, walks = walks, _follow_links(messenger, ranks, damping, length)
+        # The first ranks are the jump shares, so their walks serve all later jobs as well.
+        jumps = jumps or walks
+        if superseded not in (None, jumps):
+            scratch.discard(superseded.table)
+        table = _add_jumps(walks, jumps)
+        moves = _totals(table, [f"abs(rank{n + 1} - rank{n})" for n in range(length)])
+        for n, change in enumerate(moves, 1):
+            yield change, table, f"rank{n}"
+        ranks = table.selectExpr("id", "out_degree", f"rank{length} AS pagerank")
+
+
+def _totals(table: DataFrame, values: list[str]) -> tuple[float, ...]:
+    return table.selectExpr(*[f"coalesce(sum({value}), 0)" for value in values]).first()
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,7 +117,7 @@ def _follow_links(messenger: Messenger, ranks: DataFrame, damping: float, length
         share = F.expr(f"walk{n} / out_degree")
         state = state.transform(messenger.step(carried, share, damped_sum, f"walk{n + 1}"))
     table = scratch.save(state, "walks")
-    return _Walks(table, table.selectExpr(*[f"sum(walk{n})" for n in range(length + 1)]).first())
+    return _Walks(table, _totals(table, [f"walk{n}" for n in range(length + 1)]))
 
 
 def _add_jumps(walks: _Walks, jumps: _Walks) -> DataFrame:
@@ -187,9 +201,9 @@ def by_vertex_program(
         halt=F.abs(new_value - F.col("value")) < tolerance,
         wake=False,
     )
-    values = run_program(graph, program, max_steps, ITERATIONS_PER_JOB)
-    (total,) = values.agg(F.sum("value")).first()
-    return values.select("id", F.try_divide("value", F.lit(total or 0.0)).alias("pagerank"))
+    values = run_program(graph, program, max_steps)
+    (total,) = _totals(values, ["value"])
+    return values.select("id", F.try_divide("value", F.lit(total)).alias("pagerank"))
 
 
 def compare_methods(graph: LinkGraph) -> DataFrame:

@@ -1,6 +1,7 @@
 """Vertex programs: synchronous steps of messages and updates, written as column expressions."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -40,34 +41,37 @@ class VertexProgram:
 
 
 def run_program(
-    graph: LinkGraph, program: VertexProgram, max_steps: int | None = None, steps_per_save: int = 6
+    graph: LinkGraph, program: VertexProgram, max_steps: int | None = None
 ) -> DataFrame:
     """Run until no vertex is active, or for ``max_steps``; return ``id`` and the state columns.
 
-    ``steps_per_save`` steps run as one Spark job, after which the state is saved and checked for
-    active vertices. Steps after the last vertex has halted change nothing.
+    Several steps run as one Spark job, after which the state is saved and checked for active
+    vertices. Steps after the last vertex has halted change nothing.
     """
     runs = F.expr("active OR inbox IS NOT NULL" if program.wake else "active")
     changes = {c: F.when(runs, new).otherwise(F.col(c)) for c, new in program.update.items()}
     changes["active"] = runs & ~F.coalesce(program.halt, F.lit(False))
     changes["step"] = F.expr("step + 1")
     message = F.when(F.col("active"), program.message) if program.wake else program.message
+    limit = math.inf if max_steps is None else max_steps
 
-    state = graph.vertices.withColumns({**program.start, "active": F.lit(True), "step": F.lit(1)})
-    next_state = [changes.get(name, F.col(name)).alias(name) for name in state.columns]
-    steps, active = 0, graph.vertex_count
     with messenger_for(graph) as messenger:
+        first_values = {**program.start, "active": F.lit(True), "step": F.lit(1)}
+        state = messenger.vertices.withColumns(first_values)
         deliver = messenger.step(state.drop("id").columns, message, program.combine)
-        while active and steps != max_steps:
+        next_state = [changes.get(name, F.col(name)).alias(name) for name in state.columns]
+        steps = 0
+        while True:
             previous = state
-            for _ in range(min(steps_per_save, max_steps - steps if max_steps else steps_per_save)):
+            for _ in range(min(messenger.steps_per_job, limit - steps)):
                 state = deliver(state).select(*next_state)
                 steps += 1
             state = scratch.save(state, "vertex-state")
             scratch.discard(previous)
-            active = state.where("active").count()
-            log.info("%d vertices are active after step %d", active, steps)
-    return state.select("id", *program.start)
+            log.info("the vertex program has finished step %d", steps)
+            if steps >= limit or not state.where("active").count():
+                break
+    return scratch.reopen(state, graph.edges.sparkSession).select("id", *program.start)
 
 
 def min_label(graph: LinkGraph) -> DataFrame:

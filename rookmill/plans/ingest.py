@@ -31,20 +31,22 @@ def load_corpus(
 ) -> Added:
     """Load documents that already have ids, and their links, under the key rules.
 
-    Stored ids and link pairs are kept as they are, and a link with an unknown end goes to the table
-    ``rejected_links``. A repeated id fails the load, and so does a repeated URL unless
-    ``allow_shared_urls`` reduces that to a warning.
+    Stored ids and link pairs are kept as they are. Links with an unknown end and repeats of a pair
+    go to the table ``rejected_links``. A repeated id fails the load, and so does a repeated URL
+    unless ``allow_shared_urls`` reduces that to a warning.
     """
     with store.change() as change:
         added_documents = change.append_missing("documents", documents, ["id"])
         stored = change.read("documents")
         _check_unique(stored, "id")
         _check_unique(stored, "url", warn_only=allow_shared_urls)
-        pairs = links.select(*LINK_KEY).distinct()
+        pairs = links.groupBy(*LINK_KEY).count()
         added_links = change.append_missing("links", known_links(stored, pairs), LINK_KEY)
-        loose = pairs.join(change.read("links"), LINK_KEY, "left_anti")
-        loose = loose.withColumn("reject_reason", F.lit("unknown_end"))
-        rejected = change.append_missing("rejected_links", loose, LINK_KEY)
+        loaded = change.read("links").withColumn("is_loaded", F.lit(True))
+        reason = "CASE WHEN is_loaded IS NULL THEN 'unknown_end' WHEN count > 1 THEN 'repeated' END"
+        faulty = pairs.join(loaded, LINK_KEY, "left").withColumn("reject_reason", F.expr(reason))
+        faulty = faulty.where("reject_reason IS NOT NULL")
+        rejected = change.append_missing("rejected_links", faulty, LINK_KEY)
     report_rejects(rejected, "links", "table rejected_links")
     return Added(added_documents, added_links)
 

@@ -1,10 +1,22 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Loops and micro-batches repeat their stages, so let equal stages share their compiled code.
+_SHARED_CODE = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For loops that have already chosen their partitioning and their join method.
+FIXED_PLANS = {
+    **_SHARED_CODE,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,10 +25,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops and micro-batches repeat their stages, so keep their compiled code.
+    **_SHARED_CODE,
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,17 +41,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, for work that needs settings of its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

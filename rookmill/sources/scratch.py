@@ -47,6 +47,11 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     return saved
 
 
+def reopen(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """Scan, in another session, the files of a frame that ``save`` returned."""
+    return spark.read.schema(frame.schema).parquet(_saved_in[frame])
+
+
 def discard(frame: DataFrame) -> None:
     """Delete the files of a frame that ``save`` returned. Any other frame is left alone."""
     folder = _saved_in.pop(frame, None)

@@ -89,6 +89,19 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, zip(*(column.to_pylist() for column in expected.columns)))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after ``frame.collect()``, the one that ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -22,7 +22,7 @@ def test_loading_follows_the_key_rules(spark, corpus):
         assert added.documents.count() == expected_new
     assert_rows(corpus.read("documents").select("content"), [("old",), (None,), ("new",)])
     assert rows_of(corpus.read("links")) == [(2, 8), (8, 8)]
-    assert rows_of(corpus.read("rejected_links")) == [(8, 99, "unknown_end")]
+    assert rows_of(corpus.read("rejected_links")) == [(2, 8, "repeated"), (8, 99, "unknown_end")]
 
 
 @pytest.mark.parametrize(

@@ -94,6 +94,13 @@ def test_a_crawl_can_take_its_pages_from_the_fetcher(spark, tmp_path, starts):
     assert_rows(visited.select(url_path(), "reject_reason"), [("a", None), ("b", "http_error")])
 
 
+def test_addresses_that_cannot_be_requested_are_stored_without_an_answer(spark, tmp_path):
+    urls = [("mailto:a@e.test",), ("https://e.test:port/",)]
+    store = fetching.open_fetch_log(spark, str(tmp_path))
+    answers = fetching.fetch_urls(store, table(spark, "start_urls", urls))
+    assert_rows(answers.select("url", "http_status", "html"), [(*url, None, None) for url in urls])
+
+
 def test_http_answers_errors_and_silence(monkeypatch):
     def answer(request, timeout):
         if "missing" in request.full_url:

@@ -16,6 +16,7 @@ FIXED_ROWS = {
     "matrix_shape_check": 36,
     "ols_normal_equations": 72,
     "search_engine_restart": 4,
+    "time_forfeit_model": 5,
     "upset_counts_sampled": 4,
     "upset_significance": 1,
     "upset_summary_job": 1,

@@ -10,10 +10,9 @@ from rookmill.functions.csv_fields import split_fields, unquote
 from rookmill.functions.games import game_date, game_hour
 from rookmill.operators import game_estimates, game_lines, upsets
 from rookmill.plans import upset_analysis
-from rookmill.session import settings
 from rookmill.sources.game_exports import read_export_lines, read_games_csv
 from rookmill.sources.tables import small_table
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, settings, table
 
 OUTCOME = "result string, white_elo bigint, black_elo bigint, termination string"
 HEADER = "event,white,black,result,utcdate,utctime,white_elo,black_elo,a,b,eco,o,tc,termination,an"

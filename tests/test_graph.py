@@ -52,7 +52,7 @@ def test_halted_vertices_keep_sending(spark):
     ids=["limit", "tolerance", "at once", "no iteration"],
 )
 def test_power_iteration_stops_where_it_should(tangle, monkeypatch, damping, tolerance, limit):
-    monkeypatch.setattr(pagerank, "ITERATIONS_PER_JOB", 3)
+    monkeypatch.setattr(link_graph, "LARGE_ABOVE_ROWS", 0)
     graph, plain = tangle
     ranks, changes = plain.power_ranks(damping=damping, tolerance=tolerance, limit=limit)
     result = pagerank.power_iteration(graph, damping, tolerance, limit)
@@ -81,7 +81,7 @@ def test_a_program_of_ones_own_counts_walks(spark):
         halt=F.lit(False),
     )
     graph = graph_of(spark, [1, 2, 3], [(1, 1), (1, 2), (2, 1)])
-    counted = run_program(graph, walks, max_steps=5, steps_per_save=2)
+    counted = run_program(graph, walks, max_steps=5)
     assert rows_of(counted) == [(1, 13), (2, 8), (3, 0)]
 
 

@@ -46,6 +46,21 @@ def test_products_differ_in_the_zeros_they_list(spark, monkeypatch):
     assert_rows(matrices.multiply_rows(a, b), zeros[:4])
 
 
+def test_product_of_many_uneven_blocks_matches_numpy(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "BLOCK_SIDE", 4)
+    chance = np.random.default_rng(1)
+    a, b = chance.normal(size=(9, 13)), chance.normal(size=(13, 8))
+    a[:4, 4:8] = b[8:] = a[5] = 0
+    expected = [(*place, value) for place, value in np.ndenumerate(a @ b)]
+    assert_rows(matrices.multiply(matrix(spark, a), matrix(spark, b)), expected)
+
+
+@pytest.mark.parametrize("product", PRODUCTS)
+def test_a_matrix_times_itself(spark, product):
+    square = matrix(spark, [[1, 2], [3, 4]])
+    assert [v for _, _, v in rows_of(product(square, square))] == [7, 10, 15, 22]
+
+
 def test_a_matrix_needs_a_declared_shape(spark):
     cells, shapes = table(spark, "matrix_cells", []), table(spark, "matrix_shapes", [("a", 1, 1)])
     with pytest.raises(ValueError, match="no shape is declared for b"):

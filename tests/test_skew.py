@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rookmill.operators import ordering
 from rookmill.operators.joins import lookup, tiled_join
-from rookmill.session import settings
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 SIZE = 30_000
 
