@@ -25,7 +25,20 @@ from rookmill.session import build_session
 from rookmill.sources import scratch
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.store import Store
-from rookmill.sources.tables import read_as
+from rookmill.sources.tables import read_as, stream_as
+from rookmill.streaming import corpus as corpus_streams
+from rookmill.streaming.games import follow_export_lines, follow_games, open_game_counts
+from rookmill.streaming.regression import follow_observations, open_model
+from rookmill.streaming.search import follow_requests, open_answers
+
+# For each job of the follow command: its input table, its kind of store and how it starts.
+STREAMS = {
+    "counters": ("game_lines", open_game_counts, follow_export_lines),
+    "hours": ("games", open_game_counts, follow_games),
+    "documents": ("page_fetches", open_corpus, corpus_streams.follow_fetches),
+    "links": ("page_fetches", corpus_streams.open_link_graph, corpus_streams.follow_links),
+    "index": ("corpus_docs", open_corpus, corpus_streams.follow_documents),
+}
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,6 +142,31 @@ def status(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {value}")
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a stored result current while Parquet files arrive in a folder."""
+    table, open_store, start = STREAMS[args.job]
+    stream = stream_as(spark, args.folder, table)
+    start(stream, open_store(spark, args.store), args.every).awaitTermination()
+
+
+def follow_search(spark: SparkSession, args: Namespace) -> None:
+    """Answer the search requests that arrive in a folder, against a corpus as it is now."""
+    corpus = open_corpus(spark, args.corpus).snapshot()
+    follow_requests(
+        stream_as(spark, args.folder, "search_log"),
+        indexing.read_index(corpus),
+        corpus.read("documents"),
+        open_answers(spark, args.store),
+        args.every,
+    ).awaitTermination()
+
+
+def follow_fit(spark: SparkSession, args: Namespace) -> None:
+    """Keep a linear model fitted on the observations that arrive in a folder."""
+    stream, store = stream_as(spark, args.folder, "observations"), open_model(spark, args.store)
+    follow_observations(stream, args.features, args.label, store, args.every).awaitTermination()
+
+
 def _crawl_inputs(
     spark: SparkSession, args: Namespace
 ) -> tuple[Store, DataFrame, crawling.PageSource]:
@@ -198,6 +236,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--method", choices=METHODS, default=METHODS[0])
     command.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
     add(status, "corpus")
+
+    follower, fitter = add(follow), add(follow_fit)
+    follower.add_argument("job", choices=STREAMS)
+    for command in (follower, fitter, add(follow_search, "corpus")):
+        command.add_argument("folder")
+        command.add_argument("store")
+        command.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    fitter.add_argument("label")
+    fitter.add_argument("features", nargs="+")
     return parser
 
 

@@ -16,6 +16,8 @@ from rookmill.sources import scratch
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 # A graph with at most this many vertices and edges together is broadcast: some 30 MB.
 BROADCAST_ROWS = 500_000
 # A vertex with more out-edges than this has them split into shards of about this size.
@@ -78,7 +80,7 @@ class Messenger:
         message: Column,
         combine: Callable[[Column], Column],
         inbox: str = "inbox",
-    ) -> Callable[[DataFrame], DataFrame]:
+    ) -> Step:
         """A function from a state to its ``id``, its ``carried`` columns and ``inbox``.
 
         The inbox is the combined ``message`` of the vertices linking to a vertex.

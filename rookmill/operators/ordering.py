@@ -1,11 +1,10 @@
-"""Numbering, running totals and top-k lists that never sort a whole table in one task.
+"""Numbering, shared places and top-k lists that never sort a whole table in one task.
 
 The table is cut into consecutive key ranges. Each range is handled by its own task, and only one
 summary row per range is collected to work out what lies before it.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def best_first(score: str, tie_break: str) -> Order:
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add column ``name`` that counts from ``start`` without gaps in the given unique order."""
-    ranges = _save_ranges(rows, order)
+    ranges = save_ranges(rows, order)
     extents = ranges.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
     shifts = []
     for key, first_position, size in sorted(extents):
@@ -38,28 +37,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     )
 
 
-def running_totals(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Replace each of ``columns`` by its sum over the rows up to this one in the unique order."""
-    ranges = _save_ranges(rows, order)
-    sums = ranges.groupBy("_range").agg(*[F.expr(f"sum({c}) AS _before_{c}") for c in columns])
-    totals = sorted(sums.collect())
-    before = [accumulate((row[name] for row in totals), initial=0) for name in sums.columns[1:]]
-    offsets = zip((row["_range"] for row in totals), *before)
-    offset_table = small_table(rows.sparkSession, offsets, sums.schema.toDDL())
-    so_far = "OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
-    return ranges.join(F.broadcast(offset_table), "_range").selectExpr(
-        *[f"_before_{c} + sum({c}) {so_far} AS {c}" if c in columns else c for c in rows.columns]
-    )
-
-
 def shared_places(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add column ``name``: 1 plus the number of rows with a higher ``value``, as in a league."""
-    valued = rows.withColumn("_value", value)
-    ties = valued.groupBy("_value").agg(F.count("*").alias("_tied"), F.count("*").alias("_through"))
-    places = running_totals(ties, [F.desc("_value")], ["_through"]).select(
-        "_value", F.expr("_through - _tied + 1").alias(name)
-    )
-    return lookup(valued, places, "_value").drop("_value")
+    order = [F.desc("_value"), *rows.columns]
+    numbered = number_rows(rows.withColumn("_value", value), order, "_number")
+    return _with_first_number(numbered, "_value", name).drop("_value", "_number")
 
 
 def top_k(rows: DataFrame, group: str, order: Order, k: int, name: str) -> DataFrame:
@@ -72,9 +54,8 @@ def top_k(rows: DataFrame, group: str, order: Order, k: int, name: str) -> DataF
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= k)
     numbered = number_rows(rows, [group, *order], "_number")
-    firsts = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
     place = F.expr("_number - _first + 1")
-    kept = lookup(numbered, firsts, group).where(place <= k)
+    kept = _with_first_number(numbered, group, "_first").where(place <= k)
     return kept.select(*rows.columns, place.cast("int").alias(name))
 
 
@@ -82,8 +63,15 @@ def short_list_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
 
 
-def _save_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Range boundaries come from a sample, so they are saved before anything relies on them."""
+def save_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut ``rows`` into ranges of ``order``; add the ``_range`` and a ``_position`` that counts up.
+
+    The boundaries come from a sample, so the ranges are saved before anything relies on them.
+    """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return scratch.save(ordered.withColumns(marks), "ranges")
+
+
+def _with_first_number(numbered: DataFrame, group: str, name: str) -> DataFrame:
+    return lookup(numbered, numbered.groupBy(group).agg(F.min("_number").alias(name)), group)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.operators.graph import LinkGraph, Messenger, messenger_for
+from rookmill.operators.graph import LinkGraph, Messenger, Step, messenger_for
 from rookmill.operators.joins import lookup
 from rookmill.operators.ordering import shared_places
 from rookmill.operators.vertex_programs import VertexProgram, run_program
@@ -75,10 +75,11 @@ def _iterates(
     messenger: Messenger, ranks: DataFrame, damping: float, limit: int
 ) -> Iterator[tuple[float, DataFrame, str]]:
     """For each iteration: its total change, and the table and column that hold its ranks."""
+    hops = [_hop(messenger, damping, n) for n in range(min(messenger.steps_per_job, limit))]
     jumps = walks = None
     for done in range(0, limit, messenger.steps_per_job):
         length = min(messenger.steps_per_job, limit - done)
-        superseded, walks = walks, _follow_links(messenger, ranks, damping, length)
+        superseded, walks = walks, _follow_links(ranks, hops[:length])
         # The first ranks are the jump shares, so their walks serve all later jobs as well.
         jumps = jumps or walks
         if superseded not in (None, jumps):
@@ -102,22 +103,26 @@ class _Walks:
     totals: tuple[float, ...]
 
 
-def _follow_links(messenger: Messenger, ranks: DataFrame, damping: float, length: int) -> _Walks:
-    """Move rank along the links ``length`` times in one job, leaving out the random jumps.
+def _hop(messenger: Messenger, damping: float, n: int) -> Step:
+    """The step that adds ``walk<n + 1>`` to a state with the walks up to ``walk<n>``."""
+    return messenger.step(
+        carried=["out_degree", *(f"walk{earlier}" for earlier in range(n + 1))],
+        message=F.expr(f"walk{n} / out_degree"),
+        combine=lambda shares: damping * F.coalesce(F.sum(shares), F.lit(0.0)),
+        inbox=f"walk{n + 1}",
+    )
 
-    The jumps depend on a total over all vertices, which would force a job for every iteration.
-    """
 
-    def damped_sum(shares: Column) -> Column:
-        return damping * F.coalesce(F.sum(shares), F.lit(0.0))
+def _follow_links(ranks: DataFrame, hops: list[Step]) -> _Walks:
+    """Move rank along the links several times in one job, leaving out the random jumps.
 
+    The jumps depend on a total over all vertices, which would force a job for every iteration.
+    """
     state = ranks.withColumnRenamed("pagerank", "walk0")
-    for n in range(length):
-        carried = ["out_degree", *(f"walk{earlier}" for earlier in range(n + 1))]
-        share = F.expr(f"walk{n} / out_degree")
-        state = state.transform(messenger.step(carried, share, damped_sum, f"walk{n + 1}"))
+    for hop in hops:
+        state = hop(state)
     table = scratch.save(state, "walks")
-    return _Walks(table, _totals(table, [f"walk{n}" for n in range(length + 1)]))
+    return _Walks(table, _totals(table, [f"walk{n}" for n in range(len(hops) + 1)]))
 
 
 def _add_jumps(walks: _Walks, jumps: _Walks) -> DataFrame:

@@ -5,7 +5,7 @@ fixed size, add up across partitions, batches and folds, and hold all that a fit
 A row is usable if its features and its label are finite; other rows are left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookmill.functions.arrays import computed
 from rookmill.functions.numeric import all_finite
-from rookmill.operators.ordering import running_totals
+from rookmill.operators.ordering import save_ranges
 from rookmill.sources.tables import small_table
 
 INTERCEPT = "intercept"
@@ -25,6 +24,8 @@ MODEL_SCHEMA = "idx int, term string, n_rows bigint, coef double"
 # A direction whose eigenvalue is below this share of the largest counts as collinear.
 RANK_TOLERANCE = 1e-12
 ORIGIN_ROWS = 101
+# Spark compiles only so many aggregates into one loop. More are left to NumPy inside the tasks.
+MAX_COMPILED_SUMS = 80
 
 
 @dataclass(frozen=True)
@@ -42,10 +43,13 @@ class LinearModel:
         features = tuple(row.term for row in terms[1:])
         return cls(features, tuple(row.coef for row in terms), terms[0].n_rows if terms else 0)
 
+    def terms(self) -> list[tuple]:
+        """One row of ``MODEL_SCHEMA`` for each coefficient."""
+        named = enumerate(zip((INTERCEPT, *self.features), self.coefs))
+        return [(idx, term, self.n_rows, coef) for idx, (term, coef) in named]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
-        terms = enumerate(zip((INTERCEPT, *self.features), self.coefs))
-        rows = [(idx, term, self.n_rows, coef) for idx, (term, coef) in terms]
-        return small_table(spark, rows, MODEL_SCHEMA)
+        return small_table(spark, self.terms(), MODEL_SCHEMA)
 
     def prediction(self) -> Column:
         """The model's value for a row; null unless all its features are finite."""
@@ -96,10 +100,20 @@ class Design:
             for place, (name, origin) in enumerate(zip(columns, self.origin), 1)
         ]
         values = rows.where(all_finite(*columns)).selectExpr(*by, "1D AS _v0", *shifted)
+        if self.sum_count > MAX_COMPILED_SUMS:
+            return self.add(_batch_products(values, by), *by)
         pairs = combinations_with_replacement(range(len(columns) + 1), 2)
         totals = ", ".join(f"coalesce(sum(_v{a} * _v{b}), 0D)" for a, b in pairs)
         return values.groupBy(*by).agg(F.expr(f"array({totals}) AS sums"))
 
+    def add(self, parts: DataFrame, *by: str) -> DataFrame:
+        """Add up rows of ``sums`` entry by entry, all together or for each group."""
+        entries = parts.selectExpr(*by, "posexplode(sums) AS (_place, _part)")
+        totals = entries.groupBy(*by, "_place").agg(F.sum("_part").alias("total"))
+        in_order = "sort_array(collect_list(struct(_place, total))).total"
+        zeros = f"array_repeat(0D, {self.sum_count})"
+        return totals.groupBy(*by).agg(F.expr(f"if(count(*) > 0, {in_order}, {zeros}) AS sums"))
+
     def matrix(self, sums: Sequence[float]) -> np.ndarray:
         """Unfold ``sums`` into the symmetric matrix over ``(1, features..., label)``."""
         size = len(self.features) + 2
@@ -127,6 +141,20 @@ class Design:
         return max(float(error @ self.matrix(sums) @ error), 0.0) / (2 * sums[0])
 
 
+def _batch_products(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``sums`` for each Arrow batch and group, over the columns that follow those in ``by``."""
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for key, group in batch.groupby(list(by), dropna=False) if by else [((), batch)]:
+                matrix = group.drop(columns=list(by)).to_numpy()
+                parts.append((*key, (matrix.T @ matrix)[np.triu_indices(matrix.shape[1])]))
+            yield pd.DataFrame(parts, columns=[*by, "sums"])
+
+    return values.mapInPandas(multiply, values.selectExpr(*by, "array(_v1) AS sums").schema)
+
+
 def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One solution of a positive semi-definite system, and the directions in which it is free.
 
@@ -174,25 +202,22 @@ def cost_by_group(model: LinearModel, rows: DataFrame, label: str, group: str) -
 def cumulative_fits(design: Design, batch_sums: DataFrame, batch: str) -> DataFrame:
     """For each batch, the model of it and all earlier ones, from ``design.sums(rows, batch)``.
 
-    A batch may have several rows of sums, one for each delivery that held some of it.
+    A batch may have several rows of sums, one for each delivery that held some of it. Each task
+    takes a range of batches and starts from the total of the ranges before it.
     """
-
-    @F.pandas_udf("array<double>")
-    def solve(sums: pd.Series) -> pd.Series:
-        return sums.map(lambda totals: list(design.solve(totals).coefs))
-
-    names = [f"s{place}" for place in range(design.sum_count)]
-    merged = batch_sums.groupBy(batch).agg(
-        *[F.expr(f"sum(sums[{place}]) AS {name}") for place, name in enumerate(names)]
-    )
-    models = running_totals(merged, [batch], names).select(
-        batch,
-        F.expr("bigint(s0) AS n_rows"),
-        solve(F.expr(f"array({', '.join(names)})")).alias("coefs"),
-    )
-    terms = models.select(batch, "n_rows", F.posexplode(computed("coefs")).alias("idx", "coef"))
-    term = F.lit([INTERCEPT, *design.features])[F.col("idx")]
-    return terms.select(batch, "idx", term.alias("term"), "n_rows", "coef")
+    ranges = save_ranges(batch_sums, [batch])
+    before, total = {}, np.zeros(design.sum_count)
+    for key, sums in sorted(design.add(ranges, "_range").collect()):
+        before[key], total = total, total + sums
+
+    def fit_range(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values(batch)
+        running = before[key[0]] + np.cumsum(np.stack(parts["sums"]), axis=0)
+        so_far = dict(zip(parts[batch], running))
+        return pd.DataFrame((b, *term) for b in so_far for term in design.solve(so_far[b]).terms())
+
+    schema = f"{batch_sums.select(batch).schema.toDDL()}, {MODEL_SCHEMA}"
+    return ranges.groupBy("_range").applyInPandas(fit_range, schema)
 
 
 def cross_validate(

@@ -4,15 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Loops and micro-batches repeat their stages, so let equal stages share their compiled code.
-_SHARED_CODE = {
+# Loops and micro-batches repeat their queries, so share the compiled code and log short plans.
+_MANY_QUERIES = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # For loops that have already chosen their partitioning and their join method.
 FIXED_PLANS = {
-    **_SHARED_CODE,
+    **_MANY_QUERIES,
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
 }
@@ -25,9 +26,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **_SHARED_CODE,
+    **_MANY_QUERIES,
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,7 +1,8 @@
 from rookmill.cli import main
 from rookmill.queries.catalog import all_queries
 from rookmill.sources.tables import small_table
-from tests.support import assert_rows, documents_of, rows_of, table
+from rookmill.streaming.corpus import open_link_graph
+from tests.support import assert_rows, documents_of, fetch, rows_of, table
 
 
 def test_a_corpus_from_loading_to_searching(spark, tmp_path, capsys):
@@ -25,6 +26,13 @@ def test_a_saved_model_scores_another_run(spark, tmp_path):
     assert_rows(spark.read.parquet(scored).drop("y"), [(0, 1.0), (1, 3.0), (2, 5.0)])
 
 
+def test_a_folder_is_followed_until_it_is_caught_up(spark, tmp_path):
+    table(spark, "page_fetches", [fetch(1, "a", "a", "b")]).write.parquet(str(tmp_path / "in"))
+    main(["follow", "links", str(tmp_path / "in"), str(tmp_path / "out")])
+    edges = open_link_graph(spark, str(tmp_path / "out")).read("edges")
+    assert rows_of(edges) == [("https://e.test/a", "https://e.test/a")]
+
+
 def test_queries_run_by_name_and_explain_themselves(spark, data_dir, capsys):
     main(["query", "upset_summary_job", data_dir])
     assert "hypothesis_confirmed" in capsys.readouterr().out

@@ -9,7 +9,7 @@ from rookmill.operators.matrices import Matrix
 from rookmill.plans import batch_regression, matrix_catalog
 from rookmill.sources.tables import small_table
 from tests.brute_force import regression as plain
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, settings, table
 
 CELLS = "i bigint, j bigint, v double"
 POINTS = "x1 double, x2 double, y double"
@@ -104,6 +104,20 @@ def test_fit_keeps_features_with_a_huge_mean_or_a_tiny_scale(spark):
     assert model.coefs == pytest.approx([-3.4e9, 2, 1e9], rel=1e-9)
 
 
+def test_many_features_fit_like_few(spark):
+    values = np.random.default_rng(1).normal(size=(200, 41))
+    names = [f"x{place}" for place in range(41)]
+    schema = "key bigint, " + ", ".join(f"{name} double" for name in names)
+    rows = small_table(spark, [(key, *row) for key, row in enumerate(values.tolist())], schema)
+    values = np.c_[np.ones(200), values]
+    model = regression.fit(rows, names[:-1], names[-1])
+    assert model.coefs == pytest.approx(plain.least_squares(values))
+    even_fold = rows_of(regression.cross_validate(rows, names[:-1], names[-1], "key", folds=2))[0]
+    from_odd_rows = plain.least_squares(values[1::2])
+    assert even_fold[-1] == pytest.approx(plain.cost(values[::2], from_odd_rows))
+    assert regression.fit(rows.where("key < 0"), names[:-1], names[-1]).coefs == ()
+
+
 def test_descent_leaves_a_constant_feature_at_zero(spark):
     rows = small_table(spark, [(n, 0.1, 2.0 * n) for n in range(10)], POINTS)
     trace = rows_of(regression.gradient_descent(rows, ["x1", "x2"], "y"))
@@ -128,7 +142,8 @@ def test_batches_take_late_rows_and_ignore_a_repeated_delivery(spark, tmp_path):
         values = np.array([(1, *row[1:]) for row in first + late if row[0] <= batch])
         coefs = enumerate(plain.least_squares(values))
         expected += [(batch, idx, len(values), coef) for idx, coef in coefs]
-    assert_rows(batch_regression.models_by_batch(store).drop("term"), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(batch_regression.models_by_batch(store).drop("term"), expected)
     with pytest.raises(ValueError, match="this store fits y on x1, x2"):
         batch_regression.add_delivery(store, "other", delivery, ["x2"], "y")
 

@@ -1,7 +1,5 @@
 """The building blocks on data in which one key holds a third of the rows or more."""
 
-from itertools import accumulate
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,9 +56,7 @@ def test_rows_are_numbered_across_many_ranges(skewed):
     assert len(numbered.inputFiles()) > 16
 
 
-def test_running_totals_and_shared_places(skewed):
-    totals = ordering.running_totals(skewed, ["id"], ["key"])
-    assert_rows(totals, enumerate(accumulate(map(key_of, range(SIZE)))))
+def test_tied_rows_share_a_place(skewed):
     places = dict(ordering.shared_places(skewed, -F.col("key"), "place").drop("key").collect())
     assert [places[n] for n in range(5)] == [1, SIZE // 3 + 1, SIZE // 3 + 2, 1, SIZE // 3 + 3]
 
