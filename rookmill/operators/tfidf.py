@@ -5,7 +5,7 @@ A posting stores only its term frequency, which depends on nothing but its own d
 weights of all older ones without a single old posting being rewritten.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,20 +109,33 @@ def index_documents(documents: DataFrame) -> Index:
     return Index(postings, word_stats, documents.count())
 
 
-def new_words(vocabulary: DataFrame, postings: DataFrame) -> DataFrame:
+def word_summaries(postings: DataFrame) -> DataFrame:
+    """Each word's ``df`` and where it first appears, reading documents by ascending id."""
+    return postings.groupBy("word").agg(
+        F.count("*").alias("df"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.min_by("first_position", "doc_id").alias("first_position"),
+    )
+
+
+def new_words(vocabulary: DataFrame, summaries: DataFrame) -> DataFrame:
     """Vocabulary rows for the unseen words, numbered on in order of first appearance."""
     (last_id,) = vocabulary.agg(F.max("word_id")).first()
-    unseen = (
-        postings.groupBy("word")
-        .agg(
-            F.min("doc_id").alias("first_doc_id"),
-            F.min_by("first_position", "doc_id").alias("first_position"),
-        )
-        .join(vocabulary, "word", "left_anti")
-    )
+    unseen = summaries.join(vocabulary, "word", "left_anti")
     return number_rows(unseen, ["first_doc_id", "first_position"], "word_id", (last_id or 0) + 1)
 
 
+def weight_drift(index: Index) -> DataFrame:
+    """The words that a rebuild would change: stored and true ``df``, and the worst weight error."""
+    rebuilt = replace(index, word_stats=document_frequencies(index.postings)).weighted()
+    drift = F.expr("max(abs(weight / (tf * idf) - 1)) AS max_drift")
+    return (
+        index.word_stats.withColumnRenamed("df", "stored_df")
+        .join(rebuilt.groupBy("word", "df").agg(drift), "word")
+        .where("stored_df != df OR max_drift > 1e-9")
+    )
+
+
 def keywords(index: Index, k: int = 5) -> DataFrame:
     """Each document's ``k`` words of highest weight; ties go to the alphabetically first."""
     best = top_k(index.weighted(), "doc_id", best_first("weight", "word"), k, "word_rank")

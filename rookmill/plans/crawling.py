@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.urls import normalize_url
 from rookmill.operators import pages
-from rookmill.operators.joins import lookup
 from rookmill.operators.ordering import number_rows
 from rookmill.operators.partitioning import estimated_bytes
 from rookmill.plans import ingest
@@ -39,7 +38,7 @@ JOURNAL_TABLES = {
     """,
 }
 
-# Spark's default limit for broadcasting a table on its own.
+# A level whose saved files are smaller than this is broadcast.
 SELECTIVE_LEVEL_BYTES = 10 * 2**20
 
 
@@ -59,7 +58,8 @@ class StoredPages:
     def __call__(self, level: DataFrame) -> DataFrame:
         self._selective &= estimated_bytes(level) < SELECTIVE_LEVEL_BYTES
         if self._selective:
-            return self._parse(lookup(self._screened, level.select("url"), "url", "left_semi"))
+            wanted = F.broadcast(level.select("url"))
+            return self._parse(self._screened.join(wanted, "url", "left_semi"))
         return self._all_pages
 
     @cached_property

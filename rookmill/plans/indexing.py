@@ -73,9 +73,10 @@ def extend_index(change: Change, batch: DataFrame) -> None:
     reindexed = change.delete("postings", batch.selectExpr("id AS doc_id"))
     # Sorting inside each file lets a search for a few words skip most of it, and needs no shuffle.
     postings = change.append("postings", postings.sortWithinPartitions("word", "doc_id"))
-    change.append("words", tfidf.new_words(change.read("words"), postings))
+    summaries = scratch.save(tfidf.word_summaries(postings), "words")
+    change.append("words", tfidf.new_words(change.read("words"), summaries))
 
-    counts = tfidf.document_frequencies(postings)
+    counts = summaries.select("word", "df")
     if per_batch:
         change.upsert("word_stats", counts, "word")
     elif reindexed:

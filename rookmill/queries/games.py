@@ -20,6 +20,12 @@ def games_csv_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return upset_analysis.validate_lines(lines, scratch.new_folder(spark, "lines")).accepted
 
 
+def games_csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined export lines with their reason, to send back to whoever made the export."""
+    lines = read_table(spark, data_dir, "game_lines")
+    return upset_analysis.validate_lines(lines, scratch.new_folder(spark, "lines")).rejected
+
+
 def game_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game, marked as an upset, a time forfeit, both or neither."""
     return upsets.flag_games(read_table(spark, data_dir, "games")).select(

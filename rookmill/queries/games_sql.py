@@ -58,6 +58,13 @@ FROM ({EXPORT_FIELDS})
 WHERE line_no > 1 AND len(f) >= 14 AND white_elo IS NOT NULL AND black_elo IS NOT NULL
 """
 
+REJECTED_LINES = f"""
+SELECT file_path, line_no, if(len(f) < 14, 'too_few_fields', 'bad_rating') AS reject_reason,
+       line_text
+FROM ({EXPORT_FIELDS}) ANTI JOIN ({VALID_LINES}) USING (file_path, line_no)
+WHERE line_no > 1
+"""
+
 LENIENT_GAMES = f"""
 SELECT file_path, g[1] AS event, g[2] AS white, g[3] AS black, g[4] AS result,
        g[5] AS utcdate, g[6] AS utctime,

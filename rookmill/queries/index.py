@@ -49,19 +49,18 @@ def index_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the waiting documents are added with weights from their own batch."""
-    corpus = scratch_corpus(spark, data_dir)
-    indexing.build_index(corpus, statistics="batch", include_pending=False)
-    indexing.update_index(corpus)
-    postings = indexing.read_index(corpus.snapshot()).weighted()
+    postings = _index_in_two_runs(spark, data_dir, "batch").weighted()
     return postings.selectExpr("doc_id", "word", "weight", "df AS stored_df")
 
 
+def index_weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far per-batch weights are from those of a rebuild, word by word, as a relative error."""
+    return tfidf.weight_drift(_index_in_two_runs(spark, data_dir, "batch"))
+
+
 def index_reweight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the waiting documents are added, with all weights as in a full rebuild."""
-    corpus = scratch_corpus(spark, data_dir)
-    indexing.build_index(corpus, include_pending=False)
-    indexing.update_index(corpus)
-    postings = indexing.read_index(corpus.snapshot()).weighted()
+    postings = _index_in_two_runs(spark, data_dir, "corpus").weighted()
     return postings.select("doc_id", "word", "df", "weight")
 
 
@@ -79,3 +78,13 @@ def approx_related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five similar documents for each document."""
     index = tfidf.index_documents(read_table(spark, data_dir, "corpus_docs"))
     return related.related_documents(index)
+
+
+def _index_in_two_runs(
+    spark: SparkSession, data_dir: str, statistics: indexing.Statistics
+) -> tfidf.Index:
+    """Index the documents marked as indexed, then add the waiting ones."""
+    corpus = scratch_corpus(spark, data_dir)
+    indexing.build_index(corpus, statistics, include_pending=False)
+    indexing.update_index(corpus)
+    return indexing.read_index(corpus.snapshot())

@@ -51,6 +51,12 @@ FROM frequencies JOIN sizes USING (indexed) JOIN batch_words USING (indexed, wor
 JOIN latest USING (word)
 """
 
+WEIGHT_DRIFT = f"""
+SELECT word, stored_df, df, max(abs(batch.weight / rebuilt.weight - 1)) AS max_drift
+FROM ({BATCH_WEIGHTED_INDEX}) batch JOIN ({FULL_INDEX_WEIGHTS}) rebuilt USING (doc_id, word)
+GROUP BY 1, 2, 3 HAVING stored_df != df OR max_drift > 1e-9
+"""
+
 KEYWORDS = f"""
 WITH {INDEX}
 SELECT doc_id,

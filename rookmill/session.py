@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Skip the sort of a join whose smaller side is measured to fit in memory in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Index words are ASCII, so the JVM's case mapping gives the same tokens and loads faster.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression triples the time to build a plan.

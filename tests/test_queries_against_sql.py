@@ -22,6 +22,7 @@ from tests.support import assert_matches_sql
 SQL_OF = {
     games.upset_summary_job: games_sql.UPSET_SUMMARY,
     games.games_csv_valid_rows: games_sql.VALID_LINES,
+    games.games_csv_rejected_rows: games_sql.REJECTED_LINES,
     games.game_flags: games_sql.GAME_FLAGS,
     games.upset_readings_compare: games_sql.READINGS_COMPARED,
     games.upsets_by_segment: games_sql.UPSETS_BY_SEGMENT,
@@ -47,6 +48,7 @@ SQL_OF = {
     index.vocabulary_ids: index_sql.VOCABULARY,
     index.index_build_job: index_sql.FULL_INDEX,
     index.index_update_job: index_sql.BATCH_WEIGHTED_INDEX,
+    index.index_weight_drift: index_sql.WEIGHT_DRIFT,
     index.index_reweight: index_sql.FULL_INDEX_WEIGHTS,
     index.document_keywords: index_sql.KEYWORDS,
     search.query_term_lookup: search_sql.BOUND_TERMS,

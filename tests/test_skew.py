@@ -37,7 +37,7 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(skewed):
     sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
     result = lookup(skewed, sizes, "key").groupBy("key").agg(F.max("size"), F.max("id"))
     assert rows_of(result)[:2] == [(0, SIZE // 3, SIZE - 3), (1, 1, 1)]
-    assert "SortMergeJoin(skew=true)" in plan_of(result)
+    assert "Join(skew=true)" in plan_of(result)
 
 
 def test_tiled_join_spreads_the_pairs_of_a_hot_key_and_loses_none(skewed):
