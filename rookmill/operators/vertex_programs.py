@@ -54,6 +54,8 @@ def run_program(
     changes["step"] = F.expr("step + 1")
     message = F.when(F.col("active"), program.message) if program.wake else program.message
     limit = math.inf if max_steps is None else max_steps
+    if not graph.vertex_count:
+        limit = 0
 
     with messenger_for(graph) as messenger:
         first_values = {**program.start, "active": F.lit(True), "step": F.lit(1)}

@@ -10,7 +10,10 @@ from rookmill.sources.schemas import GAMES
 
 
 def read_games_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Load exports into the typed game table. A bad value becomes null and its row stays."""
+    """Load exports into the typed game table. A bad value becomes null and its row stays.
+
+    Blank lines are skipped, and a stray quote inside a field is left to Spark's CSV reader.
+    """
     fields = StructType.fromDDL(GAMES)
     texts = _exports(spark).csv(
         location,

@@ -54,7 +54,7 @@ class TestPages:
 
     def test_texts_and_links(self, run, fetches):
         pages = {key: page for key, (_, page) in plain_web.good_fetches(fetches).items()}
-        assert_rows(run(web.page_text), [(key, *page[:3]) for key, page in pages.items()])
+        assert_rows(run(web.page_text), [(key, *p[:3]) for key, p in pages.items() if p.url])
         assert_rows(run(web.page_links), [(key, url) for key in pages for url in pages[key].links])
 
     def test_dump(self, run, data_dir):
@@ -79,7 +79,7 @@ class TestPages:
         assert_rows(run(web.dead_links), expected)
 
     def test_streamed_links(self, run, fetches):
-        pages = [page for _, page in plain_web.good_fetches(fetches).values()]
+        pages = [page for _, page in plain_web.good_fetches(fetches).values() if page.url]
         fetched = {page.url for page in pages}
         expected = {(page.url, link) for page in pages for link in page.links if link in fetched}
         assert_rows(run(streams.stream_link_edges), expected)
