@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.operators.joins import lookup
+from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import Order, number_rows
 from rookmill.operators.pages import link_pairs
 
@@ -21,7 +21,7 @@ def new_documents(documents: DataFrame, pages: DataFrame, order: Order) -> DataF
     They are unranked and unindexed, and their ids follow the largest existing one in ``order``.
     """
     (last_id,) = documents.agg(F.max("id")).first()
-    unknown = pages.join(documents, "url", "left_anti")
+    unknown = absent_from(documents, pages, ["url"])
     numbered = number_rows(unknown.drop("links"), order, "id", start=(last_id or 0) + 1)
     return numbered.withColumns({"pagerank": F.lit(UNRANKED), "indexed": F.lit(False)})
 

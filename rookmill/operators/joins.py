@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay cheap and balanced when one key or one side holds most of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.operators.partitioning import shuffle_partitions
+from rookmill.operators.partitioning import is_small, shuffle_partitions
 
 TILE_SIDE = 500
 MAX_TILED_KEYS = 100_000
@@ -30,8 +30,28 @@ def lookup(
     )
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare ``table`` for being the right side of an outer or anti join with ``rows``.
+
+    Spark can't broadcast the left side of such a join, so a few new rows would have a whole large
+    table shuffled. In that case the table is first cut down, during its scan, to what can match.
+    """
+    if is_small(table) or not is_small(wanted := rows.select(*keys)):
+        return table
+    return table.join(wanted, list(keys), "left_semi")
+
+
+def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key isn't in ``table``."""
+    return rows.join(narrowed(table.select(*keys), rows, keys), list(keys), "left_anti")
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
@@ -39,18 +59,20 @@ def tiled_join(
     would leave it to one task. Here the rows of a heavy key are hashed into a grid of tiles with
     about ``tile_side ** 2`` results each, and the tiles are spread over the cluster. Only the list
     of the ``MAX_TILED_KEYS`` heaviest keys is broadcast; any other key holds too small a share of
-    the work to matter and is joined whole. Both inputs are read twice, so save costly ones first.
+    the work to matter and is joined whole.
+
+    ``sizes`` gives the keys and their numbers of rows on the left and on the right. Without it both
+    inputs are read once more to count them, so save costly ones first.
     """
     keys = list(keys)
-    sizes = (
-        left.selectExpr(*keys, "1 AS l", "0 AS r")
-        .unionByName(right.selectExpr(*keys, "0 AS l", "1 AS r"))
-        .groupBy(*keys)
-        .agg(F.expr("double(sum(l)) AS l"), F.expr("double(sum(r)) AS r"))
-    )
+    if sizes is None:
+        sides = left.selectExpr(*keys, "1 AS l", "0 AS r").union(right.selectExpr(*keys, "0", "1"))
+        sizes = sides.groupBy(*keys).sum("l", "r")
+    work = F.expr("double(l) * r")
     grids = F.broadcast(
-        sizes.where(f"l * r > {tile_side**2}")
-        .orderBy(F.expr("l * r").desc(), *keys)
+        sizes.toDF(*keys, "l", "r")
+        .where(work > tile_side**2)
+        .orderBy(work.desc(), *keys)
         .limit(MAX_TILED_KEYS)
         .selectExpr(
             *keys,

@@ -1,7 +1,8 @@
-"""Choosing how many tasks share a piece of work."""
+"""Sizes of tables, and how many tasks should share the work on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+SMALL_BELOW_BYTES = 10 * 2**20
 SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
 
@@ -14,11 +15,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are few enough to be sent to every executor."""
+    return estimated_bytes(rows) < SMALL_BELOW_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as parsing.
 
     A large table already comes in enough splits and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    has_few_splits = estimated_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    return rows.repartition(cores) if has_few_splits else rows

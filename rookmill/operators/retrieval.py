@@ -23,8 +23,9 @@ from rookmill.operators.joins import lookup, tiled_join
 from rookmill.operators.ordering import best_first, short_list_limit, top_k
 from rookmill.sources import scratch
 
-# The full join is quicker as long as it has no more than this many rows to spare.
+# Pruning pays once the full join has this many rows and reads each posting this often on average.
 PRUNE_ABOVE_ROWS = 20_000_000
+PRUNE_ABOVE_PASSES = 4
 MIN_CHAMPIONS = 16
 # Covers the rounding of scores, so that a document that might tie is never pruned.
 SCORE_MARGIN = 1e-8
@@ -39,7 +40,7 @@ def best_documents(
 ) -> DataFrame:
     """``(bag_id, hit_rank, doc_id, relevance, score)``, best first and then by smaller id.
 
-    Both inputs should be saved tables. ``prune`` overrides the choice of method. With a
+    ``terms`` should be a saved table. ``prune`` overrides the choice of method. With a
     ``miss_share``, step 2 is skipped for as many bags as can be while at most that share of the
     hits of all ``requests``, rows of ``(bag_id, top_k)``, may be displaced by worse ones.
     """
@@ -53,11 +54,13 @@ def best_documents(
         f"coalesce(sum(postings) FILTER (WHERE {is_costly}), 0)",
         f"max(reach) FILTER (WHERE {is_costly})",
     ).first()
-    if prune is None:
-        prune = costly_rows > PRUNE_ABOVE_ROWS and costly_rows > 4 * impacts.count()
+    if prune is None and costly_rows > PRUNE_ABOVE_ROWS:
+        (postings,) = terms.select("word", "df").distinct().agg(F.sum("df")).first()
+        prune = costly_rows > PRUNE_ABOVE_PASSES * postings
     if not (prune and costly_rows):
-        return _best(_score(tiled_join(terms, impacts, ["word"])), depth)
+        return _best(_score_all(terms, impacts), depth)
 
+    impacts = scratch.save(impacts, "impacts")
     costly_bags = bags.where(is_costly).select("bag_id")
     costly = scratch.save(terms.join(costly_bags, "bag_id", "left_semi"), "terms")
     ranked = impacts.withColumn("impact", F.expr("value + prior"))
@@ -75,7 +78,7 @@ def best_documents(
         .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
     )
     cheap = terms.join(costly, "bag_id", "left_anti")
-    return _best(merged, reach).union(_best(_score(tiled_join(cheap, impacts, ["word"])), depth))
+    return _best(merged, reach).union(_best(_score_all(cheap, impacts), depth))
 
 
 def _score(matches: DataFrame) -> DataFrame:
@@ -90,6 +93,11 @@ def _best(scores: DataFrame, max_depth: int) -> DataFrame:
     return ranked.where("hit_rank <= depth")
 
 
+def _score_all(terms: DataFrame, impacts: DataFrame) -> DataFrame:
+    sizes = terms.groupBy("word").agg(F.count("*"), F.max("df"))
+    return _score(tiled_join(terms, impacts, ["word"], sizes))
+
+
 def _score_champions(terms: DataFrame, champions: DataFrame, impacts: DataFrame) -> DataFrame:
     nominated = lookup(terms, champions, "word").where("place <= reach")
     candidates = nominated.select("bag_id", "doc_id").distinct()

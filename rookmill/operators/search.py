@@ -165,5 +165,4 @@ def _blended_impacts(postings: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _impacts(postings: DataFrame, value: str, prior: str) -> DataFrame:
-    impacts = postings.selectExpr("word", "doc_id", f"{value} AS value", f"{prior} AS prior")
-    return scratch.save(impacts, "impacts")
+    return postings.selectExpr("word", "doc_id", f"{value} AS value", f"{prior} AS prior")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.sketches import distinct_sketch
 from rookmill.functions.text import tokenize
-from rookmill.operators.joins import lookup
+from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import best_first, number_rows, top_k
 from rookmill.operators.partitioning import spread
 from rookmill.sources import scratch
@@ -121,7 +121,7 @@ def word_summaries(postings: DataFrame) -> DataFrame:
 def new_words(vocabulary: DataFrame, summaries: DataFrame) -> DataFrame:
     """Vocabulary rows for the unseen words, numbered on in order of first appearance."""
     (last_id,) = vocabulary.agg(F.max("word_id")).first()
-    unseen = summaries.join(vocabulary, "word", "left_anti")
+    unseen = absent_from(vocabulary, summaries, ["word"])
     return number_rows(unseen, ["first_doc_id", "first_position"], "word_id", (last_id or 0) + 1)
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.urls import normalize_url
 from rookmill.operators import pages
+from rookmill.operators.joins import absent_from, narrowed
 from rookmill.operators.ordering import number_rows
-from rookmill.operators.partitioning import estimated_bytes
+from rookmill.operators.partitioning import is_small
 from rookmill.plans import ingest
 from rookmill.sources import scratch
 from rookmill.sources.store import Change, Store
@@ -38,9 +39,6 @@ JOURNAL_TABLES = {
     """,
 }
 
-# A level whose saved files are smaller than this is broadcast.
-SELECTIVE_LEVEL_BYTES = 10 * 2**20
-
 
 class StoredPages:
     """A page source that answers from a table of fetches.
@@ -56,11 +54,11 @@ class StoredPages:
         self._selective = selective
 
     def __call__(self, level: DataFrame) -> DataFrame:
-        self._selective &= estimated_bytes(level) < SELECTIVE_LEVEL_BYTES
+        self._selective &= is_small(level)
         if self._selective:
             wanted = F.broadcast(level.select("url"))
             return self._parse(self._screened.join(wanted, "url", "left_semi"))
-        return self._all_pages
+        return narrowed(self._all_pages, level, ["url"])
 
     @cached_property
     def _all_pages(self) -> DataFrame:
@@ -142,12 +140,12 @@ def _find_next_level(change: Change, start_urls: DataFrame) -> bool:
         found = distinct_starts(start_urls).withColumn("found_on", F.lit(None).cast("string"))
     else:
         visited = change.read("visited")
-        found = (
+        linked = (
             pages.link_pairs(visited.where(F.col("depth") == progress["depth"]))
             .groupBy(F.col("target_url").alias("url"))
             .agg(F.min("source_url").alias("found_on"))
-            .join(visited, "url", "left_anti")
         )
+        found = absent_from(visited, linked, ["url"])
     depth = progress["depth"] + 1
     if size := change.replace("waiting", found.withColumn("depth", F.lit(depth))).count():
         progress.update(depth=depth, waiting=size)

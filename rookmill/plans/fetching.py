@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.urls import url_host
 from rookmill.operators import pages
-from rookmill.operators.joins import lookup
+from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import number_rows
 from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.plans.crawling import PageSource
@@ -81,7 +81,7 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
     wanted = urls.select("url").distinct()
     known = store.read("fetches")
     (last_id,) = known.agg(F.max("fetch_id")).first()
-    missing = wanted.join(known, "url", "left_anti")
+    missing = absent_from(known, wanted, ["url"])
     missing = missing.withColumn("host", F.lower(url_host(F.col("url"))))
     numbered = number_rows(missing, ["host", "url"], "fetch_id", start=(last_id or 0) + 1)
     firsts = numbered.groupBy("host").agg(F.min("fetch_id").alias("first_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rookmill.operators import pages
 from rookmill.operators.documents import new_documents, resolve_links
+from rookmill.operators.joins import absent_from
 from rookmill.operators.links import known_links
 from rookmill.operators.ordering import Order
 from rookmill.sources import scratch
@@ -57,7 +58,7 @@ def ingest_documents(store: Store, fetches: DataFrame) -> DataFrame:
     with store.change() as change:
         screened = pages.screen_fetches(fetches)
         stored = change.read("documents")
-        unknown = pages.earliest_per_url(screened).join(stored, "url", "left_anti")
+        unknown = absent_from(stored, pages.earliest_per_url(screened), ["url"])
         parsed = _save_readable(change, screened, pages.parse(unknown).drop("links"))
         return change.append("documents", new_documents(stored, parsed, ["fetch_id"]))
 

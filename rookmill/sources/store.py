@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rookmill.operators.joins import absent_from
 from rookmill.sources import filesystem
 from rookmill.sources.tables import small_table
 
@@ -113,7 +114,7 @@ class Change(Snapshot):
 
     def append_missing(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Append the rows whose ``key`` the table doesn't hold yet."""
-        return self.append(table, rows.join(self.read(table), key, "left_anti"))
+        return self.append(table, absent_from(self.read(table), rows, key))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         self.clear(table)
@@ -133,11 +134,16 @@ class Change(Snapshot):
             self.append(table, self._scan(table, folders).withColumns(updated))
 
     def delete(self, table: str, keys: DataFrame) -> bool:
-        """Drop the rows that match ``keys``, rewriting only their folders; tell if any did."""
-        folders = self._take_folders(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
-        if folders:
-            self.append(table, self._scan(table, folders).join(keys, keys.columns, "left_anti"))
-        return bool(folders)
+        """Drop the rows whose key is in the single column of ``keys``; tell if there were any."""
+        if not self.tables.get(table):
+            return False
+        (key,) = keys.columns
+        # The range reaches the Parquet scan, which skips nearly everything when keys only grow.
+        in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
+        hit = self._take_folders(table, lambda rows: rows.where(in_range).join(keys, key, "semi"))
+        if hit:
+            self.append(table, self._scan(table, hit).join(keys, key, "anti"))
+        return bool(hit)
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Add ``rows`` in place of any stored rows with the same ``key``."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookmill.operators import pages
 from rookmill.operators.documents import new_documents
-from rookmill.operators.joins import lookup
+from rookmill.operators.joins import lookup, narrowed
 from rookmill.plans.indexing import extend_index
 from rookmill.sources import scratch
 from rookmill.sources.store import Change, Store
@@ -28,11 +28,12 @@ def follow_fetches(fetches: DataFrame, corpus: Store, every: str | None = None)
     """
 
     def add_documents(change: Change, batch: DataFrame) -> None:
+        arrived = pages.earliest_per_url(pages.screen_fetches(batch))
         documents = change.read("documents")
-        streamed = change.read("streamed_pages").withColumnRenamed("fetch_id", "stored_fetch_id")
-        holders = documents.select("id", "url", "pagerank").join(streamed, ["id", "url"], "left")
-        arrived = pages.earliest_per_url(pages.screen_fetches(batch)).join(holders, "url", "left")
-        useful = arrived.where("id IS NULL OR fetch_id < stored_fetch_id")
+        stored = narrowed(documents.select("id", "url", "pagerank"), arrived, ["url"])
+        streamed = narrowed(change.read("streamed_pages"), arrived, ["url"])
+        holders = stored.join(streamed.selectExpr("id", "fetch_id AS stored_fetch"), "id", "left")
+        useful = arrived.join(holders, "url", "left").where("id IS NULL OR fetch_id < stored_fetch")
         parsed = scratch.save(pages.parse(useful).drop("links"), "pages")
 
         readable = parsed.where("reject_reason IS NULL")

@@ -8,7 +8,6 @@ import pytest
 from rookmill.operators import partitioning
 from rookmill.plans import indexing, search_engine
 from rookmill.queries import games, index, linear_algebra, web
-from rookmill.sources import scratch
 from rookmill.sources.corpus import scratch_corpus
 from tests.support import plan_of
 
@@ -43,19 +42,13 @@ def test_a_tall_product_is_one_shuffle_of_one_matrix(plan):
     assert "PushedFilters: [IsNotNull(matrix_name)" in product
 
 
-def test_a_single_search_can_skip_most_of_the_index(spark, data_dir, monkeypatch):
+def test_a_single_search_can_skip_most_of_the_index(spark, data_dir):
     corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus)
     for file in corpus.read("postings").inputFiles():
         words = pq.read_table(urlsplit(file).path)["word"].to_pylist()
         assert words == sorted(words)
 
-    plans, save = {}, scratch.save
-
-    def record_and_save(frame, label):
-        plans[label] = plan_of(frame)
-        return save(frame, label)
-
-    monkeypatch.setattr(scratch, "save", record_and_save)
-    search_engine.search_corpus(corpus, "pawn rook")
-    assert "PushedFilters: [In(word, [pawn,rook])" in plans["impacts"]
+    scans = plan_of(search_engine.search_corpus(corpus, "pawn rook")).split("FileScan")
+    (postings_scan,) = [scan for scan in scans[1:] if scan.startswith(" parquet [doc_id")]
+    assert "PushedFilters: [In(word, [pawn,rook])" in postings_scan

@@ -1,10 +1,12 @@
 """The building blocks on data in which one key holds a third of the rows or more."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rookmill.operators import ordering
-from rookmill.operators.joins import lookup, tiled_join
+from rookmill.operators.joins import absent_from, lookup, tiled_join
 from tests.support import assert_rows, plan_of, rows_of, settings
 
 SIZE = 30_000
@@ -40,6 +42,13 @@ def test_lookup_splits_a_hot_key_between_two_aggregates_on_it(skewed):
     assert "Join(skew=true)" in plan_of(result)
 
 
+def test_a_few_new_rows_do_not_shuffle_a_large_table(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        missing = absent_from(spark.range(2_000_000), spark.range(-2, 3), ["id"])
+        assert rows_of(missing) == [(-2,), (-1,)]
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 2000000", plan_of(missing))
+
+
 def test_tiled_join_spreads_the_pairs_of_a_hot_key_and_loses_none(skewed):
     left = skewed.where("id < 1500").toDF("a", "key")
     right = skewed.where("id < 900").toDF("b", "key")
