@@ -33,23 +33,34 @@ LARGE_ABOVE_ROWS = 5_000_000
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """Saved ``vertices`` (``id``, ``out_degree`` and any attributes) and saved ``edges``."""
+    """Two saved tables and their sizes.
+
+    ``vertices`` has ``id``, ``out_degree`` and any attributes. ``routes`` leads from ``id`` to
+    ``target_id`` along every edge and, marked as ``_own``, from every vertex to itself.
+    """
 
     vertices: DataFrame
-    edges: DataFrame
+    routes: DataFrame
     vertex_count: int
     edge_count: int
     max_out_degree: int
 
+    @property
+    def edges(self) -> DataFrame:
+        return self.routes.where("NOT _own").selectExpr("id AS source_id", "target_id")
+
 
 def build_graph(documents: DataFrame, links: DataFrame, *attributes: str) -> LinkGraph:
     """Documents become vertices with the named columns; links with an unknown end are dropped."""
-    edges = scratch.save(known_links(documents, links), "edges")
-    degrees = edges.groupBy(F.col("source_id").alias("id")).agg(F.count("*").alias("out_degree"))
-    vertices = documents.select("id", *attributes).join(degrees, "id", "left")
-    vertices = scratch.save(vertices.fillna({"out_degree": 0}), "vertices")
+    own_routes = documents.selectExpr("id", "id AS target_id", "true AS _own")
+    routes = own_routes.union(known_links(documents, links).selectExpr("*", "false"))
+    routes = scratch.save(routes, "routes")
+    vertices = routes.groupBy("id").agg(F.expr("count_if(NOT _own) AS out_degree"))
+    if attributes:
+        vertices = vertices.join(documents.select("id", *attributes), "id")
+    vertices = scratch.save(vertices, "vertices")
     sizes = vertices.selectExpr("count(*)", "sum(out_degree)", "max(out_degree)").first()
-    graph = LinkGraph(vertices, edges, *(size or 0 for size in sizes))
+    graph = LinkGraph(vertices, routes, *(size or 0 for size in sizes))
     log.info("the link graph has %d vertices and %d edges", graph.vertex_count, graph.edge_count)
     return graph
 
@@ -63,9 +74,9 @@ def mark_starts(documents: DataFrame, start_urls: DataFrame) -> DataFrame:
 class Messenger:
     """Builds steps that send one message along each edge, as a join followed by an aggregate.
 
-    Every vertex also has a route to itself that carries its state. A step therefore reads the
-    previous state once and shuffles once, and several steps can run as one Spark job whose plan
-    grows only linearly. Messages to a hot target are combined before the shuffle.
+    A vertex's route to itself carries its state. A step therefore reads the previous state once,
+    and several steps can run as one Spark job whose plan grows only linearly. Messages to a hot
+    target are combined before the shuffle.
     """
 
     def __init__(self, vertices: DataFrame, routes: DataFrame, sharded: bool, steps_per_job: int):
@@ -85,7 +96,7 @@ class Messenger:
 
         The inbox is the combined ``message`` of the vertices linking to a vertex.
         """
-        receiver = F.expr("_receiver AS id")
+        receiver = F.expr("target_id AS id")
         kept = [F.expr(f"max(if(_own, `{name}`, NULL)) AS `{name}`") for name in carried]
         received = combine(F.when(F.expr("NOT _own"), message)).alias(inbox)
 
@@ -108,20 +119,13 @@ def messenger_for(graph: LinkGraph) -> Iterator[Messenger]:
     each step anew can take longer than running it. The messenger therefore works in a session of
     its own that has it turned off. Use ``scratch.reopen`` to take a result out of that session.
     """
-    spark = graph.edges.sparkSession
+    spark = graph.routes.sparkSession
     rows = graph.vertex_count + graph.edge_count
     partitions = min(shuffle_partitions(spark), 2 + rows // MIN_PARTITION_ROWS)
     session = side_session(spark, {**FIXED_PLANS, "spark.sql.shuffle.partitions": str(partitions)})
 
-    routes = graph.edges.selectExpr("source_id AS id", "target_id AS _receiver", "false AS _own")
-    routes = routes.union(graph.vertices.selectExpr("id", "id", "true"))
     sharded = rows > BROADCAST_ROWS and graph.max_out_degree >= SHARD_EDGES
-    if sharded:
-        hubs = graph.vertices.where(F.col("out_degree") >= SHARD_EDGES).select("id", "out_degree")
-        shard = F.expr(f"coalesce(pmod(xxhash64(_receiver), out_degree DIV {SHARD_EDGES} + 1), 0)")
-        routes = lookup(routes, hubs, "id", "left").select(*routes.columns, shard.alias("_shard"))
-    saved = scratch.save(routes, "routes")
-    routes = scratch.reopen(saved, session)
+    routes = scratch.reopen(_save_shards(graph) if sharded else graph.routes, session)
     if rows > BROADCAST_ROWS:
         keys = ["id", "_shard"] if sharded else ["id"]
         routes = routes.repartition(*keys).sortWithinPartitions(*keys).persist()
@@ -134,4 +138,10 @@ def messenger_for(graph: LinkGraph) -> Iterator[Messenger]:
         )
     finally:
         routes.unpersist()
-        scratch.discard(saved)
+
+
+def _save_shards(graph: LinkGraph) -> DataFrame:
+    hubs = graph.vertices.where(F.col("out_degree") >= SHARD_EDGES).select("id", "out_degree")
+    shard = f"coalesce(pmod(xxhash64(target_id), out_degree DIV {SHARD_EDGES} + 1), 0) AS _shard"
+    routes = lookup(graph.routes, hubs, "id", "left").selectExpr(*graph.routes.columns, shard)
+    return scratch.save(routes, "routes")

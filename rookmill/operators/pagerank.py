@@ -58,23 +58,25 @@ def power_iteration(
         jump_share = F.lit(1 / max(graph.vertex_count, 1))
     changes: list[float] = []
     with messenger_for(graph) as messenger:
-        ranks = messenger.vertices.select("id", "out_degree", jump_share.alias("pagerank"))
-        kept = ranks, "pagerank"
-        for change, *iterate in _iterates(messenger, ranks, damping, max_iterations):
+        table = messenger.vertices.select("id", "out_degree", jump_share.alias("rank0"))
+        kept = 0
+        for change, table, kept in _iterates(messenger, table, damping, max_iterations):
             changes.append(change)
             log.info("PageRank iteration %d changed the ranks by %.3g", len(changes), change)
             if change < tolerance:
+                kept -= 1
                 break
-            kept = iterate
-        table, column = kept
-        ranks = scratch.save(table.selectExpr("id", f"{column} AS pagerank"), "ranks")
-    return PowerIteration(scratch.reopen(ranks, graph.edges.sparkSession), changes)
+        ranks = scratch.save(table.selectExpr("id", f"rank{kept} AS pagerank"), "ranks")
+    return PowerIteration(scratch.reopen(ranks, graph.vertices.sparkSession), changes)
 
 
 def _iterates(
     messenger: Messenger, ranks: DataFrame, damping: float, limit: int
-) -> Iterator[tuple[float, DataFrame, str]]:
-    """For each iteration: its total change, and the table and column that hold its ranks."""
+) -> Iterator[tuple[float, DataFrame, int]]:
+    """Yield ``(change, table, n)`` per iteration, which led from ``rank<n - 1>`` to ``rank<n>``.
+
+    A table can be read only until the next one is asked for.
+    """
     hops = [_hop(messenger, damping, n) for n in range(min(messenger.steps_per_job, limit))]
     jumps = walks = None
     for done in range(0, limit, messenger.steps_per_job):
@@ -87,8 +89,8 @@ def _iterates(
         table = _add_jumps(walks, jumps)
         moves = _totals(table, [f"abs(rank{n + 1} - rank{n})" for n in range(length)])
         for n, change in enumerate(moves, 1):
-            yield change, table, f"rank{n}"
-        ranks = table.selectExpr("id", "out_degree", f"rank{length} AS pagerank")
+            yield change, table, n
+        ranks = table.selectExpr("id", "out_degree", f"rank{length} AS rank0")
 
 
 def _totals(table: DataFrame, values: list[str]) -> tuple[float, ...]:
@@ -118,7 +120,7 @@ def _follow_links(ranks: DataFrame, hops: list[Step]) -> _Walks:
 
     The jumps depend on a total over all vertices, which would force a job for every iteration.
     """
-    state = ranks.withColumnRenamed("pagerank", "walk0")
+    state = ranks.withColumnRenamed("rank0", "walk0")
     for hop in hops:
         state = hop(state)
     table = scratch.save(state, "walks")

@@ -25,7 +25,7 @@ def screen_fetches(fetches: DataFrame) -> DataFrame:
 
 def screen_dump(pages: DataFrame) -> DataFrame:
     """Like ``screen_fetches``, for ``(url, html)`` rows that come without fetch details."""
-    return _screen(pages, F.when(~F.col("url").rlike(r"\Ahttps?://"), "bad_url"))
+    return _screen(pages, F.when(~F.col("base_url").rlike(r"\Ahttps?://"), "bad_url"))
 
 
 def earliest_per_url(screened: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ class VertexProgram:
 
     Attributes:
         start: The state columns and their first values. Every vertex starts active.
-        message: Sent along each out-edge at the beginning of a step; null sends nothing.
+        message: Sent along each out-edge at the beginning of a step; null sends nothing. It may
+            use the edge's ``target_id``.
         combine: An aggregate function that ignores nulls, such as ``F.sum`` or ``F.min``.
         update: New values of state columns.
         halt: Whether the vertex becomes inactive after this update.
@@ -73,7 +74,7 @@ def run_program(
             log.info("the vertex program has finished step %d", steps)
             if steps >= limit or not state.where("active").count():
                 break
-    return scratch.reopen(state, graph.edges.sparkSession).select("id", *program.start)
+    return scratch.reopen(state, graph.vertices.sparkSession).select("id", *program.start)
 
 
 def min_label(graph: LinkGraph) -> DataFrame:

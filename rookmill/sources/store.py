@@ -137,9 +137,11 @@ class Change(Snapshot):
         """Drop the rows whose key is in the single column of ``keys``; tell if there were any."""
         if not self.tables.get(table):
             return False
-        (key,) = keys.columns
-        # The range reaches the Parquet scan, which skips nearly everything when keys only grow.
-        in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
+        ((key, key_type),) = keys.dtypes
+        in_range = F.lit(True)
+        if key_type == "bigint":
+            # The range reaches the Parquet scan, which skips nearly everything when ids only grow.
+            in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
         hit = self._take_folders(table, lambda rows: rows.where(in_range).join(keys, key, "semi"))
         if hit:
             self.append(table, self._scan(table, hit).join(keys, key, "anti"))

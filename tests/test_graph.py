@@ -60,6 +60,16 @@ def test_power_iteration_stops_where_it_should(tangle, monkeypatch, damping, tol
     assert_rows(result.ranks, ranks.items())
 
 
+@pytest.mark.parametrize("last", [6, 7], ids=["last of its job", "first of its job"])
+def test_the_ranks_before_the_last_iteration_are_kept(tangle, monkeypatch, last):
+    monkeypatch.setattr(link_graph, "STEPS_PER_JOB", 3)
+    graph, plain = tangle
+    tolerance = 1.001 * plain.power_ranks(limit=last)[1][-1]
+    result = pagerank.power_iteration(graph, tolerance=tolerance)
+    assert len(result.changes) == last
+    assert_rows(result.ranks, plain.power_ranks(limit=last - 1)[0].items())
+
+
 @pytest.mark.parametrize("shard_edges", [10, 1000], ids=["hubs split", "no hubs"])
 def test_large_graph_layout_gives_the_same_results(spark, tangle, monkeypatch, shard_edges):
     monkeypatch.setattr(link_graph, "BROADCAST_ROWS", 0)

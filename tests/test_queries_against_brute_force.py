@@ -1,4 +1,4 @@
-"""The queries that SQL can't state, compared with brute force on the sample tables."""
+"""The queries that SQL can't state, compared with brute force on small tables of odd rows."""
 
 import math
 import re
@@ -13,11 +13,19 @@ from tests.brute_force import regression as plain_regression
 from tests.brute_force import text as plain_text
 from tests.brute_force import web as plain_web
 from tests.brute_force.graph import Graph
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_rows, records, run_sql
 
 COLUMNS = [*linear_algebra.FEATURES, linear_algebra.LABEL]
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def run(spark, data_dir):
     return lambda query: query(spark, data_dir)
@@ -61,7 +69,9 @@ class TestPages:
         expected = [
             (row["page_id"], *plain_web.parse(row["url"], row["html"])[:4])
             for row in records(data_dir, "pages")
-            if row["html"] is not None and re.match("https?://", row["url"] or "")
+            if row["html"] is not None
+            and re.match("https?://", row["url"] or "")
+            and plain_web.canonical(row["url"])
         ]
         assert_rows(run(web.page_parse), expected)
 
