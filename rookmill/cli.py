@@ -22,7 +22,7 @@ from rookmill.plans import (
 )
 from rookmill.queries.catalog import all_queries
 from rookmill.session import build_session
-from rookmill.sources import scratch
+from rookmill.sources import filesystem, scratch
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.store import Store
 from rookmill.sources.tables import read_as, stream_as
@@ -98,7 +98,7 @@ def crawl(spark: SparkSession, args: Namespace) -> None:
 
 def index(spark: SparkSession, args: Namespace) -> None:
     """Index the waiting documents of a corpus, or rebuild its index."""
-    corpus = open_corpus(spark, args.corpus)
+    corpus = _existing_corpus(spark, args.corpus)
     if args.rebuild:
         indexing.build_index(corpus, statistics=args.rebuild)
     else:
@@ -107,7 +107,7 @@ def index(spark: SparkSession, args: Namespace) -> None:
 
 def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute PageRank, write it to the documents and list the highest ranks."""
-    corpus = open_corpus(spark, args.corpus)
+    corpus = _existing_corpus(spark, args.corpus)
     limits = {name: getattr(args, name) for name in ("damping", "tolerance", "max_iterations")}
     job = ranking.rank_by_vertex_program if args.vertex_program else ranking.rank_by_power_iteration
     job(corpus, **{name: value for name, value in limits.items() if value is not None})
@@ -122,12 +122,12 @@ def build(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring a corpus up to date with a new batch of fetches."""
     fetches = read_as(spark, args.fetches, "page_fetches")
-    search_engine.refresh(open_corpus(spark, args.corpus), fetches)
+    search_engine.refresh(_existing_corpus(spark, args.corpus), fetches)
 
 
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search a corpus for one text or for a table of requests."""
-    corpus = open_corpus(spark, args.corpus)
+    corpus = _existing_corpus(spark, args.corpus)
     if args.requests:
         return search_engine.search_corpus(corpus, read_as(spark, args.requests, "search_log"))
     hits = search_engine.search_corpus(corpus, args.text, method=args.method, top_k=args.top_k)
@@ -136,7 +136,7 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def status(spark: SparkSession, args: Namespace) -> None:
     """Print the size of a corpus and the stages that it has been through."""
-    corpus = open_corpus(spark, args.corpus)
+    corpus = _existing_corpus(spark, args.corpus)
     facts = search_engine.statistics(corpus).asDict() | search_engine.readiness(corpus).asDict()
     for name, value in facts.items():
         print(f"{name}: {value}")
@@ -151,7 +151,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def follow_search(spark: SparkSession, args: Namespace) -> None:
     """Answer the search requests that arrive in a folder, against a corpus as it is now."""
-    corpus = open_corpus(spark, args.corpus).snapshot()
+    corpus = _existing_corpus(spark, args.corpus).snapshot()
     follow_requests(
         stream_as(spark, args.folder, "search_log"),
         indexing.read_index(corpus),
@@ -167,6 +167,12 @@ def follow_fit(spark: SparkSession, args: Namespace) -> None:
     follow_observations(stream, args.features, args.label, store, args.every).awaitTermination()
 
 
+def _existing_corpus(spark: SparkSession, path: str) -> Store:
+    if not filesystem.exists(spark, path):
+        raise SystemExit(f"there is no corpus in {path}; start one with load, crawl or build")
+    return open_corpus(spark, path)
+
+
 def _crawl_inputs(
     spark: SparkSession, args: Namespace
 ) -> tuple[Store, DataFrame, crawling.PageSource]:
@@ -257,4 +263,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         if result is not None and args.output:
             result.write.parquet(args.output)
         elif result is not None:
-            result.show(truncate=60)
+            result.show(100, truncate=60)

@@ -1,16 +1,19 @@
 """Mergeable summaries of fixed size."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2 ** 16 HyperLogLog registers give a standard error of about 0.4%.
-REGISTER_BITS = 16
 
+def distinct_sketch(value: Column, error: float) -> Column:
+    """Aggregate the non-null values into a sketch for ``hll_sketch_estimate`` and ``hll_union``.
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a sketch for ``hll_sketch_estimate`` and ``hll_union``."""
+    It is the smallest HyperLogLog sketch for which the relative ``error`` is five standard errors.
+    """
+    register_bits = math.ceil(2 * math.log2(5 * 1.04 / error))
     # Hashed first, because the sketch would skip an empty string.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), register_bits)
 
 
 def set_fingerprint(*columns: str) -> Column:

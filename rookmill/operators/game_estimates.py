@@ -19,10 +19,12 @@ def sampled_counts(games: DataFrame, fraction: float = 0.1, seed: int = 1) -> Da
     )
 
 
-def distinct_players(games: DataFrame, segment: str = "time_control") -> DataFrame:
+def distinct_players(
+    games: DataFrame, segment: str = "time_control", error: float = 0.05
+) -> DataFrame:
     """Per segment: the exact games, and estimates of the players and of those who won an upset."""
-    seated = F.hll_union(distinct_sketch(F.col("white")), distinct_sketch(F.col("black")))
-    upset_winners = distinct_sketch(F.when(is_upset(), of_winner("white", "black")))
+    seated = F.hll_union(*[distinct_sketch(F.col(side), error) for side in ("white", "black")])
+    upset_winners = distinct_sketch(F.when(is_upset(), of_winner("white", "black")), error)
     return games.groupBy(F.coalesce(segment, F.lit(NO_SEGMENT)).alias(segment)).agg(
         F.count("*").alias("total_games"),
         F.hll_sketch_estimate(seated).alias("players"),
@@ -31,7 +33,7 @@ def distinct_players(games: DataFrame, segment: str = "time_control") -> DataFra
 
 
 def deficit_quantiles(
-    games: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 10_000
+    games: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Percentiles of the winner's rating deficit, for wins on time and for other wins.
 

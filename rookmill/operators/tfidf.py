@@ -142,7 +142,7 @@ def keywords(index: Index, k: int = 5) -> DataFrame:
     return best.select("doc_id", "word_rank", "word", "weight")
 
 
-def estimate_vocabulary(documents: DataFrame) -> DataFrame:
+def estimate_vocabulary(documents: DataFrame, error: float = 0.03) -> DataFrame:
     """Exact documents and tokens, and estimated words, of indexed, pending and all documents."""
     tokens = spread(documents.select("indexed", "content")).select(
         "indexed", F.posexplode_outer(tokenize("content")).alias("place", "word")
@@ -150,7 +150,7 @@ def estimate_vocabulary(documents: DataFrame) -> DataFrame:
     halves = tokens.groupBy("indexed").agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS documents"),
         F.count("word").alias("tokens"),
-        distinct_sketch(F.col("word")).alias("sketch"),
+        distinct_sketch(F.col("word"), error).alias("sketch"),
     )
     doc_sets = [
         f"""struct('{name}' AS doc_set,

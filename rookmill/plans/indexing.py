@@ -49,6 +49,13 @@ def update_index(corpus: Store) -> None:
             _mark_indexed(change)
 
 
+@scratch.discarding()
+def extend_vocabulary(corpus: Store, documents: DataFrame) -> None:
+    """Give ids to the unseen words of ``documents`` without indexing them."""
+    with corpus.change() as change:
+        _add_words(change, tfidf.term_frequencies(documents))
+
+
 def take_pending(corpus: Store) -> DataFrame:
     """Hand out ``(id, content)`` of the waiting documents to another indexer, and mark them."""
     with corpus.change() as change:
@@ -64,26 +71,33 @@ def read_index(corpus: Snapshot) -> tfidf.Index:
 
 def extend_index(change: Change, batch: DataFrame) -> None:
     """Upsert the postings of ``batch`` and bring the vocabulary and word statistics up to date."""
-    per_batch = change.notes.setdefault("statistics", "corpus") == "batch"
-    if per_batch:
-        weighted = tfidf.index_documents(batch).weighted()
-        postings = weighted.withColumn("fixed_weight", F.col("weight"))
-    else:
-        postings = tfidf.term_frequencies(batch)
     reindexed = change.delete("postings", batch.selectExpr("id AS doc_id"))
-    # Sorting inside each file lets a search for a few words skip most of it, and needs no shuffle.
-    postings = change.append("postings", postings.sortWithinPartitions("word", "doc_id"))
-    summaries = scratch.save(tfidf.word_summaries(postings), "words")
-    change.append("words", tfidf.new_words(change.read("words"), summaries))
-
-    counts = summaries.select("word", "df")
-    if per_batch:
+    if change.notes.setdefault("statistics", "corpus") == "batch":
+        postings = scratch.save(tfidf.term_frequencies(batch), "postings")
+        counts = _add_words(change, postings)
+        weighted = tfidf.Index(postings, counts, batch.count()).weighted()
+        _add_postings(change, weighted.withColumn("fixed_weight", F.col("weight")))
         change.upsert("word_stats", counts, "word")
-    elif reindexed:
-        change.replace("word_stats", tfidf.document_frequencies(change.read("postings")))
+        return
+    counts = _add_words(change, _add_postings(change, tfidf.term_frequencies(batch)))
+    if reindexed:
+        totals = tfidf.document_frequencies(change.read("postings"))
     else:
-        totals = counts.union(change.read("word_stats")).groupBy("word")
-        change.replace("word_stats", totals.agg(F.sum("df").alias("df")))
+        old_and_new = change.read("word_stats").union(counts)
+        totals = old_and_new.groupBy("word").agg(F.sum("df").alias("df"))
+    change.replace("word_stats", totals)
+
+
+def _add_postings(change: Change, postings: DataFrame) -> DataFrame:
+    """Sorting inside each file needs no shuffle and lets a search for a few words skip the rest."""
+    return change.append("postings", postings.sortWithinPartitions("word", "doc_id"))
+
+
+def _add_words(change: Change, postings: DataFrame) -> DataFrame:
+    """Number the unseen words of ``postings``, and return ``(word, df)`` for all its words."""
+    summaries = scratch.save(tfidf.word_summaries(postings), "words")
+    change.append("words", tfidf.new_words(change.read("words"), summaries))
+    return summaries.select("word", "df")
 
 
 def _mark_indexed(change: Change) -> None:

@@ -32,9 +32,10 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word ids in order of first appearance, before and after the waiting documents are added."""
     corpus = scratch_corpus(spark, data_dir)
-    indexing.build_index(corpus, include_pending=False)
+    documents = corpus.read("documents")
+    indexing.extend_vocabulary(corpus, documents.where("indexed"))
     old_words = corpus.read("words").count()
-    indexing.update_index(corpus)
+    indexing.extend_vocabulary(corpus, documents.where("NOT indexed"))
     is_new = (F.col("word_id") > old_words).alias("is_new")
     return corpus.read("words").select("word", "word_id", "first_doc_id", is_new)
 

@@ -34,7 +34,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all; raise ``FileExistsError`` if it is taken."""
     files, location = locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
+    draft = location.getParent().suffix(f"/.draft-{uuid4().hex}")
     stream = files.create(draft, False)
     try:
         stream.write(text.encode())

@@ -1,4 +1,7 @@
-"""Read game exports: CSV files with a header, given singly or anywhere under a folder."""
+"""Read game exports: CSV files with a header, given singly or anywhere under a folder.
+
+As always in Spark, files and folders whose name begins with a dot or an underscore are hidden.
+"""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F

@@ -31,7 +31,7 @@ def write_report(results: DataFrame, folder: str, report_time: datetime) -> str:
         F.lit(report_time.isoformat()).alias("timestamp"), F.struct("*").alias("results")
     )
     (text,) = results.select(F.to_json(report, {"pretty": "true"})).first()
-    stem = f"{folder}/{report_time.strftime(REPORT_NAME)}"
+    stem = f"{folder.rstrip('/')}/{report_time.strftime(REPORT_NAME)}"
     names = (f"{stem}_{number}.json" if number > 1 else f"{stem}.json" for number in count(1))
     path = next(name for name in names if not filesystem.exists(spark, name))
     filesystem.publish_text(spark, path, text.strip() + "\n")

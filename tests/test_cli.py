@@ -1,3 +1,5 @@
+import pytest
+
 from rookmill.cli import main
 from rookmill.queries.catalog import all_queries
 from rookmill.sources.tables import small_table
@@ -18,6 +20,12 @@ def test_a_corpus_from_loading_to_searching(spark, tmp_path, capsys):
     assert {"words: 4", "rank_done: True"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_a_mistyped_corpus_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no corpus"):
+        main(["search", str(tmp_path / "typo"), "rook"])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_a_saved_model_scores_another_run(spark, tmp_path):
     points, model, scored = (str(tmp_path / name) for name in ("points", "model", "scored"))
     small_table(spark, [(0, 1), (1, 3), (2, None)], "`x.1` int, y int").write.parquet(points)

@@ -1,8 +1,9 @@
 import pytest
 
 from rookmill.operators import documents, tfidf
-from rookmill.plans import indexing, ingest, ranking
+from rookmill.plans import indexing, ingest, ranking, search_engine
 from rookmill.sources.corpus import open_corpus
+from tests.brute_force.graph import Graph
 from tests.support import assert_rows, documents_of, fetch, rows_of, stopping_before_commit, table
 
 
@@ -65,6 +66,16 @@ def test_merging_leaves_each_pair_once_even_if_the_given_links_repeat(spark, cor
     assert rows_of(corpus.read("links")) == [(2, 2), (2, 7), (2, 99)]
 
 
+def test_a_refresh_that_stopped_between_stages_is_finished_by_the_next(spark, corpus):
+    fetches = table(spark, "page_fetches", [fetch(1, "new", "2", text="old news")])
+    with stopping_before_commit(2):
+        search_engine.refresh(corpus, fetches)
+    search_engine.refresh(corpus, fetches)
+    ranks = Graph([2, 7, 8], [(8, 2)]).halting_ranks()
+    assert_rows(corpus.read("documents").where("indexed").select("id", "pagerank"), ranks.items())
+    assert rows_of(corpus.read("word_stats")) == [("news", 1), ("old", 2)]
+
+
 def test_the_latest_rank_wins_and_nothing_else_changes(spark, corpus):
     before = rows_of(corpus.read("documents"))
     feed = table(spark, "rank_updates", [(3, 7, 0.3), (1, 7, 0.9), (3, 7, 0.3), (2, 99, 0.1)])
