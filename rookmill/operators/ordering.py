@@ -16,6 +16,8 @@ from rookmill.sources.tables import small_table
 Order = Sequence[Column | str]
 
 SCORE_DECIMALS = 9
+# Covers the rounding of scores, so that a row that might tie is never pruned.
+SCORE_MARGIN = 1e-8
 
 
 def best_first(score: str, tie_break: str) -> Order:

@@ -1,83 +1,106 @@
 """More like this: each document's most similar others by the cosine of their index weights.
 
-Comparing all pairs is out of reach, so partners are proposed where a high cosine comes from: a word
-that weighs heavily in both documents. Each proposal then gets its true cosine over all words. The
-work is linear in the documents. A partner that is similar only through many light words may be
-missed; copies never are, because documents with equal weights are searched as one class.
+Documents with equal weights are searched as one class, so copies cost nothing and are never missed.
+Partners are first proposed, in linear time, where a high cosine usually comes from: a word that
+weighs heavily in both documents. Each proposal gets its true cosine over all words.
+
+That can miss partners that are similar through many light words. An exact search for a sample of
+the documents measures how many, and if they are too many, it is run for all documents.
 """
 
+import logging
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.functions.sketches import set_fingerprint
-from rookmill.operators.joins import lookup
-from rookmill.operators.ordering import best_first, top_k
+from rookmill.operators.joins import lookup, tiled_join
+from rookmill.operators.ordering import SCORE_MARGIN, best_first, top_k
 from rookmill.operators.tfidf import Index
 from rookmill.sources import scratch
 
+log = logging.getLogger(__name__)
+
+CHECKED_DOCUMENTS = 1_000
+
 
 def related_documents(
-    index: Index, k: int = 5, min_similarity: float = 0.3, effort: int = 12
+    index: Index, k: int = 5, min_similarity: float = 0.3, min_recall: float = 0.8, effort: int = 8
 ) -> DataFrame:
     """``(id, related_id, similarity, place)`` for up to ``k`` partners of each document.
 
-    ``effort`` is how many of its heaviest words a document looks up, and how many of its heaviest
-    holders each word offers. More effort misses fewer partners.
+    At least ``min_recall`` of the true best partners are found; 1 asks for the exact answer.
+    ``effort`` is how many of its heaviest words a document looks up for proposals, and how many of
+    its heaviest holders each word offers.
     """
-    vectors = scratch.save(_vectors(index), "vectors")
-    members = vectors.select("class", "id")
-    # Ties go to the smallest id, so only the first few of a class can be anyone's partner.
-    firsts = top_k(members, "class", ["id"], k + 1, "place").groupBy("class")
-    classes = firsts.agg(F.min("id").alias("id"), F.collect_list("id").alias("stand_ins"))
-    classes = scratch.save(classes, "classes")
-    leaders = vectors.join(classes.drop("class"), "id")
-
-    pairs = _propose(leaders, 2 * k, effort)
-    for side in "ab":
-        pairs = lookup(pairs, leaders.selectExpr(f"id AS {side}", f"struct(*) AS of_{side}"), side)
-    both_ways = "array(struct(of_a.class, of_b.stand_ins), struct(of_b.class, of_a.stand_ins))"
-    offers = (
-        pairs.withColumn("similarity", _cosine("of_a", "of_b"))
-        .selectExpr(f"inline({both_ways})", "similarity")
-        .union(classes.selectExpr("class", "stand_ins", "1D"))
-        .where(F.col("similarity") >= min_similarity)
-        .selectExpr("class", "explode(stand_ins) AS related_id", "similarity")
-    )
-
-    order = best_first("similarity", "related_id")
-    best_offers = top_k(offers, "class", order, k + 1, "place").drop("place")
-    partners = lookup(members, best_offers, "class").where("id != related_id")
-    best = top_k(partners, "id", order, k, "place")
+    classes = _Classes(index, k, min_similarity)
+    found = classes.best_partners(_proposed_pairs(classes.leaders, 2 * k, effort))
+    if min_recall >= 1 or _recall(classes, found, index.size) < min_recall:
+        found = classes.best_partners(_possible_pairs(classes, classes.leaders, found))
+    partners = lookup(classes.members, found.drop("place"), "class").where("id != related_id")
+    best = top_k(partners, "id", best_first("similarity", "related_id"), k, "place")
     return best.select("id", "related_id", "similarity", "place")
 
 
+class _Classes:
+    """The ``members`` of each class, and its ``leaders`` row with the vector that they share."""
+
+    def __init__(self, index: Index, k: int, min_similarity: float):
+        self.k = k
+        self.min_similarity = min_similarity
+        vectors = scratch.save(_vectors(index), "vectors")
+        self.members = vectors.select("class", "id")
+        # Ties go to the smallest id, so only the first few of a class can be anyone's partner.
+        firsts = top_k(self.members, "class", ["id"], k + 1, "place").groupBy("class")
+        stand_ins = firsts.agg(F.min("id").alias("id"), F.collect_list("id").alias("stand_ins"))
+        self.leaders = vectors.join(scratch.save(stand_ins.drop("class"), "classes"), "id")
+
+    def best_partners(self, pairs: DataFrame) -> DataFrame:
+        """Compare the leaders ``(a, b)`` and save each class's best documents, its own included."""
+        pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        for side in "ab":
+            leader = f"struct(class, stand_ins, words, units) AS of_{side}"
+            pairs = lookup(pairs, self.leaders.selectExpr(f"id AS {side}", leader), side)
+        both_ways = "array(struct(of_a.class, of_b.stand_ins), struct(of_b.class, of_a.stand_ins))"
+        offers = (
+            pairs.withColumn("similarity", _cosine("of_a", "of_b"))
+            .selectExpr(f"inline({both_ways})", "similarity")
+            .union(self.leaders.selectExpr("class", "stand_ins", "1D"))
+            .where(F.col("similarity") >= self.min_similarity)
+            .selectExpr("class", "explode(stand_ins) AS related_id", "similarity")
+        )
+        best = top_k(offers, "class", best_first("similarity", "related_id"), self.k + 1, "place")
+        return scratch.save(best, "partners")
+
+
 def _vectors(index: Index) -> DataFrame:
-    """One row for each document: hashed ``words`` and their ``units``, the weights over the norm.
+    """One row for each document, with an entry in three arrays for each word that others hold too.
 
-    A word that no other document holds adds to the norm and the class but needn't be listed.
+    ``words`` are hashes, ``units`` the weights over the norm, and ``reaches`` the norm of the units
+    of a word and all more frequent ones.
     """
+    so_far = "sqrt(sum(weight * weight) OVER (PARTITION BY doc_id ORDER BY df DESC, word))"
     shared = "FILTER (WHERE df > 1)"
-    gathered = (
+    return (
         index.weighted()
-        .repartition("doc_id")
-        .groupBy("doc_id")
+        .withColumn("reach", F.expr(so_far))
+        .groupBy(F.col("doc_id").alias("id"))
         .agg(
             set_fingerprint("word", "weight").alias("class"),
             F.expr(f"collect_list(xxhash64(word)) {shared} AS words"),
-            F.expr(f"collect_list(weight) {shared} AS weights"),
-            F.expr("sqrt(sum(weight * weight)) AS norm"),
+            F.expr(f"transform(collect_list(weight) {shared}, x -> x / max(reach)) AS units"),
+            F.expr(f"transform(collect_list(reach) {shared}, x -> x / max(reach)) AS reaches"),
         )
     )
-    units = "transform(weights, weight -> weight / norm) AS units"
-    return gathered.selectExpr("doc_id AS id", "class", "words", units)
 
 
-def _propose(vectors: DataFrame, per_document: int, effort: int) -> DataFrame:
-    """Unordered pairs ``(a, b)`` with the most promising overlap in heavy words."""
+def _proposed_pairs(leaders: DataFrame, per_document: int, effort: int) -> DataFrame:
+    """The pairs with the most promising overlap in heavy words."""
     heaviest = f"slice(sort_array(arrays_zip(units, words), false), 1, {effort})"
-    heavy = scratch.save(vectors.selectExpr("id", f"inline({heaviest}) AS (unit, word)"), "heavy")
+    heavy = leaders.selectExpr("id", f"inline({heaviest}) AS (unit, word)")
     holders = top_k(heavy, "word", [F.desc("unit"), "id"], effort, "place")
     overlaps = (
         lookup(
@@ -89,8 +112,49 @@ def _propose(vectors: DataFrame, per_document: int, effort: int) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.expr("sum(unit_a * unit_b) AS overlap"))
     )
-    best = top_k(overlaps, "a", best_first("overlap", "b"), per_document, "place")
-    return best.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return top_k(overlaps, "a", best_first("overlap", "b"), per_document, "place")
+
+
+def _possible_pairs(classes: _Classes, seekers: DataFrame, found: DataFrame) -> DataFrame:
+    """Every pair in which one of the leaders ``seekers`` could match or beat what was ``found``.
+
+    By the Cauchy-Schwarz inequality a cosine is at most the product of the two reaches at the
+    rarest shared word (Anastasiu and Karypis, ICDE 2014), which rules out most frequent words.
+    """
+    last = found.where(F.col("place") > classes.k).select("class", "similarity")
+    entries = "inline(arrays_zip(words, reaches)) AS (word, reach)"
+    bar = f"coalesce(similarity, {classes.min_similarity}) - {SCORE_MARGIN}"
+    wanted = (
+        seekers.join(last, "class", "left")
+        .selectExpr("id", f"{bar} AS bar", entries)
+        .selectExpr("word", "id AS a", "bar / reach AS least_reach")
+        .where("least_reach <= 1")
+    )
+    wanted = scratch.save(wanted, "wanted-words")
+    demands = wanted.groupBy("word").agg(F.min("least_reach").alias("demand"))
+    offered = lookup(classes.leaders.selectExpr("id AS b", entries), demands, "word")
+    offered = scratch.save(offered.where("reach >= demand"), "offered-words")
+    return tiled_join(wanted, offered, ["word"]).where("a != b AND reach >= least_reach")
+
+
+def _recall(classes: _Classes, found: DataFrame, documents: int) -> float:
+    """A cautious estimate of the share of the true best partners that were ``found``."""
+    share = min(1.0, CHECKED_DOCUMENTS / max(documents, 1))
+    checked = scratch.save(classes.members.sample(share, seed=1), "checked")
+    seekers = classes.leaders.join(checked, "class", "left_semi")
+    exact = classes.best_partners(_possible_pairs(classes, seekers, found))
+    # Each list holds one entry that stands for the document itself.
+    due = exact.groupBy("class").agg(
+        F.expr("count(*) - 1 AS due"), F.expr("min(similarity) AS bar")
+    )
+    good = F.expr(f"count_if(similarity >= bar - {SCORE_MARGIN}) - 1 AS good")
+    tallies = checked.join(due, "class").join(found, "class").groupBy("id", "due").agg(good)
+    measured, size = tallies.where("due > 0").selectExpr("sum(good) / sum(due)", "count(*)").first()
+    if not size:
+        return 0.0
+    log.info("proposals found %.0f%% of the best partners of %d documents", 100 * measured, size)
+    # Three standard errors of a share, at their largest.
+    return measured - 1.5 * math.sqrt((1 - share) / size)
 
 
 def _cosine(a: str, b: str) -> Column:

@@ -20,15 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookmill.operators.joins import lookup, tiled_join
-from rookmill.operators.ordering import best_first, short_list_limit, top_k
+from rookmill.operators.ordering import SCORE_MARGIN, best_first, short_list_limit, top_k
 from rookmill.sources import scratch
 
 # Pruning pays once the full join has this many rows and reads each posting this often on average.
 PRUNE_ABOVE_ROWS = 20_000_000
 PRUNE_ABOVE_PASSES = 4
 MIN_CHAMPIONS = 16
-# Covers the rounding of scores, so that a document that might tie is never pruned.
-SCORE_MARGIN = 1e-8
 
 
 def best_documents(

@@ -83,15 +83,27 @@ def test_batch_statistics_fix_the_weights_of_each_run(corpus):
     assert_rows(stored_postings(corpus).where("word = 'learning'"), expected, tolerance=1e-6)
 
 
-def test_a_large_group_of_copies_hides_no_partner(spark):
-    texts = dict.fromkeys(range(10, 70), "rook pawn") | {1: None, 2: "alone", 3: "rook pawn pawn"}
-    texts |= {4: "rook king queen", 5: "rook king knight", 6: "king rook queen"}
+def best_partners(texts):
     cosines = plain_index(texts).cosines()
-    expected = [
+    return [
         (key, other, similarity, place)
         for key in texts
         for place, other, similarity in plain.best(cosines[key], 5)
         if similarity >= 0.3
     ]
+
+
+def test_a_large_group_of_copies_hides_no_partner(spark):
+    texts = dict.fromkeys(range(10, 70), "rook pawn") | {1: None, 2: "alone", 3: "rook pawn pawn"}
+    texts |= {4: "rook king queen", 5: "rook king knight", 6: "king rook queen"}
+    index = tfidf.index_documents(documents_of(spark, texts))
+    assert_rows(related.related_documents(index), best_partners(texts))
+
+
+def test_poor_proposals_are_noticed_and_completed_exactly(spark, monkeypatch):
+    monkeypatch.setattr(related, "CHECKED_DOCUMENTS", 50)
+    chance = random.Random(2)
+    words = [first + second for first in "qwxyz" for second in "abcdefgh"]
+    texts = {key: " ".join(chance.choices(words, k=12)) for key in range(150)}
     index = tfidf.index_documents(documents_of(spark, texts))
-    assert_rows(related.related_documents(index), expected)
+    assert_rows(related.related_documents(index, effort=1), best_partners(texts))
