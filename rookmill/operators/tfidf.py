@@ -14,7 +14,7 @@ from rookmill.functions.sketches import distinct_sketch
 from rookmill.functions.text import tokenize
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import best_first, number_rows, top_k
-from rookmill.operators.partitioning import spread
+from rookmill.operators.partitioning import is_small, spread
 from rookmill.sources import scratch
 
 # A word is broadcast if it has one in this many of all postings, so at most this many words are.
@@ -41,10 +41,12 @@ class Index:
     def weighted(self) -> DataFrame:
         """All postings with their ``df``, ``idf`` and ``weight``.
 
-        Most postings belong to a few frequent words. Those words are broadcast, so their postings
-        aren't shuffled at all, and none of the words that are left can be a hot key.
+        Most postings belong to a few frequent words. However large the vocabulary, those words are
+        broadcast, so their postings aren't shuffled and no word that is left can be a hot key.
         """
         words = self.words()
+        if is_small(self.word_stats):
+            return self.weighted_for(F.broadcast(words))
         least_df = self.postings.selectExpr(f"count(*) / {MAX_BROADCAST_WORDS}").scalar()
         is_frequent = (F.col("df") >= least_df) & (F.length("word") <= MAX_BROADCAST_LETTERS)
         frequent = F.broadcast(words.where(is_frequent))

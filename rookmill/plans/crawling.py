@@ -43,15 +43,16 @@ JOURNAL_TABLES = {
 class StoredPages:
     """A page source that answers from a table of fetches.
 
-    While ``selective``, a small level is looked up during a scan and only its pages are parsed.
-    Otherwise all pages are parsed once and saved, which spares a wide or deep crawl from going
-    through the HTML again for every level. Without ``text``, only the links are extracted.
+    While ``selective``, which is the default for a large table, a small level is looked up during
+    a scan and only its pages are parsed. Otherwise all pages are parsed once and saved, which
+    spares a wide or deep crawl from going through the HTML again for every level. Without
+    ``text``, only the links are extracted.
     """
 
-    def __init__(self, fetches: DataFrame, text: bool = True, selective: bool = True):
+    def __init__(self, fetches: DataFrame, text: bool = True, selective: bool | None = None):
         self._screened = pages.screen_fetches(fetches)
         self._text = text
-        self._selective = selective
+        self._selective = not is_small(fetches) if selective is None else selective
 
     def __call__(self, level: DataFrame) -> DataFrame:
         self._selective &= is_small(level)

@@ -77,7 +77,8 @@ def extend_index(change: Change, batch: DataFrame) -> None:
         counts = _add_words(change, postings)
         weighted = tfidf.Index(postings, counts, batch.count()).weighted()
         _add_postings(change, weighted.withColumn("fixed_weight", F.col("weight")))
-        change.upsert("word_stats", counts, "word")
+        unchanged = change.read("word_stats").join(counts, "word", "left_anti")
+        change.replace("word_stats", unchanged.union(counts))
         return
     counts = _add_words(change, _add_postings(change, tfidf.term_frequencies(batch)))
     if reindexed:

@@ -34,7 +34,7 @@ def starts(spark):
 
 @pytest.fixture
 def site(spark):
-    return crawling.StoredPages(table(spark, "page_fetches", SITE), selective=False)
+    return crawling.StoredPages(table(spark, "page_fetches", SITE), selective=True)
 
 
 def test_a_crawl_goes_on_after_a_stop_and_after_its_budget(spark, tmp_path, starts, site):

@@ -8,6 +8,7 @@ from rookmill.operators import pagerank, vertex_programs
 from rookmill.operators.cocitation import most_cocited
 from rookmill.operators.components import connected_components
 from rookmill.operators.vertex_programs import VertexProgram, run_program
+from rookmill.sources import scratch
 from tests.brute_force.graph import Graph
 from tests.support import assert_rows, documents_of, rows_of, table
 
@@ -82,6 +83,24 @@ def test_large_graph_layout_gives_the_same_results(spark, tangle, monkeypatch, s
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_losing_all_cached_blocks_between_jobs_changes_nothing(spark, tangle, monkeypatch):
+    save, lost = scratch.save, []
+
+    def save_and_lose_blocks(frame, label):
+        saved = save(frame, label)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
+        return saved
+
+    monkeypatch.setattr(link_graph, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(link_graph, "STEPS_PER_JOB", 2)
+    monkeypatch.setattr(scratch, "save", save_and_lose_blocks)
+    graph, plain = tangle
+    ranks = pagerank.power_iteration(graph, max_iterations=4).ranks
+    assert lost
+    assert_rows(ranks, plain.power_ranks(limit=4)[0].items())
+
+
 def test_a_program_of_ones_own_counts_walks(spark):
     walks = VertexProgram(
         start={"walks": F.lit(1)},

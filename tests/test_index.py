@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookmill.functions.text import tokenize
-from rookmill.operators import related, tfidf
+from rookmill.operators import partitioning, related, tfidf
 from rookmill.plans import indexing, search_engine
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.tables import small_table
@@ -42,6 +42,7 @@ def test_tokens_are_whole_ascii_words(spark):
 
 
 def test_broadcast_and_shuffled_words_get_the_same_weights(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SMALL_BELOW_BYTES", 0)
     monkeypatch.setattr(tfidf, "MAX_BROADCAST_WORDS", 5)
     texts = TEXTS | {5: None, 6: "z" * 50, 7: "z" * 50}
     postings = tfidf.index_documents(documents_of(spark, texts)).weighted()
