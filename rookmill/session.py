@@ -46,9 +46,7 @@ def build_session(
 
 def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A second session on the same cluster, for work that needs settings of its own."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **overrides}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+    blank = spark.newSession()
+    differing = dict({**spark.conf.getAll, **overrides}.items() - blank.conf.getAll.items())
+    # Unlike conf.set, the constructor also accepts core settings such as spark.checkpoint.dir.
+    return SparkSession(spark.sparkContext, blank._jsparkSession, differing)

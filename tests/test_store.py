@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from rookmill.session import side_session
 from rookmill.sources import scratch
 from rookmill.sources.store import Store
 from rookmill.sources.tables import small_table
@@ -96,6 +97,15 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_discarded(spark, tmp
     assert rows_of(outer) == rows_of(foreign) == [(1, "a")]
 
 
+def test_side_sessions_inherit_the_checkpoint_folder_and_change_nothing(spark, tmp_path):
+    before = spark.conf.getAll
+    moved = side_session(spark, {"spark.checkpoint.dir": str(tmp_path)})
+    session = side_session(moved, {"spark.sql.shuffle.partitions": "3"})
+    assert scratch.new_folder(session, "rows").startswith(str(tmp_path))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
