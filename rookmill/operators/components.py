@@ -38,10 +38,13 @@ def connected_components(documents: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each vertex's choice, followed on to the choice of that vertex, which saves passes."""
     offers = edges.selectExpr(
         "explode(array(a, b)) AS id", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS root"
     )
-    return offers.groupBy("id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS root"))
+    chosen = offers.groupBy("id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS via"))
+    chosen = scratch.save(chosen, "roots")
+    return lookup(chosen, chosen.toDF("via", "root"), "via").select("id", "root")
 
 
 def _save_undirected(edges: DataFrame) -> DataFrame:

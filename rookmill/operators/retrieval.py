@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from rookmill.operators.joins import lookup, tiled_join
 from rookmill.operators.ordering import SCORE_MARGIN, best_first, short_list_limit, top_k
+from rookmill.operators.partitioning import is_small, shuffle_partitions
 from rookmill.sources import scratch
 
 # Pruning pays once the full join has this many rows and reads each posting this often on average.
-PRUNE_ABOVE_ROWS = 20_000_000
+PRUNE_ABOVE_ROWS = 50_000_000
 PRUNE_ABOVE_PASSES = 4
 MIN_CHAMPIONS = 16
 
@@ -56,7 +57,7 @@ def best_documents(
         (postings,) = terms.select("word", "df").distinct().agg(F.sum("df")).first()
         prune = costly_rows > PRUNE_ABOVE_PASSES * postings
     if not (prune and costly_rows):
-        return _best(_score_all(terms, impacts), depth)
+        return _best(_score(all_matches(terms, impacts)), depth)
 
     impacts = scratch.save(impacts, "impacts")
     costly_bags = bags.where(is_costly).select("bag_id")
@@ -76,7 +77,20 @@ def best_documents(
         .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
     )
     cheap = terms.join(costly, "bag_id", "left_anti")
-    return _best(merged, reach).union(_best(_score_all(cheap, impacts), depth))
+    return _best(merged, reach).union(_best(_score(all_matches(cheap, impacts)), depth))
+
+
+def all_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """Join each term to all postings of its word, ready to be added up for each document.
+
+    Few terms are broadcast to postings that are partitioned by document, so that the matches need
+    no shuffle. Many terms meet the postings in tiles.
+    """
+    if is_small(terms):
+        by_document = postings.repartition(shuffle_partitions(terms.sparkSession), "doc_id")
+        return by_document.join(F.broadcast(terms), "word")
+    sizes = terms.groupBy("word").agg(F.count("*"), F.max("df"))
+    return tiled_join(terms, postings, ["word"], sizes)
 
 
 def _score(matches: DataFrame) -> DataFrame:
@@ -91,11 +105,6 @@ def _best(scores: DataFrame, max_depth: int) -> DataFrame:
     return ranked.where("hit_rank <= depth")
 
 
-def _score_all(terms: DataFrame, impacts: DataFrame) -> DataFrame:
-    sizes = terms.groupBy("word").agg(F.count("*"), F.max("df"))
-    return _score(tiled_join(terms, impacts, ["word"], sizes))
-
-
 def _score_champions(terms: DataFrame, champions: DataFrame, impacts: DataFrame) -> DataFrame:
     nominated = lookup(terms, champions, "word").where("place <= reach")
     candidates = nominated.select("bag_id", "doc_id").distinct()

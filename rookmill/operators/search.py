@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.text import tokenize
 from rookmill.operators.documents import details
-from rookmill.operators.joins import lookup, tiled_join
-from rookmill.operators.retrieval import best_documents
+from rookmill.operators.joins import lookup
+from rookmill.operators.retrieval import all_matches, best_documents
 from rookmill.operators.tfidf import Index, count_words
 from rookmill.sources import scratch
 
@@ -93,7 +93,9 @@ def candidates(index: Index, requests: DataFrame) -> DataFrame:
     """Every document that shares a token with a distinct query text, and how many it shares."""
     distinct_words = F.explode(F.array_distinct(tokenize("query_text"))).alias("word")
     terms = requests.select("query_text").distinct().select("query_text", distinct_words)
-    matches = tiled_join(terms, index.postings.select("word", "doc_id"), ["word"])
+    terms = scratch.save(lookup(terms, index.word_stats, "word"), "terms")
+    postings = lookup(index.postings, terms.select("word").distinct(), "word", "left_semi")
+    matches = all_matches(terms, postings.select("word", "doc_id"))
     return matches.groupBy("query_text", "doc_id").agg(F.expr("int(count(*)) AS shared_words"))
 
 

@@ -28,14 +28,16 @@ def documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after the fetched pages with new URLs have been added."""
     corpus = scratch_corpus(spark, data_dir)
     added = ingest.ingest_documents(corpus, read_table(spark, data_dir, "page_fetches"))
-    return _mark_new(corpus.read("documents"), added.select("id"))
+    is_new = F.coalesce(F.col("id") >= added.agg(F.min("id")).scalar(), F.lit(False))
+    return corpus.read("documents").withColumn("is_new", is_new)
 
 
 def link_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table after the links of the fetched pages have been merged into it."""
     corpus = scratch_corpus(spark, data_dir)
     added = ingest.ingest_fetches(corpus, read_table(spark, data_dir, "page_fetches"))
-    return _mark_new(corpus.read("links"), added.links)
+    new_links = added.links.withColumn("is_new", F.lit(True))
+    return corpus.read("links").join(new_links, ingest.LINK_KEY, "left").fillna({"is_new": False})
 
 
 def pagerank_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +106,3 @@ def _as_it_stands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     stored = read_table(spark, data_dir, "corpus_docs")
     postings = tfidf.term_frequencies(stored.where("indexed"))
     return stored, read_table(spark, data_dir, "doc_links"), postings
-
-
-def _mark_new(stored: DataFrame, added_keys: DataFrame) -> DataFrame:
-    marked = stored.join(added_keys.withColumn("is_new", F.lit(True)), added_keys.columns, "left")
-    return marked.fillna({"is_new": False})

@@ -1,3 +1,5 @@
+"""The sites and HTTP answers here are made up for the tests; no connection is opened."""
+
 import io
 import urllib.error
 import urllib.request

@@ -1,3 +1,5 @@
+"""The games and the damaged export lines here are made up for the tests."""
+
 import csv
 import json
 import random

@@ -1,3 +1,5 @@
+"""The pages here, broken ones included, are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 
