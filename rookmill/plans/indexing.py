@@ -24,12 +24,15 @@ Statistics = Literal["corpus", "batch"]
 def build_index(
     corpus: Store, statistics: Statistics = "corpus", include_pending: bool = True
 ) -> None:
-    """Index every document afresh, or without ``include_pending`` just those marked as indexed."""
+    """Index every document afresh, or without ``include_pending`` just those marked as indexed.
+
+    Words that already have an id keep it.
+    """
     if statistics not in ("corpus", "batch"):
         raise ValueError(f"statistics must be 'corpus' or 'batch', not {statistics!r}")
     with corpus.change() as change:
-        for table in ("words", "postings", "word_stats"):
-            change.clear(table)
+        change.clear("postings")
+        change.clear("word_stats")
         change.notes["statistics"] = statistics
         documents = change.read("documents")
         extend_index(change, documents if include_pending else documents.where("indexed"))

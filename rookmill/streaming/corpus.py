@@ -58,12 +58,16 @@ def follow_links(fetches: DataFrame, graph: Store, every: str | None = None) ->
     def add_links(change: Change, batch: DataFrame) -> None:
         good = pages.screen_fetches(batch).where("reject_reason IS NULL")
         parsed = scratch.save(pages.parse(good, text=False).select("url", "links"), "pages")
-        change.append_missing("pages", parsed.select("url").distinct(), ["url"])
-        offered = pages.link_pairs(parsed).union(change.read("unresolved")).distinct()
-        targets = change.read("pages").selectExpr("url AS target_url", "true AS fetched")
-        links = scratch.save(lookup(offered, targets, "target_url", "left"), "links")
-        change.append_missing("edges", links.where("fetched"), URL_PAIR)
-        change.replace("unresolved", links.where("fetched IS NULL"))
+        new_pages = change.append_missing("pages", parsed.select("url").distinct(), ["url"])
+        new_targets = new_pages.toDF("target_url")
+        released = lookup(change.read("unresolved"), new_targets, "target_url", "left_semi")
+        change.delete("unresolved", new_targets)
+
+        offered = pages.link_pairs(parsed).unionByName(released).distinct()
+        offered = scratch.save(offered, "links")
+        targets = narrowed(change.read("pages").toDF("target_url"), offered, ["target_url"])
+        for table, how in (("edges", "left_semi"), ("unresolved", "left_anti")):
+            change.append_missing(table, lookup(offered, targets, "target_url", how), URL_PAIR)
 
     return start_into_store(fetches, graph, "links", add_links, every)
 

@@ -61,6 +61,14 @@ def test_counters(spark, feed, path):
     assert rows_of(store.read("counters")) == [("total_games", 2), ("upset_total", 2)]
 
 
+def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tmp_path, path):
+    store = games.open_game_counts(spark, path)
+    with store.change() as change:
+        change.notes["last batch of hours"] = 4
+    with pytest.raises(RuntimeError, match="cannot resume"):
+        games.follow_games(stream_as(spark, str(tmp_path), "games"), store)
+
+
 def test_late_games_count_in_their_own_hour(spark, feed, path):
     def game(day, time, termination="Normal"):
         return ("e", "w", "b", "1-0", day, time, 1000, 1400, 1, 1, "A00", "o", "-", termination, "")
