@@ -15,7 +15,17 @@ from rookmill.sources import scratch
 
 def connected_components(documents: DataFrame, links: DataFrame) -> DataFrame:
     """Each document's component, ignoring link direction: its smallest id and its size."""
-    edges = _save_undirected(known_links(documents, links).toDF("a", "b"))
+    linked = component_roots(known_links(documents, links))
+    roots = scratch.save(_follow(documents.selectExpr("id", "id AS root"), linked), "components")
+    components = roots.groupBy("root").agg(
+        F.min("id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return lookup(roots, components, "root").drop("root")
+
+
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """Each ``id`` that is paired with another, and a ``root`` that its whole component shares."""
+    edges = _save_undirected(pairs.toDF("a", "b"))
     merges = []
     while not edges.isEmpty():
         merge = scratch.save(_choose_roots(edges, seed=len(merges)), "roots")
@@ -26,15 +36,15 @@ def connected_components(documents: DataFrame, links: DataFrame) -> DataFrame:
         scratch.discard(superseded)
 
     # Composed from the last and smallest pass backwards, so that each is joined at its own size.
-    roots = documents.selectExpr("id", "id AS root").limit(0)
-    for merge in [*reversed(merges), documents.selectExpr("id", "id AS root")]:
-        followed = lookup(merge, roots.toDF("root", "later_root"), "root", "left")
-        roots = followed.selectExpr("id", "coalesce(later_root, root) AS root")
-    roots = scratch.save(roots, "components")
-    components = roots.groupBy("root").agg(
-        F.min("id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup(roots, components, "root").drop("root")
+    roots = merges.pop() if merges else edges.toDF("id", "root")
+    for merge in reversed(merges):
+        roots = _follow(merge, roots)
+    return roots
+
+
+def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
+    followed = lookup(merge, later.toDF("root", "later_root"), "root", "left")
+    return followed.selectExpr("id", "coalesce(later_root, root) AS root")
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:

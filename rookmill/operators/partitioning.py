@@ -22,11 +22,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SMALL_BELOW_BYTES
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, below_bytes_per_core: int = SPREAD_BELOW_BYTES_PER_CORE) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as parsing.
 
     A large table already comes in enough splits and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = estimated_bytes(rows) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    has_few_splits = estimated_bytes(rows) < cores * below_bytes_per_core
     return rows.repartition(cores) if has_few_splits else rows

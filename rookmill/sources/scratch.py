@@ -4,10 +4,12 @@ A saved table cuts the lineage, outlives lost executors, can be read column by c
 known size, which lets Spark choose the right join for it.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -26,8 +28,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rookmill-"))
-    return context.getCheckpointDir()
+    return Path(_single_machine_folder().name).as_uri()
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    """Stands in where a local session names no folder, and goes when the process ends."""
+    return TemporaryDirectory(prefix="rookmill-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -71,3 +78,10 @@ def discarding() -> Iterator[None]:
         _saved_in_block.reset(token)
         for frame in saved:
             discard(frame)
+
+
+def keep(frame: DataFrame) -> DataFrame:
+    """Let a saved table outlive the ``discarding`` block in which it was made."""
+    saved = _saved_in_block.get([])
+    saved[:] = [other for other in saved if other is not frame]
+    return frame

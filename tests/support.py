@@ -75,9 +75,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            if Path(path := table_path(data_dir, name)).exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(database.sql(sql))
 
 
