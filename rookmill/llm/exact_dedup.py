@@ -1,7 +1,7 @@
 """Exact duplicates from recipes of content-defined chunks, in built-in expressions only.
 
-A text is cut where the hash of two neighbouring words says so, which cuts equal passages alike
-wherever they stand. The distinct chunks of each task are shuffled once, to verify byte for byte
+A text is cut after those sentences whose hash says so, which cuts equal passages alike wherever
+they stand. The distinct chunks of each task are shuffled once, in order to verify byte for byte
 that every identifier stands for one content. From then on a document is only its recipe, the
 ordered list of its chunks' identifiers, and two texts are equal exactly if their recipes are.
 """
@@ -14,14 +14,14 @@ from rookmill.llm.selection import precedence, text_hash
 from rookmill.operators.joins import lookup
 from rookmill.sources import scratch
 
-MEAN_CHUNK_WORDS = 128
+MEAN_CHUNK_SENTENCES = 12
 MAX_CHUNK_CHARS = 8192
 # A run of ASCII white space, unless it is a single space already.
-LOOSE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+LOOSE_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def exact_duplicates(
-    documents: DataFrame, chunk_words: int = MEAN_CHUNK_WORDS, digest_bits: int = 64
+    documents: DataFrame, chunk_sentences: int = MEAN_CHUNK_SENTENCES, digest_bits: int = 64
 ) -> DataFrame:
     """Group the texts that are identical once each run of ASCII white space is one space.
 
@@ -33,7 +33,7 @@ def exact_duplicates(
     all others. Repeated rows count towards ``group_size``, and exactly one row of each group is
     ``kept``. Other columns are ignored.
     """
-    recipes = chunk_recipes(split_chunks(documents, chunk_words), digest_bits)
+    recipes = chunk_recipes(split_chunks(documents, chunk_sentences), digest_bits)
     recipes = scratch.save(recipes, "recipes")
     groups = recipes.groupBy("recipe").agg(
         F.min(precedence()).alias("first"), F.sum("rows").alias("group_size")
@@ -49,16 +49,17 @@ def exact_duplicates(
     )
 
 
-def split_chunks(documents: DataFrame, chunk_words: int = MEAN_CHUNK_WORDS) -> DataFrame:
-    """Each ``chunk`` by ``position``. In a row, they spell the normalised text and a space."""
+def split_chunks(documents: DataFrame, chunk_sentences: int = MEAN_CHUNK_SENTENCES) -> DataFrame:
+    """Each ``chunk`` by ``position``. In a row, they spell the normalised text and a stop."""
     normalised = documents.select(
         "doc_id", text_hash(), F.regexp_replace(whole_text(), LOOSE_SPACE, " ").alias("text")
     )
     document = ["doc_id", "text_hash", "text_sha256"]
     return (
-        normalised.withColumns({"text_sha256": F.sha2("text", 256), "words": F.split("text", " ")})
-        .select(*document, "words", _cuts(F.col("words"), chunk_words).alias("cuts"))
-        .select(*document, _chunks(F.col("words"), F.col("cuts")).alias("chunks"))
+        normalised.withColumn("text_sha256", F.sha2("text", 256))
+        .withColumn("sentences", F.split("text", r"\."))
+        .select(*document, "sentences", _cuts(F.col("sentences"), chunk_sentences).alias("cuts"))
+        .select(*document, _chunks(F.col("sentences"), F.col("cuts")).alias("chunks"))
         # For a plain explode, Spark adds a filter that would compute the chunks a second time.
         .select(*document, F.posexplode_outer("chunks").alias("position", "chunk"))
     )
@@ -88,20 +89,20 @@ def chunk_recipes(chunks: DataFrame, digest_bits: int = 64) -> DataFrame:
     )
 
 
-def _cuts(words: Column, chunk_words: int) -> Column:
-    """The numbers of words before each cut; the last cut is the end of the text."""
+def _cuts(sentences: Column, chunk_sentences: int) -> Column:
+    """The numbers of sentences before each cut; the last cut is the end of the text."""
 
     def is_cut(before: Column) -> Column:
-        neighbours = F.xxhash64(F.get(words, before - 1), F.get(words, before))
-        return (neighbours % chunk_words == 0) | (before == F.size(words))
+        is_chosen = F.xxhash64(F.get(sentences, before - 1)) % chunk_sentences == 0
+        return is_chosen | (before == F.size(sentences))
 
-    return F.filter(F.sequence(F.lit(1), F.size(words)), is_cut)
+    return F.filter(F.sequence(F.lit(1), F.size(sentences)), is_cut)
 
 
-def _chunks(words: Column, cuts: Column) -> Column:
+def _chunks(sentences: Column, cuts: Column) -> Column:
     def stretch(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get(cuts, number - 1), F.lit(0))
-        return F.concat(F.array_join(F.slice(words, start + 1, end - start), " "), F.lit(" "))
+        return F.concat(F.array_join(F.slice(sentences, start + 1, end - start), "."), F.lit("."))
 
     def within_limit(chunk: Column) -> Column:
         parts = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)

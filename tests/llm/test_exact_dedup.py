@@ -28,9 +28,9 @@ def normalised(text: str | None) -> str:
     return re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
 
 
-def chunks_of(spark, texts, **options) -> list[list[str]]:
+def chunks_of(spark, texts) -> list[list[str]]:
     found = [[] for _ in texts]
-    chunks = split_chunks(documents(spark, enumerate(texts)), **options)
+    chunks = split_chunks(documents(spark, enumerate(texts)))
     for doc_id, _, chunk in rows_of(chunks.select("doc_id", "position", "chunk")):
         found[doc_id].append(chunk)
     return found
@@ -63,12 +63,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_chunks_spell_the_text_and_are_bounded(spark):
     texts = [*ODD_TEXTS, "😀" * 9000]
     for text, chunks in zip(texts, chunks_of(spark, texts)):
-        assert "".join(chunks) == normalised(text) + " "
+        assert "".join(chunks) == normalised(text) + "."
         assert max(map(len, chunks)) <= MAX_CHUNK_CHARS
 
 
 def test_an_insertion_changes_only_the_chunks_around_it(spark):
-    plain, shifted = chunks_of(spark, [FIRST, f"new start {FIRST}"], chunk_words=8)
+    text = prose(22, 5000)
+    plain, shifted = chunks_of(spark, [text, f"A new start.{text}"])
     assert len(plain) > 20 and shifted[-len(plain) + 1 :] == plain[1:]
 
 
