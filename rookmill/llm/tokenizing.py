@@ -13,13 +13,13 @@ from rookmill.llm.batches import binaries, flat, offsets_of
 
 ID_TYPE = "<u4"
 TEXT_BYTES_PER_CALL = 4 * 2**20
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 96 * 2**20
 WORDS_PER_CALL = 500
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # No word can hold this, because texts are cut at such spaces.
 SEPARATOR = "<end of word>"
-PROBE = " It's  a probe,\n of\tthe \n\n 12 345 cuts: ΟΔΟΣ é ́   漢字 'll (end) "
+PROBE = " It's  a probe,\n of\tthe \n\n 12 345 cuts: ΟΔΟΣ é ́   漢字 'll (end).\nA.com,b.\n\nC.\r\nD "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -47,18 +47,20 @@ class SharedTokenizer:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Where no token reaches across the space before a word, a text's ids are those of its words in a
-    row. The library then encodes each distinct word once, and the rest is array lookups. A
-    tokenizer for which that gives other ids on ``PROBE`` is handed whole texts instead.
+    Where no token reaches across the edge of a word, a text's ids are those of its words in a row.
+    The library then encodes each distinct word once, and the rest is array lookups. A tokenizer
+    for which that gives other ids on ``PROBE`` is handed whole texts instead.
     """
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._cache_bytes = cache_bytes
         self._words = self._word_ids = pa.array([], pa.binary())
         self._tokenizer = _load(definition)
-        expected, _ = self._encode_whole(pa.array([PROBE]))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" x ".join([PROBE, *added, PROBE])])
+        expected, _ = self._encode_whole(probe)
         self._tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
-        self.by_words = np.array_equal(self._encode_by_words(pa.array([PROBE]))[0], expected)
+        self.by_words = np.array_equal(self._encode_by_words(probe)[0], expected)
         if not self.by_words:
             self._tokenizer = _load(definition)
 
@@ -71,14 +73,7 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        after = data[spaces + 1]
-        leads_word = (after > 0x20) & ~np.isin(after, WIDE_SPACE_LEADS) & ~is_cut[spaces + 1]
-        is_cut[spaces[leads_word]] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_cuts(data, text_offsets)
         words = binaries(data, cuts).dictionary_encode()
         ids, word_offsets = flat(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
@@ -110,6 +105,19 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Cut before a word's space, around its line break, and before a stop or comma after it."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    after = data[1:][blanks]
+    blanks = blanks[(after > ord(" ")) & ~np.isin(after, WIDE_SPACE_LEADS) & ~is_cut[1:][blanks]]
+    is_cut[blanks] = is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return np.flatnonzero(is_cut)
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
