@@ -35,43 +35,45 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each of the sequences between ``offsets``, summed over all paths of states."""
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        totals = np.zeros(len(order))
-        for _, _, scales, _ in self._forward(symbols, offsets, order):
+        totals = np.zeros(len(offsets) - 1)
+        for scales, _, _ in self._forward(_steps(symbols, offsets)):
             totals[: len(scales)] += np.log10(scales)
-        return totals[np.argsort(order)]
+        return totals[np.argsort(_longest_first(offsets))]
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each state: how often it comes first, goes to each state, emits each symbol."""
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        steps = list(self._forward(symbols, offsets, order))
-        moves = np.zeros(self.transitions.shape)
-        later = self.transitions[:, :0]
-        for _, weights, scales, beliefs in reversed(steps):
-            going_on = later.shape[1]
-            moves += beliefs[:, :going_on] @ later.T
-            backward = self.transitions @ later
-            beliefs[:, :going_on] *= backward
-            later = weights / scales
-            later[:, :going_on] *= backward
-
-        seen, _, _, posteriors = zip(*steps)
-        seen, width = np.concatenate(seen), self.emissions.shape[1]
-        emitted = [np.bincount(seen, of_state, width) for of_state in np.hstack(posteriors)]
-        return np.column_stack([posteriors[0].sum(axis=1), moves * self.transitions, emitted])
-
-    def _forward(self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray) -> Iterator:
-        """Symbols, weights, scales and state beliefs at each step; ``order`` is longest first."""
-        starts, lengths = offsets[order], np.diff(offsets)[order]
-        predicted = self.initial[:, None]
-        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            seen = symbols.take(starts[:running] + step).astype(np.intp)
-            weights = self.emissions.take(seen, axis=1)
-            beliefs = weights * predicted[:, :running]
-            scales = beliefs.sum(axis=0)
-            beliefs /= scales
-            predicted = self.transitions.T @ beliefs
-            yield seen, weights, scales, beliefs
+        steps = list(_steps(symbols, offsets))
+        forward = list(self._forward(steps))
+        backwards = np.ascontiguousarray(self.transitions.T)
+        moves, later = np.zeros(backwards.shape), backwards[:0]
+        posteriors, end = np.empty((len(backwards), len(symbols)), backwards.dtype), len(symbols)
+        while forward:
+            scales, weights, beliefs = forward.pop()
+            going_on = len(later)
+            moves += beliefs[:going_on].T @ later
+            backward = later @ backwards
+            beliefs[:going_on] *= backward
+            posteriors[:, end - len(beliefs) : end] = beliefs.T
+            end -= len(beliefs)
+            later = np.divide(weights, scales[:, None], out=weights)
+            later[:going_on] *= backward
+
+        seen, width = np.concatenate(steps, dtype=np.intp), self.emissions.shape[1]
+        emitted = [np.bincount(seen, of_state, width) for of_state in posteriors]
+        firsts = posteriors[:, : len(steps[0])].sum(axis=1)
+        return np.column_stack([firsts, moves * self.transitions, emitted])
+
+    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple]:
+        """At each step, the scales, and the emission weights and beliefs as sequence by state."""
+        by_symbol, ones = np.ascontiguousarray(self.emissions.T), np.ones_like(self.initial)
+        predicted = self.initial[None]
+        for seen in steps:
+            weights = by_symbol.take(seen, axis=0)
+            beliefs = weights * predicted[: len(seen)]
+            scales = beliefs @ ones
+            beliefs /= scales[:, None]
+            predicted = beliefs @ self.transitions
+            yield scales, weights, beliefs
 
 
 def fit_hidden_markov(
@@ -108,7 +110,7 @@ def count_expected(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = HiddenMarkovModel(**shared.value), np.zeros(shape)
-        for batch in sliced(batches, "symbols", 2**19):
+        for batch in sliced(batches, "symbols"):
             symbols, offsets = flat(batch["symbols"], SYMBOL_TYPE)
             counts += current.expected_counts(symbols, windows(offsets, TRAINING_WINDOW)[1])
         events = np.flatnonzero(counts.any(axis=0))
@@ -123,6 +125,18 @@ def count_expected(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
     return counts
 
 
+def _longest_first(offsets: np.ndarray) -> np.ndarray:
+    return np.argsort(-np.diff(offsets), kind="stable")
+
+
+def _steps(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """All first symbols, then all second ones and so on, the longest sequence foremost."""
+    order = _longest_first(offsets)
+    starts, lengths = offsets[order], np.diff(offsets)[order]
+    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+        yield symbols[step:].take(starts[:running])
+
+
 def _blended(counts: np.ndarray, fallback: np.ndarray, share: float) -> np.ndarray:
     """Rows of counts as probabilities, none of which falls below ``share`` of the ``fallback``."""
     counts = counts + fallback

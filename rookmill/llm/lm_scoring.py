@@ -77,7 +77,7 @@ def fit_text_model(
     """
     vocabulary = _count_tokens(documents, held_tokens)
     mass = _symbol_mass(vocabulary)
-    sequences = documents.select(_encode("text", vocabulary)["symbols"].alias("symbols"))
+    sequences = documents.select(_symbols("text", vocabulary.held).alias("symbols"))
     sequences = scratch.save(sequences, "symbols")
     chain = fit_hidden_markov(sequences, mass / mass.sum(), states, iterations, seed)
     scratch.discard(sequences)
@@ -104,7 +104,7 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
         chain = HiddenMarkovModel(**shared.value)
         return pa.array(chain.log10_likelihoods(*flat(symbols, SYMBOL_TYPE)))
 
-    encoded = documents.select("doc_id", _encode("text", vocabulary).alias("text"))
+    encoded = documents.select("doc_id", _encode("text", vocabulary.held).alias("text"))
     encoded = encoded.select("doc_id", "text.*").withColumn("path_log10", forward("symbols"))
     rows = encoded.drop("symbols").withColumn("row", F.monotonically_increasing_id())
     rows = scratch.save(rows, "scored")
@@ -187,9 +187,17 @@ def _symbol_mass(vocabulary: Vocabulary) -> np.ndarray:
     return 1.0 + np.bincount(totals["symbol"].to_numpy(), totals["mass"].to_numpy(), size)
 
 
-def _encode(text: Column | str, vocabulary: Vocabulary) -> Column:
+def _symbols(text: Column | str, held: Broadcast) -> Column:
+    def encode(texts: pa.Array) -> pa.Array:
+        lists = split_tokens(texts)
+        symbols, _ = look_up(lists.flatten(), held.value[:TOKEN_SYMBOLS])
+        return binaries(symbols, offsets_of(lists.value_lengths().to_numpy()))
+
+    return text_function(encode, "binary")(text)
+
+
+def _encode(text: Column | str, held: Broadcast) -> Column:
     """A text's symbols, what its held tokens add to its score, and the list of its other tokens."""
-    held = vocabulary.held
 
     def encode(texts: pa.Array) -> pa.Array:
         lists = split_tokens(texts)
