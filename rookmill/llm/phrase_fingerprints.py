@@ -41,7 +41,7 @@ def fingerprint_documents(
         recent = lru_cache(2 * len(compare_with) + 2)(lambda text: signature(text, size))
         for batch in sliced(batches, "text"):
             rows = zip(*(batch[name].to_pylist() for name in ("text", *compare_with)))
-            own, *others = zip(*(map(recent, row) for row in rows))
+            own, *others = zip(*([recent(text) for text in row] for row in rows))
             columns = {"carried": batch["carried"], "fingerprint": _as_hex(own)}
             for name, other in zip(compare_with, others):
                 columns[f"{name}_fingerprint"] = _as_hex(other)
