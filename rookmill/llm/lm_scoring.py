@@ -21,6 +21,7 @@ from rookmill.llm.batches import (
     flat,
     offsets_of,
     sliced,
+    slices,
     struct_of,
     text_function,
     whole_text,
@@ -40,8 +41,8 @@ MIN_SYMBOL_COUNT = 20
 HELD_TOKENS = 2**19
 TEXT_BYTES_PER_CALL = 4 * 2**20
 
-ENCODED = """
-    symbols binary, n_tokens bigint, held_known bigint, held_log10 double, others array<string>
+SCORED = """
+    n_tokens bigint, held_known bigint, held_log10 double, others array<string>, path_log10 double
 """
 
 
@@ -94,20 +95,23 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     are finite even if the model has learned from no rows. Null ids and repeated rows stay as they
     are; other columns are ignored.
     """
-    vocabulary = model.vocabulary
+    vocabulary, held = model.vocabulary, model.vocabulary.held
     # With these weights, a token's probability in a state is its weight times its count plus one.
     weighted = {**vars(model.chain), "emissions": model.chain.emissions / model.symbol_mass}
     shared = documents.sparkSession.sparkContext.broadcast(weighted)
 
-    @F.arrow_udf("double")
-    def forward(symbols: pa.Array) -> pa.Array:
+    # One function for both steps, because each would get a Python worker of its own.
+    @F.arrow_udf(SCORED)
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [_encode(texts[rows], held.value) for rows in slices(texts, TEXT_BYTES_PER_CALL)]
+        encoded = pa.RecordBatch.from_struct_array(pa.concat_arrays(parts))
         chain = HiddenMarkovModel(**shared.value)
-        return pa.array(chain.log10_likelihoods(*flat(symbols, SYMBOL_TYPE)))
+        paths = pa.array(chain.log10_likelihoods(*flat(encoded["symbols"], SYMBOL_TYPE)))
+        return encoded.drop_columns("symbols").append_column("path_log10", paths).to_struct_array()
 
-    encoded = documents.select("doc_id", _encode("text", vocabulary.held).alias("text"))
-    encoded = encoded.select("doc_id", "text.*").withColumn("path_log10", forward("symbols"))
-    rows = encoded.drop("symbols").withColumn("row", F.monotonically_increasing_id())
-    rows = scratch.save(rows, "scored")
+    scored = documents.select("doc_id", score(whole_text()).alias("text"))
+    numbered = scored.select("doc_id", "text.*", F.monotonically_increasing_id().alias("row"))
+    rows = scratch.save(numbered, "scored")
 
     others = rows.select("row", F.explode("others").alias("token"))
     found = (
@@ -196,21 +200,16 @@ def _symbols(text: Column | str, held: Broadcast) -> Column:
     return text_function(encode, "binary")(text)
 
 
-def _encode(text: Column | str, held: Broadcast) -> Column:
+def _encode(texts: pa.Array, held: pa.Table) -> pa.StructArray:
     """A text's symbols, what its held tokens add to its score, and the list of its other tokens."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        lists = split_tokens(texts)
-        tokens, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
-        symbols, counts = look_up(tokens, held.value)
-        lengths, known = np.diff(offsets), np.add.reduceat(counts > 0, offsets[:-1], dtype=np.int64)
-        others = tokens.filter(counts == 0)
-        return struct_of(
-            symbols=binaries(symbols, offsets),
-            n_tokens=lengths,
-            held_known=known,
-            held_log10=np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
-            others=pa.ListArray.from_arrays(offsets_of(lengths - known), others),
-        )
-
-    return text_function(encode, ENCODED, TEXT_BYTES_PER_CALL)(text)
+    lists = split_tokens(texts)
+    tokens, offsets = lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
+    symbols, counts = look_up(tokens, held)
+    lengths, known = np.diff(offsets), np.add.reduceat(counts > 0, offsets[:-1], dtype=np.int64)
+    return struct_of(
+        symbols=binaries(symbols, offsets),
+        n_tokens=lengths,
+        held_known=known,
+        held_log10=np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
+        others=pa.ListArray.from_arrays(offsets_of(lengths - known), tokens.filter(counts == 0)),
+    )
