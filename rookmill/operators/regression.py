@@ -1,13 +1,15 @@
-"""Least-squares regression from sums of cross products.
+"""Least-squares regression from centred sums of cross products.
 
-One scan adds up the products of every two values in ``(1, features..., label)``. These sums have a
-fixed size, add up across partitions, batches and folds, and hold all that a fit or its cost needs.
+One scan gives the number of rows, the mean of each of ``(features..., label)`` and the summed
+products of every two deviations from those means. These sums have a fixed size, merge across
+partitions, batches and folds in any order, and hold all that a fit or its cost needs.
 A row is usable if its features and its label are finite; other rows are left out.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -23,9 +25,9 @@ MODEL_SCHEMA = "idx int, term string, n_rows bigint, coef double"
 
 # A direction whose eigenvalue is below this share of the largest counts as collinear.
 RANK_TOLERANCE = 1e-12
-ORIGIN_ROWS = 101
 # Spark compiles only so many aggregates into one loop. More are left to NumPy inside the tasks.
 MAX_COMPILED_SUMS = 80
+TASKS_PER_MERGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -68,91 +70,105 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Design:
-    """The columns of a regression and the point from which their values are measured.
+    """The columns of a regression. Sums can be merged only if they share their design.
 
-    Products are summed relative to ``origin``. Any origin gives the same model in exact arithmetic,
-    but one amid the data keeps the precision of a feature that varies little around a large mean.
-    Sums can be added only if they share their design.
+    ``sums`` are the count, the means and the upper triangle of the centred products. Each part of
+    the data is centred on its own means, so a feature keeps its precision however large they are.
     """
 
     features: Sequence[str]
     label: str
-    origin: Sequence[float]
-
-    @classmethod
-    def amid(cls, rows: DataFrame, features: Sequence[str], label: str) -> "Design":
-        """A design whose origin is the median of a few usable rows."""
-        columns = [*features, label]
-        values = rows.where(all_finite(*columns)).selectExpr(*[f"double(`{c}`)" for c in columns])
-        typical = values.take(ORIGIN_ROWS) or [[0.0] * len(columns)]
-        return cls(tuple(features), label, tuple(np.median(typical, axis=0).tolist()))
 
     @property
-    def sum_count(self) -> int:
+    def no_rows(self) -> np.ndarray:
         size = len(self.features) + 2
-        return size * (size + 1) // 2
+        return np.zeros(size * (size + 1) // 2)
+
+    def total(self, rows: DataFrame) -> np.ndarray:
+        """The sums of all usable rows."""
+        return reduce(self.merge, (row.sums for row in self.sums(rows).collect()), self.no_rows)
 
     def sums(self, rows: DataFrame, *by: str) -> DataFrame:
-        """Array column ``sums`` for all usable rows or each group. Its first entry counts them."""
+        """Array column ``sums``, in at most one row for all usable rows or for each group."""
         columns = [*self.features, self.label]
-        shifted = [
-            f"double(`{name}`) - ({origin!r}D) AS _v{place}"
-            for place, (name, origin) in enumerate(zip(columns, self.origin), 1)
-        ]
-        values = rows.where(all_finite(*columns)).selectExpr(*by, "1D AS _v0", *shifted)
-        if self.sum_count > MAX_COMPILED_SUMS:
-            return self.add(_batch_products(values, by), *by)
-        pairs = combinations_with_replacement(range(len(columns) + 1), 2)
-        totals = ", ".join(f"coalesce(sum(_v{a} * _v{b}), 0D)" for a, b in pairs)
+        names = [f"_v{place}" for place in range(len(columns))]
+        doubles = (f"double(`{column}`) AS {name}" for column, name in zip(columns, names))
+        values = rows.where(all_finite(*columns)).selectExpr(*by, *doubles)
+        if len(self.no_rows) > MAX_COMPILED_SUMS:
+            bundle = F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")
+            of_tasks = self._sums_of_tasks(values, by).withColumn("_bundle", bundle)
+            return self.add(self.add(of_tasks, *by, "_bundle"), *by)
+        # Kept within its range, the mean of a constant is exact and merging adds no variance.
+        means = [f"least(greatest(avg({name}), min({name})), max({name}))" for name in names]
+        pairs = combinations_with_replacement(names, 2)
+        entries = ["count(*)", *means, *(f"covar_pop({a}, {b}) * count(*)" for a, b in pairs)]
+        totals = ", ".join(f"coalesce({entry}, 0D)" for entry in entries)
         return values.groupBy(*by).agg(F.expr(f"array({totals}) AS sums"))
 
     def add(self, parts: DataFrame, *by: str) -> DataFrame:
-        """Add up rows of ``sums`` entry by entry, all together or for each group."""
-        entries = parts.selectExpr(*by, "posexplode(sums) AS (_place, _part)")
-        totals = entries.groupBy(*by, "_place").agg(F.sum("_part").alias("total"))
-        in_order = "sort_array(collect_list(struct(_place, total))).total"
-        zeros = f"array_repeat(0D, {self.sum_count})"
-        return totals.groupBy(*by).agg(F.expr(f"if(count(*) > 0, {in_order}, {zeros}) AS sums"))
-
-    def matrix(self, sums: Sequence[float]) -> np.ndarray:
-        """Unfold ``sums`` into the symmetric matrix over ``(1, features..., label)``."""
-        size = len(self.features) + 2
+        """Merge rows of ``sums``, all together or for each group."""
+
+        def merge_group(group: pd.DataFrame) -> pd.DataFrame:
+            return group.head(1).assign(sums=[reduce(self.merge, group["sums"])])
+
+        parts = parts.select(*by, "sums")
+        return parts.groupBy(*by).applyInPandas(merge_group, parts.schema)
+
+    def merge(self, first: Sequence[float], second: Sequence[float]) -> np.ndarray:
+        """The sums of two parts together (Chan, Golub and LeVeque, 1979)."""
+        if not (first[0] and second[0]):
+            return np.add(first, second)
+        count, means, products = self.unfold(first)
+        more, other_means, other_products = self.unfold(second)
+        shift, share = other_means - means, more / (count + more)
+        products += other_products + count * share * np.outer(shift, shift)
+        return _fold(count + more, means + share * shift, products)
+
+    def unfold(self, sums: Sequence[float]) -> tuple[float, np.ndarray, np.ndarray]:
+        """The count, the means and the symmetric matrix of centred products."""
+        size = len(self.features) + 1
         upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = sums
-        return upper + np.triu(upper, 1).T
+        upper[np.triu_indices(size)] = sums[1 + size :]
+        return float(sums[0]), np.array(sums[1 : 1 + size]), upper + np.triu(upper, 1).T
 
     def solve(self, sums: Sequence[float]) -> LinearModel:
         """The least-squares model; of several, the one whose coefficients have the least norm."""
-        if not sums[0]:
+        count, means, products = self.unfold(sums)
+        if not count:
             return LinearModel(tuple(self.features), (), 0)
-        products = self.matrix(sums)
-        coefs, free = solve_symmetric(products[:-1, :-1], products[:-1, -1])
-        *feature_origin, label_origin = self.origin
-        coefs[0] += label_origin - feature_origin @ coefs[1:]
-        free[0] -= feature_origin @ free[1:]
-        basis, _ = np.linalg.qr(free)
+        slopes, free = solve_symmetric(products[:-1, :-1], products[:-1, -1])
+        coefs = np.array([means[-1] - means[:-1] @ slopes, *slopes])
+        basis, _ = np.linalg.qr(np.vstack([-means[:-1] @ free, free]))
         coefs -= basis @ (basis.T @ coefs)
-        return LinearModel(tuple(self.features), tuple(coefs.tolist()), round(sums[0]))
+        return LinearModel(tuple(self.features), tuple(coefs.tolist()), round(count))
 
     def cost(self, sums: Sequence[float], model: LinearModel) -> float:
         """Half the mean squared error of ``model`` on the rows behind ``sums``."""
-        error = np.array([*model.coefs, -1.0])
-        error[0] += self.origin @ error[1:]
-        return max(float(error @ self.matrix(sums) @ error), 0.0) / (2 * sums[0])
+        count, means, products = self.unfold(sums)
+        error = np.array([*model.coefs[1:], -1.0])
+        bias = model.coefs[0] + error @ means
+        return float(max(error @ products @ error, 0) / count + bias**2) / 2
+
+    def _sums_of_tasks(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``sums`` for each task and group, over the columns that follow those in ``by``."""
 
+        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            totals = {}
+            for batch in batches:
+                for key, group in batch.groupby(list(by), dropna=False) if by else [((), batch)]:
+                    matrix = group.drop(columns=list(by)).to_numpy()
+                    means = matrix.mean(axis=0).clip(matrix.min(axis=0), matrix.max(axis=0))
+                    centred = matrix - means
+                    part = _fold(len(matrix), means, centred.T @ centred)
+                    totals[key] = self.merge(totals.get(key, self.no_rows), part)
+            if rows := [(*key, sums) for key, sums in totals.items()]:
+                yield pd.DataFrame(rows, columns=[*by, "sums"])
 
-def _batch_products(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``sums`` for each Arrow batch and group, over the columns that follow those in ``by``."""
+        return values.mapInPandas(multiply, values.selectExpr(*by, "array(_v0) AS sums").schema)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parts = []
-            for key, group in batch.groupby(list(by), dropna=False) if by else [((), batch)]:
-                matrix = group.drop(columns=list(by)).to_numpy()
-                parts.append((*key, (matrix.T @ matrix)[np.triu_indices(matrix.shape[1])]))
-            yield pd.DataFrame(parts, columns=[*by, "sums"])
 
-    return values.mapInPandas(multiply, values.selectExpr(*by, "array(_v1) AS sums").schema)
+def _fold(count: float, means: np.ndarray, products: np.ndarray) -> np.ndarray:
+    return np.concatenate([[count], means, products[np.triu_indices(len(means))]])
 
 
 def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +181,7 @@ def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray,
     scale[scale == 0] = 1
     values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
     vectors /= scale[:, None]
-    fixed = values > RANK_TOLERANCE * values[-1]
+    fixed = values > RANK_TOLERANCE * values.max(initial=0)
     return vectors[:, fixed] @ (target @ vectors[:, fixed] / values[fixed]), vectors[:, ~fixed]
 
 
@@ -177,19 +193,20 @@ def linear_sql(features: Sequence[str], coefs: Sequence[float]) -> str:
 
 def fit(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit ``label`` on an intercept and ``features``, without penalty. Collinearity is fine."""
-    design = Design.amid(rows, features, label)
-    return design.solve(design.sums(rows).first().sums)
+    design = Design(features, label)
+    return design.solve(design.total(rows))
 
 
 def normal_equations(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """``(row_idx, col_idx, total)`` for X'X with X'y as a last column; index 0 is the constant."""
-    design = Design(features, label, origin=[0.0] * (len(features) + 1))
-    places = design.matrix(range(design.sum_count))[:-1].astype(int)
+    factors = ["1D", *(f"double(`{name}`)" for name in (*features, label))]
     cells = ", ".join(
-        f"struct({row} AS row_idx, {column} AS col_idx, sums[{place}] AS total)"
-        for (row, column), place in np.ndenumerate(places)
+        f"""struct({row} AS row_idx, {column} AS col_idx,
+            coalesce(sum({left} * {right}), 0D) AS total)"""
+        for row, left in enumerate(factors[:-1])
+        for column, right in enumerate(factors)
     )
-    return design.sums(rows).selectExpr(f"inline(array({cells}))")
+    return rows.where(all_finite(*features, label)).selectExpr(f"inline(array({cells}))")
 
 
 def cost_by_group(model: LinearModel, rows: DataFrame, label: str, group: str) -> DataFrame:
@@ -206,13 +223,13 @@ def cumulative_fits(design: Design, batch_sums: DataFrame, batch: str) -> DataFr
     takes a range of batches and starts from the total of the ranges before it.
     """
     ranges = save_ranges(batch_sums, [batch])
-    before, total = {}, np.zeros(design.sum_count)
+    before, total = {}, design.no_rows
     for key, sums in sorted(design.add(ranges, "_range").collect()):
-        before[key], total = total, total + sums
+        before[key], total = total, design.merge(total, sums)
 
     def fit_range(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values(batch)
-        running = before[key[0]] + np.cumsum(np.stack(parts["sums"]), axis=0)
+        _, *running = accumulate(parts["sums"], design.merge, initial=before[key[0]])
         so_far = dict(zip(parts[batch], running))
         return pd.DataFrame((b, *term) for b in so_far for term in design.solve(so_far[b]).terms())
 
@@ -227,12 +244,12 @@ def cross_validate(
 
     A row's fold is its integer ``key`` modulo ``folds``, so copies of a row share a fold.
     """
-    design = Design.amid(rows, features, label)
+    design = Design(features, label)
     folded = rows.withColumn("_fold", F.pmod(key, F.lit(folds)))
     fold_sums = {fold: np.array(sums) for fold, sums in design.sums(folded, "_fold").collect()}
     results = []
     for fold, test in sorted(fold_sums.items()) if len(fold_sums) > 1 else []:
-        train = sum(sums for other, sums in fold_sums.items() if other != fold)
+        train = reduce(design.merge, (sums for other, sums in fold_sums.items() if other != fold))
         model = design.solve(train)
         costs = design.cost(train, model), design.cost(test, model)
         results.append((fold, model.n_rows, round(test[0]), *costs))
@@ -249,18 +266,16 @@ def gradient_descent(
     so one scan serves all the steps. A constant feature is standardized to 0.
     """
     schema = "step int, coefs array<double>, cost double"
-    design = Design.amid(rows, features, label)
-    sums = design.sums(rows).first().sums
-    if not sums[0]:
+    design = Design(features, label)
+    count, means, products = design.unfold(design.total(rows))
+    if not count:
         return small_table(rows.sparkSession, [], schema)
-    moments = design.matrix(sums) / sums[0]
-    means = moments[0, 1:-1]
-    deviations = np.sqrt(np.maximum(np.diag(moments)[1:-1] - means**2, 0))
-    scales = np.divide(1, deviations, out=np.zeros_like(means), where=deviations > 0)
-    # Maps (1, shifted features, shifted label) to (1, standardized features, label).
-    standardize = np.diag([1, *scales, 1.0])
-    standardize[1:, 0] = [*(-means * scales), design.origin[-1]]
-    moments = standardize @ moments @ standardize.T
+    deviations = np.sqrt(np.diag(products)[:-1] / count)
+    scales = [*np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0), 1]
+    # The mean products over (1, standardized features, label).
+    centre = np.array([1, *np.zeros(len(features)), means[-1]])
+    moments = np.outer(centre, centre)
+    moments[1:, 1:] += products / count * np.outer(scales, scales)
 
     error = np.array([0.0] * (len(features) + 1) + [-1.0])
     trace = []

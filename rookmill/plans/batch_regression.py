@@ -25,7 +25,7 @@ def add_delivery(
     with store.change() as change:
         added = change.notes.setdefault("deliveries", [])
         if name not in added:
-            design = stored_design(change, rows, features, label)
+            design = stored_design(change, features, label)
             change.append("batch_sums", design.sums(rows, "batch_id"))
             added.append(name)
 
@@ -39,11 +39,9 @@ def models_by_batch(store: Store) -> DataFrame:
     return cumulative_fits(design, snapshot.read("batch_sums"), "batch_id")
 
 
-def stored_design(change: Change, rows: DataFrame, features: Sequence[str], label: str) -> Design:
-    """The design that all sums in a store share; the first rows to arrive fix it."""
-    if "design" not in change.notes:
-        change.notes["design"] = asdict(Design.amid(rows, features, label))
-    design = Design(**change.notes["design"])
+def stored_design(change: Change, features: Sequence[str], label: str) -> Design:
+    """The design that all sums in a store share."""
+    design = Design(**change.notes.setdefault("design", asdict(Design(features, label))))
     if [*design.features, design.label] != [*features, label]:
         raise ValueError(f"this store fits {design.label} on {', '.join(design.features)}")
     return design

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +21,9 @@ def follow_observations(
     """Keep the table ``model`` fitted on all rows so far. The state is one fixed set of sums."""
 
     def refit(change: Change, batch: DataFrame) -> None:
-        design = stored_design(change, batch, features, label)
-        sums = np.add(change.notes.get("sums", 0.0), design.sums(batch).first().sums).tolist()
-        change.notes["sums"] = sums
+        design = stored_design(change, features, label)
+        sums = design.merge(change.notes.get("sums", design.no_rows), design.total(batch))
+        change.notes["sums"] = sums.tolist()
         change.replace("model", design.solve(sums).to_table(store.spark))
 
     return start_into_store(rows, store, "model", refit, every)

@@ -148,6 +148,19 @@ def test_batches_take_late_rows_and_ignore_a_repeated_delivery(spark, tmp_path):
         batch_regression.add_delivery(store, "other", delivery, ["x2"], "y")
 
 
+@pytest.mark.parametrize("direction", [1, -1], ids=["near batch first", "far batch first"])
+def test_a_batch_far_from_the_others_is_fitted_in_any_row_order(spark, tmp_path, direction):
+    features = np.random.default_rng(3).normal(size=(600, 2))
+    features[300:, 0] += 1e7
+    rows = [(1 + n // 300, a, b, 2 + 3 * a - b) for n, (a, b) in enumerate(features.tolist())]
+    store = batch_regression.open_batch_sums(spark, str(tmp_path))
+    for name, delivered in (("unusable", [(1, None, 0, 0)]), ("all", rows[::direction])):
+        delivery = small_table(spark, delivered, f"batch_id bigint, {POINTS}")
+        batch_regression.add_delivery(store, name, delivery, ["x1", "x2"], "y")
+    models = batch_regression.models_by_batch(store).select("batch_id", "idx", "coef")
+    assert_rows(models, [(b, *term) for b in (1, 2) for term in enumerate([2.0, 3.0, -1.0])], 1e-6)
+
+
 def test_logistic_fit_matches_the_odds_and_survives_separation(spark):
     rows = [(0.0, True)] + [(0.0, False)] * 3 + [(1.0, True)] * 2 + [(1.0, False)]
     model = fit_logistic(small_table(spark, rows, "x double, y boolean"), ["x"], "y")
