@@ -4,7 +4,6 @@ An absent or null cell is zero, copies of a cell count once, and cells outside t
 are ignored. Products come back as ``(i, k, v)`` cells.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rookmill.operators.joins import tiled_join
-from rookmill.sources.tables import small_table
+from rookmill.operators.joins import lookup, tiled_join
 
 BLOCK_SIDE = 1_024
 # A right factor with at most this many declared cells is written into the plan as constants.
 INLINE_CELLS = 512
-MAX_COMPARED_MATRICES = 1_000
 
 
 @dataclass(frozen=True)
@@ -79,26 +76,17 @@ def multiply_rows(a: Matrix, b: Matrix) -> DataFrame:
     )
 
 
-def check_shapes(cells: DataFrame, shapes: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """For any two of the named matrices: whether they fit, their stray cells and the work.
+def check_shapes(cells: DataFrame, shapes: DataFrame) -> DataFrame:
+    """For any two of the declared matrices: whether they fit, their stray cells and the work.
 
     ``cells`` has a ``matrix_name`` column. The number of multiplications follows from the cell
     counts of each column and row, so no product is formed.
     """
-    if len(shapes) > MAX_COMPARED_MATRICES:
-        raise ValueError(f"can compare at most {MAX_COMPARED_MATRICES} matrices with each other")
-    spark = cells.sparkSession
-    declared = small_table(
-        spark,
-        [(name, *shape) for name, shape in shapes.items()],
-        "matrix_name string, n_rows bigint, n_cols bigint",
-    )
-    pairs = small_table(
-        spark,
-        [(left, right, shapes[left][1] == shapes[right][0]) for left in shapes for right in shapes],
-        "left_name string, right_name string, compatible boolean",
-    )
-    placed = cells.join(F.broadcast(declared), "matrix_name")
+    # Every pair is a row of the result, so all matrices share one key and meet in tiles.
+    lefts = shapes.selectExpr("0 AS catalog", "matrix_name AS left_name", "n_cols")
+    rights = shapes.selectExpr("0 AS catalog", "matrix_name AS right_name", "n_rows")
+    pairs = tiled_join(lefts, rights, ["catalog"]).selectExpr("*", "n_cols = n_rows AS compatible")
+    placed = lookup(cells, shapes, "matrix_name")
     inside = _inside(F.col("n_rows"), F.col("n_cols"))
     strays = placed.where(~inside).groupBy("matrix_name").agg(F.count_distinct("i", "j"))
     factors = placed.where(inside & (F.col("v") != 0)).drop("v").distinct()

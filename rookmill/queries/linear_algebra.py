@@ -35,7 +35,7 @@ def matrix_multiply_tall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which matrices can be multiplied, at what cost, and whose cells break their shape."""
-    return matrix_catalog.check_catalog(*_catalog(spark, data_dir))
+    return matrices.check_shapes(*_catalog(spark, data_dir))
 
 
 def ols_normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
