@@ -1,55 +1,104 @@
-"""Read game exports: CSV files with a header, given singly or anywhere under a folder.
+"""Read game exports: CSV files with a header, given singly or anywhere under a folder."""
 
-As always in Spark, files and folders whose name begins with a dot or an underscore are hidden.
-"""
+import io
+import re
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from rookmill.functions.csv_fields import exact_integer
+from rookmill.functions.csv_fields import exact_integer, split_fields, unquote
 from rookmill.sources import filesystem
 from rookmill.sources.schemas import GAMES
+from rookmill.sources.tables import small_table
+
+LINES = "path string, head_order bigint, line_text string"
+HIDDEN_SPLIT_BYTES = 32 * 2**20
 
 
 def read_games_csv(spark: SparkSession, location: str) -> DataFrame:
     """Load exports into the typed game table. A bad value becomes null and its row stays.
 
-    Blank lines are skipped, and a stray quote inside a field is left to Spark's CSV reader.
+    The first line of each file is its header, even if it is blank. Of the others, only those that
+    are empty or all spaces are skipped.
     """
-    fields = StructType.fromDDL(GAMES)
-    texts = _exports(spark).csv(
-        location,
-        schema=", ".join(f"{name} string" for name in fields.names),
-        header=True,
-        escape='"',
-        mode="PERMISSIVE",
-    )
-    numbers = [field.name for field in fields if field.dataType == IntegerType()]
-    return texts.withColumns({name: exact_integer(F.col(name), "int") for name in numbers})
+    lines = read_export_lines(spark, location).withColumn("is_header", _is_header())
+    rows = lines.where("NOT is_header AND trim(line_text) != ''")
+    columns = []
+    for place, field in enumerate(StructType.fromDDL(GAMES)):
+        text = F.nullif(unquote(F.get("fields", place)), F.lit(""))
+        value = exact_integer(text, "int") if field.dataType == IntegerType() else text
+        columns.append(value.alias(field.name))
+    return rows.select(split_fields(F.col("line_text")).alias("fields")).select(*columns)
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Load exports as UTF-8 lines, headers included.
+    """Load exports as UTF-8 lines, headers included, also where a name begins with ``.`` or ``_``.
 
     ``file_path`` is relative to ``location``. ``head_order`` rises through the first split of a
     file and is null in the others, so the header is the line with the smallest one.
     """
-    # Spark reports file paths percent-encoded, with a plus sign standing for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root = filesystem.absolute(spark, location).rstrip("/")
-    below_root = F.nullif(F.substr(path, F.lit(len(root) + 2)), F.lit(""))
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    return (
-        _exports(spark)
-        .text(location)
-        .select(
-            F.coalesce(below_root, F.substring_index(path, "/", -1)).alias("file_path"),
-            F.when(in_first_split, F.monotonically_increasing_id()).alias("head_order"),
-            F.col("value").alias("line_text"),
-        )
+    hidden = dict(filesystem.hidden_entries(spark, root))
+    # Spark reads a hidden folder if it is named, but never a hidden file.
+    lines = _scan(spark, [root, *(path for path, size in hidden.items() if size is None)])
+    if sizes := {path: size for path, size in hidden.items() if size and path.endswith(".csv")}:
+        lines = lines.union(_read_in_tasks(spark, sizes))
+    below_root = F.nullif(F.substr("path", F.lit(len(root) + 2)), F.lit(""))
+    file_path = F.coalesce(below_root, F.substring_index("path", "/", -1))
+    return lines.select(file_path.alias("file_path"), "head_order", "line_text")
+
+
+def _scan(spark: SparkSession, roots: list[str]) -> DataFrame:
+    literal_roots = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) for root in roots]
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.text(literal_roots).selectExpr(
+        # Spark reports file paths percent-encoded, with a plus sign standing for itself.
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS head_order",
+        "value AS line_text",
     )
 
 
-def _exports(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+def _read_in_tasks(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
+    """As in Spark's own reader, a split skips its first line and finishes its last."""
+    width = HIDDEN_SPLIT_BYTES
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            storage, path = FileSystem.from_uri(split["address"])
+            with storage.open_input_file(path) as file:
+                file.seek(split["start"])
+                data = file.read(width) + io.BufferedReader(file).readline()
+            lines = (data.partition(b"\n")[2] if split["start"] else data).splitlines()
+            order = [None] * len(lines) if split["start"] else range(len(lines))
+            texts = pa.array([line.decode(errors="replace") for line in lines], pa.string())
+            columns = [pa.repeat(split["path"], len(lines)), pa.array(order, pa.int64()), texts]
+            yield pa.record_batch(columns, ["path", "head_order", "line_text"])
+
+    splits = [
+        (path, filesystem.arrow_uri(spark, path), start)
+        for path, size in sizes.items()
+        for start in range(0, size, width)
+    ]
+    table = small_table(spark, splits, "path string, address string, start bigint")
+    return table.repartition(len(splits)).mapInArrow(read, LINES)
+
+
+def _is_header() -> Column:
+    """A task gets the lines of a split in a row, so a header is where a first split begins."""
+
+    @F.arrow_udf("boolean")
+    def begins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for paths in batches:
+            before = pa.concat_arrays([pa.array([last], paths.type), paths[:-1]])
+            last = paths[-1].as_py()
+            yield pc.and_(paths.is_valid(), pc.not_equal(paths, before).fill_null(True))
+
+    # The marker keeps Spark from filtering lines out before the call.
+    return begins.asNondeterministic()(F.expr("if(head_order IS NULL, NULL, file_path)"))

@@ -12,6 +12,7 @@ from rookmill.functions.csv_fields import split_fields, unquote
 from rookmill.functions.games import game_date, game_hour
 from rookmill.operators import game_estimates, game_lines, upsets
 from rookmill.plans import upset_analysis
+from rookmill.sources import game_exports
 from rookmill.sources.game_exports import read_export_lines, read_games_csv
 from rookmill.sources.tables import small_table
 from tests.support import assert_rows, rows_of, settings, table
@@ -142,6 +143,33 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
         assert rows_of(game_lines.audit_files(lines)) == [("big.csv", 200, 0, 200, 0)]
 
 
+def test_only_the_first_line_and_blank_lines_are_no_games(spark, tmp_path):
+    lines = [line(opening='"Kings" Gambit'), "\t", "", "  ", HEADER, line(opening='"')] * 20
+    export(tmp_path / "in/blank first.csv", lines, header="")
+    export(tmp_path / "in/usual.csv", lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        games = read_games_csv(spark, str(tmp_path / "in")).collect()
+    assert len(games) == 160
+    assert sum(game.opening == "Kings Gambit" for game in games) == 40
+
+    rows = [(name, *numbered) for name in ("a.csv", "b.csv") for numbered in enumerate(lines, 2)]
+    compared = game_lines.compare_readings(table(spark, "game_lines", rows))
+    report = upset_analysis.report_upsets(spark, f"{tmp_path}/in", f"{tmp_path}/out").first()
+    totals = [(name, report[name]) for name in upsets.METRICS]
+    assert_rows(compared.groupBy("metric").sum("lenient_n"), totals)
+
+
+def test_names_that_begin_with_a_dot_or_an_underscore_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(game_exports, "HIDDEN_SPLIT_BYTES", 100)
+    names = ["a.csv", "_b.csv", "_2025[1]/c.csv", ".d/e.csv", ".d/_f/.g h.csv"]
+    for name in [*names, "_notes.txt"]:
+        export(tmp_path / name, [line()] * 5, header=line())
+    audit = game_lines.audit_files(read_export_lines(spark, str(tmp_path)))
+    assert_rows(audit, [(name, 5, 0, 0, 5) for name in names])
+    assert read_games_csv(spark, str(tmp_path)).count() == 25
+    assert read_games_csv(spark, str(tmp_path / "_b.csv")).count() == 5
+
+
 def test_only_real_dates_and_times_count_whatever_the_session_zone(spark):
     leap_day = date(2024, 2, 29)
     expected = [
