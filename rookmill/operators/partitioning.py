@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BELOW_BYTES = 10 * 2**20
+MAX_BROADCAST_ROWS = 1_000_000
 SPREAD_BELOW_BYTES_PER_CORE = 64 * 2**20
 
 
@@ -18,15 +19,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to be sent to every executor."""
+    """Whether ``rows`` look few enough for Spark to send them to every executor."""
     return estimated_bytes(rows) < SMALL_BELOW_BYTES
 
 
-def spread(rows: DataFrame, below_bytes_per_core: int = SPREAD_BELOW_BYTES_PER_CORE) -> DataFrame:
+def fits_broadcast(distinct_rows: DataFrame) -> bool:
+    """Whether a broadcast may be forced. Files are compressed, so the rows are bounded too."""
+    if not is_small(distinct_rows):
+        return False
+    has_fewer_bytes = estimated_bytes(distinct_rows) <= MAX_BROADCAST_ROWS
+    return has_fewer_bytes or distinct_rows.count() <= MAX_BROADCAST_ROWS
+
+
+def spread(rows: DataFrame, below_bytes_per_core: int | None = None) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as parsing.
 
     A large table already comes in enough splits and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = estimated_bytes(rows) < cores * below_bytes_per_core
-    return rows.repartition(cores) if has_few_splits else rows
+    enough_bytes = cores * (below_bytes_per_core or SPREAD_BELOW_BYTES_PER_CORE)
+    return rows.repartition(cores) if estimated_bytes(rows) < enough_bytes else rows

@@ -4,15 +4,14 @@ Documents with equal weights are searched as one class, so copies cost nothing a
 Partners are first proposed, in linear time, where a high cosine usually comes from: a word that
 weighs heavily in both documents. Each proposal gets its true cosine over all words.
 
-That can miss partners that are similar through many light words. An exact search for a sample of
-the documents measures how many, and if they are too many, it is run for all documents.
+The proposals set the similarity to beat, and an exact search adds every partner that could. Only
+the documents for which that search is dearest go without it, and only as many as the wanted recall
+allows even if all their proposals were wrong.
 """
 
-import logging
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,6 @@ from rookmill.operators.ordering import SCORE_MARGIN, best_first, top_k
 from rookmill.operators.tfidf import Index
 from rookmill.sources import scratch
 
-log = logging.getLogger(__name__)
-
-CHECKED_DOCUMENTS = 1_000
-
 
 def related_documents(
     index: Index, k: int = 5, min_similarity: float = 0.3, min_recall: float = 0.8, effort: int = 8
@@ -38,8 +33,7 @@ def related_documents(
     """
     classes = _Classes(index, k, min_similarity)
     found = classes.best_partners(_proposed_pairs(classes.leaders, 2 * k, effort))
-    if min_recall >= 1 or _recall(classes, found, index.size) < min_recall:
-        found = classes.best_partners(_possible_pairs(classes, classes.leaders, found))
+    found = classes.best_partners(_possible_pairs(classes, found, min_recall), known=found)
     partners = lookup(classes.members, found.drop("place"), "class").where("id != related_id")
     best = top_k(partners, "id", best_first("similarity", "related_id"), k, "place")
     return best.select("id", "related_id", "similarity", "place")
@@ -58,7 +52,7 @@ class _Classes:
         stand_ins = firsts.agg(F.min("id").alias("id"), F.collect_list("id").alias("stand_ins"))
         self.leaders = vectors.join(scratch.save(stand_ins.drop("class"), "classes"), "id")
 
-    def best_partners(self, pairs: DataFrame) -> DataFrame:
+    def best_partners(self, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Compare the leaders ``(a, b)`` and save each class's best documents, its own included."""
         pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         for side in "ab":
@@ -72,6 +66,8 @@ class _Classes:
             .where(F.col("similarity") >= self.min_similarity)
             .selectExpr("class", "explode(stand_ins) AS related_id", "similarity")
         )
+        if known is not None:
+            offers = offers.union(known.drop("place")).dropDuplicates(["class", "related_id"])
         best = top_k(offers, "class", best_first("similarity", "related_id"), self.k + 1, "place")
         return scratch.save(best, "partners")
 
@@ -115,8 +111,8 @@ def _proposed_pairs(leaders: DataFrame, per_document: int, effort: int) -> DataF
     return top_k(overlaps, "a", best_first("overlap", "b"), per_document, "place")
 
 
-def _possible_pairs(classes: _Classes, seekers: DataFrame, found: DataFrame) -> DataFrame:
-    """Every pair in which one of the leaders ``seekers`` could match or beat what was ``found``.
+def _possible_pairs(classes: _Classes, found: DataFrame, min_recall: float) -> DataFrame:
+    """The pairs that could match or beat what was ``found``, as far as ``min_recall`` needs them.
 
     By the Cauchy-Schwarz inequality a cosine is at most the product of the two reaches at the
     rarest shared word (Anastasiu and Karypis, ICDE 2014), which rules out most frequent words.
@@ -125,7 +121,7 @@ def _possible_pairs(classes: _Classes, seekers: DataFrame, found: DataFrame) ->
     entries = "inline(arrays_zip(words, reaches)) AS (word, reach)"
     bar = f"coalesce(similarity, {classes.min_similarity}) - {SCORE_MARGIN}"
     wanted = (
-        seekers.join(last, "class", "left")
+        classes.leaders.join(last, "class", "left")
         .selectExpr("id", f"{bar} AS bar", entries)
         .selectExpr("word", "id AS a", "bar / reach AS least_reach")
         .where("least_reach <= 1")
@@ -134,37 +130,49 @@ def _possible_pairs(classes: _Classes, seekers: DataFrame, found: DataFrame) ->
     demands = wanted.groupBy("word").agg(F.min("least_reach").alias("demand"))
     offered = lookup(classes.leaders.selectExpr("id AS b", entries), demands, "word")
     offered = scratch.save(offered.where("reach >= demand"), "offered-words")
+    wanted = _without_dearest(classes, found, wanted, offered, min_recall)
     return tiled_join(wanted, offered, ["word"]).where("a != b AND reach >= least_reach")
 
 
-def _recall(classes: _Classes, found: DataFrame, documents: int) -> float:
-    """A cautious estimate of the share of the true best partners that were ``found``."""
-    share = min(1.0, CHECKED_DOCUMENTS / max(documents, 1))
-    checked = scratch.save(classes.members.sample(share, seed=1), "checked")
-    seekers = classes.leaders.join(checked, "class", "left_semi")
-    exact = classes.best_partners(_possible_pairs(classes, seekers, found))
+def _without_dearest(
+    classes: _Classes, found: DataFrame, wanted: DataFrame, offered: DataFrame, min_recall: float
+) -> DataFrame:
+    """A searched document has at least its proposals as true rows; a skipped one misses ``k``."""
+    meetings = lookup(wanted, offered.groupBy("word").count(), "word")
+    costs = meetings.groupBy(F.col("a").alias("id")).agg(F.sum("count").alias("cost"))
     # Each list holds one entry that stands for the document itself.
-    due = exact.groupBy("class").agg(
-        F.expr("count(*) - 1 AS due"), F.expr("min(similarity) AS bar")
+    proposed = found.groupBy("class").agg(F.expr("count(*) - 1 AS proposed"))
+    searches = (
+        costs.join(classes.members, "id")
+        .join(classes.members.groupBy("class").count(), "class")
+        .join(proposed, "class")
+        .selectExpr("id AS a", "floor(4 * log2(cost / count)) AS grade", "count", "proposed")
     )
-    good = F.expr(f"count_if(similarity >= bar - {SCORE_MARGIN}) - 1 AS good")
-    tallies = checked.join(due, "class").join(found, "class").groupBy("id", "due").agg(good)
-    measured, size = tallies.where("due > 0").selectExpr("sum(good) / sum(due)", "count(*)").first()
-    if not size:
-        return 0.0
-    log.info("proposals found %.0f%% of the best partners of %d documents", 100 * measured, size)
-    # Three standard errors of a share, at their largest.
-    return measured - 1.5 * math.sqrt((1 - share) / size)
+    searches = scratch.save(searches, "searches")
+    # Grades are logarithms of 64-bit counts, so there are a few hundred at most.
+    totals = F.sum("count"), F.expr("sum(count * proposed)")
+    grades = sorted(searches.groupBy("grade").agg(*totals).collect(), reverse=True)
+    certain, at_risk, skipped = sum(rows for _, _, rows in grades), 0, []
+    for grade, documents, rows in grades:
+        certain, at_risk = certain - rows, at_risk + classes.k * documents
+        if certain < min_recall * (certain + at_risk):
+            break
+        skipped.append(grade)
+    return wanted.join(searches.where(F.col("grade").isin(skipped)), "a", "left_anti")
 
 
 def _cosine(a: str, b: str) -> Column:
-    def dot(words_a, units_a, words_b, units_b) -> float:
-        _, in_a, in_b = np.intersect1d(words_a, words_b, assume_unique=True, return_indices=True)
-        return min(units_a[in_a] @ units_b[in_b], 1.0)
-
-    @F.pandas_udf("double")
-    def dots(*columns: pd.Series) -> pd.Series:
-        return pd.Series(map(dot, *columns), dtype=float)
+    def entries(words: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+        """Each entry's row, and a key that mixes that row into the hash of its word."""
+        rows = pc.list_parent_indices(words).to_numpy()
+        return rows, pa.array(words.flatten().to_numpy() ^ rows)
+
+    @F.arrow_udf("double")
+    def dots(words: pa.Array, units: pa.Array, words_b: pa.Array, units_b: pa.Array) -> pa.Array:
+        rows, keys = entries(words)
+        matched = units_b.flatten().take(pc.index_in(keys, value_set=entries(words_b)[1]))
+        products = pc.multiply(units.flatten(), matched).fill_null(0).to_numpy()
+        return pa.array(np.bincount(rows, products, len(words)).clip(max=1), pa.float64())
 
     # The marker keeps Spark from repeating the call in the filter on its result.
     return dots.asNondeterministic()(f"{a}.words", f"{a}.units", f"{b}.words", f"{b}.units")

@@ -16,12 +16,14 @@ Naor, PODS 2001):
 The result is the same as that of the full join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookmill.operators.joins import lookup, tiled_join
 from rookmill.operators.ordering import SCORE_MARGIN, best_first, short_list_limit, top_k
-from rookmill.operators.partitioning import is_small, shuffle_partitions
+from rookmill.operators.partitioning import fits_broadcast, shuffle_partitions
 from rookmill.sources import scratch
 
 # Pruning pays once the full join has this many rows and reads each posting this often on average.
@@ -39,9 +41,9 @@ def best_documents(
 ) -> DataFrame:
     """``(bag_id, hit_rank, doc_id, relevance, score)``, best first and then by smaller id.
 
-    ``terms`` should be a saved table. ``prune`` overrides the choice of method. With a
-    ``miss_share``, step 2 is skipped for as many bags as can be while at most that share of the
-    hits of all ``requests``, rows of ``(bag_id, top_k)``, may be displaced by worse ones.
+    ``terms`` should be a saved table. ``prune`` overrides the choice of method. A ``miss_share``
+    takes the two steps at every size, and skips the second for as many bags as it can while at most
+    that share of the hits of all ``requests``, rows of ``(bag_id, top_k)``, may be displaced.
     """
     terms = terms.withColumn("reach", F.expr(f"greatest(2L * depth, {MIN_CHAMPIONS})"))
     bags = terms.groupBy("bag_id", "depth", "reach").agg(
@@ -53,11 +55,13 @@ def best_documents(
         f"coalesce(sum(postings) FILTER (WHERE {is_costly}), 0)",
         f"max(reach) FILTER (WHERE {is_costly})",
     ).first()
-    if prune is None and costly_rows > PRUNE_ABOVE_ROWS:
+    if miss_share:
+        prune = True
+    elif prune is None and costly_rows > PRUNE_ABOVE_ROWS:
         (postings,) = terms.select("word", "df").distinct().agg(F.sum("df")).first()
         prune = costly_rows > PRUNE_ABOVE_PASSES * postings
     if not (prune and costly_rows):
-        return _best(_score(all_matches(terms, impacts)), depth)
+        return best_by_depth(terms, lambda some: _score(all_matches(some, impacts)), depth)
 
     impacts = scratch.save(impacts, "impacts")
     costly_bags = bags.where(is_costly).select("bag_id")
@@ -77,7 +81,23 @@ def best_documents(
         .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
     )
     cheap = terms.join(costly, "bag_id", "left_anti")
-    return _best(merged, reach).union(_best(_score(all_matches(cheap, impacts)), depth))
+    in_full = best_by_depth(cheap, lambda some: _score(all_matches(some, impacts)), depth)
+    return _best(merged, reach).union(in_full)
+
+
+def best_by_depth(
+    terms: DataFrame, score: Callable[[DataFrame], DataFrame], max_depth: int
+) -> DataFrame:
+    """Each bag's best rows of ``score(terms)``, with their ``hit_rank``.
+
+    Only the bags that want a long list have all their scores sorted. The others are cut to length
+    before the shuffle, whatever else is asked for.
+    """
+    limit = short_list_limit(terms)
+    short = _best(score(terms.where(F.col("depth") <= limit)), min(max_depth, limit))
+    if max_depth <= limit:
+        return short
+    return short.union(_best(score(terms.where(F.col("depth") > limit)), max_depth))
 
 
 def all_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
@@ -86,7 +106,7 @@ def all_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
     Few terms are broadcast to postings that are partitioned by document, so that the matches need
     no shuffle. Many terms meet the postings in tiles.
     """
-    if is_small(terms):
+    if fits_broadcast(terms):
         by_document = postings.repartition(shuffle_partitions(terms.sparkSession), "doc_id")
         return by_document.join(F.broadcast(terms), "word")
     sizes = terms.groupBy("word").agg(F.count("*"), F.max("df"))

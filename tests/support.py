@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rookmill.sources import filesystem
+from rookmill.sources import filesystem, scratch
 from rookmill.sources.schemas import INPUT_TABLES
 from rookmill.sources.tables import small_table, table_path
 
@@ -57,6 +58,19 @@ def stopping_before_commit(number: int = 1):
             yield
 
 
+@contextmanager
+def saved_tables():
+    """Gather the scratch tables that the block saves, by their label."""
+    saved, save = defaultdict(list), scratch.save
+
+    def save_and_note(frame: DataFrame, label: str) -> DataFrame:
+        saved[label].append(save(frame, label))
+        return saved[label][-1]
+
+    with patch.object(scratch, "save", save_and_note):
+        yield saved
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(frame.collect())
 
