@@ -3,11 +3,13 @@
 The answer is exact, yet a source with very many links never has its targets paired off. Sources
 are split in two:
 
-* A narrow source has at most ``max_narrow_links`` links, so each link meets a bounded number of
-  others and the work stays linear in the links.
+* The targets of a narrow source are paired with each other.
 * Among documents that share no narrow source with a given one, those cited by the same wide
   sources tie, and ties go to the smallest id. Such documents form a class, and the first few of a
   class stand in for all of it.
+
+Every further wide source can double the classes, so only the widest count as such: the split is
+put where pairing targets and pairing classes together cost least.
 """
 
 from pyspark.sql import DataFrame
@@ -25,23 +27,52 @@ def most_cocited(graph: LinkGraph, k: int = 5, max_narrow_links: int = 256) -> D
     """For each document, the ``k`` others with the most ``shared_sources``, smaller id first."""
     widths = graph.vertices.selectExpr("id AS source_id", "out_degree AS width")
     citations = lookup(graph.edges, widths, "source_id").withColumnRenamed("target_id", "id")
-    is_narrow = F.col("width") <= max_narrow_links
-    counts = _narrow_counts(citations.where(is_narrow))
+    is_short = F.col("width") <= max_narrow_links
+    pairs, wide = _pairs_from_lists(citations.where(is_short)), None
     if graph.max_out_degree > max_narrow_links:
-        wide = scratch.save(citations.where(~is_narrow).distinct(), "wide-citations")
+        longer = citations.where(~is_short).withColumn("tier", F.expr("int(log2(width))"))
+        longer = scratch.save(longer.distinct(), "wide-citations")
+        is_wide = F.col("tier") >= _cheapest_wide_tier(longer)
+        pairs, wide = pairs.union(_pairs_in_tiles(longer.where(~is_wide))), longer.where(is_wide)
+    counts = pairs.groupBy("id", "related_id").agg(F.count("*").alias("shared_sources"))
+    if wide is not None:
         counts = _add_wide_sources(counts, wide, k)
     best = top_k(counts, "id", [F.desc("shared_sources"), "related_id"], k, "place")
     return best.select("id", "place", "related_id", "shared_sources")
 
 
-def _narrow_counts(citations: DataFrame) -> DataFrame:
+def _pairs_from_lists(citations: DataFrame) -> DataFrame:
     lists = spread(citations.groupBy("source_id").agg(F.collect_set("id").alias("cited")))
-    return (
-        lists.selectExpr("explode(cited) AS id", "cited")
-        .selectExpr("id", "explode(array_remove(cited, id)) AS related_id")
-        .groupBy("id", "related_id")
-        .agg(F.count("*").alias("shared_sources"))
+    cited = lists.selectExpr("explode(cited) AS id", "cited")
+    return cited.selectExpr("id", "explode(array_remove(cited, id)) AS related_id")
+
+
+def _pairs_in_tiles(citations: DataFrame) -> DataFrame:
+    cited = citations.select("source_id", "id")
+    pairs = tiled_join(cited, cited.toDF("source_id", "related_id"), ["source_id"])
+    return pairs.where("id != related_id").select("id", "related_id")
+
+
+def _cheapest_wide_tier(citations: DataFrame) -> int:
+    """Count the pairs that each split would make. A tier is a power of two, so there are few."""
+    target_pairs = dict(citations.groupBy("tier").agg(F.expr("sum(double(width))")).collect())
+    if len(target_pairs) == 1:
+        return min(target_pairs)
+    trials = citations.withColumn("split", F.explode(F.lit(list(target_pairs))))
+    trials = trials.where("tier >= split")
+    classes = trials.groupBy("split", "id").agg(set_fingerprint("source_id").alias("class"))
+    class_pairs = (
+        lookup(trials, classes, ["split", "id"])
+        .groupBy("split", "source_id")
+        .agg(F.expr("pow(approx_count_distinct(class), 2) AS pairs"))
+        .groupBy("split")
+        .sum("pairs")
     )
+    costs = {
+        split: pairs + sum(narrow for tier, narrow in target_pairs.items() if tier < split)
+        for split, pairs in sorted(class_pairs.collect())
+    }
+    return min(costs, key=costs.get)
 
 
 def _add_wide_sources(narrow_counts: DataFrame, wide: DataFrame, k: int) -> DataFrame:

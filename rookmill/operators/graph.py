@@ -97,6 +97,8 @@ class Messenger:
         The inbox is the combined ``message`` of the vertices linking to a vertex.
         """
         receiver = F.expr("target_id AS id")
+        # Part of the join's condition, so the edges of a silent vertex yield no rows.
+        is_sent = F.col("_own") | message.isNotNull()
         kept = [F.expr(f"max(if(_own, `{name}`, NULL)) AS `{name}`") for name in carried]
         received = combine(F.when(F.expr("NOT _own"), message)).alias(inbox)
 
@@ -106,7 +108,7 @@ class Messenger:
                 sent = self._routes.join(state.withColumn("_shard", shards), ["id", "_shard"])
             else:
                 sent = self._routes.join(state, "id")
-            return sent.groupBy(receiver).agg(*kept, received)
+            return sent.where(is_sent).groupBy(receiver).agg(*kept, received)
 
         return deliver
 

@@ -10,7 +10,7 @@ from rookmill.operators.components import connected_components
 from rookmill.operators.vertex_programs import VertexProgram, run_program
 from rookmill.sources import scratch
 from tests.brute_force.graph import Graph
-from tests.support import assert_rows, documents_of, rows_of, table
+from tests.support import assert_rows, documents_of, rows_of, saved_tables, table
 
 
 def tables_of(spark, ids, links):
@@ -137,3 +137,23 @@ def test_components_follow_long_chains_but_not_unknown_ids(spark):
 def test_cocitation_is_exact_however_sources_are_split(tangle, max_narrow_links):
     graph, plain = tangle
     assert_rows(most_cocited(graph, 3, max_narrow_links), plain.cocitations(3))
+
+
+def test_three_hubs_do_not_pair_the_classes_that_smaller_sources_would_make(spark):
+    chance, ids = random.Random(4), range(400)
+    links = [(hub, target) for hub in range(3) for target in chance.sample(ids, 300)]
+    links += [(source, target) for source in range(3, 60) for target in chance.sample(ids, 20)]
+    graph = graph_of(spark, ids, links)
+    with saved_tables() as saved:
+        assert_rows(most_cocited(graph, max_narrow_links=10), Graph(ids, links).cocitations(5))
+    assert saved["overlaps"][0].count() <= 7 * 7
+    assert all(rows.count() <= len(links) for tables in saved.values() for rows in tables)
+
+
+def test_silent_vertices_put_no_rows_into_a_step(tangle):
+    graph, _ = tangle
+    sender = graph.vertices.where("out_degree > 0").orderBy("out_degree", "id").first()
+    message = F.when(F.col("id") == sender.id, 1)
+    with link_graph.messenger_for(graph) as messenger:
+        rows = messenger.step([], message, lambda _: F.count("*"))(messenger.vertices)
+        assert rows.agg(F.sum("inbox")).first()[0] == graph.vertex_count + sender.out_degree
