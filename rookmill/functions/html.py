@@ -4,7 +4,9 @@ Real pages have unclosed tags and markup inside scripts, which Spark's XML funct
 this one step runs in Python, on Arrow batches, with the standard library's forgiving tokenizer.
 """
 
+import re
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -64,6 +66,7 @@ class _Page(HTMLParser):
         self._open: list[tuple[str, int, int]] = []
         self._open_count: Counter[str] = Counter()
         self._boilerplate_start = -1
+        self._title_ends = len(re.findall(r"</title\s*>", markup, re.IGNORECASE))
         self.feed(markup)
         self.close()
 
@@ -91,6 +94,9 @@ class _Page(HTMLParser):
         self.handle_data(" ")
         if tag == "a" and (hrefs := [value or "" for name, value in attrs if name == "href"]):
             self._anchors.append((hrefs[0], place, self._boilerplate_start))
+        if tag == "title" and self._title_ends:
+            # A closed title is plain text, whatever in it looks like a tag.
+            self.set_cdata_mode(tag)
         if tag not in VOID_ELEMENTS:
             self._first_start.setdefault(tag, place)
             self._open.append((tag, place, self._boilerplate_start))
@@ -99,6 +105,9 @@ class _Page(HTMLParser):
                 self._boilerplate_start = place
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == self.cdata_elem == "title":
+            self._title_ends -= 1
+            self.clear_cdata_mode()
         closed = None
         while self._open_count[tag] and closed != tag:
             closed, start, self._boilerplate_start = self._open.pop()
@@ -107,7 +116,8 @@ class _Page(HTMLParser):
         self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
-        self._pieces.append((data, self._boilerplate_start))
+        text = unescape(data) if self.cdata_elem == "title" else data
+        self._pieces.append((text, self._boilerplate_start))
 
     def handle_comment(self, data: str) -> None:
         self.handle_data(" ")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.functions.arrays import computed
+from rookmill.functions.charsets import decode_page
 from rookmill.functions.html import read_html
 from rookmill.functions.urls import absolute_url, normalize_url
 from rookmill.operators.ordering import top_k
@@ -16,6 +17,12 @@ from rookmill.operators.partitioning import spread
 GOOD_FETCH = "http_status < 400 AND html IS NOT NULL"
 
 
+def decode_bodies(raw_pages: DataFrame) -> DataFrame:
+    """Replace the binary ``body`` by the ``encoding`` that it declares and its ``decoded_html``."""
+    decoded = raw_pages.withColumn("body", decode_page("body"))
+    return decoded.select("*", "body.*").drop("body")
+
+
 def screen_fetches(fetches: DataFrame) -> DataFrame:
     """Normalize ``url``, keep the given one as ``base_url`` and add ``reject_reason``."""
     failure = """CASE WHEN http_status IS NULL THEN 'no_answer'

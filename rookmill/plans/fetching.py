@@ -10,15 +10,17 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookmill.functions.charsets import decode_body
 from rookmill.functions.urls import url_host
 from rookmill.operators import pages
 from rookmill.operators.joins import absent_from, lookup
-from rookmill.operators.ordering import number_rows
+from rookmill.operators.ordering import number_rows, top_k
 from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.plans.crawling import PageSource
 from rookmill.sources import scratch
@@ -27,31 +29,39 @@ from rookmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-Answer = tuple[int | None, str | None]
+FETCH_LOG = f"{FETCHES}, final_url string"
+
+
+class Answer(NamedTuple):
+    """No ``http_status`` if nothing answered. ``final_url`` is where redirects led, if any did."""
+
+    http_status: int | None = None
+    html: str | None = None
+    final_url: str | None = None
 
 
 def http_get(url: str, user_agent: str, timeout: float) -> Answer:
-    """The status and text of one page; no status if nothing answered."""
+    """Ask for one page. A body that is still trickling in after ``timeout`` counts as no answer."""
+    deadline = time.monotonic() + timeout
     try:
         parts = urllib.parse.urlsplit(url)
         if parts.scheme not in ("http", "https"):
-            return None, None
+            return Answer()
         ascii_host = parts._replace(netloc=parts.netloc.encode("idna").decode())
         address = urllib.parse.quote(ascii_host.geturl(), safe="%/:?#[]@!$&'()*+,;=")
         request = urllib.request.Request(address, headers={"User-Agent": user_agent})
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status, _decode(response.read(), response.headers.get_content_charset())
+            body = bytearray()
+            while block := response.read1():
+                if time.monotonic() > deadline:
+                    return Answer()
+                body += block
+            _, html = decode_body(bytes(body), response.headers.get_content_charset())
+            return Answer(response.status, html, None if response.url == address else response.url)
     except urllib.error.HTTPError as refusal:
-        return refusal.code, None
+        return Answer(refusal.code)
     except (OSError, ValueError, HTTPException):
-        return None, None
-
-
-def _decode(body: bytes, charset: str | None) -> str:
-    try:
-        return body.decode(charset or "utf-8", errors="replace")
-    except LookupError:
-        return body.decode(errors="replace")
+        return Answer()
 
 
 @dataclass(frozen=True)
@@ -67,7 +77,7 @@ class FetchPolicy:
 
 
 def open_fetch_log(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, {"fetches": FETCHES})
+    return Store(spark, path, {"fetches": FETCH_LOG})
 
 
 @scratch.discarding()
@@ -76,12 +86,13 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
 
     The work goes in waves that take a limited number of URLs from each host, until none is left.
     Within a wave a host belongs to one task, so the delay holds across the cluster and no task is
-    left with a large host. Each wave is saved, so a stop loses only the one under way.
+    left with a large host. Each wave is saved, so a stop loses only the one under way. A URL that
+    stayed silent is counted in the log and asked for again by the next call.
     """
     wanted = urls.select("url").distinct()
     known = store.read("fetches")
     (last_id,) = known.agg(F.max("fetch_id")).first()
-    missing = absent_from(known, wanted, ["url"])
+    missing = absent_from(known.where("http_status IS NOT NULL"), wanted, ["url"])
     missing = missing.withColumn("host", F.lower(url_host(F.col("url"))))
     numbered = number_rows(missing, ["host", "url"], "fetch_id", start=(last_id or 0) + 1)
     firsts = numbered.groupBy("host").agg(F.min("fetch_id").alias("first_id"))
@@ -98,14 +109,23 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
         )
         time.sleep(policy.delay)
         with store.change() as change:
-            change.append("fetches", hosts.mapInPandas(_host_fetcher(policy), FETCHES))
+            change.append("fetches", hosts.mapInPandas(_host_fetcher(policy), FETCH_LOG))
         log.info("fetched wave %d of %d", number + 1, waves)
-    return store.read("fetches").join(wanted, "url", "left_semi").select(*known.columns)
+    attempts = store.read("fetches").join(wanted, "url", "left_semi")
+    latest = top_k(attempts, "url", [F.desc("fetch_id")], 1, "place").select(*known.columns)
+    if silent := latest.where("http_status IS NULL").count():
+        log.warning("%d URLs gave no answer", silent)
+    return latest
 
 
 def live_pages(store: Store, policy: FetchPolicy = FetchPolicy()) -> PageSource:
     """A page source for the crawl that asks the web and keeps every answer in ``store``."""
-    return lambda level: pages.parse(pages.screen_fetches(fetch_urls(store, level, policy)))
+
+    def fetch_and_parse(level: DataFrame) -> DataFrame:
+        screened = pages.screen_fetches(fetch_urls(store, level, policy))
+        return pages.parse(screened.withColumn("base_url", F.coalesce("final_url", "base_url")))
+
+    return fetch_and_parse
 
 
 def _host_fetcher(policy: FetchPolicy) -> Callable:
@@ -114,9 +134,8 @@ def _host_fetcher(policy: FetchPolicy) -> Callable:
         for request in requests:
             if answers:
                 time.sleep(policy.delay)
-            status, html = policy.get(request["url"], policy.user_agent, policy.timeout)
-            answer = {"fetched_at": datetime.now(UTC), "http_status": status, "html": html}
-            answers.append(request | answer)
+            answer = Answer(*policy.get(request["url"], policy.user_agent, policy.timeout))
+            answers.append({**request, "fetched_at": datetime.now(UTC), **answer._asdict()})
         return pd.DataFrame(answers).astype({"http_status": "Int32"})
 
     def fetch_hosts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from rookmill.functions.charsets import decode_body
 from rookmill.plans import crawling, fetching
 from rookmill.sources.corpus import open_corpus
 from tests.support import assert_rows, fetch, rows_of, stopping_before_commit, table
@@ -70,7 +71,7 @@ def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path,
     assert rows_of(corpus.read("failed_pages")) == [("https://e.test/gone", "no_page")]
 
 
-def test_fetching_is_polite_to_a_large_host_and_asks_only_once(spark, tmp_path):
+def test_fetching_is_polite_and_asks_again_only_after_silence(spark, tmp_path):
     def get(url, user_agent, timeout):
         return (None, None) if "down" in url else (200, f"{user_agent} {timeout}")
 
@@ -80,20 +81,23 @@ def test_fetching_is_polite_to_a_large_host_and_asks_only_once(spark, tmp_path):
     policy = fetching.FetchPolicy("tester", timeout=3, delay=0.1, urls_per_host_and_wave=3, get=get)
     answers = fetching.fetch_urls(store, wanted, policy)
     expected = [(url, 200, "tester 3") for url in urls[:5]] + [(urls[5], None, None)]
-    assert_rows(answers.drop("fetched_at"), [(n, *row) for n, row in enumerate(expected, 1)])
+    assert_rows(answers.drop("fetched_at"), [(n, *row, None) for n, row in enumerate(expected, 1)])
     times = sorted(row.fetched_at for row in answers.where("http_status = 200").collect())
     assert all((later - earlier).total_seconds() >= 0.1 for earlier, later in pairwise(times))
-    assert rows_of(fetching.fetch_urls(store, wanted, policy)) == rows_of(answers)
+    recovered = fetching.FetchPolicy(delay=0, get=lambda *_: (200, "back"))
+    *unchanged, retried = rows_of(fetching.fetch_urls(store, wanted, recovered))
+    assert unchanged == rows_of(answers)[:5] and retried[3:5] == (200, "back")
 
 
 def test_a_crawl_can_take_its_pages_from_the_fetcher(spark, tmp_path, starts):
     def get(url, user_agent, timeout):
-        return (200, "<a href=b>") if url.endswith("/a") else (404, None)
+        return (200, "<a href=b>", "https://e.test/moved/") if url.endswith("/a") else (404, None)
 
     store = fetching.open_fetch_log(spark, str(tmp_path))
     source = fetching.live_pages(store, fetching.FetchPolicy(delay=0, get=get))
     visited = crawling.crawl(crawling.open_journal(spark), starts, source)
     assert_rows(visited.select(url_path(), "reject_reason"), [("a", None), ("b", "http_error")])
+    assert visited.where("depth = 1").first().url == "https://e.test/moved/b"
 
 
 def test_addresses_that_cannot_be_requested_are_stored_without_an_answer(spark, tmp_path):
@@ -112,12 +116,31 @@ def test_http_answers_errors_and_silence(monkeypatch):
         text = f"é {request.full_url} {request.get_header('User-agent')} {timeout}"
         response = io.BytesIO(text.encode("latin-1"))
         response.status, response.headers = 200, Message()
+        response.url = request.full_url.replace("old", "new")
         response.headers["Content-Type"] = "text/html; charset=latin-1"
         return response
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     page = "é https://xn--tda.test/a%20%C3%BC%20 bot 2"
-    assert fetching.http_get("https://ü.test/a ü%20", "bot", 2) == (200, page)
-    assert fetching.http_get("https://e.test/missing", "bot", 2) == (404, None)
+    assert fetching.http_get("https://ü.test/a ü%20", "bot", 2) == (200, page, None)
+    assert fetching.http_get("https://e.test/old", "bot", 2).final_url == "https://e.test/new"
+    assert fetching.http_get("https://e.test/past-its-deadline", "bot", -1) == (None, None, None)
+    assert fetching.http_get("https://e.test/missing", "bot", 2) == (404, None, None)
     for url in ("https://e.test/slow", "file:///notes.txt", "http://[broken"):
-        assert fetching.http_get(url, "bot", 2) == (None, None)
+        assert fetching.http_get(url, "bot", 2) == (None, None, None)
+
+
+@pytest.mark.parametrize(
+    "body, encoding, end",
+    [
+        (b'<META CharSet="Windows-1251">\xe4\xe0', "windows-1251", "да"),
+        (b"<meta content='text/html; charset=koi8-r' http-equiv=content-type>\xc4", "koi8-r", "д"),
+        (b"<!-- <meta charset=koi8-r> --><meta charset=unknown>\xc3\xa9", "utf-8", "é"),
+        (b'<meta name=x content="charset=koi8-r">\xe9\x81', "windows-1252", "é\ufffd"),
+        ("\ufeff<meta charset=utf-8>ж".encode("utf-16le"), "utf-16le", "8>ж"),
+        (b"", "utf-8", ""),
+    ],
+)
+def test_a_page_is_read_in_the_encoding_that_it_declares(body, encoding, end):
+    found, text = decode_body(body)
+    assert found == encoding and text.endswith(end) and not text.startswith("\ufeff")

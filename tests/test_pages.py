@@ -60,6 +60,10 @@ PAGES = {
         """<a title="1 > 0" data-href="/no" href='/yes?a=1&amp;b'></a><a name=top><a href>""",
         (BASE, "", [BASE, "https://e.test/yes"]),
     ),
+    "a closed title is plain text": (
+        "<title>Using <script> &amp; List<String></title><body>b<a href=/x></a></body>",
+        ("Using <script> & List<String>", "b", ["https://e.test/x"]),
+    ),
     "an empty title is null": ("<title></title><title>2</title><body></body>", (None, "", [])),
     "without a body all is read": ("<title>T</title> bare\ttext", ("T", "T bare text", [])),
     "an empty page": ("", (BASE, "", [])),
