@@ -14,7 +14,7 @@ from rookmill.functions.sketches import distinct_sketch
 from rookmill.functions.text import tokenize
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import best_first, number_rows, top_k
-from rookmill.operators.partitioning import is_small, spread
+from rookmill.operators.partitioning import fits_broadcast, spread
 from rookmill.sources import scratch
 
 # A word is broadcast if it has one in this many of all postings, so at most this many words are.
@@ -45,7 +45,7 @@ class Index:
         broadcast, so their postings aren't shuffled and no word that is left can be a hot key.
         """
         words = self.words()
-        if is_small(self.word_stats):
+        if fits_broadcast(self.word_stats):
             return self.weighted_for(F.broadcast(words))
         least_df = self.postings.selectExpr(f"count(*) / {MAX_BROADCAST_WORDS}").scalar()
         is_frequent = (F.col("df") >= least_df) & (F.length("word") <= MAX_BROADCAST_LETTERS)
@@ -60,7 +60,7 @@ class Index:
 
 
 def count_words(rows: DataFrame, tokens: str, *keep: str) -> DataFrame:
-    """Per row and distinct word of ``tokens``: ``occurrences``, ``tf`` and ``first_position``.
+    """Per row and distinct word of ``tokens``: ``occurrences``, ``tf`` and where it stands.
 
     The words are counted inside their row, as runs of the sorted array, so nothing is shuffled.
     """
@@ -77,6 +77,7 @@ def count_words(rows: DataFrame, tokens: str, *keep: str) -> DataFrame:
             "bigint(_end - _bounds[_run]) AS occurrences",
             "(_end - _bounds[_run]) / size(_words) AS tf",
             "_words[_bounds[_run]].place AS first_position",
+            "slice(_words, _bounds[_run] + 1, _end - _bounds[_run]).place AS positions",
         )
     )
 
@@ -106,7 +107,8 @@ def word_statistics(documents: DataFrame) -> DataFrame:
 
 def index_documents(documents: DataFrame) -> Index:
     """A throwaway index of ``documents``. Their texts are read once, into the scratch folder."""
-    postings = scratch.save(term_frequencies(documents).drop("occurrences"), "postings")
+    postings = term_frequencies(documents).drop("occurrences", "positions")
+    postings = scratch.save(postings, "postings")
     word_stats = scratch.save(document_frequencies(postings), "word-stats")
     return Index(postings, word_stats, documents.count())
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookmill.operators import search, tfidf
 from rookmill.operators.documents import UNRANKED
-from rookmill.plans import crawling, search_engine
+from rookmill.plans import crawling, phrase_index, search_engine
 from rookmill.sources import scratch
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.tables import read_table, small_table
@@ -51,6 +51,14 @@ def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr("query_id", "id AS doc_id", "score", "hit_rank")
 
 
+def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an index of word positions and answer each query from it as a phrase."""
+    documents, requests = _documents_and_log(spark, data_dir)
+    store = phrase_index.open_phrase_index(spark, scratch.new_folder(spark, "phrases"))
+    phrase_index.build_phrase_index(store, documents)
+    return phrase_index.find_phrases(store, requests)
+
+
 def search_pagerank_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How blending in PageRank changes each query's top ten."""
     documents, requests = _documents_and_log(spark, data_dir)
