@@ -5,7 +5,6 @@ of its own. A Parquet ``manifest``, written last, lists the shards of the attemp
 and where each starts in the whole stream. What a lost executor leaves behind is never read.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -48,7 +47,7 @@ def write_token_files(
     if files.exists(location):
         raise FileExistsError(folder)
     files.mkdirs(location)
-    address, tokenizer = _address(spark, folder), SharedTokenizer(spark, tokenizer_file)
+    address, tokenizer = filesystem.arrow_uri(spark, folder), SharedTokenizer(spark, tokenizer_file)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = FileSystem.from_uri(address)
@@ -89,7 +88,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The ids come as little-endian unsigned 32-bit integers, however wide they are in the files.
     """
-    address = _address(spark, folder)
+    address = filesystem.arrow_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = FileSystem.from_uri(address)
@@ -125,9 +124,3 @@ def _gathered(encoded: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
         doc_ids, ids, offsets = zip(*runs)
         lengths = np.concatenate([np.diff(of_run) for of_run in offsets])
         yield pa.concat_arrays(doc_ids), np.concatenate(ids), offsets_of(lengths)
-
-
-def _address(spark: SparkSession, folder: str) -> str:
-    """The folder's URI as PyArrow spells it."""
-    files, location = filesystem.locate(spark, folder)
-    return re.sub("^s3a:", "s3:", files.makeQualified(location).toUri().toASCIIString())

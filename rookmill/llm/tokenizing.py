@@ -19,7 +19,7 @@ WORDS_PER_CALL = 500
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # No word can hold this, because texts are cut at such spaces.
 SEPARATOR = "<end of word>"
-PROBE = " It's  a probe,\n of\tthe \n\n 12 345 cuts: ΟΔΟΣ é ́   漢字 'll (end).\nA.com,b.\n\nC.\r\nD "
+PROBE = " It's  a test,\n of\tthe \n\n 12 345 cuts: ΟΔΟΣ é ́   漢字 'll (end).\nA.com,b.\n\nC.\r\nD "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
