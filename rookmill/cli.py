@@ -20,6 +20,7 @@ from rookmill.plans import (
     search_engine,
     upset_analysis,
 )
+from rookmill.plans.recrawl import apply_recrawl
 from rookmill.queries.catalog import all_queries
 from rookmill.session import build_session
 from rookmill.sources import filesystem, scratch
@@ -125,6 +126,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     search_engine.refresh(_existing_corpus(spark, args.corpus), fetches)
 
 
+def recrawl(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the refetched documents of a corpus and delete those whose page is gone."""
+    fetches = read_as(spark, args.fetches, "page_fetches")
+    return apply_recrawl(_existing_corpus(spark, args.corpus), fetches)
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search a corpus for one text or for a table of requests."""
     corpus = _existing_corpus(spark, args.corpus)
@@ -234,6 +241,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--tolerance", type=float)
     command.add_argument("--max-iterations", type=int)
     add(refresh, "corpus", "fetches")
+    add(recrawl, "corpus", "fetches")
 
     command = add(search, "corpus")
     asked = command.add_mutually_exclusive_group(required=True)

@@ -15,8 +15,8 @@ def known_links(documents: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def outgoing(links: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(doc_id, target_id)`` for each link that leaves a requested ``doc_id``."""
-    return _requested(links.selectExpr("source_id AS doc_id", "target_id"), requests)
+    """``(doc_id, target_id)`` for each distinct link that leaves a requested ``doc_id``."""
+    return _requested(links.selectExpr("source_id AS doc_id", "target_id"), requests).distinct()
 
 
 def incoming(links: DataFrame, requests: DataFrame) -> DataFrame:

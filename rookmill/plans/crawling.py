@@ -9,7 +9,6 @@ web.
 import logging
 import math
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from rookmill.functions.urls import normalize_url
 from rookmill.operators import pages
 from rookmill.operators.joins import absent_from, narrowed
 from rookmill.operators.ordering import number_rows
-from rookmill.operators.partitioning import is_small
+from rookmill.operators.partitioning import fits_broadcast, is_small
 from rookmill.plans import ingest
 from rookmill.sources import scratch
 from rookmill.sources.store import Change, Store
@@ -53,18 +52,17 @@ class StoredPages:
         self._screened = pages.screen_fetches(fetches)
         self._text = text
         self._selective = not is_small(fetches) if selective is None else selective
+        self._all_pages: DataFrame | None = None
 
     def __call__(self, level: DataFrame) -> DataFrame:
-        self._selective &= is_small(level)
+        self._selective = self._selective and fits_broadcast(level)
         if self._selective:
             wanted = F.broadcast(level.select("url"))
             return self._parse(self._screened.join(wanted, "url", "left_semi"))
+        if self._all_pages is None or not scratch.is_saved(self._all_pages):
+            self._all_pages = scratch.save(self._parse(self._screened), "pages")
         return narrowed(self._all_pages, level, ["url"])
 
-    @cached_property
-    def _all_pages(self) -> DataFrame:
-        return scratch.save(self._parse(self._screened), "pages")
-
     def _parse(self, screened: DataFrame) -> DataFrame:
         return pages.parse(pages.earliest_per_url(screened), self._text)
 
@@ -124,15 +122,18 @@ def crawl_into_corpus(
     """Crawl, add the new pages and their links to ``corpus``, and return the visited URLs.
 
     Ids follow the order of the visits. ``backward_only`` keeps only the links whose target was
-    known when the page was visited; turn it off to keep every link inside the corpus.
+    known when the page was visited; turn it off to keep every link inside the corpus. The
+    scratch copies of the pages go at the end, and so does the journal unless it was given a path.
     """
-    journal = open_journal(corpus.spark, journal_path)
-    visited = crawl(journal, start_urls, source, max_depth, budget)
     failed = F.isnotnull("reject_reason")
-    with corpus.change() as change:
-        ingest.record_failures(change, visited.where(failed).select("url", "reject_reason"))
-        ingest.merge_pages(change, visited.where(~failed), ["depth", "url"], backward_only)
-    return visited
+    with scratch.passing_folder(corpus.spark, "crawl") as own_journal:
+        journal = open_journal(corpus.spark, journal_path or own_journal)
+        with scratch.discarding():
+            visited = crawl(journal, start_urls, source, max_depth, budget)
+            with corpus.change() as change:
+                ingest.record_failures(change, visited.where(failed).select("url", "reject_reason"))
+                ingest.merge_pages(change, visited.where(~failed), ["depth", "url"], backward_only)
+        return scratch.save(visited.select("url", "depth", "found_on", "reject_reason"), "visits")
 
 
 def _find_next_level(change: Change, start_urls: DataFrame) -> bool:

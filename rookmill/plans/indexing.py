@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from rookmill.operators import tfidf
 from rookmill.sources import scratch
+from rookmill.sources.corpus import (
+    INDEXED_TEXTS,
+    MIXED_TEXTS,
+    WAITING_TEXTS,
+    indexed_texts,
+    waiting_texts,
+)
 from rookmill.sources.store import Change, Snapshot, Store
 
 Statistics = Literal["corpus", "batch"]
@@ -34,22 +41,23 @@ def build_index(
         change.clear("postings")
         change.clear("word_stats")
         change.notes["statistics"] = statistics
-        documents = change.read("documents")
-        extend_index(change, documents if include_pending else documents.where("indexed"))
         if include_pending:
-            _mark_indexed(change)
+            _take_in_all(change)
+        else:
+            change.move(WAITING_TEXTS, MIXED_TEXTS)
+        extend_index(change, indexed_texts(change))
 
 
 @scratch.discarding()
 def update_index(corpus: Store) -> None:
-    """Add the waiting documents to the index, reading no other text, and mark them as indexed."""
+    """Add the documents that the index lacks and mark them, opening only the folders with such."""
     if "statistics" not in corpus.snapshot().notes:
         return build_index(corpus)
     with corpus.change() as change:
-        pending = change.read("documents").where("NOT indexed")
+        pending = waiting_texts(change)
         if not pending.isEmpty():
             extend_index(change, pending)
-            _mark_indexed(change)
+            _take_in_all(change)
 
 
 @scratch.discarding()
@@ -62,13 +70,14 @@ def extend_vocabulary(corpus: Store, documents: DataFrame) -> None:
 def take_pending(corpus: Store) -> DataFrame:
     """Hand out ``(id, content)`` of the waiting documents to another indexer, and mark them."""
     with corpus.change() as change:
-        pending = change.read("documents").where("NOT indexed").select("id", "content")
+        unmarked = change.read("documents").where("NOT indexed")
+        pending = waiting_texts(change).join(unmarked, "id", "left_semi")
         _mark_indexed(change)
     return pending
 
 
 def read_index(corpus: Snapshot) -> tfidf.Index:
-    size = corpus.read("documents").where("indexed").count()
+    size = indexed_texts(corpus).count()
     return tfidf.Index(corpus.read("postings"), corpus.read("word_stats"), size)
 
 
@@ -76,7 +85,7 @@ def extend_index(change: Change, batch: DataFrame) -> None:
     """Upsert the postings of ``batch`` and bring the vocabulary and word statistics up to date."""
     reindexed = change.delete("postings", batch.selectExpr("id AS doc_id"))
     if change.notes.setdefault("statistics", "corpus") == "batch":
-        postings = scratch.save(tfidf.term_frequencies(batch), "postings")
+        postings = scratch.save(tfidf.term_frequencies(batch).drop("positions"), "postings")
         counts = _add_words(change, postings)
         weighted = tfidf.Index(postings, counts, batch.count()).weighted()
         _add_postings(change, weighted.withColumn("fixed_weight", F.col("weight")))
@@ -104,5 +113,11 @@ def _add_words(change: Change, postings: DataFrame) -> DataFrame:
     return summaries.select("word", "df")
 
 
+def _take_in_all(change: Change) -> None:
+    change.move(MIXED_TEXTS, INDEXED_TEXTS)
+    change.move(WAITING_TEXTS, INDEXED_TEXTS)
+    _mark_indexed(change)
+
+
 def _mark_indexed(change: Change) -> None:
     change.update("documents", ~F.col("indexed"), {"indexed": F.lit(True)})

@@ -1,6 +1,5 @@
 """Add documents and links to a corpus. Each job is one atomic change, and a rerun adds nothing."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,15 +7,14 @@ from pyspark.sql import functions as F
 
 from rookmill.operators import pages
 from rookmill.operators.documents import new_documents, resolve_links
-from rookmill.operators.joins import absent_from
+from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.links import known_links
 from rookmill.operators.ordering import Order
 from rookmill.sources import scratch
+from rookmill.sources.corpus import add_documents
 from rookmill.sources.quarantine import report_rejects
 from rookmill.sources.store import Change, Store
 
-log = logging.getLogger(__name__)
-
 LINK_KEY = ["source_id", "target_id"]
 
 
@@ -27,22 +25,27 @@ class Added(NamedTuple):
     links: DataFrame
 
 
-def load_corpus(
-    store: Store, documents: DataFrame, links: DataFrame, allow_shared_urls: bool = False
-) -> Added:
+@scratch.discarding()
+def load_corpus(store: Store, documents: DataFrame, links: DataFrame) -> Added:
     """Load documents that already have ids, and their links, under the key rules.
 
-    Stored ids and link pairs are kept as they are. Links with an unknown end and repeats of a pair
-    go to the table ``rejected_links``. A repeated id fails the load, and so does a repeated URL
-    unless ``allow_shared_urls`` reduces that to a warning.
+    Stored documents and link pairs are kept as they are. A new URL is owned by the smallest id that
+    has it. Any other document with an owned URL goes to the table ``rejected_documents`` with its
+    ``owner_id``, and links that name it become links of its owner. Links with an unknown end and
+    repeats of a pair go to the table ``rejected_links``. A repeated id fails the load.
     """
     with store.change() as change:
-        added_documents = change.append_missing("documents", documents, ["id"])
+        added_documents = _add_owners(change, documents)
         stored = change.read("documents")
         _check_unique(stored, "id")
-        _check_unique(stored, "url", warn_only=allow_shared_urls)
+        _check_unique(stored, "url")
+        for end in LINK_KEY:
+            owners = change.read("rejected_documents").selectExpr(f"id AS {end}", "owner_id")
+            links = lookup(links, owners, end, "left").withColumn(end, F.coalesce("owner_id", end))
+            links = links.select(*LINK_KEY)
         pairs = links.groupBy(*LINK_KEY).count()
         added_links = change.append_missing("links", known_links(stored, pairs), LINK_KEY)
+        _check_unique(change.read("links"), *LINK_KEY)
         loaded = change.read("links").withColumn("is_loaded", F.lit(True))
         reason = "CASE WHEN is_loaded IS NULL THEN 'unknown_end' WHEN count > 1 THEN 'repeated' END"
         faulty = pairs.join(loaded, LINK_KEY, "left").withColumn("reject_reason", F.expr(reason))
@@ -60,7 +63,7 @@ def ingest_documents(store: Store, fetches: DataFrame) -> DataFrame:
         stored = change.read("documents")
         unknown = absent_from(stored, pages.earliest_per_url(screened), ["url"])
         parsed = _save_readable(change, screened, pages.parse(unknown).drop("links"))
-        return change.append("documents", new_documents(stored, parsed, ["fetch_id"]))
+        return add_documents(change, new_documents(stored, parsed, ["fetch_id"]))
 
 
 @scratch.discarding()
@@ -76,7 +79,7 @@ def merge_pages(
     change: Change, parsed: DataFrame, order: Order, backward_only: bool = False
 ) -> Added:
     """Add the documents and links of parsed pages, which must be unique by URL."""
-    documents = change.append("documents", new_documents(change.read("documents"), parsed, order))
+    documents = add_documents(change, new_documents(change.read("documents"), parsed, order))
     if change.is_attached("links"):
         change.replace("links", change.read("links").distinct())
     links = resolve_links(parsed, change.read("documents"), backward_only)
@@ -95,11 +98,23 @@ def _save_readable(change: Change, screened: DataFrame, parsed: DataFrame) -> Da
     return parsed.where("reject_reason IS NULL")
 
 
-def _check_unique(documents: DataFrame, column: str, warn_only: bool = False) -> None:
-    repeated = documents.groupBy(column).count().where("count > 1").first()
-    if repeated is None:
-        return
-    problem = f"{repeated['count']} documents have the {column} {repeated[column]!r}"
-    if not warn_only:
-        raise ValueError(problem)
-    log.warning(problem)
+def _add_owners(change: Change, documents: DataFrame) -> DataFrame:
+    """Add the unseen documents that own their URL and set the others aside."""
+    stored = change.read("documents")
+    seen = stored.select("id").union(change.read("rejected_documents").select("id"))
+    unseen = absent_from(seen, documents, ["id"])
+    claims = unseen.selectExpr("url", "id", "true AS is_new")
+    all_claims = claims.union(stored.selectExpr("url", "id", "false"))
+    owners = all_claims.groupBy("url").agg(F.expr("min(struct(is_new, id)).id AS owner_id"))
+    losers = lookup(claims, owners, "url").where("id != owner_id").select("id", "owner_id")
+    losers = scratch.save(losers, "shared-urls")
+    rejected = unseen.join(losers, "id").withColumn("reject_reason", F.lit("shared_url"))
+    rejected = change.append("rejected_documents", rejected)
+    report_rejects(rejected, "documents", "table rejected_documents")
+    return add_documents(change, unseen.join(losers, "id", "left_anti"))
+
+
+def _check_unique(rows: DataFrame, *key: str) -> None:
+    if repeated := rows.groupBy(*key).count().where("count > 1").first():
+        values = " and ".join(f"the {column} {repeated[column]!r}" for column in key)
+        raise ValueError(f"{repeated['count']} rows have {values}")

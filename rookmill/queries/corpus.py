@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rookmill.operators import documents, tfidf
 from rookmill.operators.joins import lookup
-from rookmill.plans import indexing, ingest, ranking, search_engine
+from rookmill.plans import indexing, ingest, ranking, recrawl, search_engine
 from rookmill.sources import scratch
-from rookmill.sources.corpus import open_corpus, scratch_corpus
+from rookmill.sources.corpus import open_corpus, scratch_corpus, whole_documents
+from rookmill.sources.store import Snapshot
 from rookmill.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def corpus_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load documents and links into a new corpus, open it again and list its links with URLs."""
     path = scratch.new_folder(spark, "corpus")
     tables = read_table(spark, data_dir, "corpus_docs"), read_table(spark, data_dir, "doc_links")
-    ingest.load_corpus(open_corpus(spark, path), *tables, allow_shared_urls=True)
+    ingest.load_corpus(open_corpus(spark, path), *tables)
     stored = open_corpus(spark, path).snapshot()
     links = stored.read("links")
     for end in ("source", "target"):
@@ -29,7 +30,7 @@ def documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = scratch_corpus(spark, data_dir)
     added = ingest.ingest_documents(corpus, read_table(spark, data_dir, "page_fetches"))
     is_new = F.coalesce(F.col("id") >= added.agg(F.min("id")).scalar(), F.lit(False))
-    return corpus.read("documents").withColumn("is_new", is_new)
+    return whole_documents(corpus.snapshot()).withColumn("is_new", is_new)
 
 
 def link_edges_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +55,21 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = scratch_corpus(spark, data_dir)
     indexing.build_index(corpus, include_pending=False)
     search_engine.refresh(corpus, read_table(spark, data_dir, "page_fetches"))
-    refreshed = corpus.snapshot()
-    shares = (
-        indexing.read_index(refreshed)
-        .weighted()
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.count("*").alias("postings"), F.sum("weight").alias("weight_sum"))
-    )
-    return (
-        refreshed.read("documents")
-        .join(shares, "id", "left")
-        .fillna({"postings": 0, "weight_sum": 0.0})
-        .select("id", "url", "postings", "weight_sum", "pagerank")
-    )
+    refreshed = _with_index_shares(corpus.snapshot())
+    return refreshed.select("id", "url", "postings", "weight_sum", "pagerank")
+
+
+def corpus_recrawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a recrawl does to each document, and its share of the index and the links afterwards."""
+    corpus = scratch_corpus(spark, data_dir)
+    indexing.build_index(corpus)
+    before = corpus.read("documents").select("id")
+    states = recrawl.apply_recrawl(corpus, read_table(spark, data_dir, "page_fetches"))
+    after = _with_index_shares(corpus.snapshot()).select("id", "title", "postings", "weight_sum")
+    for end, name in (("source_id", "out_degree"), ("target_id", "in_degree")):
+        degrees = corpus.read("links").groupBy(end).count().toDF("id", name)
+        after = after.join(degrees, "id", "left").fillna({name: 0})
+    return before.join(states, "id", "left").fillna({"state": "kept"}).join(after, "id", "left")
 
 
 def documents_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +104,18 @@ def corpus_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.readiness(*_as_it_stands(spark, data_dir))
 
 
+def _with_index_shares(corpus: Snapshot) -> DataFrame:
+    """The documents with their number of ``postings`` and the ``weight_sum`` of those."""
+    shares = (
+        indexing.read_index(corpus)
+        .weighted()
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.count("*").alias("postings"), F.sum("weight").alias("weight_sum"))
+    )
+    described = corpus.read("documents").join(shares, "id", "left")
+    return described.fillna({"postings": 0, "weight_sum": 0.0})
+
+
 def _as_it_stands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents, the links, and the postings of the documents marked as indexed."""
     stored = read_table(spark, data_dir, "corpus_docs")

@@ -3,8 +3,9 @@
 from rookmill.queries.index_sql import INDEX
 
 LINKS_WITH_URLS = """
-SELECT DISTINCT source_id, target_id, s.url AS source_url, t.url AS target_url
-FROM doc_links JOIN corpus_docs s ON s.id = source_id JOIN corpus_docs t ON t.id = target_id
+WITH owned AS (SELECT id, url, min(id) OVER (PARTITION BY url) AS owner FROM corpus_docs)
+SELECT DISTINCT s.owner AS source_id, t.owner AS target_id, s.url AS source_url, t.url AS target_url
+FROM doc_links l JOIN owned s ON s.id = l.source_id JOIN owned t ON t.id = l.target_id
 """
 
 UPDATED_RANKS = """

@@ -11,7 +11,7 @@ edges AS (
 )"""
 
 OUTGOING_LINKS = """
-SELECT source_id AS doc_id, target_id FROM doc_links
+SELECT DISTINCT source_id AS doc_id, target_id FROM doc_links
 WHERE source_id IN (SELECT doc_id FROM doc_requests)
 """
 

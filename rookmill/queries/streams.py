@@ -6,7 +6,7 @@ from rookmill.operators import tfidf
 from rookmill.plans import indexing
 from rookmill.queries.linear_algebra import FEATURES, LABEL
 from rookmill.sources import scratch
-from rookmill.sources.corpus import open_corpus, scratch_corpus
+from rookmill.sources.corpus import open_corpus, scratch_corpus, whole_documents
 from rookmill.sources.tables import read_table, stream_table
 from rookmill.streaming import corpus, games, regression, search
 
@@ -29,7 +29,7 @@ def stream_documents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that arriving fetches add to the corpus."""
     store = scratch_corpus(spark, data_dir)
     corpus.follow_fetches(stream_table(spark, data_dir, "page_fetches"), store).awaitTermination()
-    added = store.read("streamed_pages").join(store.read("documents"), ["id", "url"])
+    added = store.read("streamed_pages").join(whole_documents(store.snapshot()), ["id", "url"])
     return added.select("url", "fetch_id", "title", "content", "id")
 
 

@@ -6,7 +6,7 @@ from rookmill.operators import pages
 from rookmill.operators.links import target_lists
 from rookmill.plans import crawling, extraction, fetching
 from rookmill.sources import scratch
-from rookmill.sources.corpus import open_corpus
+from rookmill.sources.corpus import open_corpus, whole_documents
 from rookmill.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def crawl_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = open_corpus(spark, scratch.new_folder(spark, "corpus"))
     source = crawling.StoredPages(read_table(spark, data_dir, "page_fetches"))
     visited = crawling.crawl_into_corpus(corpus, read_table(spark, data_dir, "start_urls"), source)
-    documents = corpus.read("documents").join(visited.select("url", "depth"), "url")
+    documents = whole_documents(corpus.snapshot()).join(visited.select("url", "depth"), "url")
     return target_lists(documents, corpus.read("links")).select(
         "id", "url", "depth", "title", "content", "pagerank", "indexed", "targets"
     )

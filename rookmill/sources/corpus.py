@@ -1,19 +1,30 @@
-"""The tables of a search corpus."""
+"""The tables of a search corpus.
 
-from pyspark.sql import SparkSession
+``documents`` holds the narrow columns, which ranking and indexing rewrite. Texts are written once,
+in the rows as they arrived, and their folders are listed under one of three tables: those that the
+index holds, those that wait for it, and mixed ones, of which it holds the rows that arrived marked
+as indexed. Indexing moves folders between these lists, so it opens no finished folder.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rookmill.sources import scratch
 from rookmill.sources.schemas import DOCUMENTS, LINKS
-from rookmill.sources.store import Store
+from rookmill.sources.store import Change, Snapshot, Store
 from rookmill.sources.tables import table_path
 
+INDEXED_TEXTS, MIXED_TEXTS, WAITING_TEXTS = TEXTS = "indexed_texts", "mixed_texts", "waiting_texts"
 TABLES = {
-    "documents": DOCUMENTS,
+    "documents": "id bigint, url string, title string, pagerank double, indexed boolean",
+    **dict.fromkeys(TEXTS, DOCUMENTS),
     "links": LINKS,
     "words": "word_id bigint, word string, first_doc_id bigint",
     "postings": "doc_id bigint, word string, tf double, first_position int, fixed_weight double",
     "word_stats": "word string, df bigint",
     "streamed_pages": "id bigint, url string, fetch_id bigint",
+    "rejected_documents": f"{DOCUMENTS}, owner_id bigint, reject_reason string",
     "rejected_links": f"{LINKS}, reject_reason string",
     "failed_pages": "url string, reject_reason string",
 }
@@ -29,9 +40,13 @@ def open_corpus(
     """
     store = Store(spark, path, TABLES)
     with store.change() as change:
-        for table, location in (("documents", documents), ("links", links)):
-            if location and not change.tables[table]:
-                change.attach(table, location)
+        if documents and not change.tables["documents"]:
+            change.attach("documents", documents)
+            change.attach(WAITING_TEXTS, documents)
+        if links and not change.tables["links"]:
+            change.attach("links", links)
+        # A corpus from before texts had tables of their own has them in its document folders.
+        change.tables.setdefault(WAITING_TEXTS, list(change.tables["documents"]))
     return store
 
 
@@ -43,3 +58,47 @@ def scratch_corpus(spark: SparkSession, data_dir: str) -> Store:
         documents=table_path(data_dir, "corpus_docs"),
         links=table_path(data_dir, "doc_links"),
     )
+
+
+def all_texts(corpus: Snapshot) -> DataFrame:
+    return reduce(DataFrame.union, map(corpus.read, TEXTS)).select("id", "content")
+
+
+def indexed_texts(corpus: Snapshot) -> DataFrame:
+    """``(id, content)`` of the documents that the index holds, tokenless ones included."""
+    of_mixed = corpus.read(MIXED_TEXTS).where("indexed")
+    return corpus.read(INDEXED_TEXTS).union(of_mixed).select("id", "content")
+
+
+def waiting_texts(corpus: Snapshot) -> DataFrame:
+    """``(id, content)`` of all other documents, whatever their flag says."""
+    of_mixed = corpus.read(MIXED_TEXTS).where("indexed IS NOT TRUE")
+    return corpus.read(WAITING_TEXTS).union(of_mixed).select("id", "content")
+
+
+def whole_documents(corpus: Snapshot) -> DataFrame:
+    """The documents with their ``content``."""
+    joined = corpus.read("documents").join(all_texts(corpus), "id")
+    return joined.select("id", "url", "title", "content", "pagerank", "indexed")
+
+
+def add_documents(change: Change, documents: DataFrame) -> DataFrame:
+    """Store documents with new ids, and return a scan of them."""
+    written = change.append(WAITING_TEXTS, documents)
+    change.append("documents", written)
+    return written
+
+
+def put_documents(change: Change, documents: DataFrame, texts: str = WAITING_TEXTS) -> DataFrame:
+    """Store documents in place of any with the same ids, and return a scan of them."""
+    written = change.upsert(texts, documents, "id")
+    for table in TEXTS:
+        if table != texts:
+            change.delete(table, written.select("id"))
+    change.upsert("documents", written, "id")
+    return written
+
+
+def delete_documents(change: Change, ids: DataFrame) -> None:
+    for table in ("documents", *TEXTS):
+        change.delete(table, ids.select("id"))

@@ -43,6 +43,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/rookmill-{application}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder that is deleted, with all that was written to it, when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files, location = filesystem.locate(spark, folder)
+        files.delete(location, True)
+
+
 def save(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now, write it as Parquet and return a scan of the written rows."""
     spark = frame.sparkSession
@@ -54,6 +65,11 @@ def save(frame: DataFrame, label: str) -> DataFrame:
     return saved
 
 
+def is_saved(frame: DataFrame) -> bool:
+    """Whether ``save`` returned this frame and it hasn't been discarded."""
+    return frame in _saved_in
+
+
 def reopen(frame: DataFrame, spark: SparkSession) -> DataFrame:
     """Scan, in another session, the files of a frame that ``save`` returned."""
     return spark.read.schema(frame.schema).parquet(_saved_in[frame])

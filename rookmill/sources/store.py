@@ -23,6 +23,7 @@ from rookmill.operators.joins import absent_from
 from rookmill.sources import filesystem
 from rookmill.sources.tables import small_table
 
+MAX_FOLDERS = 64
 _OWN_FOLDER = r"\w+/rows-[0-9a-f]{32}"
 
 
@@ -123,6 +124,24 @@ class Change(Snapshot):
     def clear(self, table: str) -> None:
         self.tables[table] = []
 
+    def move(self, source: str, target: str) -> None:
+        """Hand all rows over to a table with the same schema, without touching a file."""
+        self.tables[target] = self.tables.get(target, []) + self.tables.get(source, [])
+        self.clear(source)
+
+    def merge_small_folders(self) -> None:
+        """Where appends have left a table over ``MAX_FOLDERS`` folders, merge the smaller half."""
+
+        def size(folder: str) -> int:
+            files, location = filesystem.locate(self.store.spark, f"{self.store.path}/{folder}")
+            return files.getContentSummary(location).getLength()
+
+        for table, folders in self.tables.items():
+            if len(own := list(filter(_is_own, folders))) > MAX_FOLDERS:
+                small = sorted(own, key=size)[: len(own) - MAX_FOLDERS // 2]
+                self.tables[table] = [folder for folder in folders if folder not in small]
+                self.append(table, self._scan(table, small))
+
     def attach(self, table: str, location: str) -> None:
         """Let a table start from existing Parquet data, which is neither copied nor changed."""
         self.tables[table] = [filesystem.absolute(self.store.spark, location)]

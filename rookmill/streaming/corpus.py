@@ -9,6 +9,7 @@ from rookmill.operators.documents import new_documents
 from rookmill.operators.joins import lookup, narrowed
 from rookmill.plans.indexing import extend_index
 from rookmill.sources import scratch
+from rookmill.sources.corpus import INDEXED_TEXTS, add_documents, put_documents
 from rookmill.sources.store import Change, Store
 from rookmill.streaming.sink import start_into_store
 
@@ -27,7 +28,7 @@ def follow_fetches(fetches: DataFrame, corpus: Store, every: str | None = None)
     document keeps its id and waits for indexing again. Other documents are never changed.
     """
 
-    def add_documents(change: Change, batch: DataFrame) -> None:
+    def add_pages(change: Change, batch: DataFrame) -> None:
         arrived = pages.earliest_per_url(pages.screen_fetches(batch))
         documents = change.read("documents")
         stored = narrowed(documents.select("id", "url", "pagerank"), arrived, ["url"])
@@ -39,13 +40,13 @@ def follow_fetches(fetches: DataFrame, corpus: Store, every: str | None = None)
         readable = parsed.where("reject_reason IS NULL")
         corrected = readable.where("id IS NOT NULL").withColumn("indexed", F.lit(False))
         if not corrected.isEmpty():
-            change.upsert("documents", corrected, "id")
+            put_documents(change, corrected)
             change.upsert("streamed_pages", corrected, "id")
         added = new_documents(documents, readable.drop("id", "pagerank"), ["fetch_id"])
-        change.append("documents", added)
+        add_documents(change, added)
         change.append("streamed_pages", added)
 
-    return start_into_store(fetches, corpus, "documents", add_documents, every)
+    return start_into_store(fetches, corpus, "documents", add_pages, every)
 
 
 def open_link_graph(spark: SparkSession, path: str) -> Store:
@@ -79,6 +80,6 @@ def follow_documents(
 
     def add_postings(change: Change, batch: DataFrame) -> None:
         arrived = batch.dropDuplicates(["id"]).withColumn("indexed", F.lit(True))
-        extend_index(change, change.upsert("documents", arrived, "id"))
+        extend_index(change, put_documents(change, arrived, INDEXED_TEXTS))
 
     return start_into_store(documents, corpus, "index", add_postings, every)

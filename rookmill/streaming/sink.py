@@ -32,6 +32,7 @@ def start_into_store(
         with scratch.discarding(), store.change() as change:
             if number > change.notes.get(progress, -1):
                 apply(change, batch)
+                change.merge_small_folders()
                 change.notes[progress] = number
             else:
                 # A stateful query commits its state only when the batch is computed.

@@ -1,8 +1,9 @@
 import pytest
 
 from rookmill.operators import documents, tfidf
-from rookmill.plans import indexing, ingest, ranking, search_engine
-from rookmill.sources.corpus import open_corpus
+from rookmill.plans import indexing, ingest, ranking, recrawl, search_engine
+from rookmill.sources.corpus import add_documents, all_texts, open_corpus, whole_documents
+from tests.brute_force import text as plain
 from tests.brute_force.graph import Graph
 from tests.support import assert_rows, documents_of, fetch, rows_of, stopping_before_commit, table
 
@@ -12,7 +13,7 @@ def corpus(spark, tmp_path):
     store = open_corpus(spark, str(tmp_path))
     with store.change() as change:
         stored = documents_of(spark, {2: "old", 7: None}, pagerank={2: 0.5}, indexed={2: True})
-        change.append("documents", stored)
+        add_documents(change, stored)
     return store
 
 
@@ -21,22 +22,60 @@ def test_loading_follows_the_key_rules(spark, corpus):
     for expected_new in (1, 0):
         added = ingest.load_corpus(corpus, documents_of(spark, {2: "other", 8: "new"}), links)
         assert added.documents.count() == expected_new
-    assert_rows(corpus.read("documents").select("content"), [("old",), (None,), ("new",)])
+    assert_rows(all_texts(corpus.snapshot()).select("content"), [("old",), (None,), ("new",)])
     assert rows_of(corpus.read("links")) == [(2, 8), (8, 8)]
     assert rows_of(corpus.read("rejected_links")) == [(2, 8, "repeated"), (8, 99, "unknown_end")]
 
 
-@pytest.mark.parametrize(
-    "keys, problem",
-    [([(8, "x"), (8, "y")], "the id 8"), ([(8, "https://e.test/2")], "the url 'https://e.test/2'")],
-)
-def test_a_repeated_key_fails_the_whole_load(spark, corpus, keys, problem):
-    clashing = table(spark, "corpus_docs", [(*key, None, None, 1.0, False) for key in keys])
-    with pytest.raises(ValueError, match=f"2 documents have {problem}"):
+def test_a_repeated_id_fails_the_whole_load(spark, corpus):
+    clashing = table(spark, "corpus_docs", [(8, url, None, None, 1.0, False) for url in "xy"])
+    with pytest.raises(ValueError, match="2 rows have the id 8"):
         ingest.load_corpus(corpus, clashing, table(spark, "doc_links", []))
     assert corpus.read("documents").count() == 2
 
 
+def test_a_shared_url_has_one_owner_who_takes_over_the_links(spark, corpus):
+    keys = [(1, "https://e.test/2"), (9, "x"), (8, "x"), (10, "x")]
+    clashing = table(spark, "corpus_docs", [(*key, None, None, 1.0, False) for key in keys])
+    for _ in range(2):
+        ingest.load_corpus(corpus, clashing, table(spark, "doc_links", [(1, 9), (2, 8), (9, 10)]))
+    assert rows_of(corpus.read("documents").select("id")) == [(2,), (7,), (8,)]
+    rejected = corpus.read("rejected_documents").select("id", "owner_id")
+    assert rows_of(rejected) == [(1, 2), (9, 8), (10, 8)]
+    assert rows_of(corpus.read("links")) == [(2, 8), (8, 8)]
+
+
+def test_documents_that_are_only_marked_as_indexed_still_become_searchable(spark, corpus):
+    indexing.update_index(corpus)
+    loaded = documents_of(spark, {8: "old rook", 9: "old pawn"}, indexed={8: True})
+    ingest.load_corpus(corpus, loaded, table(spark, "doc_links", []))
+    indexing.take_pending(corpus)
+    assert indexing.read_index(corpus.snapshot()).size == 2
+    indexing.update_index(corpus)
+    assert rows_of(search_engine.search_corpus(corpus, "old").select("id")) == [(2,), (8,), (9,)]
+
+
+def test_a_recrawl_changes_texts_links_and_index_together(spark, corpus):
+    with corpus.change() as change:
+        add_documents(change, documents_of(spark, {8: "gone word", 9: "kept word"}))
+        change.append("links", table(spark, "doc_links", [(2, 7), (9, 8), (8, 9), (9, 2)]))
+    indexing.build_index(corpus)
+    rows = [fetch(1, "2", status=404), fetch(2, "2", "8", "9", "2", text="fresh word")]
+    rows += [fetch(3, "2", status=500), fetch(4, "8"), fetch(5, "8", status=410), fetch(6, "new")]
+    with stopping_before_commit():
+        recrawl.apply_recrawl(corpus, table(spark, "page_fetches", rows))
+    states = recrawl.apply_recrawl(corpus, table(spark, "page_fetches", rows))
+
+    texts = {2: "fresh word", 7: None, 9: "kept word"}
+    assert rows_of(states) == [(2, "replaced"), (8, "removed")]
+    assert_rows(all_texts(corpus.snapshot()), texts.items())
+    assert_rows(corpus.read("documents").select("id", "pagerank"), [(2, 0.5), (7, 1.0), (9, 1.0)])
+    assert rows_of(corpus.read("links")) == [(2, 2), (2, 9), (9, 2)]
+    postings = indexing.read_index(corpus.snapshot()).weighted()
+    rebuilt = plain.Index([{"id": key, "content": text} for key, text in texts.items()])
+    assert_rows(postings.select("doc_id", "word", "df", "weight"), rebuilt.postings())
+
+
 def test_ingesting_is_atomic_and_repeatable(spark, corpus):
     rows = [
         fetch(9, "z", text="later"),
@@ -52,7 +91,7 @@ def test_ingesting_is_atomic_and_repeatable(spark, corpus):
     assert corpus.read("documents").count() == 2
     for _ in range(2):
         ingest.ingest_fetches(corpus, fetches)
-        contents = corpus.read("documents").select("id", "content")
+        contents = all_texts(corpus.snapshot())
         assert_rows(contents, [(2, "old"), (7, None), (8, "first"), (9, "")])
         assert rows_of(corpus.read("links")) == [(2, 8), (8, 2), (8, 9), (9, 9)]
         assert rows_of(corpus.read("failed_pages")) == [("https://e.test/z", "http_error")]
@@ -77,13 +116,13 @@ def test_a_refresh_that_stopped_between_stages_is_finished_by_the_next(spark, co
 
 
 def test_the_latest_rank_wins_and_nothing_else_changes(spark, corpus):
-    before = rows_of(corpus.read("documents"))
+    before = rows_of(whole_documents(corpus.snapshot()))
     feed = table(spark, "rank_updates", [(3, 7, 0.3), (1, 7, 0.9), (3, 7, 0.3), (2, 99, 0.1)])
     with stopping_before_commit():
         ranking.write_ranks(corpus, documents.latest_ranks(feed))
-    assert rows_of(corpus.read("documents")) == before
+    assert rows_of(whole_documents(corpus.snapshot())) == before
     assert ranking.write_ranks(corpus, documents.latest_ranks(feed)) == 1
-    assert rows_of(corpus.read("documents")) == [before[0], (*before[1][:4], 0.3, False)]
+    assert rows_of(whole_documents(corpus.snapshot())) == [before[0], (*before[1][:4], 0.3, False)]
 
 
 def test_pending_documents_are_handed_out_once(corpus):

@@ -1,12 +1,20 @@
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from rookmill.functions.text import tokenize
 from rookmill.operators import partitioning, related, tfidf
-from rookmill.plans import indexing, search_engine
-from rookmill.sources.corpus import open_corpus
+from rookmill.plans import indexing, ranking, search_engine
+from rookmill.sources.corpus import (
+    MIXED_TEXTS,
+    add_documents,
+    all_texts,
+    open_corpus,
+    put_documents,
+)
 from rookmill.sources.tables import small_table
 from tests.brute_force import text as plain
 from tests.support import assert_rows, documents_of, rows_of, stopping_before_commit
@@ -18,7 +26,7 @@ TEXTS = {1: "Data science is data", 2: "Machine learning and data", 3: "Deep lea
 def corpus(spark, tmp_path):
     store = open_corpus(spark, str(tmp_path))
     with store.change() as change:
-        change.append("documents", documents_of(spark, TEXTS, indexed={1: True, 2: True}))
+        add_documents(change, documents_of(spark, TEXTS, indexed={1: True, 2: True}))
     return store
 
 
@@ -52,7 +60,7 @@ def test_broadcast_and_shuffled_words_get_the_same_weights(spark, monkeypatch):
 def test_an_update_equals_a_rebuild_without_touching_old_text_or_postings(corpus):
     indexing.build_index(corpus, include_pending=False)
     with corpus.change() as change:
-        change.update("documents", F.col("indexed"), {"content": F.lit("unread")})
+        change.update(MIXED_TEXTS, F.col("indexed"), {"content": F.lit("unread")})
     first_run = corpus.snapshot().tables
     with stopping_before_commit():
         indexing.update_index(corpus)
@@ -69,10 +77,23 @@ def test_an_update_equals_a_rebuild_without_touching_old_text_or_postings(corpus
     assert corpus.version() == version
 
 
+def test_updates_and_rank_writes_neither_open_nor_replace_old_text_files(spark, corpus):
+    indexing.build_index(corpus)
+    old_files = all_texts(corpus.snapshot()).inputFiles()
+    for file in old_files:
+        Path(urlsplit(file).path).write_bytes(b"spoiled on purpose, so that reading fails")
+    with corpus.change() as change:
+        add_documents(change, documents_of(spark, {5: "deep data"}))
+    indexing.update_index(corpus)
+    ranking.write_ranks(corpus, small_table(spark, [(1, 0.5)], "id bigint, pagerank double"))
+    assert old_files and set(old_files) < set(all_texts(corpus.snapshot()).inputFiles())
+    assert dict(corpus.read("word_stats").collect()) == plain_index(TEXTS | {5: "deep data"}).df
+
+
 def test_a_changed_document_replaces_its_postings(spark, corpus):
     indexing.update_index(corpus)
     with corpus.change() as change:
-        change.upsert("documents", documents_of(spark, {1: "deep water"}), "id")
+        put_documents(change, documents_of(spark, {1: "deep water"}))
     indexing.update_index(corpus)
     assert_rows(stored_postings(corpus), plain_index(TEXTS | {1: "deep water"}).postings())
 
@@ -101,10 +122,12 @@ def test_a_large_group_of_copies_hides_no_partner(spark):
     assert_rows(related.related_documents(index), best_partners(texts))
 
 
-def test_poor_proposals_are_noticed_and_completed_exactly(spark, monkeypatch):
-    monkeypatch.setattr(related, "CHECKED_DOCUMENTS", 50)
+def test_poor_proposals_are_completed_as_far_as_the_recall_needs(spark):
     chance = random.Random(2)
     words = [first + second for first in "qwxyz" for second in "abcdefgh"]
     texts = {key: " ".join(chance.choices(words, k=12)) for key in range(150)}
     index = tfidf.index_documents(documents_of(spark, texts))
-    assert_rows(related.related_documents(index, effort=1), best_partners(texts))
+    exact = best_partners(texts)
+    assert_rows(related.related_documents(index, min_recall=1, effort=1), exact)
+    found = {row[:2] for row in rows_of(related.related_documents(index, effort=1))}
+    assert sum(row[:2] in found for row in exact) >= 0.8 * len(exact)

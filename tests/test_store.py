@@ -85,6 +85,18 @@ def test_compacting_keeps_the_rows_in_one_folder(spark, store):
     assert rows_of(store.read("left")) == [(1, "a"), (2, "b")]
 
 
+def test_many_appends_are_merged_but_the_largest_folder_stays(spark, store, monkeypatch):
+    monkeypatch.setattr("rookmill.sources.store.MAX_FOLDERS", 3)
+    with store.change() as change:
+        change.append("left", small_table(spark, [(-n, "old") for n in range(1, 5000)], SCHEMA))
+        (largest,) = change.tables["left"]
+        for key in range(5):
+            change.append("left", pairs(spark, new=key))
+            change.merge_small_folders()
+            assert len(change.tables["left"]) <= 3 and largest in change.tables["left"]
+    assert store.read("left").distinct().count() == store.read("left").count() == 5004
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder_until_discarded(spark, tmp_path):
     pairs(spark, a=1).write.parquet(str(tmp_path / "kept"))
     foreign = spark.read.parquet(str(tmp_path / "kept"))

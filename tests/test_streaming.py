@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from rookmill.operators import tfidf
 from rookmill.plans import indexing
 from rookmill.sources import filesystem
-from rookmill.sources.corpus import open_corpus
+from rookmill.sources.corpus import add_documents, all_texts, open_corpus
 from rookmill.sources.tables import stream_as
 from rookmill.streaming import corpus, games, regression, search
 from tests.brute_force import regression as plain_regression
@@ -85,11 +85,11 @@ def test_late_games_count_in_their_own_hour(spark, feed, path):
 def test_an_earlier_fetch_replaces_the_text_but_keeps_the_id(spark, feed, path):
     store = open_corpus(spark, path)
     with store.change() as change:
-        change.append("documents", documents_of(spark, {7: "untouched"}))
+        add_documents(change, documents_of(spark, {7: "untouched"}))
     first = [fetch(5, "a", text="late"), fetch(6, "b", text="kept"), fetch(4, "7", text="no")]
     second = [fetch(2, "a", text="early"), fetch(9, "b"), fetch(1, "b", status=404), fetch(3, "c")]
     feed("page_fetches", lambda stream: corpus.follow_fetches(stream, store), first, second + first)
-    contents = store.read("documents").select("id", "content")
+    contents = all_texts(store.snapshot())
     assert rows_of(contents) == [(7, "untouched"), (8, "early"), (9, "kept"), (10, "")]
     assert rows_of(store.read("streamed_pages").drop("url")) == [(8, 2), (9, 6), (10, 3)]
 
@@ -136,3 +136,15 @@ def test_the_model_covers_all_rows_with_a_fixed_state(spark, feed, path):
     coefs = plain_regression.least_squares(np.c_[np.ones(40), values[:, [0, 1, 8]]])
     assert_rows(store.read("model").drop("term"), [(idx, 40, c) for idx, c in enumerate(coefs)])
     assert len(store.snapshot().notes["sums"]) == 10
+
+
+def test_a_first_batch_without_usable_rows_does_not_spoil_the_model(spark, feed, path):
+    features = (np.random.default_rng(2).normal(size=(300, 2)) + [1e7, 0]).tolist()
+    rows = [(key, 2, a, b, *[None] * 6, 3 * a - b) for key, (a, b) in enumerate(features)]
+    store = regression.open_model(spark, path)
+
+    def start(stream):
+        return regression.follow_observations(stream, ["x1", "x2"], "y", store)
+
+    feed("observations", start, [(-1, 1, *[None] * 9)], rows)
+    assert_rows(store.read("model").where("idx > 0").select("coef"), [(3.0,), (-1.0,)], 1e-6)
