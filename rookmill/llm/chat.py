@@ -10,13 +10,15 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rookmill.llm.batches import sliced, whole_text
 from rookmill.llm.chat_template import ChatTemplate
+from rookmill.operators.joins import lookup
+from rookmill.sources import scratch
 
 TURNS_PER_SEGMENT = 64
 ROWS_PER_BATCH = 128
@@ -57,7 +59,7 @@ def format_conversations(
 
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"turn DIV {segment_turns}").alias("segment"),
+        _segment(segment_turns),
         "turn",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
@@ -73,6 +75,42 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     ``loss_sha256`` cover the unescaped text under the loss mask. A digest can't be split, so the
     segments of one conversation stream through one task, which holds one of them at a time.
     """
+    order = ["conv_id", F.asc_nulls_last("segment"), "part"]
+    return _audit_in_order(formatted.repartition("conv_id").sortWithinPartitions(*order), template)
+
+
+def format_and_audit(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_roles: Collection[str] = ("assistant",),
+    segment_turns: int = TURNS_PER_SEGMENT,
+) -> DataFrame:
+    """The rows of ``audit_conversations`` over ``format_conversations``, with less shuffling.
+
+    A conversation of one segment is read back by the task that rendered it. Only the text of the
+    longer ones moves a second time.
+    """
+    # Wrapped in a struct, the null conversation joins like any other.
+    key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation")
+    turns = turns.select(key, "conv_id", "turn", "role", "text")
+    segments = turns.select("conversation", _segment(segment_turns)).distinct()
+    long = segments.groupBy("conversation").count().where("count > 1").select("conversation")
+    long = scratch.save(long, "long-conversations")
+    whole, split = (
+        format_conversations(
+            lookup(turns, long, "conversation", how), template, loss_roles, segment_turns
+        )
+        for how in ("left_anti", "left_semi")
+    )
+    return _audit_in_order(whole, template).union(audit_conversations(split, template))
+
+
+def _segment(segment_turns: int) -> Column:
+    return F.expr(f"turn DIV {segment_turns}").alias("segment")
+
+
+def _audit_in_order(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The rows of a conversation must follow each other in one partition."""
 
     def audit(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
@@ -89,9 +127,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
                     of_loss.update(learned.encode())
             yield conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
 
-    order = ["conv_id", F.asc_nulls_last("segment"), "part"]
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return _map_in_order(ordered, audit, AUDITED)
+    return _map_in_order(formatted, audit, AUDITED)
 
 
 def _map_in_order(rows: DataFrame, transform, schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rookmill.llm.chat import audit_conversations, format_conversations
+from rookmill.llm.chat import audit_conversations, format_and_audit, format_conversations
 from rookmill.llm.chat_template import ChatTemplate
 from rookmill.llm.tables import SCHEMAS
 from rookmill.sources.tables import small_table
@@ -80,6 +80,7 @@ def test_odd_conversations_are_read_back_across_segments(spark):
 
     formatted = format_conversations(table_of(spark, ROWS), segment_turns=8)
     assert_rows(audit_conversations(formatted), expected)
+    assert_rows(format_and_audit(table_of(spark, ROWS), segment_turns=8), expected)
     assert all(len(list(ChatTemplate().parse(row.text))) <= 8 for row in formatted.collect())
 
 
@@ -91,3 +92,4 @@ def test_a_short_conversation_is_one_row_with_its_mask(spark):
 
 def test_empty_table(spark):
     assert audit_conversations(format_conversations(table_of(spark, []))).count() == 0
+    assert format_and_audit(table_of(spark, [])).count() == 0
