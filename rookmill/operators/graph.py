@@ -49,6 +49,11 @@ class LinkGraph:
     def edges(self) -> DataFrame:
         return self.routes.where("NOT _own").selectExpr("id AS source_id", "target_id")
 
+    @property
+    def is_large(self) -> bool:
+        """Whether a step over the whole graph costs more than starting a few Spark jobs."""
+        return self.vertex_count + self.edge_count > LARGE_ABOVE_ROWS
+
 
 def build_graph(documents: DataFrame, links: DataFrame, *attributes: str) -> LinkGraph:
     """Documents become vertices with the named columns; links with an unknown end are dropped."""
@@ -136,7 +141,7 @@ def messenger_for(graph: LinkGraph) -> Iterator[Messenger]:
             scratch.reopen(graph.vertices, session),
             routes.hint("merge" if routes.is_cached else "broadcast"),
             sharded,
-            STEPS_PER_LARGE_JOB if rows > LARGE_ABOVE_ROWS else STEPS_PER_JOB,
+            STEPS_PER_LARGE_JOB if graph.is_large else STEPS_PER_JOB,
         )
     finally:
         routes.unpersist()

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.operators.graph import LinkGraph, messenger_for
+from rookmill.operators.joins import lookup
 from rookmill.sources import scratch
 
 log = logging.getLogger(__name__)
 
+# While at most this share of a large graph's vertices has woken, the others are left where they lie.
+FRONTIER_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class VertexProgram:
@@ -26,7 +30,8 @@ class VertexProgram:
         start: The state columns and their first values. Every vertex starts active.
         message: Sent along each out-edge at the beginning of a step; null sends nothing. It may
             use the edge's ``target_id``.
-        combine: An aggregate function that ignores nulls, such as ``F.sum`` or ``F.min``.
+        combine: An aggregate function that ignores nulls and is null without a value, such as
+            ``F.sum`` or ``F.min``.
         update: New values of state columns.
         halt: Whether the vertex becomes inactive after this update.
         wake: If true, a halted vertex is silent until a message makes it update again. If false,
@@ -47,34 +52,83 @@ def run_program(
     """Run until no vertex is active, or for ``max_steps``; return ``id`` and the state columns.
 
     Several steps run as one Spark job, after which the state is saved and checked for active
-    vertices. Steps after the last vertex has halted change nothing.
+    vertices. Steps after the last vertex has halted change nothing. With ``wake``, once few
+    vertices of a large graph are active, only they and their receivers take part in a step.
     """
-    runs = F.expr("active OR inbox IS NOT NULL" if program.wake else "active")
-    changes = {c: F.when(runs, new).otherwise(F.col(c)) for c, new in program.update.items()}
-    changes["active"] = runs & ~F.coalesce(program.halt, F.lit(False))
-    changes["step"] = F.expr("step + 1")
+    spark = graph.vertices.sparkSession
     message = F.when(F.col("active"), program.message) if program.wake else program.message
+    max_frontier = FRONTIER_SHARE * graph.vertex_count if program.wake and graph.is_large else 0
     limit = math.inf if max_steps is None else max_steps
     if not graph.vertex_count:
         limit = 0
 
     with messenger_for(graph) as messenger:
         first_values = {**program.start, "active": F.lit(True), "step": F.lit(1)}
-        state = messenger.vertices.withColumns(first_values)
+        state = saved = messenger.vertices.withColumns(first_values)
         deliver = messenger.step(state.drop("id").columns, message, program.combine)
-        next_state = [changes.get(name, F.col(name)).alias(name) for name in state.columns]
-        steps = 0
+        next_state = _next_state(program, state.columns)
+        steps, active = 0, math.inf
         while True:
-            previous = state
-            for _ in range(min(messenger.steps_per_job, limit - steps)):
-                state = deliver(state).select(*next_state)
-                steps += 1
-            state = scratch.save(state, "vertex-state")
-            scratch.discard(previous)
+            if active <= max_frontier:
+                state = scratch.reopen(saved, spark)
+                state, steps = _follow_frontier(graph, program, state, steps, limit, max_frontier)
+            else:
+                for _ in range(min(messenger.steps_per_job, limit - steps)):
+                    state = deliver(state).select(*next_state)
+                    steps += 1
+                state = scratch.save(state, "vertex-state")
+            scratch.discard(saved)
+            saved, state = state, scratch.reopen(state, messenger.vertices.sparkSession)
             log.info("the vertex program has finished step %d", steps)
-            if steps >= limit or not state.where("active").count():
+            if steps >= limit or not (active := state.where("active").count()):
                 break
-    return scratch.reopen(state, graph.vertices.sparkSession).select("id", *program.start)
+    return scratch.reopen(saved, spark).select("id", *program.start)
+
+
+def _next_state(program: VertexProgram, columns: list[str]) -> list[Column]:
+    """The state ``columns`` after a step, from those before it and the ``inbox``."""
+    runs = F.expr("active OR inbox IS NOT NULL" if program.wake else "active")
+    changes = {c: F.when(runs, new).otherwise(F.col(c)) for c, new in program.update.items()}
+    changes["active"] = runs & ~F.coalesce(program.halt, F.lit(False))
+    changes["step"] = F.expr("step + 1")
+    return [changes.get(name, F.col(name)).alias(name) for name in columns]
+
+
+def _follow_frontier(
+    graph: LinkGraph,
+    program: VertexProgram,
+    resting: DataFrame,
+    steps: int,
+    limit: float,
+    max_woken: float,
+) -> tuple[DataFrame, int]:
+    """Step until all halt, ``limit`` is reached or too many woke; return the state and the step.
+
+    The vertices that have woken are kept in a small table of their own. The edges and the
+    ``resting`` state are only searched for its ids, and the two are merged and saved at the end.
+    """
+    edges = graph.edges.withColumnRenamed("source_id", "id")
+    next_state = _next_state(program, resting.columns)
+    woken = scratch.save(resting.where("active"), "frontier")
+    while True:
+        steps += 1
+        sent = lookup(edges, woken.where("active"), "id").withColumn("_message", program.message)
+        by_receiver = sent.where("_message IS NOT NULL").groupBy(F.col("target_id").alias("id"))
+        inboxes = by_receiver.agg(program.combine(F.col("_message")).alias("inbox"))
+        inboxes = scratch.save(inboxes, "inboxes")
+        waking = resting.join(inboxes, "id", "left_semi").join(woken, "id", "left_anti")
+        awake = woken.unionByName(waking.withColumn("step", F.lit(steps)))
+        superseded = woken
+        woken = scratch.save(awake.join(inboxes, "id", "left").select(*next_state), "frontier")
+        scratch.discard(superseded)
+        scratch.discard(inboxes)
+        size, active = woken.selectExpr("count(*)", "count_if(active)").first()
+        if steps >= limit or not active or size > max_woken:
+            break
+    unchanged = resting.join(woken, "id", "left_anti").withColumn("step", F.lit(steps + 1))
+    state = scratch.save(woken.unionByName(unchanged), "vertex-state")
+    scratch.discard(woken)
+    return state, steps
 
 
 def min_label(graph: LinkGraph) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,41 @@ def test_three_hubs_do_not_pair_the_classes_that_smaller_sources_would_make(spar
     assert all(rows.count() <= len(links) for tables in saved.values() for rows in tables)
 
 
+@pytest.mark.parametrize("share", [0.05, 0.02], ids=["to the end", "merged on the way"])
+def test_a_chain_in_a_large_graph_moves_only_its_own_vertices(spark, monkeypatch, share):
+    monkeypatch.setattr(link_graph, "LARGE_ABOVE_ROWS", 0)
+    monkeypatch.setattr(vertex_programs, "FRONTIER_SHARE", share)
+    chain = [(n, n + 1) for n in range(7)] + [(6, 2), (5, 5), (4, 20), (20, 6)]
+    documents, links = tables_of(spark, range(150), chain + [(n, n + 1) for n in range(30, 149)])
+    marked = documents.withColumn("is_start", F.col("id") == 0)
+    graph = link_graph.build_graph(marked, links, "is_start")
+    save, sizes = scratch.save, defaultdict(list)
+
+    def save_and_count(frame, label):
+        sizes[label].append((saved := save(frame, label)).count())
+        return saved
+
+    monkeypatch.setattr(scratch, "save", save_and_count)
+    distances = {n: n for n in range(8)} | {20: 5}
+    expected = [(n, distances.get(n), 0 if n in distances else None) for n in range(150)]
+    assert_rows(vertex_programs.distance_from_starts(graph), expected)
+    assert sizes["inboxes"] == [1, 2, 2, 2, 0]
+    assert max(sizes["frontier"]) <= len({3, 4, 5, 20, 6, 7, 2})
+    assert len(sizes["vertex-state"]) <= 4
+
+
+def test_a_frontier_that_widens_goes_back_to_whole_steps(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "LARGE_ABOVE_ROWS", 0)
+    fan = [(5, n) for n in range(10, 40)] + [(n, n + 30) for n in range(10, 40)]
+    documents, links = tables_of(spark, range(70), [(n, n + 1) for n in range(5)] + fan)
+    marked = documents.withColumn("is_start", F.col("id") == 0)
+    with saved_tables() as saved:
+        graph = link_graph.build_graph(marked, links, "is_start")
+        found = vertex_programs.distance_from_starts(graph).select("id", "distance")
+    assert_rows(found, enumerate([*range(6), *[None] * 4, *[6] * 30, *[7] * 30]))
+    assert len(saved["inboxes"]) == 3
+
+
 def test_silent_vertices_put_no_rows_into_a_step(tangle):
     graph, _ = tangle
     sender = graph.vertices.where("out_degree > 0").orderBy("out_degree", "id").first()
