@@ -1,10 +1,12 @@
 """The document table: new rows and their links, ranks, lookups and statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.operators.joins import absent_from, lookup
-from rookmill.operators.ordering import Order, number_rows
+from rookmill.operators.ordering import number_rows
 from rookmill.operators.pages import link_pairs
 
 # The rank of a document that has never been ranked.
@@ -15,14 +17,16 @@ USABLE_ABOVE = 5
 CRAWLED_ABOVE = 10
 
 
-def new_documents(documents: DataFrame, pages: DataFrame, order: Order) -> DataFrame:
+def new_documents(documents: DataFrame, pages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Documents for the ``pages``, unique by URL, that the table lacks.
 
     They are unranked and unindexed, and their ids follow the largest existing one in ``order``.
+    Only those columns and the URL are sorted. ``pages`` is read more than once, so save it first.
     """
     (last_id,) = documents.agg(F.max("id")).first()
-    unknown = absent_from(documents, pages, ["url"])
-    numbered = number_rows(unknown.drop("links"), order, "id", start=(last_id or 0) + 1)
+    unknown = absent_from(documents, pages.select(*dict.fromkeys(["url", *order])), ["url"])
+    ids = number_rows(unknown, order, "id", start=(last_id or 0) + 1).select("url", "id")
+    numbered = pages.drop("links").join(ids, "url")
     return numbered.withColumns({"pagerank": F.lit(UNRANKED), "indexed": F.lit(False)})
 
 

@@ -1,5 +1,6 @@
 """Add documents and links to a corpus. Each job is one atomic change, and a rerun adds nothing."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from rookmill.operators import pages
 from rookmill.operators.documents import new_documents, resolve_links
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.links import known_links
-from rookmill.operators.ordering import Order
 from rookmill.sources import scratch
 from rookmill.sources.corpus import add_documents
 from rookmill.sources.quarantine import report_rejects
@@ -76,7 +76,7 @@ def ingest_fetches(store: Store, fetches: DataFrame) -> Added:
 
 
 def merge_pages(
-    change: Change, parsed: DataFrame, order: Order, backward_only: bool = False
+    change: Change, parsed: DataFrame, order: Sequence[str], backward_only: bool = False
 ) -> Added:
     """Add the documents and links of parsed pages, which must be unique by URL."""
     documents = add_documents(change, new_documents(change.read("documents"), parsed, order))
