@@ -2,21 +2,16 @@
 
 import logging
 import time
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookmill.functions.charsets import decode_body
 from rookmill.functions.urls import url_host
 from rookmill.operators import pages
 from rookmill.operators.joins import absent_from, lookup
@@ -24,6 +19,7 @@ from rookmill.operators.ordering import number_rows, top_k
 from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.plans.crawling import PageSource
 from rookmill.sources import scratch
+from rookmill.sources.http import Answer, Getter, http_session
 from rookmill.sources.schemas import FETCHES
 from rookmill.sources.store import Store
 
@@ -32,48 +28,19 @@ log = logging.getLogger(__name__)
 FETCH_LOG = f"{FETCHES}, final_url string"
 
 
-class Answer(NamedTuple):
-    """No ``http_status`` if nothing answered. ``final_url`` is where redirects led, if any did."""
-
-    http_status: int | None = None
-    html: str | None = None
-    final_url: str | None = None
-
-
-def http_get(url: str, user_agent: str, timeout: float) -> Answer:
-    """Ask for one page. A body that is still trickling in after ``timeout`` counts as no answer."""
-    deadline = time.monotonic() + timeout
-    try:
-        parts = urllib.parse.urlsplit(url)
-        if parts.scheme not in ("http", "https"):
-            return Answer()
-        ascii_host = parts._replace(netloc=parts.netloc.encode("idna").decode())
-        address = urllib.parse.quote(ascii_host.geturl(), safe="%/:?#[]@!$&'()*+,;=")
-        request = urllib.request.Request(address, headers={"User-Agent": user_agent})
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            body = bytearray()
-            while block := response.read1():
-                if time.monotonic() > deadline:
-                    return Answer()
-                body += block
-            _, html = decode_body(bytes(body), response.headers.get_content_charset())
-            return Answer(response.status, html, None if response.url == address else response.url)
-    except urllib.error.HTTPError as refusal:
-        return Answer(refusal.code)
-    except (OSError, ValueError, HTTPException):
-        return Answer()
-
-
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How to ask. ``delay`` is the pause, in seconds, between two requests to the same host."""
+    """How to ask. ``delay`` is the pause, in seconds, between two requests to the same host.
+
+    A host's requests of one wave share a connection and cookies, unless ``get`` replaces HTTP.
+    """
 
     user_agent: str = "rookmill/0.1"
     timeout: float = 10.0
     delay: float = 0.5
     urls_per_host_and_wave: int = 200
     hosts_per_task: int = 8
-    get: Callable[[str, str, float], Answer] = http_get
+    get: Getter | None = None
 
 
 def open_fetch_log(spark: SparkSession, path: str) -> Store:
@@ -97,7 +64,9 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
     numbered = number_rows(missing, ["host", "url"], "fetch_id", start=(last_id or 0) + 1)
     firsts = numbered.groupBy("host").agg(F.min("fetch_id").alias("first_id"))
     wave = F.expr(f"(fetch_id - first_id) DIV {policy.urls_per_host_and_wave}")
-    queue = scratch.save(lookup(numbered, firsts, "host").withColumn("wave", wave), "fetch-queue")
+    queue = lookup(numbered, firsts, "host").withColumn("wave", wave)
+    # In this order, the scan for one wave skips the parts of the files that hold the others.
+    queue = scratch.save(queue.orderBy("wave", "fetch_id"), "fetch-queue")
 
     (waves,) = queue.selectExpr("coalesce(max(wave) + 1, 0)").first()
     for number in range(waves):
@@ -110,6 +79,7 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
         time.sleep(policy.delay)
         with store.change() as change:
             change.append("fetches", hosts.mapInPandas(_host_fetcher(policy), FETCH_LOG))
+            change.merge_small_folders()
         log.info("fetched wave %d of %d", number + 1, waves)
     attempts = store.read("fetches").join(wanted, "url", "left_semi")
     latest = top_k(attempts, "url", [F.desc("fetch_id")], 1, "place").select(*known.columns)
@@ -131,11 +101,12 @@ def live_pages(store: Store, policy: FetchPolicy = FetchPolicy()) -> PageSource:
 def _host_fetcher(policy: FetchPolicy) -> Callable:
     def fetch_host(requests: list[dict]) -> pd.DataFrame:
         answers = []
-        for request in requests:
-            if answers:
-                time.sleep(policy.delay)
-            answer = Answer(*policy.get(request["url"], policy.user_agent, policy.timeout))
-            answers.append({**request, "fetched_at": datetime.now(UTC), **answer._asdict()})
+        with nullcontext(policy.get) if policy.get else http_session() as get:
+            for request in requests:
+                if answers:
+                    time.sleep(policy.delay)
+                answer = Answer(*get(request["url"], policy.user_agent, policy.timeout))
+                answers.append({**request, "fetched_at": datetime.now(UTC), **answer._asdict()})
         return pd.DataFrame(answers).astype({"http_status": "Int32"})
 
     def fetch_hosts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

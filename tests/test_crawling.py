@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rookmill.functions.charsets import decode_body
 from rookmill.plans import crawling, fetching
 from rookmill.sources.corpus import open_corpus
-from tests.support import assert_rows, fetch, rows_of, stopping_before_commit, table
+from rookmill.sources.http import http_get
+from tests.support import assert_rows, fetch, rows_of, saved_tables, stopping_before_commit, table
 
 SITE = [
     fetch(1, "a", "d", status=503),
@@ -71,6 +72,13 @@ def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path,
     assert rows_of(corpus.read("failed_pages")) == [("https://e.test/gone", "no_page")]
 
 
+def test_numbering_new_pages_saves_no_text(spark, tmp_path, starts, site):
+    with saved_tables() as saved:
+        crawling.crawl_into_corpus(open_corpus(spark, str(tmp_path)), starts, site, max_depth=0)
+    assert saved["ranges"]
+    assert not any("content" in rows.columns for tables in saved.values() for rows in tables)
+
+
 def test_fetching_is_polite_and_asks_again_only_after_silence(spark, tmp_path):
     def get(url, user_agent, timeout):
         return (None, None) if "down" in url else (200, f"{user_agent} {timeout}")
@@ -122,12 +130,12 @@ def test_http_answers_errors_and_silence(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     page = "é https://xn--tda.test/a%20%C3%BC%20 bot 2"
-    assert fetching.http_get("https://ü.test/a ü%20", "bot", 2) == (200, page, None)
-    assert fetching.http_get("https://e.test/old", "bot", 2).final_url == "https://e.test/new"
-    assert fetching.http_get("https://e.test/past-its-deadline", "bot", -1) == (None, None, None)
-    assert fetching.http_get("https://e.test/missing", "bot", 2) == (404, None, None)
+    assert http_get("https://ü.test/a ü%20", "bot", 2) == (200, page, None)
+    assert http_get("https://e.test/old", "bot", 2).final_url == "https://e.test/new"
+    assert http_get("https://e.test/past-its-deadline", "bot", -1) == (None, None, None)
+    assert http_get("https://e.test/missing", "bot", 2) == (404, None, None)
     for url in ("https://e.test/slow", "file:///notes.txt", "http://[broken"):
-        assert fetching.http_get(url, "bot", 2) == (None, None, None)
+        assert http_get(url, "bot", 2) == (None, None, None)
 
 
 @pytest.mark.parametrize(
