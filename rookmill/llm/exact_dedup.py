@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.llm.batches import whole_text
+from rookmill.llm.copies import numbered_copies
 from rookmill.llm.selection import precedence, text_hash
 from rookmill.operators.joins import lookup
 from rookmill.sources import scratch
@@ -39,7 +40,7 @@ def exact_duplicates(
         F.min(precedence()).alias("first"), F.sum("rows").alias("group_size")
     )
     decided = lookup(recipes, groups, "recipe").drop("recipe")
-    return decided.withColumn("row", F.expr("explode(sequence(1, rows))")).select(
+    return numbered_copies(decided, "rows", "row").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.llm.batches import whole_text
+from rookmill.llm.copies import numbered_copies
 from rookmill.llm.prefix_sums import with_sum_before
 from rookmill.llm.selection import text_hash
 from rookmill.operators.joins import lookup
@@ -52,19 +53,23 @@ def mix_sources(
         F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
         (letter_share("text") if quality is None else quality).cast("double").alias("quality"),
     )
-    drawn = scratch.save(drawn.withColumn("key", _sampling_key(seed)).drop("quality"), "keys")
+    drawn = drawn.withColumn("key", _sampling_key(seed)).drop("quality")
+    # Repeated rows draw the same key, which no block can split, so they queue as one counted row.
+    drawn = scratch.save(drawn.groupBy(*drawn.columns).agg(F.count("*").alias("rows")), "keys")
     targets = _with_targets(_weighed_sources(drawn, weight), total_share, max_epochs)
 
     # Even steps of the key's logarithm hold under 1 / partitions of a source each, at any weights.
     block = F.floor(F.log("key") * shuffle_partitions(documents.sparkSession))
     order = ["key", "doc_id", "text_hash"]
     blocks = drawn.withColumn("block", block)
-    queued = with_sum_before(blocks, "before", F.col("size"), "block", order, group=["origin"])
+    queued = with_sum_before(blocks, "before", F.expr("size * rows"), "block", order, ["origin"])
+    queued = scratch.save(lookup(queued, targets, "origin").drop("key", "block"), "queue")
+    scratch.discard(drawn)
 
     epochs = F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     budget = F.col("target") - epochs * F.col("source_size")
-    times = epochs + (F.expr("before + size / 2") < budget).cast("bigint")
-    return lookup(queued, targets, "origin").select(
+    times = epochs + (F.expr("before + (row - 1) * size + size / 2") < budget).cast("bigint")
+    return numbered_copies(queued, "rows", "row").select(
         "doc_id",
         "size",
         "source_size",
@@ -98,7 +103,7 @@ def _sampling_key(seed: int) -> Column:
 def _weighed_sources(drawn: DataFrame, weight: Column) -> DataFrame:
     """The sources stay a table, because a corpus may have one for each web site."""
     by_name = F.asc_nulls_last("source")
-    sizes = drawn.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sizes = drawn.groupBy("origin").agg(F.expr("sum(size * rows) AS source_size"))
     ranges = sizes.withColumn("source", F.col("origin.source")).repartitionByRange(by_name)
     ranges = scratch.save(ranges.withColumn("range", F.spark_partition_id()), "sources")
     ranked = with_sum_before(ranges, "source_rank", F.lit(1), "range", [by_name])

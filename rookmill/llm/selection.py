@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookmill.llm.batches import whole_text
+from rookmill.llm.copies import numbered_copies
+from rookmill.sources import scratch
 
 
 def text_hash() -> Column:
@@ -37,8 +39,8 @@ def repeat_documents(
         .groupBy("identity")
         .agg(F.sum("times").alias("times"))
     )
-    chosen = _one_row_each(documents, also_by).join(wanted, "identity")
-    return chosen.selectExpr("row", "explode(sequence(1, times))").select("row.*")
+    chosen = _one_row_each(documents, also_by).join(scratch.save(wanted, "repeats"), "identity")
+    return numbered_copies(chosen, "times", "copy").select("row.*")
 
 
 def _identity(hashed_text: Column, also_by: Sequence[str] = ()) -> Column:
