@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rookmill.llm.batches import binaries, offsets_of, sliced, whole_text
 from rookmill.llm.prefix_sums import with_sum_before
+from rookmill.llm.selection import text_hash
 from rookmill.llm.token_shards import Shard, write_shard
 from rookmill.llm.tokenizing import ID_TYPE, TEXT_BYTES_PER_CALL, SharedTokenizer
 from rookmill.operators.partitioning import shuffle_partitions
@@ -38,9 +39,9 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and write all into the new ``folder``.
 
     A shard is closed soon after it holds ``shard_tokens``; no document is ever split. A null or
-    empty text is just the end id. Null ids come last, rows with the same id go by their text, and a
-    repeated row is written each time. No rows give an empty manifest. Other columns are ignored.
-    If the folder exists, ``FileExistsError`` is raised.
+    empty text is just the end id. Null ids come last, rows with the same id go by the hash of their
+    text, and a repeated row is written each time. No rows give an empty manifest. Other columns are
+    ignored. If the folder exists, ``FileExistsError`` is raised.
     """
     spark = documents.sparkSession
     files, location = filesystem.locate(spark, folder)
@@ -69,10 +70,7 @@ def write_token_files(
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    written = scratch.save(ordered.mapInArrow(write, WRITTEN), "shards")
+    written = scratch.save(_in_order(documents).mapInArrow(write, WRITTEN), "shards")
     manifest = with_sum_before(written, "start", F.col("tokens"), block="task", order=["part"])
     manifest.write.parquet(f"{folder}/manifest")
     scratch.discard(written)
@@ -100,6 +98,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.repartition(shuffle_partitions(spark)).mapInArrow(read, DOCUMENTS)
 
 
+def _in_order(documents: DataFrame) -> DataFrame:
+    """The hash and the input split let a range end inside a hot id, even among repeated rows."""
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"),
+        whole_text().alias("text"),
+        text_hash(),
+        F.spark_partition_id().alias("split"),
+    )
+    order = [F.asc_nulls_last("doc_id"), "text_hash", "split"]
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def _documents(shard: Shard, shard_start: int) -> Iterator[pa.RecordBatch]:
     for first in range(0, len(shard), DOCUMENTS_PER_READ):
         last = min(first + DOCUMENTS_PER_READ, len(shard))

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from rookmill.llm.elias_fano import EliasFano
 from rookmill.llm.token_files import read_manifest, read_token_files, write_token_files
@@ -21,6 +22,12 @@ def stored(values) -> EliasFano:
     return EliasFano.read(BytesIO(EliasFano.encode(values).to_bytes()))
 
 
+def file_order(row: tuple) -> tuple:
+    doc_id, text = row
+    text_hash = int.from_bytes(xxh64_digest((text or "").encode(), seed=42), signed=True)
+    return doc_id is None, doc_id or 0, text_hash
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)).map(sorted))
 def test_any_list_comes_back(values):
     encoded = stored(values)
@@ -51,7 +58,7 @@ def test_a_shard_widens_for_large_ids_and_gives_random_access():
 def test_odd_rows_come_back_from_many_shards(spark, tmp_path):
     rows = ODD_ROWS + [(1300 - n, prose(n, 5)) for n in range(1200)]
     library, expected, start = Tokenizer.from_file(tokenizer_path(TOKENIZER)), [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
+    for doc_id, text in sorted(rows, key=file_order):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
@@ -64,6 +71,16 @@ def test_odd_rows_come_back_from_many_shards(spark, tmp_path):
     assert_rows(read_token_files(spark, str(folder)), expected)
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path):
+    table = spark.range(4000, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "'a' AS text")
+    folder = str(tmp_path / "tokens")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(table, folder, tokenizer_path(TOKENIZER), 2)
+    by_task = read_manifest(spark, folder).groupBy("task").sum("documents").collect()
+    assert max(count for _, count in by_task) <= 1000
+    assert_rows(read_token_files(spark, folder).select("start"), [(2 * n,) for n in range(4000)])
+
+
 def test_empty_table_and_existing_folder(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "tokens"), tokenizer_path(TOKENIZER), 2
     write_token_files(*arguments)
