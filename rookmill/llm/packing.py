@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rookmill.llm.batches import binaries, offsets_of, sliced, whole_text, windows
 from rookmill.llm.bin_search import best_fit, improve
 from rookmill.llm.tokenizing import TEXT_BYTES_PER_CALL, SharedTokenizer
+from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.sources import scratch
 
 SEQUENCE_LENGTH = 4096
@@ -88,7 +89,8 @@ def pack_pieces(
     schema = rows.select("piece").schema.add("sequence_id", "long").add("offset", "long")
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(groups)))
     # The rows are small but costly, so Spark is kept from merging their partitions by size.
-    packed = dealt.repartition(groups, "group").groupBy("group").applyInArrow(pack, schema)
+    tasks = min(groups, shuffle_partitions(pieces.sparkSession))
+    packed = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
