@@ -34,19 +34,29 @@ class Store:
         self.spark = spark
         self.path = filesystem.absolute(spark, path)
         self.schemas = schemas
+        self._last_seen = 0
+        self._empty_tables: dict[str, DataFrame] = {}
         if self.version() == 0:
             self._publish(1, {"tables": {name: [] for name in schemas}, "notes": {}})
 
     def version(self) -> int:
-        """The number of the latest manifest, found by bisection because they have no gaps."""
+        """The number of the latest manifest. They have no gaps, so newer ones are bisected."""
 
         def missing(version: int) -> bool:
             return not filesystem.exists(self.spark, self._manifest_path(version))
 
-        bound = 1
-        while not missing(bound):
-            bound *= 4
-        return bisect_left(range(1, bound), True, key=missing)
+        seen, ahead = self._last_seen, 1
+        while not missing(seen + ahead):
+            ahead *= 4
+        latest = seen + bisect_left(range(seen + 1, seen + ahead), True, key=missing)
+        self._last_seen = latest
+        return latest
+
+    def empty(self, table: str) -> DataFrame:
+        """The columns of a table without any row."""
+        if table not in self._empty_tables:
+            self._empty_tables[table] = small_table(self.spark, [], self.schemas[table])
+        return self._empty_tables[table]
 
     def snapshot(self) -> "Snapshot":
         return Snapshot(self, **self._manifest(self.version()))
@@ -78,6 +88,7 @@ class Store:
 
     def _publish(self, version: int, manifest: dict) -> None:
         filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+        self._last_seen = version
 
 
 class Snapshot:
@@ -96,9 +107,9 @@ class Snapshot:
         return not all(map(_is_own, self.tables.get(table, [])))
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        spark, schema = self.store.spark, self.store.schemas[table]
         if not folders:
-            return small_table(spark, [], schema)
+            return self.store.empty(table)
+        spark, schema = self.store.spark, self.store.schemas[table]
         paths = [f"{self.store.path}/{name}" if _is_own(name) else name for name in folders]
         return spark.read.schema(schema).parquet(*paths)
 

@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from rookmill.session import side_session
-from rookmill.sources import scratch
+from rookmill.sources import filesystem, scratch
 from rookmill.sources.store import Store
 from rookmill.sources.tables import small_table
 from tests.support import rows_of, stopping_before_commit
@@ -23,6 +24,18 @@ def pairs(spark, **values):
     return small_table(spark, [(key, value) for value, key in values.items()], SCHEMA)
 
 
+def test_a_reader_catches_up_and_then_needs_one_probe(spark, store):
+    reader = Store(spark, store.path, store.schemas)
+    for changes, version in ((1, 2), (3, 5), (4, 9), (17, 26)):
+        for _ in range(changes):
+            with store.change() as change:
+                change.notes["changes"] = change.notes.get("changes", 0) + 1
+        assert reader.version() == version
+    with patch.object(filesystem, "exists", wraps=filesystem.exists) as probe:
+        assert reader.snapshot().notes == {"changes": 25}
+    assert probe.call_count == 1
+
+
 def test_new_tables_are_empty_and_reopening_loses_nothing(spark, store):
     assert store.read("left").dtypes == [("key", "bigint"), ("value", "string")]
     assert store.read("left").isEmpty()
