@@ -10,6 +10,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 # Spark doesn't cut files into smaller splits than this, so below it some cores would stay idle.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
