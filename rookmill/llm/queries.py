@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from rookmill.llm import (
     exact_dedup,
+    hard_negatives,
     language_id,
+    line_dedup,
     lm_scoring,
     mixing,
     packing,
+    prefix_trie,
     quality,
     simhash,
     token_files,
@@ -23,6 +26,7 @@ TEXT_MODEL_FOLDS = 7
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
+ANCHOR_EVERY = 100
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +84,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_plan(_documents(spark, data_dir)).drop("text_hash")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document has and loses as repeats, and the digest of what remains."""
+    cleaned = line_dedup.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Five hard negatives for each of five positives, for the ids that are divisible by 100."""
+    is_anchor = F.col("vec_id") % ANCHOR_EVERY == 0
+    return hard_negatives.mine_hard_negatives(on_all_cores(embeddings), is_anchor)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids that end there."""
+    nodes = prefix_trie.with_end_digests(prefix_trie.build_prefix_trie(turns, conversations))
+    first = ["conv_id", "depth", "parent_conv_id", "n_convs", *prefix_trie.TOTALS, "ends_sha256"]
+    return nodes.select(*first, "n_ends", "words")
+
+
 def quality_model(documents: DataFrame, data_dir: str) -> Forest:
     """A classifier of ``documents`` from the folder's labels, but for the held-out quarter."""
     labels = read_table(documents.sparkSession, data_dir, "labels")

@@ -14,3 +14,26 @@ EXACT_DUPLICATE_GROUPS = r"""
     FROM normalised
     WINDOW equal_texts AS (PARTITION BY text)
 """
+
+DEDUPLICATED_LINES = r"""
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+    ), lines AS (
+        SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split
+    ), keyed AS (
+        SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        FROM lines
+    ), judged AS (
+        SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+        FROM keyed
+    )
+    SELECT
+        doc_id,
+        count(*) AS n_lines,
+        count(*) FILTER (dropped) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+            AS kept_sha256
+    FROM judged
+    GROUP BY doc_id
+"""
