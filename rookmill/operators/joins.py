@@ -9,6 +9,7 @@ from rookmill.operators.partitioning import is_small, shuffle_partitions
 
 TILE_SIDE = 500
 MAX_TILED_KEYS = 100_000
+MAX_LISTED_KEYS = 1_000
 
 
 def lookup(
@@ -46,6 +47,22 @@ def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(narrowed(table.select(*keys), rows, keys), list(keys), "left_anti")
 
 
+def holding_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose key is in the single column of ``keys``.
+
+    A few ids reach the Parquet scan as a list, and many as their range, so that the parts of the
+    files without them are skipped.
+    """
+    ((key, key_type),) = keys.dtypes
+    if key_type != "bigint":
+        return table.join(keys, key, "left_semi")
+    listed = [str(value) for (value,) in keys.dropna().take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(f"{key} IN ({', '.join(listed)})" if listed else "false")
+    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+    return table.where(in_range).join(keys, key, "left_semi")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

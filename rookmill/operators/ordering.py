@@ -4,6 +4,7 @@ The table is cut into consecutive key ranges. Each range is handled by its own t
 summary row per range is collected to work out what lies before it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from rookmill.sources.tables import small_table
 
 Order = Sequence[Column | str]
 
+ROWS_PER_RANGE = 100_000
 SCORE_DECIMALS = 9
 # Covers the rounding of scores, so that a row that might tie is never pruned.
 SCORE_MARGIN = 1e-8
@@ -25,8 +27,17 @@ def best_first(score: str, tie_break: str) -> Order:
     return [F.round(score, SCORE_DECIMALS).desc(), F.col(tie_break)]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add column ``name`` that counts from ``start`` without gaps in the given unique order."""
+def number_rows(
+    rows: DataFrame, order: Order, name: str, start: int = 1, at_most: float = math.inf
+) -> DataFrame:
+    """Add column ``name`` that counts from ``start`` without gaps in the given unique order.
+
+    Rows that are known to be ``at_most`` one range's worth are neither sampled nor saved.
+    """
+    if at_most <= ROWS_PER_RANGE:
+        # Told the bound, Spark gathers the rows without a sample, from however many tasks.
+        in_order = rows.orderBy(*order).limit(at_most).coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     ranges = save_ranges(rows, order)
     extents = ranges.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
     shifts = []

@@ -31,6 +31,10 @@ def fits_broadcast(distinct_rows: DataFrame) -> bool:
     return has_fewer_bytes or distinct_rows.count() <= MAX_BROADCAST_ROWS
 
 
+def has_a_file_per_core(scan: DataFrame) -> bool:
+    return len(scan._jdf.inputFiles()) >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, below_bytes_per_core: int | None = None) -> DataFrame:
     """Give every core a share of ``rows`` before costly per-row work such as parsing.
 

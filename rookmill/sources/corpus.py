@@ -4,11 +4,15 @@
 in the rows as they arrived, and their folders are listed under one of three tables: those that the
 index holds, those that wait for it, and mixed ones, of which it holds the rows that arrived marked
 as indexed. Indexing moves folders between these lists, so it opens no finished folder.
+
+A deleted or replaced document is found in ``documents`` and its id is then dead for the texts too,
+so no text file is opened or rewritten.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookmill.sources import scratch
 from rookmill.sources.schemas import DOCUMENTS, LINKS
@@ -16,13 +20,20 @@ from rookmill.sources.store import Change, Snapshot, Store
 from rookmill.sources.tables import table_path
 
 INDEXED_TEXTS, MIXED_TEXTS, WAITING_TEXTS = TEXTS = "indexed_texts", "mixed_texts", "waiting_texts"
-TABLES = {
-    "documents": "id bigint, url string, title string, pagerank double, indexed boolean",
-    **dict.fromkeys(TEXTS, DOCUMENTS),
-    "links": LINKS,
+# Holds new texts, within one change, until their ids are final.
+ARRIVING_TEXTS = "arriving_texts"
+INDEX_TABLES = {
+    "indexed_ids": "doc_id bigint",
     "words": "word_id bigint, word string, first_doc_id bigint",
     "postings": "doc_id bigint, word string, tf double, first_position int, fixed_weight double",
     "word_stats": "word string, df bigint",
+    "df_changes": "word string, df bigint",
+}
+TABLES = {
+    "documents": "id bigint, url string, title string, pagerank double, indexed boolean",
+    **dict.fromkeys((*TEXTS, ARRIVING_TEXTS), f"{DOCUMENTS}, links array<string>"),
+    "links": LINKS,
+    **INDEX_TABLES,
     "streamed_pages": "id bigint, url string, fetch_id bigint",
     "rejected_documents": f"{DOCUMENTS}, owner_id bigint, reject_reason string",
     "rejected_links": f"{LINKS}, reject_reason string",
@@ -40,13 +51,17 @@ def open_corpus(
     """
     store = Store(spark, path, TABLES)
     with store.change() as change:
-        if documents and not change.tables["documents"]:
+        if documents and not change.was_written("documents"):
             change.attach("documents", documents)
             change.attach(WAITING_TEXTS, documents)
-        if links and not change.tables["links"]:
+        if links and not change.was_written("links"):
             change.attach("links", links)
         # A corpus from before texts had tables of their own has them in its document folders.
         change.tables.setdefault(WAITING_TEXTS, list(change.tables["documents"]))
+        # One from before the index listed its documents gets that list from the texts.
+        if "statistics" in change.notes and "index_size" not in change.notes:
+            change.replace("indexed_ids", indexed_texts(change).selectExpr("id AS doc_id"))
+            change.notes["index_size"] = change.count("indexed_ids")
     return store
 
 
@@ -82,23 +97,19 @@ def whole_documents(corpus: Snapshot) -> DataFrame:
     return joined.select("id", "url", "title", "content", "pagerank", "indexed")
 
 
-def add_documents(change: Change, documents: DataFrame) -> DataFrame:
+def add_documents(change: Change, documents: DataFrame, texts: str = WAITING_TEXTS) -> DataFrame:
     """Store documents with new ids, and return a scan of them."""
-    written = change.append(WAITING_TEXTS, documents)
+    written = change.append(texts, documents.withColumn("links", F.lit(None)))
     change.append("documents", written)
-    return written
+    return written.drop("links")
 
 
 def put_documents(change: Change, documents: DataFrame, texts: str = WAITING_TEXTS) -> DataFrame:
     """Store documents in place of any with the same ids, and return a scan of them."""
-    written = change.upsert(texts, documents, "id")
-    for table in TEXTS:
-        if table != texts:
-            change.delete(table, written.select("id"))
-    change.upsert("documents", written, "id")
-    return written
+    delete_documents(change, documents)
+    return add_documents(change, documents, texts)
 
 
-def delete_documents(change: Change, ids: DataFrame) -> None:
-    for table in ("documents", *TEXTS):
-        change.delete(table, ids.select("id"))
+def delete_documents(change: Change, ids: DataFrame) -> DataFrame | None:
+    """Drop documents and their texts by ``id``; return the ids that were there, if any."""
+    return change.delete("documents", ids.select("id"), also=TEXTS)

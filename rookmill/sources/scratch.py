@@ -13,7 +13,8 @@ from tempfile import TemporaryDirectory
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rookmill.sources import filesystem
 
@@ -54,17 +55,28 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.delete(location, True)
 
 
-def save(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` now, write it as Parquet and return a scan of the written rows."""
+def save(frame: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``frame`` now, write it as Parquet with ``options`` and return a scan of the rows."""
     spark = frame.sparkSession
     folder = new_folder(spark, label)
-    frame.write.parquet(folder)
+    frame.write.save(folder, "parquet", **options)
     saved = spark.read.schema(frame.schema).parquet(folder)
     _saved_in[saved] = folder
     _saved_in_block.get([]).append(saved)
     return saved
 
 
+def save_measured(
+    frame: DataFrame, label: str, *aggregates: str, **options: str
+) -> tuple[DataFrame, list]:
+    """``save``, and the values of some SQL aggregates, which are taken while the rows go by."""
+    seen, names = Observation(), [f"metric{place}" for place in range(len(aggregates))]
+    metrics = [F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names)]
+    saved = save(frame.observe(seen, *metrics), label, **options)
+    values = seen.get
+    return saved, [values[name] for name in names]
+
+
 def is_saved(frame: DataFrame) -> bool:
     """Whether ``save`` returned this frame and it hasn't been discarded."""
     return frame in _saved_in

@@ -4,26 +4,31 @@ Rows are only ever written to new folders. A numbered JSON manifest lists the fo
 each table, and publishing the next manifest is what makes a change visible. A run that stops
 earlier leaves the previous state intact, and readers never see part of a change. A store takes one
 writer at a time.
+
+Deleting rewrites nothing. It adds the keys to a small table of dead ones, which is anti-joined on
+reading. Rows and dead keys carry a version, so a key that is stored again later is alive again.
 """
 
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rookmill.operators.joins import absent_from
+from rookmill.operators.joins import absent_from, holding_keys
 from rookmill.sources import filesystem
 from rookmill.sources.tables import small_table
 
 MAX_FOLDERS = 64
+# A table is worth rewriting once this share of its stored rows is dead.
+MAX_DEAD_SHARE = 0.2
 _OWN_FOLDER = r"\w+/rows-[0-9a-f]{32}"
 
 
@@ -36,6 +41,8 @@ class Store:
         self.schemas = schemas
         self._last_seen = 0
         self._empty_tables: dict[str, DataFrame] = {}
+        # The folders that this object has written, and the last version that may need each.
+        self._written: dict[str, int] = {}
         if self.version() == 0:
             self._publish(1, {"tables": {name: [] for name in schemas}, "notes": {}})
 
@@ -59,7 +66,7 @@ class Store:
         return self._empty_tables[table]
 
     def snapshot(self) -> "Snapshot":
-        return Snapshot(self, **self._manifest(self.version()))
+        return Snapshot(self, self._manifest(self.version()))
 
     def read(self, table: str) -> DataFrame:
         """Scan a table as it is now; later changes don't alter the result."""
@@ -71,20 +78,56 @@ class Store:
         version = self.version()
         before = self._manifest(version)
         after = deepcopy(before)
-        yield Change(self, **after)
+        yield (change := Change(self, after))
         if after != before:
+            self._written |= dict.fromkeys(change.folders() & self._written.keys(), version + 1)
             self._publish(version + 1, after)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have scattered."""
+        """Rewrite a table in one piece, without its dead rows."""
         with self.change() as change:
             change.replace(table, change.read(table))
 
+    def compact_worn(self, dead_share: float = MAX_DEAD_SHARE) -> list[str]:
+        """Compact, and name, the tables in which more than that share of the rows is dead."""
+        snapshot = self.snapshot()
+        worn = [table for table in self.schemas if snapshot.dead_share(table) > dead_share]
+        for table in worn:
+            self.compact(table)
+        return worn
+
+    def release(self, keep_versions: int) -> None:
+        """Delete the folders that this object wrote and that none of the last versions lists."""
+        newest, listed = self.version(), self.snapshot().folders()
+        for folder, needed_until in list(self._written.items()):
+            if folder in listed:
+                self._written[folder] = newest
+            elif needed_until <= newest - keep_versions:
+                files, location = filesystem.locate(self.spark, f"{self.path}/{folder}")
+                files.delete(location, True)
+                del self._written[folder]
+
+    def unlisted_folders(self) -> list[str]:
+        """What only older versions and stopped runs have left; their owner may delete these."""
+        files, root = filesystem.locate(self.spark, self.path)
+        names = {
+            f"{table.getName()}/{entry.getPath().getName()}"
+            for table in filter(files.exists, (root.suffix(f"/{name}") for name in self.schemas))
+            for entry in files.listStatus(table)
+        }
+        return sorted(f"{self.path}/{n}" for n in names - self.snapshot().folders() if _is_own(n))
+
+    def _new_folder(self, table: str) -> str:
+        folder = f"{table}/rows-{uuid4().hex}"
+        self._written[folder] = self._last_seen
+        return folder
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
     def _manifest(self, version: int) -> dict:
-        return json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+        stored = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+        return {"dead": {}, "counts": {}, "row_version": 0} | stored
 
     def _publish(self, version: int, manifest: dict) -> None:
         filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
@@ -94,35 +137,74 @@ class Store:
 class Snapshot:
     """All tables of a store at one moment, with the small JSON ``notes`` kept beside them."""
 
-    def __init__(self, store: Store, tables: dict[str, list[str]], notes: dict[str, Any]):
+    def __init__(self, store: Store, manifest: dict):
         self.store = store
-        self.tables = tables
-        self.notes = notes
+        self.tables: dict[str, list[str]] = manifest["tables"]
+        self.notes: dict[str, Any] = manifest["notes"]
+        # For each table and key column, the folders of dead keys.
+        self._dead: dict[str, dict[str, list[str]]] = manifest["dead"]
+        self._counts: dict[str, int | None] = manifest["counts"]
+        self._manifest = manifest
 
     def read(self, table: str) -> DataFrame:
-        return self._scan(table, self.tables.get(table, []))
+        return self._alive(table, self.tables.get(table, []))
+
+    def count(self, table: str) -> int:
+        """The rows of a table. Writes keep count, so this rarely needs a scan."""
+        known = self._known_count(table)
+        return self.read(table).count() if known is None else known
+
+    def is_empty(self, table: str) -> bool:
+        known = self._known_count(table)
+        return self.read(table).isEmpty() if known is None else known == 0
+
+    def was_written(self, table: str) -> bool:
+        return bool(self.tables.get(table)) or table in self._counts
 
     def is_attached(self, table: str) -> bool:
         """Whether some of the table is outside data, which no job here has checked."""
         return not all(map(_is_own, self.tables.get(table, [])))
 
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+    def dead_share(self, table: str) -> float:
+        """The share of a table's stored rows that has been deleted."""
+        if not self._dead.get(table):
+            return 0.0
+        return 1 - self.count(table) / max(self._scan(table, self.tables[table]).count(), 1)
+
+    def folders(self) -> set[str]:
+        of_keys = (folders for by_key in self._dead.values() for folders in by_key.values())
+        return set().union(*self.tables.values(), *of_keys)
+
+    def _known_count(self, table: str) -> int | None:
+        return self._counts.get(table) if self.tables.get(table) else 0
+
+    def _alive(self, table: str, folders: list[str]) -> DataFrame:
+        if not (folders and self._dead.get(table)):
+            return self._scan(table, folders)
+        rows = self._scan(table, folders, versioned=True)
+        for key, of_key in self._dead[table].items():
+            dead = self._scan(table, of_key, versioned=True).select(key, "_version")
+            is_dead = F.expr(f"{key} = _key AND coalesce(_version, 0) < _deleted_in")
+            rows = rows.join(dead.toDF("_key", "_deleted_in"), is_dead, "left_anti")
+        return rows.drop("_version")
+
+    def _scan(self, table: str, folders: list[str], versioned: bool = False) -> DataFrame:
         if not folders:
             return self.store.empty(table)
-        spark, schema = self.store.spark, self.store.schemas[table]
+        schema = self.store.schemas[table] + (", _version bigint" if versioned else "")
         paths = [f"{self.store.path}/{name}" if _is_own(name) else name for name in folders]
-        return spark.read.schema(schema).parquet(*paths)
+        return self.store.spark.read.schema(schema).parquet(*paths)
 
 
 class Change(Snapshot):
     """Pending writes. Reads include them, and each write returns a scan of the rows it wrote."""
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        folder = f"{table}/rows-{uuid4().hex}"
         fields = StructType.fromDDL(self.store.schemas[table])
-        rows.selectExpr(*fields.names).to(fields).write.parquet(f"{self.store.path}/{folder}")
-        self.tables.setdefault(table, []).append(folder)
-        return self._scan(table, [folder])
+        folders, added = self._write(table, rows.selectExpr(*fields.names).to(fields), F.count("*"))
+        self._recount(table, added)
+        self.tables.setdefault(table, []).extend(folders)
+        return self._scan(table, folders)
 
     def append_missing(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Append the rows whose ``key`` the table doesn't hold yet."""
@@ -133,70 +215,110 @@ class Change(Snapshot):
         return self.append(table, rows)
 
     def clear(self, table: str) -> None:
-        self.tables[table] = []
+        if self.tables.get(table):
+            self.tables[table], self._counts[table] = [], 0
+        self._dead.pop(table, None)
 
     def move(self, source: str, target: str) -> None:
-        """Hand all rows over to a table with the same schema, without touching a file."""
-        self.tables[target] = self.tables.get(target, []) + self.tables.get(source, [])
-        self.clear(source)
+        """Hand all rows over to a table with the same schema, without touching a file.
 
-    def merge_small_folders(self) -> None:
-        """Where appends have left a table over ``MAX_FOLDERS`` folders, merge the smaller half."""
-
-        def size(folder: str) -> int:
-            files, location = filesystem.locate(self.store.spark, f"{self.store.path}/{folder}")
-            return files.getContentSummary(location).getLength()
-
-        for table, folders in self.tables.items():
-            if len(own := list(filter(_is_own, folders))) > MAX_FOLDERS:
-                small = sorted(own, key=size)[: len(own) - MAX_FOLDERS // 2]
-                self.tables[table] = [folder for folder in folders if folder not in small]
-                self.append(table, self._scan(table, small))
+        The dead keys go along, so the two tables must always be deleted from together.
+        """
+        if self.tables.get(source):
+            self._recount(target, self._known_count(source))
+            self.tables[target] = self.tables.get(target, []) + self.tables[source]
+            for key, folders in self._dead.get(source, {}).items():
+                self._bury(target, key, folders)
+            self.clear(source)
 
     def attach(self, table: str, location: str) -> None:
         """Let a table start from existing Parquet data, which is neither copied nor changed."""
+        self.clear(table)
         self.tables[table] = [filesystem.absolute(self.store.spark, location)]
+        self._counts[table] = None
 
     def update(self, table: str, where: Column, values: Mapping[str, Column]) -> None:
         """Set columns of the rows that meet a condition, rewriting only their folders."""
-        if folders := self._take_folders(table, lambda rows: rows.where(where)):
+        if not (folders := self.tables.get(table)):
+            return
+        files = self._scan(table, folders).where(where).select("_metadata.file_path").distinct()
+        holder = F.regexp_extract("file_path", f"/({_OWN_FOLDER})/[^/]+$", 1)
+        found = set(files.agg(F.collect_set(holder)).first()[0])
+        in_attached = not found.issubset(folders)
+        if hit := [name for name in folders if (name in found if _is_own(name) else in_attached)]:
             updated = {c: F.when(where, value).otherwise(F.col(c)) for c, value in values.items()}
-            self.append(table, self._scan(table, folders).withColumns(updated))
+            self._rewrite(table, hit, self._alive(table, hit).withColumns(updated))
+
+    def delete(self, table: str, keys: DataFrame, also: Sequence[str] = ()) -> DataFrame | None:
+        """Drop the rows whose key is in the single column of ``keys``; return the keys found.
 
-    def delete(self, table: str, keys: DataFrame) -> bool:
-        """Drop the rows whose key is in the single column of ``keys``; tell if there were any."""
+        The found keys die in the tables ``also`` too, which aren't even opened. If none is found,
+        nothing changes and nothing is returned.
+        """
         if not self.tables.get(table):
-            return False
-        ((key, key_type),) = keys.dtypes
-        in_range = F.lit(True)
-        if key_type == "bigint":
-            # The range reaches the Parquet scan, which skips nearly everything when ids only grow.
-            in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
-        hit = self._take_folders(table, lambda rows: rows.where(in_range).join(keys, key, "semi"))
-        if hit:
-            self.append(table, self._scan(table, hit).join(keys, key, "anti"))
-        return bool(hit)
+            return None
+        (key,) = keys.columns
+        found = holding_keys(self.read(table), keys).groupBy(key).agg(F.count("*").alias("_rows"))
+        folders, dropped = self._write(table, found, F.sum("_rows"), later=True)
+        if not folders:
+            return None
+        self._manifest["row_version"] += 1
+        for name in filter(self.tables.get, (table, *also)):
+            self._recount(name, -dropped if name == table else None)
+            self._bury(name, key, folders)
+        return self._scan(table, folders).select(key)
 
     def upsert(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``rows`` in place of any stored rows with the same ``key``."""
-        written = self.append(table, rows)
-        folder = self.tables[table].pop()
-        self.delete(table, written.select(key))
-        self.tables[table].append(folder)
-        return written
-
-    def _take_folders(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Unlist and return the folders that hold one of the chosen rows."""
-        folders = self.tables.get(table, [])
-        if not folders:
-            return []
-        files = choose(self.read(table).withColumn("_file", F.col("_metadata.file_path")))
-        holder = F.regexp_extract("_file", f"/({_OWN_FOLDER})/[^/]+$", 1)
-        found = set(files.select("_file").distinct().agg(F.collect_set(holder)).first()[0])
-        in_attached = not found.issubset(folders)
-        taken = [name for name in folders if (name in found if _is_own(name) else in_attached)]
-        self.tables[table] = [name for name in folders if name not in taken]
-        return taken
+        """Add ``rows``, which are read more than once, in place of any with the same ``key``."""
+        self.delete(table, rows.select(key))
+        return self.append(table, rows)
+
+    def merge_small_folders(self) -> None:
+        """Keep each list under ``MAX_FOLDERS``: merge the smaller half, or all the dead keys."""
+
+        def size(folder: str) -> int:
+            files, location = filesystem.locate(self.store.spark, f"{self.store.path}/{folder}")
+            return files.getContentSummary(location).getLength()
+
+        for table, folders in self.tables.items():
+            if len(own := list(filter(_is_own, folders))) > MAX_FOLDERS:
+                small = sorted(own, key=size)[: len(own) - MAX_FOLDERS // 2]
+                self._rewrite(table, small, self._alive(table, small))
+            by_key = self._dead.get(table, {})
+            crowded = [key for key in by_key if len(by_key[key]) > MAX_FOLDERS]
+            if crowded and self.dead_share(table) > MAX_DEAD_SHARE:
+                self.replace(table, self.read(table))
+                continue
+            for key in crowded:
+                dead = self._scan(table, by_key[key], versioned=True)
+                latest = dead.groupBy(key).agg(F.max("_version").alias("_version"))
+                by_key[key], _ = self._write(table, latest, F.count("*"))
+
+    def _write(
+        self, table: str, rows: DataFrame, total: Column, later: bool = False
+    ) -> tuple[list[str], int]:
+        """Write a folder; return it, unless it stayed empty, and the ``total`` of its rows."""
+        if "_version" not in rows.columns:
+            version = F.lit(self._manifest["row_version"] + later).cast("bigint")
+            rows = rows.withColumn("_version", version)
+        folder, seen = self.store._new_folder(table), Observation()
+        rows.observe(seen, total.alias("total")).write.parquet(f"{self.store.path}/{folder}")
+        return ([folder], seen.get["total"]) if seen.get["total"] else ([], 0)
+
+    def _rewrite(self, table: str, folders: list[str], rows: DataFrame) -> None:
+        """Let ``rows`` take the place of as many living rows in ``folders``."""
+        known = self._known_count(table)
+        self.append(table, rows)
+        self.tables[table] = [name for name in self.tables[table] if name not in folders]
+        self._counts[table] = known
+
+    def _recount(self, table: str, more: int | None) -> None:
+        known = self._known_count(table)
+        self._counts[table] = None if None in (known, more) else known + more
+
+    def _bury(self, table: str, key: str, folders: list[str]) -> None:
+        by_key = self._dead.setdefault(table, {})
+        by_key[key] = list(dict.fromkeys([*by_key.get(key, []), *folders]))
 
 
 def _is_own(folder: str) -> bool:

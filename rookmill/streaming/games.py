@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookmill.functions.games import game_hour
 from rookmill.operators import game_lines, upsets
+from rookmill.sources import scratch
 from rookmill.sources.schemas import GAMES
 from rookmill.sources.store import Change, Store
 from rookmill.streaming.sink import start_into_store
@@ -49,6 +50,6 @@ def follow_games(games: DataFrame, store: Store, every: str | None = None) -> St
             .groupBy("hour_start")
             .agg(F.expr("any(changed) AS changed"), *[F.sum(m).alias(m) for m in upsets.METRICS])
         )
-        change.upsert("hours", totals.where("changed"), "hour_start")
+        change.upsert("hours", scratch.save(totals.where("changed"), "hours"), "hour_start")
 
     return start_into_store(games, store, "hours", add_games, every)

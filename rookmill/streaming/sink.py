@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rookmill.sources import filesystem, scratch
 from rookmill.sources.store import Change, Store
 
+# A reader may fall this many micro-batches behind before the folders that it reads are deleted.
+KEPT_VERSIONS = 100
+
 
 def start_into_store(
     stream: DataFrame,
@@ -37,6 +40,7 @@ def start_into_store(
             else:
                 # A stateful query commits its state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
+        store.release(KEPT_VERSIONS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -63,14 +64,34 @@ def saved_tables():
     """Gather the scratch tables that the block saves, by their label."""
     saved, save = defaultdict(list), scratch.save
 
-    def save_and_note(frame: DataFrame, label: str) -> DataFrame:
-        saved[label].append(save(frame, label))
+    def save_and_note(frame: DataFrame, label: str, **options: str) -> DataFrame:
+        saved[label].append(save(frame, label, **options))
         return saved[label][-1]
 
     with patch.object(scratch, "save", save_and_note):
         yield saved
 
 
+@contextmanager
+def started_jobs(spark: SparkSession):
+    """Gather, when the block ends, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans decode."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).longMetric("numOutputRows").value() for n in range(scans.size()))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(frame.collect())
 

@@ -1,7 +1,8 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rookmill.session import side_session
 from rookmill.sources import filesystem, scratch
 from rookmill.sources.store import Store
 from rookmill.sources.tables import small_table
-from tests.support import rows_of, stopping_before_commit
+from tests.support import plan_of, rows_of, stopping_before_commit
 
 SCHEMA = "key bigint, value string"
 
@@ -89,6 +90,71 @@ def test_only_folders_with_affected_rows_are_rewritten(spark, store, tmp_path):
     assert rows_of(before) == list(enumerate(["a", "b", "changed", "d", "e"], 1))
 
 
+def test_deleting_rewrites_nothing_and_a_key_can_come_back(spark, store, tmp_path):
+    pairs(spark, a=1, b=2, c=3).write.parquet(str(tmp_path / "outside"))
+    with store.change() as change:
+        change.attach("left", str(tmp_path / "outside"))
+        change.append("left", pairs(spark, d=4, e=4))
+    before = store.snapshot()
+    with store.change() as change:
+        found = change.delete("left", pairs(spark, x=2, y=4, z=None, absent=9).select("key"))
+        change.delete("left", pairs(spark, c=0).select("value"))
+    assert rows_of(found) == [(2,), (4,)] and store.snapshot().tables == before.tables
+    assert rows_of(store.read("left")) == [(1, "a")] and before.count("left") == 5
+    with store.change() as change:
+        change.append("left", pairs(spark, c=2))
+        change.upsert("left", pairs(spark, again=2, back=4), "key")
+    assert rows_of(store.read("left")) == [(1, "a"), (2, "again"), (4, "back")]
+
+
+@pytest.mark.parametrize("listed_keys", [1000, 1], ids=["as a list", "as a range"])
+def test_random_changes_agree_with_a_dictionary(spark, store, monkeypatch, listed_keys):
+    monkeypatch.setattr("rookmill.sources.store.MAX_FOLDERS", 2)
+    monkeypatch.setattr("rookmill.operators.joins.MAX_LISTED_KEYS", listed_keys)
+    chance, expected = random.Random(listed_keys), dict.fromkeys(range(-40, 4), "first")
+    with store.change() as change:
+        change.append("left", small_table(spark, expected.items(), SCHEMA))
+    for number in range(8):
+        rows = dict.fromkeys(chance.sample(range(6), 3), f"version {number}")
+        with store.change() as change:
+            if number % 3 == 2:
+                change.delete("left", small_table(spark, rows.items(), SCHEMA).select("key"))
+                expected = {key: value for key, value in expected.items() if key not in rows}
+            else:
+                change.upsert("left", small_table(spark, rows.items(), SCHEMA), "key")
+                expected |= rows
+            change.merge_small_folders()
+        store.release(keep_versions=1)
+        assert store.snapshot().count("left") == len(expected)
+    assert rows_of(store.read("left")) == sorted(expected.items())
+    assert not store.unlisted_folders()
+
+
+def test_dead_keys_follow_rows_that_move(spark, store):
+    with store.change() as change:
+        change.append("left", pairs(spark, a=1, b=2))
+        change.delete("left", pairs(spark, a=1).select("key"), also=["right"])
+        change.append("right", pairs(spark, new=1))
+        change.move("left", "right")
+    assert rows_of(store.read("right")) == [(1, "new"), (2, "b")]
+    assert store.snapshot().dead_share("right") == pytest.approx(1 / 3)
+    assert (store.compact_worn(0.5), store.compact_worn(0.3)) == ([], ["right"])
+    assert "Join" not in plan_of(store.read("right")) and store.read("right").count() == 2
+
+
+def test_a_store_releases_only_its_own_folders_and_only_old_ones(spark, store):
+    with store.change() as change:
+        of_earlier_run = change.append("left", pairs(spark, a=1))
+    writer, scans = Store(spark, store.path, store.schemas), []
+    for key in range(3):
+        with writer.change() as change:
+            scans.append(change.replace("left", pairs(spark, b=key)))
+        writer.release(keep_versions=2)
+    kept = [Path(unquote(urlsplit(rows.inputFiles()[0]).path)).exists() for rows in scans]
+    assert kept == [False, True, True] and rows_of(of_earlier_run) == [(1, "a")]
+    assert len(writer.unlisted_folders()) == 2
+
+
 def test_compacting_keeps_the_rows_in_one_folder(spark, store):
     with store.change() as change:
         change.append("left", pairs(spark, a=1))
