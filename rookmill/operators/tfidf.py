@@ -14,7 +14,7 @@ from rookmill.functions.sketches import distinct_sketch
 from rookmill.functions.text import tokenize
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import best_first, number_rows, top_k
-from rookmill.operators.partitioning import fits_broadcast, spread
+from rookmill.operators.partitioning import fits_broadcast, is_small, spread
 from rookmill.sources import scratch
 
 # A word is broadcast if it has one in this many of all postings, so at most this many words are.
@@ -82,9 +82,10 @@ def count_words(rows: DataFrame, tokens: str, *keep: str) -> DataFrame:
     )
 
 
-def term_frequencies(documents: DataFrame) -> DataFrame:
+def term_frequencies(documents: DataFrame, already_spread: bool = False) -> DataFrame:
     """The postings of ``documents``: one row for each ``doc_id`` and distinct ``word``."""
-    texts = spread(documents.select("id", "content"))
+    texts = documents.select("id", "content")
+    texts = texts if already_spread else spread(texts)
     tokens = texts.select(F.col("id").alias("doc_id"), tokenize("content").alias("tokens"))
     postings = count_words(tokens, "tokens", "doc_id")
     return postings.withColumn("fixed_weight", F.lit(None).cast("double"))
@@ -122,11 +123,23 @@ def word_summaries(postings: DataFrame) -> DataFrame:
     )
 
 
-def new_words(vocabulary: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Vocabulary rows for the unseen words, numbered on in order of first appearance."""
-    (last_id,) = vocabulary.agg(F.max("word_id")).first()
+def new_words(vocabulary: DataFrame, summaries: DataFrame, first_id: int, count: int) -> DataFrame:
+    """Vocabulary rows for the unseen of ``count`` words, numbered in order of first appearance."""
     unseen = absent_from(vocabulary, summaries, ["word"])
-    return number_rows(unseen, ["first_doc_id", "first_position"], "word_id", (last_id or 0) + 1)
+    return number_rows(unseen, ["first_doc_id", "first_position"], "word_id", first_id, count)
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Add up signed ``(word, df)`` rows, leaving out the words for which they cancel."""
+    return changes.groupBy("word").agg(F.sum("df").alias("df")).where("df != 0")
+
+
+def with_changes(word_stats: DataFrame, changes: DataFrame) -> DataFrame:
+    """The statistics after signed ``changes``. While those are few, only their words are moved."""
+    if not is_small(changes):
+        return net_changes(word_stats.union(changes))
+    moved = net_changes(word_stats.join(changes, "word", "left_semi").union(changes))
+    return word_stats.join(changes, "word", "left_anti").union(moved)
 
 
 def weight_drift(index: Index) -> DataFrame:

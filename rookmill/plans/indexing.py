@@ -3,6 +3,10 @@
 Postings, vocabulary, word statistics and the documents' ``indexed`` flags change together, so a
 stopped run leaves nothing half done and a rerun counts no document twice.
 
+An update writes in proportion to the documents that it concerns. Their old postings are hidden by
+document, and what they gain and lose is appended as signed changes to ``df``. Those changes are
+folded into the statistics only once they have grown to a share of them.
+
 ``statistics`` chooses what a weight is based on. With ``"corpus"`` it is all indexed documents, and
 the index always equals a full rebuild. With ``"batch"`` it is the documents of one run: their
 weights are then fixed for good, and their ``df`` replaces that of earlier runs.
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.operators import tfidf
+from rookmill.operators.joins import holding_keys
+from rookmill.operators.partitioning import has_a_file_per_core
 from rookmill.sources import scratch
 from rookmill.sources.corpus import (
     INDEXED_TEXTS,
@@ -26,6 +32,9 @@ from rookmill.sources.store import Change, Snapshot, Store
 
 Statistics = Literal["corpus", "batch"]
 
+# Signed changes are folded in once they have this many rows for each row of the statistics.
+FOLD_ABOVE_SHARE = 0.25
+
 
 @scratch.discarding()
 def build_index(
@@ -38,11 +47,12 @@ def build_index(
     if statistics not in ("corpus", "batch"):
         raise ValueError(f"statistics must be 'corpus' or 'batch', not {statistics!r}")
     with corpus.change() as change:
-        change.clear("postings")
-        change.clear("word_stats")
-        change.notes["statistics"] = statistics
+        for table in ("indexed_ids", "postings", "word_stats", "df_changes"):
+            change.clear(table)
+        change.notes.update(statistics=statistics, index_size=0)
         if include_pending:
-            _take_in_all(change)
+            _take_in_texts(change)
+            change.replace("documents", change.read("documents").withColumn("indexed", F.lit(True)))
         else:
             change.move(WAITING_TEXTS, MIXED_TEXTS)
         extend_index(change, indexed_texts(change))
@@ -51,13 +61,14 @@ def build_index(
 @scratch.discarding()
 def update_index(corpus: Store) -> None:
     """Add the documents that the index lacks and mark them, opening only the folders with such."""
-    if "statistics" not in corpus.snapshot().notes:
-        return build_index(corpus)
+    if "index_size" not in corpus.snapshot().notes:
+        return build_index(corpus, corpus.snapshot().notes.get("statistics", "corpus"))
     with corpus.change() as change:
         pending = waiting_texts(change)
         if not pending.isEmpty():
             extend_index(change, pending)
-            _take_in_all(change)
+            _take_in_texts(change)
+            _mark_indexed(change)
 
 
 @scratch.discarding()
@@ -77,46 +88,77 @@ def take_pending(corpus: Store) -> DataFrame:
 
 
 def read_index(corpus: Snapshot) -> tfidf.Index:
-    size = indexed_texts(corpus).count()
-    return tfidf.Index(corpus.read("postings"), corpus.read("word_stats"), size)
-
-
-def extend_index(change: Change, batch: DataFrame) -> None:
-    """Upsert the postings of ``batch`` and bring the vocabulary and word statistics up to date."""
-    reindexed = change.delete("postings", batch.selectExpr("id AS doc_id"))
-    if change.notes.setdefault("statistics", "corpus") == "batch":
-        postings = scratch.save(tfidf.term_frequencies(batch).drop("positions"), "postings")
-        counts = _add_words(change, postings)
-        weighted = tfidf.Index(postings, counts, batch.count()).weighted()
-        _add_postings(change, weighted.withColumn("fixed_weight", F.col("weight")))
-        unchanged = change.read("word_stats").join(counts, "word", "left_anti")
-        change.replace("word_stats", unchanged.union(counts))
+    """The index as it stands, without opening any text."""
+    size = corpus.notes.get("index_size", 0)
+    return tfidf.Index(corpus.read("postings"), _word_stats(corpus), size)
+
+
+def extend_index(change: Change, batch: DataFrame, removed: DataFrame | None = None) -> None:
+    """Index ``(id, content)`` rows in place of their earlier texts, and forget ``removed`` ids."""
+    held = batch.selectExpr("id AS doc_id")
+    old = drop_postings(change, held if removed is None else held.union(removed.select("id")))
+    before = change.count("indexed_ids")
+    change.append("indexed_ids", held)
+    size = change.count("indexed_ids") - before
+    change.notes["index_size"] += size
+    postings = tfidf.term_frequencies(batch, already_spread=has_a_file_per_core(batch))
+    if change.notes.setdefault("statistics", "corpus") == "corpus":
+        return add_postings(change, postings, old)
+    postings = scratch.save(postings.drop("positions"), "postings")
+    counts = _add_words(change, postings)
+    weighted = tfidf.Index(postings, counts, size).weighted()
+    _append_sorted(change, weighted.withColumn("fixed_weight", F.col("weight")))
+    change.upsert("word_stats", counts, "word")
+
+
+def drop_postings(change: Change, doc_ids: DataFrame) -> DataFrame | None:
+    """Take documents out of the index. Return their postings, for ``add_postings`` to subtract.
+
+    Only the list of indexed ids is searched, so new documents cause no scan of any posting.
+    """
+    postings, before = change.read("postings"), change.count("indexed_ids")
+    found = change.delete("indexed_ids", doc_ids, also=["postings"])
+    dropped = before - change.count("indexed_ids")
+    change.notes["index_size"] = change.notes.get("index_size", 0) - dropped
+    return None if found is None else holding_keys(postings, found)
+
+
+def add_postings(change: Change, postings: DataFrame, dropped: DataFrame | None) -> None:
+    """Append ``postings``, number their new words, and move ``df`` by them less the ``dropped``."""
+    changes = _add_words(change, _append_sorted(change, postings))
+    if dropped is not None:
+        changes = tfidf.net_changes(changes.union(dropped.selectExpr("word", "-1L")))
+    if change.is_empty("word_stats"):
+        change.replace("word_stats", changes)
         return
-    counts = _add_words(change, _add_postings(change, tfidf.term_frequencies(batch)))
-    if reindexed:
-        totals = tfidf.document_frequencies(change.read("postings"))
-    else:
-        old_and_new = change.read("word_stats").union(counts)
-        totals = old_and_new.groupBy("word").agg(F.sum("df").alias("df"))
-    change.replace("word_stats", totals)
+    change.append("df_changes", changes)
+    if change.count("df_changes") > FOLD_ABOVE_SHARE * change.count("word_stats"):
+        change.replace("word_stats", _word_stats(change))
+        change.clear("df_changes")
+
+
+def _word_stats(corpus: Snapshot) -> DataFrame:
+    if corpus.is_empty("df_changes"):
+        return corpus.read("word_stats")
+    return tfidf.with_changes(corpus.read("word_stats"), corpus.read("df_changes"))
 
 
-def _add_postings(change: Change, postings: DataFrame) -> DataFrame:
+def _append_sorted(change: Change, postings: DataFrame) -> DataFrame:
     """Sorting inside each file needs no shuffle and lets a search for a few words skip the rest."""
     return change.append("postings", postings.sortWithinPartitions("word", "doc_id"))
 
 
 def _add_words(change: Change, postings: DataFrame) -> DataFrame:
     """Number the unseen words of ``postings``, and return ``(word, df)`` for all its words."""
-    summaries = scratch.save(tfidf.word_summaries(postings), "words")
-    change.append("words", tfidf.new_words(change.read("words"), summaries))
+    summaries, (size,) = scratch.save_measured(tfidf.word_summaries(postings), "words", "count(*)")
+    first_id = change.count("words") + 1
+    change.append("words", tfidf.new_words(change.read("words"), summaries, first_id, size))
     return summaries.select("word", "df")
 
 
-def _take_in_all(change: Change) -> None:
+def _take_in_texts(change: Change) -> None:
     change.move(MIXED_TEXTS, INDEXED_TEXTS)
     change.move(WAITING_TEXTS, INDEXED_TEXTS)
-    _mark_indexed(change)
 
 
 def _mark_indexed(change: Change) -> None:

@@ -1,4 +1,7 @@
-"""Bring the documents of a corpus up to date with a second crawl, without a rebuild."""
+"""Replace and delete documents of a corpus, with their links and postings, without a rebuild.
+
+No text, posting or link of any other document is rewritten, and no other text is opened.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +10,11 @@ from rookmill.operators import pages
 from rookmill.operators.documents import resolve_links
 from rookmill.operators.links import known_links
 from rookmill.operators.ordering import top_k
+from rookmill.plans.index_patches import Patch, make_patch
 from rookmill.plans.indexing import extend_index
 from rookmill.sources import scratch
-from rookmill.sources.corpus import INDEXED_TEXTS, delete_documents, put_documents
-from rookmill.sources.store import Change, Store
+from rookmill.sources.corpus import INDEXED_TEXTS, add_documents, delete_documents
+from rookmill.sources.store import Change, Snapshot, Store
 
 # "Not Found" and "Gone". Other failures say nothing about whether a page still exists.
 GONE_STATUSES = (404, 410)
@@ -26,14 +30,32 @@ def apply_recrawl(corpus: Store, fetches: DataFrame) -> DataFrame:
     decided = scratch.save(_deciding_pages(corpus.read("documents"), fetches), "recrawl")
     removed, replaced = decided.where("is_gone"), decided.where("NOT is_gone")
     with scratch.discarding(), corpus.change() as change:
-        delete_documents(change, removed)
-        put_documents(change, replaced.withColumn("indexed", F.lit(True)), INDEXED_TEXTS)
-        _replace_links(change, decided)
-        # A removed page has no content, so nothing takes the place of its postings.
-        extend_index(change, decided)
+        delete_documents(change, decided)
+        texts = add_documents(change, replaced.withColumn("indexed", F.lit(True)), INDEXED_TEXTS)
+        _drop_links(change, decided, removed)
+        change.append("links", resolve_links(replaced, change.read("documents")).distinct())
+        extend_index(change, texts, removed)
     return decided.selectExpr("id", "if(is_gone, 'removed', 'replaced') AS state")
 
 
+def recrawl_patch(corpus: Snapshot, fetches: DataFrame) -> Patch:
+    """What ``apply_recrawl`` would change in the index, for copies of that index to catch up."""
+    decided = scratch.save(_deciding_pages(corpus.read("documents"), fetches), "recrawl")
+    return make_patch(corpus, decided.where("NOT is_gone"), decided.where("is_gone"))
+
+
+@scratch.discarding()
+def remove_documents(corpus: Store, ids: DataFrame) -> int:
+    """Delete the documents with an ``id`` in ``ids``, their links and postings; count them."""
+    with corpus.change() as change:
+        if (removed := delete_documents(change, ids)) is None:
+            return 0
+        _drop_links(change, removed, removed)
+        if not change.is_empty("indexed_ids"):
+            extend_index(change, corpus.empty(INDEXED_TEXTS), removed)
+    return removed.count()
+
+
 def _deciding_pages(documents: DataFrame, fetches: DataFrame) -> DataFrame:
     counts = "is_gone OR reject_reason IS NULL"
     is_gone = F.col("http_status").isin(*GONE_STATUSES)
@@ -42,10 +64,10 @@ def _deciding_pages(documents: DataFrame, fetches: DataFrame) -> DataFrame:
     return pages.parse(latest.join(documents.select("url", "id", "pagerank"), "url")).where(counts)
 
 
-def _replace_links(change: Change, decided: DataFrame) -> None:
-    remaining = change.read("documents")
+def _drop_links(change: Change, sources: DataFrame, targets: DataFrame) -> None:
+    """Links that came from outside are checked, and so rewritten, the first time."""
     if change.is_attached("links"):
-        change.replace("links", known_links(remaining, change.read("links")).distinct())
-    change.delete("links", decided.selectExpr("id AS source_id"))
-    change.delete("links", decided.where("is_gone").selectExpr("id AS target_id"))
-    change.append("links", resolve_links(decided.where("NOT is_gone"), remaining).distinct())
+        known = known_links(change.read("documents"), change.read("links"))
+        change.replace("links", known.distinct())
+    change.delete("links", sources.selectExpr("id AS source_id"))
+    change.delete("links", targets.selectExpr("id AS target_id"))

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from rookmill.operators import documents, tfidf
@@ -76,6 +79,33 @@ def test_a_recrawl_changes_texts_links_and_index_together(spark, corpus):
     assert_rows(postings.select("doc_id", "word", "df", "weight"), rebuilt.postings())
 
 
+def test_replacing_and_removing_open_no_kept_text_and_replace_no_folder(spark, corpus):
+    with corpus.change() as change:
+        add_documents(change, documents_of(spark, {8: "gone word", 9: "kept word", 10: "old word"}))
+        change.append("links", table(spark, "doc_links", [(2, 7), (9, 8), (10, 9), (9, 2)]))
+    indexing.build_index(corpus)
+    before = corpus.snapshot()
+    files = [Path(urlsplit(file).path) for file in all_texts(before).inputFiles()]
+    originals = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"spoiled on purpose, so that reading fails")
+    rows = [fetch(1, "2", "9", text="new"), fetch(2, "8", status=404)]
+    for expected_removed in (2, 0):
+        recrawl.apply_recrawl(corpus, table(spark, "page_fetches", rows))
+        unwanted = documents_of(spark, dict.fromkeys([7, 10, 99]))
+        assert recrawl.remove_documents(corpus, unwanted) == expected_removed
+
+    texts, after = {2: "new", 9: "kept word"}, corpus.snapshot()
+    postings = indexing.read_index(after).weighted().select("doc_id", "word", "df", "weight")
+    assert_rows(postings, plain.Index([{"id": n, "content": texts[n]} for n in texts]).postings())
+    assert rows_of(after.read("links")) == [(2, 9), (9, 2)]
+    for name in ("documents", "indexed_texts", "postings", "links"):
+        assert set(before.tables[name]) < set(after.tables[name])
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert_rows(all_texts(after), texts.items())
+
+
 def test_ingesting_is_atomic_and_repeatable(spark, corpus):
     rows = [
         fetch(9, "z", text="later"),

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -98,6 +99,51 @@ def test_a_changed_document_replaces_its_postings(spark, corpus):
     assert_rows(stored_postings(corpus), plain_index(TEXTS | {1: "deep water"}).postings())
 
 
+@pytest.mark.parametrize("small_bytes", [2**20, 0], ids=["few changes", "many changes"])
+def test_replacing_a_document_appends_only_its_own_rows(spark, tmp_path, monkeypatch, small_bytes):
+    words = ["".join(letters) for letters in product("qxz", repeat=4)]
+    texts = {key: f"{word} common" for key, word in enumerate(words)}
+    corpus = open_corpus(spark, str(tmp_path))
+    with corpus.change() as change:
+        add_documents(change, documents_of(spark, texts))
+    indexing.build_index(corpus)
+    before = corpus.snapshot().tables
+    monkeypatch.setattr(partitioning, "SMALL_BELOW_BYTES", small_bytes)
+    with corpus.change() as change:
+        put_documents(change, documents_of(spark, {0: f"common fresh {words[1]}"}))
+    indexing.update_index(corpus)
+
+    after = corpus.snapshot().tables
+    old_postings, new_postings = after["postings"]
+    assert [old_postings] == before["postings"] and after["word_stats"] == before["word_stats"]
+    assert spark.read.parquet(f"{corpus.path}/{new_postings}").count() == 3
+    assert rows_of(corpus.read("df_changes")) == [("fresh", 1), (words[0], -1), (words[1], 1)]
+    rebuilt = plain_index(texts | {0: f"common fresh {words[1]}"})
+    assert_rows(stored_postings(corpus), rebuilt.postings())
+    assert dict(indexing.read_index(corpus.snapshot()).word_stats.collect()) == rebuilt.df
+
+
+def test_new_documents_open_no_old_posting(spark, corpus):
+    indexing.build_index(corpus, include_pending=False)
+    for file in corpus.read("postings").inputFiles():
+        Path(urlsplit(file).path).write_bytes(b"spoiled on purpose, so that reading fails")
+    with corpus.change() as change:
+        add_documents(change, documents_of(spark, {0: "deep data"}))
+    indexing.update_index(corpus)
+    index = indexing.read_index(corpus.snapshot())
+    assert dict(index.word_stats.collect()) == plain_index(TEXTS | {0: "deep data"}).df
+
+
+def test_an_index_without_a_list_of_its_documents_gets_one_on_opening(spark, corpus):
+    indexing.build_index(corpus, include_pending=False)
+    with corpus.change() as change:
+        change.clear("indexed_ids")
+        del change.notes["index_size"]
+    reopened = open_corpus(spark, corpus.path).snapshot()
+    assert rows_of(reopened.read("indexed_ids")) == [(1,), (2,)]
+    assert indexing.read_index(reopened).size == 2
+
+
 def test_batch_statistics_fix_the_weights_of_each_run(corpus):
     indexing.build_index(corpus, statistics="batch", include_pending=False)
     indexing.update_index(corpus)
