@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rookmill.functions.text import tokenize
 from rookmill.operators import related, tfidf
 from rookmill.operators.partitioning import spread
-from rookmill.plans import indexing
+from rookmill.plans import index_patches, indexing, recrawl
+from rookmill.sources import scratch
 from rookmill.sources.corpus import scratch_corpus
 from rookmill.sources.tables import read_table
 
@@ -65,6 +66,19 @@ def index_reweight(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.select("doc_id", "word", "df", "weight")
 
 
+def index_patch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that a recrawl changes, after they were applied to a copy of the index."""
+    corpus, patch_folder = scratch_corpus(spark, data_dir), scratch.new_folder(spark, "patch")
+    indexing.build_index(corpus)
+    copy = index_patches.copy_index(corpus.snapshot(), scratch.new_folder(spark, "index"))
+    with scratch.discarding():
+        made = recrawl.recrawl_patch(corpus.snapshot(), read_table(spark, data_dir, "page_fetches"))
+        index_patches.write_patch(made, patch_folder)
+    patch = index_patches.read_patch(spark, patch_folder)
+    index_patches.apply_patch(copy, patch)
+    return index_patches.describe_patch(patch, indexing.read_index(copy.snapshot()))
+
+
 def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most telling words of each document."""
     return tfidf.keywords(tfidf.index_documents(read_table(spark, data_dir, "corpus_docs")))

@@ -128,3 +128,13 @@ def merged_corpus(fetches: list[dict], documents: list[dict]) -> tuple[list[dict
     ids |= {document["url"]: document["id"] for document in added}
     links = {(ids[url], ids[link]) for url in pages for link in pages[url][1].links if link in ids}
     return added, links
+
+
+def recrawled(fetches: list[dict], documents: list[dict]) -> dict[int, Page | None]:
+    """The new page of each document that a recrawl replaces, and None for each that it removes."""
+    ids, pages, decided = {d["url"]: d["id"] for d in documents}, good_fetches(fetches), {}
+    for fetch in sorted(fetches, key=lambda fetch: fetch["fetch_id"]):
+        key, is_gone = ids.get(canonical(fetch["url"])), fetch["http_status"] in (404, 410)
+        if key is not None and (is_gone or fetch["fetch_id"] in pages):
+            decided[key] = None if is_gone else pages[fetch["fetch_id"]][1]
+    return decided

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -182,6 +183,45 @@ class TestMerge:
         assert_rows(run(corpus.corpus_refresh), expected)
 
 
+class TestRecrawl:
+    @pytest.fixture
+    def decided(self, fetches, documents):
+        return plain_web.recrawled(fetches, documents)
+
+    @pytest.fixture
+    def remaining(self, documents, decided):
+        kept = {d["id"]: d for d in documents if d["id"] not in decided}
+        return kept | {key: {"id": key, **page._asdict()} for key, page in decided.items() if page}
+
+    def test_corpus(self, run, links, decided, remaining):
+        ids = {document["url"]: key for key, document in remaining.items()}
+        pairs = {(a, b) for a, b in links if a in remaining and b in remaining and a not in decided}
+        for key in decided.keys() & remaining.keys():
+            pairs |= {(key, ids[url]) for url in decided[key].links if url in ids}
+        expected = [(key, "removed", *[None] * 5) for key in decided.keys() - remaining.keys()]
+        for key, vector in plain_text.Index(list(remaining.values())).vectors.items():
+            state, title = "replaced" if key in decided else "kept", remaining[key]["title"]
+            degrees = [sum(pair[end] == key for pair in pairs) for end in (0, 1)]
+            expected.append((key, state, title, len(vector), sum(vector.values(), 0.0), *degrees))
+        assert_rows(run(corpus.corpus_recrawl_job), expected)
+
+    def test_patch(self, run, documents, remaining):
+        def shares(rows):
+            tokens = {row["id"]: plain_text.tokens(row["content"]) for row in rows}
+            counts = Counter((key, word) for key, words in tokens.items() for word in words)
+            return {pair: Fraction(n, len(tokens[pair[0]])) for pair, n in counts.items()}
+
+        old, new = shares(documents), shares(remaining.values())
+        old_df, df = (Counter(word for _, word in postings) for postings in (old, new))
+        expected = []
+        for pair in {pair for pair, _ in old.items() ^ new.items()}:
+            change = "insert" if pair not in old else "update" if pair in new else "delete"
+            values = [float(tf[pair]) if pair in tf else None for tf in (old, new)]
+            expected.append((*pair, change, *values, df[pair[1]] - old_df[pair[1]], df[pair[1]]))
+        assert expected
+        assert_rows(run(index.index_patch_job), expected)
+
+
 @pytest.fixture(scope="module")
 def plain(documents, links):
     return Graph([document["id"] for document in documents], links)
