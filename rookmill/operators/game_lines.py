@@ -5,16 +5,13 @@ reading, which is that of the typed CSV reader, keeps every line that isn't blan
 values into nulls.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.functions.csv_fields import exact_integer, split_fields, unquote
 from rookmill.functions.games import LOOSE_FORFEIT_MARKER, UPSET_GAP
 from rookmill.operators.upsets import METRICS, metric_tests
-
-EXPORT_SUFFIX = ".csv"
+from rookmill.sources.game_exports import EXPORT_SUFFIX
 
 # Positions, from 0, of the fields that the analysis needs.
 FIELD_POSITIONS = {"result": 3, "white_elo": 6, "black_elo": 7, "termination": 13}
@@ -52,13 +49,14 @@ def audit_files(file_lines: DataFrame) -> DataFrame:
         "bad_rating_lines": reason.eqNullSafe(BAD_RATING),
         "valid_lines": reason.isNull(),
     }
-    return _count_after_header(check_lines(file_lines), tests)
+    counts = [F.count_if(test & ~F.col("is_header")).alias(name) for name, test in tests.items()]
+    return check_lines(file_lines).groupBy("file_path").agg(*counts)
 
 
 def count_valid_games(file_lines: DataFrame, gap: int = UPSET_GAP) -> DataFrame:
     """One row of ``METRICS`` over the valid lines of the files read by ``read_export_lines``."""
-    per_file = _count_after_header(check_lines(file_lines), valid_game_tests(gap))
-    return per_file.agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in METRICS])
+    counts = [F.count_if(test).alias(name) for name, test in valid_game_tests(gap).items()]
+    return check_lines(file_lines.where("NOT is_header")).agg(*counts)
 
 
 def compare_readings(lines: DataFrame) -> DataFrame:
@@ -107,17 +105,3 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _strict_rating(name: str) -> Column:
     return exact_integer(F.trim(name), "bigint")
-
-
-def _count_after_header(file_lines: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
-    """Count the lines of each file that pass each test, the first line excepted.
-
-    A file is read in many splits and its lines carry no numbers. Rather than shuffle them to find
-    the header, all lines are counted and what the first one contributed is taken off again.
-    """
-    marks = file_lines.select(
-        "file_path", "head_order", *[test.cast("int").alias(name) for name, test in tests.items()]
-    )
-    return marks.groupBy("file_path").agg(
-        *[F.expr(f"sum({name}) - min_by({name}, head_order) AS {name}") for name in tests]
-    )

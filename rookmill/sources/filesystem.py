@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,17 +29,9 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3a:", "s3:", files.makeQualified(location).toUri().toASCIIString())
 
 
-def hidden_entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None]]:
-    """What Spark's readers skip under ``path``: files with their size, and folders with none."""
-    files, location = locate(spark, path)
-    folders = [location]
-    while folders:
-        for entry in files.listStatus(folders.pop()):
-            found, is_folder = entry.getPath(), entry.isDirectory()
-            if is_folder:
-                folders.append(found)
-            if found.getName().startswith((".", "_")):
-                yield found.toString(), None if is_folder else entry.getLen()
+def literal(path: str) -> str:
+    """A pattern that matches just ``path``, whatever brackets and stars are in it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,23 +1,25 @@
-"""Read game exports: CSV files with a header, given singly or anywhere under a folder."""
+"""Read game exports: CSV files with a header, given singly or anywhere under a folder.
 
-import io
-import re
-from collections.abc import Iterable, Iterator
+Spark's own text reader reads every file, whatever its name, and built-in expressions do the rest.
+"""
+
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from rookmill.functions.csv_fields import exact_integer, split_fields, unquote
-from rookmill.sources import filesystem
+from rookmill.operators.partitioning import estimated_bytes
+from rookmill.session import side_session
+from rookmill.sources import filesystem, listing
 from rookmill.sources.schemas import GAMES
 from rookmill.sources.tables import small_table
 
-LINES = "path string, head_order bigint, line_text string"
-HIDDEN_SPLIT_BYTES = 32 * 2**20
+EXPORT_SUFFIX = ".csv"
+LINES = "file_path string, is_header boolean, line_text string"
+# The low bits of a monotonically increasing id count the rows of its partition.
+ROW_BITS = 33
 
 
 def read_games_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -26,8 +28,7 @@ def read_games_csv(spark: SparkSession, location: str) -> DataFrame:
     The first line of each file is its header, even if it is blank. Of the others, only those that
     are empty or all spaces are skipped.
     """
-    lines = read_export_lines(spark, location).withColumn("is_header", _is_header())
-    rows = lines.where("NOT is_header AND trim(line_text) != ''")
+    rows = read_export_lines(spark, location).where("NOT is_header AND trim(line_text) != ''")
     columns = []
     for place, field in enumerate(StructType.fromDDL(GAMES)):
         text = F.nullif(unquote(F.get("fields", place)), F.lit(""))
@@ -37,68 +38,54 @@ def read_games_csv(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Load exports as UTF-8 lines, headers included, also where a name begins with ``.`` or ``_``.
+    """Every UTF-8 line of every export once, also where a name begins with ``.`` or ``_``.
 
-    ``file_path`` is relative to ``location``. ``head_order`` rises through the first split of a
-    file and is null in the others, so the header is the line with the smallest one.
+    ``file_path`` is relative to ``location``, and ``is_header`` marks the first line of a file.
     """
     root = filesystem.absolute(spark, location).rstrip("/")
-    hidden = dict(filesystem.hidden_entries(spark, root))
-    # Spark reads a hidden folder if it is named, but never a hidden file.
-    lines = _scan(spark, [root, *(path for path, size in hidden.items() if size is None)])
-    if sizes := {path: size for path, size in hidden.items() if size and path.endswith(".csv")}:
-        lines = lines.union(_read_in_tasks(spark, sizes))
-    below_root = F.nullif(F.substr("path", F.lit(len(root) + 2)), F.lit(""))
-    file_path = F.coalesce(below_root, F.substring_index("path", "/", -1))
-    return lines.select(file_path.alias("file_path"), "head_order", "line_text")
-
-
-def _scan(spark: SparkSession, roots: list[str]) -> DataFrame:
-    literal_roots = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) for root in roots]
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return reader.text(literal_roots).selectExpr(
-        # Spark reports file paths percent-encoded, with a plus sign standing for itself.
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS head_order",
-        "value AS line_text",
-    )
-
-
-def _read_in_tasks(spark: SparkSession, sizes: dict[str, int]) -> DataFrame:
-    """As in Spark's own reader, a split skips its first line and finishes its last."""
-    width = HIDDEN_SPLIT_BYTES
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (row for batch in batches for row in batch.to_pylist()):
-            storage, path = FileSystem.from_uri(split["address"])
-            with storage.open_input_file(path) as file:
-                file.seek(split["start"])
-                data = file.read(width) + io.BufferedReader(file).readline()
-            lines = (data.partition(b"\n")[2] if split["start"] else data).splitlines()
-            order = [None] * len(lines) if split["start"] else range(len(lines))
-            texts = pa.array([line.decode(errors="replace") for line in lines], pa.string())
-            columns = [pa.repeat(split["path"], len(lines)), pa.array(order, pa.int64()), texts]
-            yield pa.record_batch(columns, ["path", "head_order", "line_text"])
-
-    splits = [
-        (path, filesystem.arrow_uri(spark, path), start)
-        for path, size in sizes.items()
-        for start in range(0, size, width)
-    ]
-    table = small_table(spark, splits, "path string, address string, start bigint")
-    return table.repartition(len(splits)).mapInArrow(read, LINES)
-
-
-def _is_header() -> Column:
-    """A task gets the lines of a split in a row, so a header is where a first split begins."""
-
-    @F.arrow_udf("boolean")
-    def begins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = None
-        for paths in batches:
-            before = pa.concat_arrays([pa.array([last], paths.type), paths[:-1]])
-            last = paths[-1].as_py()
-            yield pc.and_(paths.is_valid(), pc.not_equal(paths, before).fill_null(True))
-
-    # The marker keeps Spark from filtering lines out before the call.
-    return begins.asNondeterministic()(F.expr("if(head_order IS NULL, NULL, file_path)"))
+    files, place = filesystem.locate(spark, root)
+    if files.getFileStatus(place).isDirectory():
+        skipped = listing.skipped_entries(spark, root, EXPORT_SUFFIX)
+        # Spark reads a hidden folder if it is named, but never a hidden file.
+        named = [root, *(f"{root}/{entry.path}" for entry in skipped if entry.is_folder)]
+        hidden = [entry.path for entry in skipped if not entry.is_folder]
+    else:
+        root, _, name = root.rpartition("/")
+        hidden = [name] if listing.is_skipped(name, False) else []
+        named = [] if hidden else [f"{root}/{name}"]
+
+    session = side_session(spark, {})
+    scans = [_scan_named(session, root, named)] if named else []
+    scans += [_scan_hidden(session, root, hidden)] if hidden else []
+    _give_each_split_a_task(session, sum(estimated_bytes(text) for text, _ in scans))
+    is_first_row = f"monotonically_increasing_id() % {2**ROW_BITS} = 0"
+    is_header = F.expr(f"{is_first_row} AND _metadata.file_block_start = 0")
+    lines = [text.select(file_path, is_header, "value") for text, file_path in scans]
+    return reduce(DataFrame.union, lines, small_table(spark, [], LINES))
+
+
+def _scan_named(session: SparkSession, root: str, paths: list[str]) -> tuple[DataFrame, Column]:
+    reader = session.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{EXPORT_SUFFIX}")
+    # Spark reports file paths percent-encoded, with a plus sign standing for itself.
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return reader.text([*map(filesystem.literal, paths)]), F.substr(path, F.lit(len(root) + 2))
+
+
+def _scan_hidden(session: SparkSession, root: str, paths: list[str]) -> tuple[DataFrame, Column]:
+    aliases, options = listing.visible_names(session, [f"{root}/{path}" for path in paths])
+    names = F.split(F.lit("\0".join(paths)), "\0")
+    return session.read.options(**options).text(aliases), names[F.expr("int(_metadata.file_name)")]
+
+
+def _give_each_split_a_task(session: SparkSession, total_bytes: int) -> None:
+    """So that a header is the first row of its partition.
+
+    A scan is split by the settings of the session that made it. Where opening a file costs as much
+    as a whole split, Spark packs no two splits together.
+    """
+    settings = session._jsparkSession.sessionState().conf()
+    per_core = total_bytes // session.sparkContext.defaultParallelism + 1
+    split = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", split)
+    session.conf.unset("spark.sql.files.maxPartitionNum")

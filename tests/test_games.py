@@ -12,10 +12,10 @@ from rookmill.functions.csv_fields import split_fields, unquote
 from rookmill.functions.games import game_date, game_hour
 from rookmill.operators import game_estimates, game_lines, upsets
 from rookmill.plans import upset_analysis
-from rookmill.sources import game_exports
+from rookmill.sources import filesystem
 from rookmill.sources.game_exports import read_export_lines, read_games_csv
 from rookmill.sources.tables import small_table
-from tests.support import assert_rows, rows_of, settings, table
+from tests.support import assert_rows, plan_of, rows_of, settings, table
 
 OUTCOME = "result string, white_elo bigint, black_elo bigint, termination string"
 HEADER = "event,white,black,result,utcdate,utctime,white_elo,black_elo,a,b,eco,o,tc,termination,an"
@@ -159,15 +159,40 @@ def test_only_the_first_line_and_blank_lines_are_no_games(spark, tmp_path):
     assert_rows(compared.groupBy("metric").sum("lenient_n"), totals)
 
 
-def test_names_that_begin_with_a_dot_or_an_underscore_are_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(game_exports, "HIDDEN_SPLIT_BYTES", 100)
-    names = ["a.csv", "_b.csv", "_2025[1]/c.csv", ".d/e.csv", ".d/_f/.g h.csv"]
-    for name in [*names, "_notes.txt"]:
-        export(tmp_path / name, [line()] * 5, header=line())
-    audit = game_lines.audit_files(read_export_lines(spark, str(tmp_path)))
-    assert_rows(audit, [(name, 5, 0, 0, 5) for name in names])
-    assert read_games_csv(spark, str(tmp_path)).count() == 25
-    assert read_games_csv(spark, str(tmp_path / "_b.csv")).count() == 5
+NAMES = [
+    *("a.csv", "_b.csv", "_2025[1]/c.csv", ".d/e.csv", ".d/_f/.g h%20é.csv", "_day=1.csv"),
+    *("_day=1/a.csv", "_day=1/_b.csv", ".x=1.csv", "_metadata.csv", "_metadata_old/a.csv"),
+    *("_common_metadata/_a.csv", "half._COPYING_/a.csv", "folder.csv/_a${b}.csv"),
+]
+
+
+@pytest.mark.parametrize("listed_by", ["driver", "tasks", "patterns"])
+def test_every_file_is_read_once_whatever_its_name(spark, tmp_path, monkeypatch, listed_by):
+    folder = tmp_path / "_in [1]"
+    for name in [*NAMES, "_notes.txt"]:
+        export(folder / name, [line()] * 5, header=line())
+    (folder / "_empty.csv").touch()
+    if listed_by == "patterns":
+        monkeypatch.setattr(filesystem, "arrow_uri", lambda *_: "unknown://to/pyarrow")
+    few_folders = "0" if listed_by == "tasks" else "32"
+    sizes = {"sources.parallelPartitionDiscovery.threshold": few_folders}
+    sizes |= {"files.maxPartitionBytes": "200", "files.openCostInBytes": "0"}
+    with settings(spark, {f"spark.sql.{name}": value for name, value in sizes.items()}):
+        audit = game_lines.audit_files(read_export_lines(spark, str(folder)))
+    assert_rows(audit, [(name, 5, 0, 0, 5) for name in NAMES])
+
+
+def test_all_entry_points_count_each_game_once_without_python(spark, tmp_path):
+    for name in NAMES:
+        export(tmp_path / "in" / name, [line()], header=line())
+    folder = str(tmp_path / "in")
+    games = read_games_csv(spark, folder)
+    assert games.count() == len(NAMES) and games.sparkSession is spark
+    assert not any(step in plan_of(games) for step in ("Python", "Arrow", "Exchange"))
+    assert {n for _, n in upset_analysis.count_upsets(spark, folder).collect()} == {len(NAMES)}
+    report = upset_analysis.report_upsets(spark, folder, str(tmp_path / "out")).first()
+    assert report.total_games == len(NAMES)
+    assert [read_games_csv(spark, f"{folder}/{n}").count() for n in NAMES[:6]] == [1] * 6
 
 
 def test_only_real_dates_and_times_count_whatever_the_session_zone(spark):
