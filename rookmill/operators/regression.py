@@ -7,9 +7,10 @@ A row is usable if its features and its label are finite; other rows are left ou
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate, combinations_with_replacement
+from functools import partial
+from itertools import accumulate, combinations_with_replacement, groupby
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookmill.functions.numeric import all_finite
+from rookmill.operators import moments
 from rookmill.operators.ordering import save_ranges
+from rookmill.session import compiling_up_to
 from rookmill.sources.tables import small_table
 
 INTERCEPT = "intercept"
@@ -25,8 +28,10 @@ MODEL_SCHEMA = "idx int, term string, n_rows bigint, coef double"
 
 # A direction whose eigenvalue is below this share of the largest counts as collinear.
 RANK_TOLERANCE = 1e-12
-# Spark compiles only so many aggregates into one loop. More are left to NumPy inside the tasks.
+# Beyond so many sums, matrix products repay the handing of the rows to NumPy.
 MAX_COMPILED_SUMS = 80
+# What Spark keeps for a covariance, or for a mean and its range, while it aggregates.
+FIELDS_PER_SUM = 4
 TASKS_PER_MERGE = 1_000
 
 
@@ -86,43 +91,40 @@ class Design:
 
     def total(self, rows: DataFrame) -> np.ndarray:
         """The sums of all usable rows."""
-        return reduce(self.merge, (row.sums for row in self.sums(rows).collect()), self.no_rows)
+        with self.sums(rows) as parts:
+            return self.merge(*(row.sums for row in parts.collect()))
 
-    def sums(self, rows: DataFrame, *by: str) -> DataFrame:
-        """Array column ``sums``, in at most one row for all usable rows or for each group."""
+    @contextmanager
+    def sums(self, rows: DataFrame, *by: str) -> Iterator[DataFrame]:
+        """Array column ``sums`` of the usable rows, in one row or a few for each group.
+
+        Compute the table inside the block. Few columns are summed in one compiled loop, and many by
+        matrix products on Arrow batches. Either way it is one scan, in any order of the rows.
+        """
         columns = [*self.features, self.label]
         names = [f"_v{place}" for place in range(len(columns))]
         doubles = (f"double(`{column}`) AS {name}" for column, name in zip(columns, names))
         values = rows.where(all_finite(*columns)).selectExpr(*by, *doubles)
         if len(self.no_rows) > MAX_COMPILED_SUMS:
-            bundle = F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")
-            of_tasks = self._sums_of_tasks(values, by).withColumn("_bundle", bundle)
-            return self.add(self.add(of_tasks, *by, "_bundle"), *by)
+            yield self._vectorised_sums(values, by)
+            return
         # Kept within its range, the mean of a constant is exact and merging adds no variance.
         means = [f"least(greatest(avg({name}), min({name})), max({name}))" for name in names]
         pairs = combinations_with_replacement(names, 2)
         entries = ["count(*)", *means, *(f"covar_pop({a}, {b}) * count(*)" for a, b in pairs)]
         totals = ", ".join(f"coalesce({entry}, 0D)" for entry in entries)
-        return values.groupBy(*by).agg(F.expr(f"array({totals}) AS sums"))
+        with compiling_up_to(rows.sparkSession, len(by) + FIELDS_PER_SUM * len(entries)):
+            yield values.groupBy(*by).agg(F.expr(f"array({totals}) AS sums"))
 
     def add(self, parts: DataFrame, *by: str) -> DataFrame:
-        """Merge rows of ``sums``, all together or for each group."""
-
-        def merge_group(group: pd.DataFrame) -> pd.DataFrame:
-            return group.head(1).assign(sums=[reduce(self.merge, group["sums"])])
+        """Merge the ``sums`` of each group into one row, or a few where groups are very many."""
+        return self._reduced(parts.select(*by, "sums").repartition(*by), by)
 
-        parts = parts.select(*by, "sums")
-        return parts.groupBy(*by).applyInPandas(merge_group, parts.schema)
-
-    def merge(self, first: Sequence[float], second: Sequence[float]) -> np.ndarray:
-        """The sums of two parts together (Chan, Golub and LeVeque, 1979)."""
-        if not (first[0] and second[0]):
-            return np.add(first, second)
-        count, means, products = self.unfold(first)
-        more, other_means, other_products = self.unfold(second)
-        shift, share = other_means - means, more / (count + more)
-        products += other_products + count * share * np.outer(shift, shift)
-        return _fold(count + more, means + share * shift, products)
+    def merge(self, *parts: Sequence[float]) -> np.ndarray:
+        """The sums of some parts together."""
+        if not (filled := [sums for sums in parts if sums[0]]):
+            return self.no_rows
+        return moments.merged(np.array(filled), np.zeros(1, int), len(self.features) + 1)[0]
 
     def unfold(self, sums: Sequence[float]) -> tuple[float, np.ndarray, np.ndarray]:
         """The count, the means and the symmetric matrix of centred products."""
@@ -149,26 +151,17 @@ class Design:
         bias = model.coefs[0] + error @ means
         return float(max(error @ products @ error, 0) / count + bias**2) / 2
 
-    def _sums_of_tasks(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
-        """``sums`` for each task and group, over the columns that follow those in ``by``."""
-
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            totals = {}
-            for batch in batches:
-                for key, group in batch.groupby(list(by), dropna=False) if by else [((), batch)]:
-                    matrix = group.drop(columns=list(by)).to_numpy()
-                    means = matrix.mean(axis=0).clip(matrix.min(axis=0), matrix.max(axis=0))
-                    centred = matrix - means
-                    part = _fold(len(matrix), means, centred.T @ centred)
-                    totals[key] = self.merge(totals.get(key, self.no_rows), part)
-            if rows := [(*key, sums) for key, sums in totals.items()]:
-                yield pd.DataFrame(rows, columns=[*by, "sums"])
+    def _vectorised_sums(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
+        of_tasks = self._reduced(values, by)
+        if by:
+            return self.add(of_tasks, *by)
+        bundle = F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")
+        return self.add(of_tasks.withColumn("_bundle", bundle), "_bundle").drop("_bundle")
 
-        return values.mapInPandas(multiply, values.selectExpr(*by, "array(_v0) AS sums").schema)
-
-
-def _fold(count: float, means: np.ndarray, products: np.ndarray) -> np.ndarray:
-    return np.concatenate([[count], means, products[np.triu_indices(len(means))]])
+    def _reduced(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        schema = rows.selectExpr(*by, "CAST(NULL AS array<double>) AS sums").schema
+        reduce = partial(moments.reduce_batches, by=by, width=len(self.features) + 1)
+        return rows.mapInArrow(reduce, schema)
 
 
 def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -217,14 +210,14 @@ def cost_by_group(model: LinearModel, rows: DataFrame, label: str, group: str) -
 
 
 def cumulative_fits(design: Design, batch_sums: DataFrame, batch: str) -> DataFrame:
-    """For each batch, the model of it and all earlier ones, from ``design.sums(rows, batch)``.
+    """For each batch, the model of it and all earlier ones, from the ``sums`` of each ``batch``.
 
     A batch may have several rows of sums, one for each delivery that held some of it. Each task
     takes a range of batches and starts from the total of the ranges before it.
     """
     ranges = save_ranges(batch_sums, [batch])
     before, total = {}, design.no_rows
-    for key, sums in sorted(design.add(ranges, "_range").collect()):
+    for key, sums in _collected(design, design.add(ranges, "_range")).items():
         before[key], total = total, design.merge(total, sums)
 
     def fit_range(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
@@ -246,10 +239,11 @@ def cross_validate(
     """
     design = Design(features, label)
     folded = rows.withColumn("_fold", F.pmod(key, F.lit(folds)))
-    fold_sums = {fold: np.array(sums) for fold, sums in design.sums(folded, "_fold").collect()}
+    with design.sums(folded, "_fold") as parts:
+        fold_sums = _collected(design, parts)
     results = []
     for fold, test in sorted(fold_sums.items()) if len(fold_sums) > 1 else []:
-        train = reduce(design.merge, (sums for other, sums in fold_sums.items() if other != fold))
+        train = design.merge(*(sums for other, sums in fold_sums.items() if other != fold))
         model = design.solve(train)
         costs = design.cost(train, model), design.cost(test, model)
         results.append((fold, model.n_rows, round(test[0]), *costs))
@@ -274,12 +268,18 @@ def gradient_descent(
     scales = [*np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0), 1]
     # The mean products over (1, standardized features, label).
     centre = np.array([1, *np.zeros(len(features)), means[-1]])
-    moments = np.outer(centre, centre)
-    moments[1:, 1:] += products / count * np.outer(scales, scales)
+    squares = np.outer(centre, centre)
+    squares[1:, 1:] += products / count * np.outer(scales, scales)
 
     error = np.array([0.0] * (len(features) + 1) + [-1.0])
     trace = []
     for step in range(steps + 1):
-        trace.append((step, error[:-1].tolist(), max(float(error @ moments @ error), 0.0) / 2))
-        error[:-1] -= rate * (moments @ error)[:-1]
+        trace.append((step, error[:-1].tolist(), max(float(error @ squares @ error), 0.0) / 2))
+        error[:-1] -= rate * (squares @ error)[:-1]
     return small_table(rows.sparkSession, trace, schema)
+
+
+def _collected(design: Design, parts: DataFrame) -> dict[int, np.ndarray]:
+    """The merged sums of each of a few groups, in their order."""
+    by_group = groupby(sorted(parts.collect()), lambda row: row[0])
+    return {key: design.merge(*(row.sums for row in rows)) for key, rows in by_group}

@@ -26,7 +26,8 @@ def add_delivery(
         added = change.notes.setdefault("deliveries", [])
         if name not in added:
             design = stored_design(change, features, label)
-            change.append("batch_sums", design.sums(rows, "batch_id"))
+            with design.sums(rows, "batch_id") as sums:
+                change.append("batch_sums", sums)
             added.append(name)
 
 

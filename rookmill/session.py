@@ -1,6 +1,7 @@
 """Spark sessions with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,15 @@ def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     differing = dict({**spark.conf.getAll, **overrides}.items() - blank.conf.getAll.items())
     # Unlike conf.set, the constructor also accepts core settings such as spark.checkpoint.dir.
     return SparkSession(spark.sparkContext, blank._jsparkSession, differing)
+
+
+@contextmanager
+def compiling_up_to(spark: SparkSession, fields: int) -> Iterator[None]:
+    """Inside the block, Spark compiles stages with this many fields; by default it stops at 100."""
+    setting = "spark.sql.codegen.maxFields"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), fields))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
