@@ -63,8 +63,8 @@ def build_graph(documents: DataFrame, links: DataFrame, *attributes: str) -> Lin
     vertices = routes.groupBy("id").agg(F.expr("count_if(NOT _own) AS out_degree"))
     if attributes:
         vertices = vertices.join(documents.select("id", *attributes), "id")
-    vertices = scratch.save(vertices, "vertices")
-    sizes = vertices.selectExpr("count(*)", "sum(out_degree)", "max(out_degree)").first()
+    totals = "count(*)", "sum(out_degree)", "max(out_degree)"
+    vertices, sizes = scratch.save_measured(vertices, "vertices", *totals)
     graph = LinkGraph(vertices, routes, *(size or 0 for size in sizes))
     log.info("the link graph has %d vertices and %d edges", graph.vertex_count, graph.edge_count)
     return graph

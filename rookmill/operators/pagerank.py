@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rookmill.operators.graph import LinkGraph, Messenger, Step, messenger_for
 from rookmill.operators.joins import lookup
 from rookmill.operators.ordering import shared_places
-from rookmill.operators.vertex_programs import VertexProgram, run_program
+from rookmill.operators.vertex_programs import VertexProgram, run_measured
 from rookmill.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -208,8 +208,7 @@ def by_vertex_program(
         halt=F.abs(new_value - F.col("value")) < tolerance,
         wake=False,
     )
-    values = run_program(graph, program, max_steps)
-    (total,) = _totals(values, ["value"])
+    values, (total,) = run_measured(graph, program, max_steps, "coalesce(sum(value), 0D)")
     return values.select("id", F.try_divide("value", F.lit(total)).alias("pagerank"))
 
 

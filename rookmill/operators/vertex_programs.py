@@ -2,19 +2,23 @@
 
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.operators.graph import LinkGraph, messenger_for
 from rookmill.operators.joins import lookup
+from rookmill.operators.ordering import top_k
 from rookmill.sources import scratch
+from rookmill.sources.buckets import BucketedTable, Buckets, short_pages
 
 log = logging.getLogger(__name__)
 
-# While at most this share of a large graph's vertices has woken, the others are left where they lie.
+# While at most this share of a large graph's vertices is active, the others are left as they lie.
 FRONTIER_SHARE = 0.05
 
 
@@ -53,15 +57,25 @@ def run_program(
 
     Several steps run as one Spark job, after which the state is saved and checked for active
     vertices. Steps after the last vertex has halted change nothing. With ``wake``, once few
-    vertices of a large graph are active, only they and their receivers take part in a step.
+    vertices of a large graph are active, only they and their receivers take part in a step, and
+    only their buckets of the edges and of the resting vertices are read.
     """
-    spark = graph.vertices.sparkSession
+    return run_measured(graph, program, max_steps)[0]
+
+
+def run_measured(
+    graph: LinkGraph, program: VertexProgram, max_steps: int | None, *aggregates: str
+) -> tuple[DataFrame, list]:
+    """``run_program``, and the values of some SQL aggregates over the final state."""
+    spark, facts = graph.vertices.sparkSession, ("count_if(active)", *aggregates)
     message = F.when(F.col("active"), program.message) if program.wake else program.message
     max_frontier = FRONTIER_SHARE * graph.vertex_count if program.wake and graph.is_large else 0
     limit = math.inf if max_steps is None else max_steps
     if not graph.vertex_count:
         limit = 0
 
+    buckets = Buckets.for_rows(graph.vertex_count + graph.edge_count)
+    edges = BucketedTable(graph.edges.withColumnRenamed("source_id", "id"), buckets, "target_id")
     with messenger_for(graph) as messenger:
         first_values = {**program.start, "active": F.lit(True), "step": F.lit(1)}
         state = saved = messenger.vertices.withColumns(first_values)
@@ -70,19 +84,23 @@ def run_program(
         steps, active = 0, math.inf
         while True:
             if active <= max_frontier:
-                state = scratch.reopen(saved, spark)
-                state, steps = _follow_frontier(graph, program, state, steps, limit, max_frontier)
+                frontier = _Frontier(program, edges, buckets, scratch.reopen(saved, spark))
+                while steps < limit and 0 < frontier.active <= max_frontier:
+                    steps += 1
+                    frontier.advance(steps)
+                state, (active, *totals) = frontier.save_state(steps, facts)
             else:
                 for _ in range(min(messenger.steps_per_job, limit - steps)):
                     state = deliver(state).select(*next_state)
                     steps += 1
-                state = scratch.save(state, "vertex-state")
+                state, (active, *totals) = scratch.save_measured(state, "vertex-state", *facts)
             scratch.discard(saved)
             saved, state = state, scratch.reopen(state, messenger.vertices.sparkSession)
             log.info("the vertex program has finished step %d", steps)
-            if steps >= limit or not (active := state.where("active").count()):
+            if steps >= limit or not active:
                 break
-    return scratch.reopen(saved, spark).select("id", *program.start)
+    edges.discard()
+    return scratch.reopen(saved, spark).select("id", *program.start), totals
 
 
 def _next_state(program: VertexProgram, columns: list[str]) -> list[Column]:
@@ -94,41 +112,77 @@ def _next_state(program: VertexProgram, columns: list[str]) -> list[Column]:
     return [changes.get(name, F.col(name)).alias(name) for name in columns]
 
 
-def _follow_frontier(
-    graph: LinkGraph,
-    program: VertexProgram,
-    resting: DataFrame,
-    steps: int,
-    limit: float,
-    max_woken: float,
-) -> tuple[DataFrame, int]:
-    """Step until all halt, ``limit`` is reached or too many woke; return the state and the step.
+class _Layer(NamedTuple):
+    """The saved states of some vertices that have woken."""
+
+    rows: DataFrame
+    size: int
 
-    The vertices that have woken are kept in a small table of their own. The edges and the
-    ``resting`` state are only searched for its ids, and the two are merged and saved at the end.
+
+class _Frontier:
+    """Steps that read and write in proportion to the active vertices and their receivers.
+
+    Each step saves the vertices that ran as a layer over the resting state, and a vertex's newest
+    row counts. A step takes in the layers that aren't much larger than itself, so there are only
+    logarithmically many. The buckets to read next are noted while a table is being saved.
     """
-    edges = graph.edges.withColumnRenamed("source_id", "id")
-    next_state = _next_state(program, resting.columns)
-    woken = scratch.save(resting.where("active"), "frontier")
-    while True:
-        steps += 1
-        sent = lookup(edges, woken.where("active"), "id").withColumn("_message", program.message)
-        by_receiver = sent.where("_message IS NOT NULL").groupBy(F.col("target_id").alias("id"))
-        inboxes = by_receiver.agg(program.combine(F.col("_message")).alias("inbox"))
-        inboxes = scratch.save(inboxes, "inboxes")
-        waking = resting.join(inboxes, "id", "left_semi").join(woken, "id", "left_anti")
-        awake = woken.unionByName(waking.withColumn("step", F.lit(steps)))
-        superseded = woken
-        woken = scratch.save(awake.join(inboxes, "id", "left").select(*next_state), "frontier")
-        scratch.discard(superseded)
-        scratch.discard(inboxes)
-        size, active = woken.selectExpr("count(*)", "count_if(active)").first()
-        if steps >= limit or not active or size > max_woken:
-            break
-    unchanged = resting.join(woken, "id", "left_anti").withColumn("step", F.lit(steps + 1))
-    state = scratch.save(woken.unionByName(unchanged), "vertex-state")
-    scratch.discard(woken)
-    return state, steps
+
+    def __init__(
+        self, program: VertexProgram, edges: BucketedTable, buckets: Buckets, state: DataFrame
+    ):
+        self._program, self._edges, self._buckets, self._state = program, edges, buckets, state
+        self._resting = BucketedTable(state, buckets)
+        self._layers: list[_Layer] = []
+        self._add_layer(state.where("active"))
+
+    def advance(self, step: int) -> None:
+        senders = self._layers[-1].rows.where("active").drop("_bucket")
+        sent = lookup(self._edges.holding(self._sending), senders, "id")
+        sent = sent.withColumn("_message", self._program.message).where("_message IS NOT NULL")
+        by_receiver = sent.groupBy(F.col("target_id").alias("id"))
+        inboxes = by_receiver.agg(self._program.combine(F.col("_message")).alias("inbox"))
+        inboxes, (size, receiving) = scratch.save_measured(
+            self._buckets.mark(inboxes), "inboxes", "count(*)", "collect_set(_bucket)"
+        )
+
+        size, taken_in = size + self.active, []
+        while self._layers and self._layers[-1].size <= 2 * size:
+            size += self._layers[-1].size
+            taken_in.append(self._layers.pop().rows)
+        lying = [self._buckets.only(layer.rows, receiving) for layer in self._layers]
+        waking = _together([self._resting.holding(receiving), *lying]).join(inboxes, "id", "semi")
+        awake = _newest([waking, senders, *taken_in]).withColumn("step", F.lit(step))
+        next_state = _next_state(self._program, self._state.columns)
+        self._add_layer(awake.join(inboxes, "id", "left").select(*next_state))
+        for table in (inboxes, *taken_in):
+            scratch.discard(table)
+
+    def save_state(self, steps: int, facts: Sequence[str]) -> tuple[DataFrame, list]:
+        """Merge the layers and the resting vertices into one saved and measured table."""
+        layers = [layer.rows for layer in self._layers]
+        unchanged = self._state.join(_together(layers), "id", "left_anti")
+        state = _newest(layers).unionByName(unchanged).withColumn("step", F.lit(steps + 1))
+        measured = scratch.save_measured(state, "vertex-state", *facts)
+        self._resting.discard()
+        for table in layers:
+            scratch.discard(table)
+        return measured
+
+    def _add_layer(self, states: DataFrame) -> None:
+        in_order = self._buckets.mark(states).sortWithinPartitions("_bucket")
+        facts = "count(*)", "count_if(active)", "collect_set(if(active, _bucket, NULL))"
+        rows, (size, self.active, self._sending) = scratch.save_measured(
+            in_order, "frontier", *facts, **short_pages()
+        )
+        self._layers.append(_Layer(rows, size))
+
+
+def _together(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (table.drop("_bucket") for table in tables))
+
+
+def _newest(tables: list[DataFrame]) -> DataFrame:
+    return top_k(_together(tables), "id", [F.desc("step")], 1, "_place").drop("_place")
 
 
 def min_label(graph: LinkGraph) -> DataFrame:
