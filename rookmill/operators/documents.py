@@ -1,5 +1,6 @@
 """The document table: new rows and their links, ranks, lookups and statistics."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.ordering import number_rows
 from rookmill.operators.pages import link_pairs
+from rookmill.operators.partitioning import estimated_bytes
 
 # The rank of a document that has never been ranked.
 UNRANKED = 1.0
@@ -20,13 +22,23 @@ CRAWLED_ABOVE = 10
 def new_documents(documents: DataFrame, pages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Documents for the ``pages``, unique by URL, that the table lacks.
 
+    Only the URL and the columns in ``order`` are sorted. ``pages`` is read more than once, so save
+    it first.
+    """
+    ids = number_new(documents, pages.select(*dict.fromkeys(["url", *order])), order)
+    return pages.drop("links").join(ids.select("url", "id", "pagerank", "indexed"), "url")
+
+
+def number_new(
+    documents: DataFrame, urls: DataFrame, order: Sequence[str], at_most: float = math.inf
+) -> DataFrame:
+    """The narrow rows, ``at_most`` in number, whose URL the table lacks, as documents to be.
+
     They are unranked and unindexed, and their ids follow the largest existing one in ``order``.
-    Only those columns and the URL are sorted. ``pages`` is read more than once, so save it first.
     """
-    (last_id,) = documents.agg(F.max("id")).first()
-    unknown = absent_from(documents, pages.select(*dict.fromkeys(["url", *order])), ["url"])
-    ids = number_rows(unknown, order, "id", start=(last_id or 0) + 1).select("url", "id")
-    numbered = pages.drop("links").join(ids, "url")
+    (last_id,) = documents.agg(F.max("id")).first() if estimated_bytes(documents) else (0,)
+    unknown = absent_from(documents, urls, ["url"])
+    numbered = number_rows(unknown, order, "id", (last_id or 0) + 1, at_most)
     return numbered.withColumns({"pagerank": F.lit(UNRANKED), "indexed": F.lit(False)})
 
 
@@ -50,9 +62,10 @@ def latest_ranks(updates: DataFrame) -> DataFrame:
 
 
 def with_ranks(documents: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Give the listed documents their new rank; the others keep theirs."""
+    """Give the listed documents their new rank, and mark them as ``updated``."""
     joined = documents.join(ranks.selectExpr("id", "pagerank AS _new_rank"), "id", "left")
-    return joined.withColumn("pagerank", F.coalesce("_new_rank", "pagerank")).drop("_new_rank")
+    changes = {"pagerank": F.coalesce("_new_rank", "pagerank"), "updated": F.isnotnull("_new_rank")}
+    return joined.withColumns(changes).drop("_new_rank")
 
 
 def details(documents: DataFrame) -> DataFrame:

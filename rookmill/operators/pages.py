@@ -15,6 +15,7 @@ from rookmill.operators.ordering import top_k
 from rookmill.operators.partitioning import spread
 
 GOOD_FETCH = "http_status < 400 AND html IS NOT NULL"
+UNREADABLE = "unreadable_html"
 
 
 def decode_bodies(raw_pages: DataFrame) -> DataFrame:
@@ -46,9 +47,14 @@ def parse(screened: DataFrame, text: bool = True) -> DataFrame:
 
     A page without a title element is titled by its URL. Without ``text``, the content stays empty.
     """
+    return parse_in_place(spread(screened), text)
+
+
+def parse_in_place(screened: DataFrame, text: bool = True) -> DataFrame:
+    """``parse`` for rows that are already spread over the cores."""
     usable_html = F.when(F.isnull("reject_reason"), F.col("html"))
-    read = spread(screened).withColumn("_page", read_html(usable_html, text))
-    unreadable = F.when(F.isnull("_page.hrefs"), "unreadable_html")
+    read = screened.withColumn("_page", read_html(usable_html, text))
+    unreadable = F.when(F.isnull("_page.hrefs"), UNREADABLE)
     return read.withColumns(
         {
             "title": F.expr("if(_page.title IS NULL, url, nullif(_page.title, ''))"),

@@ -1,14 +1,14 @@
 """A breadth-first crawl that keeps its progress in a journal and can go on after a stop.
 
-The crawl works a level at a time: it hands all waiting URLs to a page source and makes the unseen
-links of the answers the next level. A page source is a function from a table with a ``url`` column
-to parsed pages for those URLs. ``StoredPages`` replays earlier fetches, and ``live_pages`` asks the
-web.
+The crawl works a level at a time: it asks a page source for the waiting URLs and makes the unseen
+links of their pages the next level. The journal only points to each page's fetch. Links are
+extracted if the crawl goes on from a page, and text when the page becomes a document, so it is
+written once. ``StoredPages`` replays earlier fetches, and ``LivePages`` asks the web.
 """
 
 import logging
 import math
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,55 +16,85 @@ from pyspark.sql import functions as F
 from rookmill.functions.urls import normalize_url
 from rookmill.operators import pages
 from rookmill.operators.joins import absent_from, narrowed
-from rookmill.operators.ordering import number_rows
-from rookmill.operators.partitioning import fits_broadcast, is_small
+from rookmill.operators.ordering import number_rows, top_k
+from rookmill.operators.partitioning import is_small, shuffle_partitions
 from rookmill.plans import ingest
 from rookmill.sources import scratch
 from rookmill.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
-PageSource = Callable[[DataFrame], DataFrame]
-
 # Default limits: links followed from a start URL, and URLs visited for each start URL.
 MAX_DEPTH = 2
 BUDGET_PER_START = 6
+# A deeper crawl has the links of all stored pages extracted at once.
+MAX_SCANS = 3
 
 JOURNAL_TABLES = {
     "waiting": "url string, depth int, found_on string",
-    "visited": """
-        url string, depth int, found_on string, title string, content string,
-        links array<string>, reject_reason string
-    """,
+    "visited": "url string, depth int, found_on string, fetch_id bigint, reject_reason string",
 }
 
 
-class StoredPages:
+class PageSource(ABC):
+    """Where a crawl gets its pages. A pointer is a row with the ``url`` and ``fetch_id`` of one."""
+
+    @abstractmethod
+    def find(self, level: DataFrame) -> DataFrame:
+        """Add to each ``url`` its ``fetch_id`` and ``reject_reason``; both null if it has none."""
+
+    @abstractmethod
+    def bodies(self) -> DataFrame:
+        """Screened fetches, among them all that ``find`` has pointed to."""
+
+    def links(self, pointers: DataFrame) -> DataFrame:
+        """The pointers with their pages' ``links``."""
+        return self.read(pointers, text=False)
+
+    def read(self, pointers: DataFrame, text: bool = True) -> DataFrame:
+        """The pointers with their parsed pages. Other pages aren't parsed, nor is any twice."""
+        bodies = self.bodies().where(pages.GOOD_FETCH).select("fetch_id", "base_url", "html")
+        tasks = shuffle_partitions(pointers.sparkSession)
+        # One shuffle serves the join, drops the copies and spreads the parser's work.
+        if is_small(pointers):
+            found = bodies.join(pointers, "fetch_id").repartition(tasks, "fetch_id")
+        else:
+            found = bodies.repartition(tasks, "fetch_id").join(pointers, "fetch_id")
+        single = top_k(found, "fetch_id", ["url"], 1, "_place").drop("_place")
+        return pages.parse_in_place(single.withColumn("reject_reason", F.lit(None)), text)
+
+
+class StoredPages(PageSource):
     """A page source that answers from a table of fetches.
 
-    While ``selective``, which is the default for a large table, a small level is looked up during
-    a scan and only its pages are parsed. Otherwise all pages are parsed once and saved, which
-    spares a wide or deep crawl from going through the HTML again for every level. Without
-    ``text``, only the links are extracted.
+    While ``selective``, the pages of a small level are picked out during a scan. After a few scans,
+    or for a wide level, the links of all pages are extracted once and saved instead.
     """
 
-    def __init__(self, fetches: DataFrame, text: bool = True, selective: bool | None = None):
-        self._screened = pages.screen_fetches(fetches)
-        self._text = text
-        self._selective = not is_small(fetches) if selective is None else selective
-        self._all_pages: DataFrame | None = None
+    def __init__(self, fetches: DataFrame, selective: bool = True):
+        self._good = pages.screen_fetches(fetches).where("reject_reason IS NULL")
+        self._scans_left = MAX_SCANS if selective else 0
+        self._saved: dict[str, DataFrame] = {}
+
+    def find(self, level: DataFrame) -> DataFrame:
+        earliest = self._good.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+        pointers = narrowed(self._once(earliest, "pointers"), level, ["url"])
+        return level.join(pointers, "url", "left").withColumn("reject_reason", F.lit(None))
 
-    def __call__(self, level: DataFrame) -> DataFrame:
-        self._selective = self._selective and fits_broadcast(level)
-        if self._selective:
-            wanted = F.broadcast(level.select("url"))
-            return self._parse(self._screened.join(wanted, "url", "left_semi"))
-        if self._all_pages is None or not scratch.is_saved(self._all_pages):
-            self._all_pages = scratch.save(self._parse(self._screened), "pages")
-        return narrowed(self._all_pages, level, ["url"])
+    def bodies(self) -> DataFrame:
+        return self._good
 
-    def _parse(self, screened: DataFrame) -> DataFrame:
-        return pages.parse(pages.earliest_per_url(screened), self._text)
+    def links(self, pointers: DataFrame) -> DataFrame:
+        self._scans_left = self._scans_left - 1 if is_small(pointers) else -1
+        if self._scans_left >= 0:
+            return super().links(pointers)
+        of_all = pages.parse(self._good, text=False).select("fetch_id", "links")
+        return pointers.join(self._once(of_all.dropDuplicates(["fetch_id"]), "links"), "fetch_id")
+
+    def _once(self, rows: DataFrame, label: str) -> DataFrame:
+        if label not in self._saved or not scratch.is_saved(self._saved[label]):
+            self._saved[label] = scratch.save(rows, label)
+        return self._saved[label]
 
 
 def open_journal(spark: SparkSession, path: str | None = None) -> Store:
@@ -97,8 +127,8 @@ def crawl(
             if room <= 0 or progress["depth"] > max_depth:
                 break
             if progress["waiting"]:
-                _visit_level(change, source, room)
-            elif progress["depth"] == max_depth or not _find_next_level(change, start_urls):
+                _visit_waiting(change, source, room)
+            elif progress["depth"] == max_depth or not _go_deeper(change, start_urls, source, room):
                 break
     return journal.read("visited")
 
@@ -118,54 +148,79 @@ def crawl_into_corpus(
     budget: int | None = None,
     backward_only: bool = True,
     journal_path: str | None = None,
-) -> DataFrame:
-    """Crawl, add the new pages and their links to ``corpus``, and return the visited URLs.
+) -> None:
+    """Crawl, and add the new pages and their links to ``corpus``.
 
     Ids follow the order of the visits. ``backward_only`` keeps only the links whose target was
-    known when the page was visited; turn it off to keep every link inside the corpus. The
-    scratch copies of the pages go at the end, and so does the journal unless it was given a path.
+    known when the page was visited; turn it off to keep every link inside the corpus. The journal
+    goes at the end unless it was given a path.
     """
     failed = F.isnotnull("reject_reason")
-    with scratch.passing_folder(corpus.spark, "crawl") as own_journal:
+    with scratch.passing_folder(corpus.spark, "crawl") as own_journal, scratch.discarding():
         journal = open_journal(corpus.spark, journal_path or own_journal)
-        with scratch.discarding():
-            visited = crawl(journal, start_urls, source, max_depth, budget)
-            with corpus.change() as change:
-                ingest.record_failures(change, visited.where(failed).select("url", "reject_reason"))
-                ingest.merge_pages(change, visited.where(~failed), ["depth", "url"], backward_only)
-        return scratch.save(visited.select("url", "depth", "found_on", "reject_reason"), "visits")
-
-
-def _find_next_level(change: Change, start_urls: DataFrame) -> bool:
+        visited = crawl(journal, start_urls, source, max_depth, budget)
+        pointers = visited.where(~failed).select("url", "depth", "fetch_id")
+        with corpus.change() as change:
+            ingest.record_failures(change, visited.where(failed).select("url", "reject_reason"))
+            known = None if change.is_empty("documents") else change.read("documents")
+            size = journal.snapshot().count("visited")
+            added = ingest.add_pages(change, pointers, ["depth", "url"], source.read, size)
+            linking = added.select("url", "links")
+            if known is not None:
+                again = source.links(pointers.join(known, "url", "left_semi"))
+                linking = linking.union(scratch.save(again.select("url", "links"), "links"))
+            ingest.add_links(change, linking, backward_only)
+
+
+def _go_deeper(change: Change, start_urls: DataFrame, source: PageSource, room: float) -> bool:
+    """Find the next level, if there is one. Only under a budget does it have to wait its turn."""
     progress = change.notes["crawl"]
-    if progress["depth"] < 0:
+    depth = progress["depth"] + 1
+    if depth:
+        found = _unseen_links(change.read("visited"), depth - 1, source)
+    else:
         found = distinct_starts(start_urls).withColumn("found_on", F.lit(None).cast("string"))
+    level = found.withColumn("depth", F.lit(depth))
+    if room == math.inf:
+        size = _visit(change, level, source, depth)
     else:
-        visited = change.read("visited")
-        linked = (
-            pages.link_pairs(visited.where(F.col("depth") == progress["depth"]))
-            .groupBy(F.col("target_url").alias("url"))
-            .agg(F.min("source_url").alias("found_on"))
-        )
-        found = absent_from(visited, linked, ["url"])
-    depth = progress["depth"] + 1
-    if size := change.replace("waiting", found.withColumn("depth", F.lit(depth))).count():
-        progress.update(depth=depth, waiting=size)
+        change.replace("waiting", level)
+        size = progress["waiting"] = change.count("waiting")
+    if size:
+        progress["depth"] = depth
     return size > 0
 
 
-def _visit_level(change: Change, source: PageSource, room: float) -> None:
+def _unseen_links(visited: DataFrame, depth: int, source: PageSource) -> DataFrame:
+    last = visited.where(f"depth = {depth} AND reject_reason IS NULL").select("url", "fetch_id")
+    links = pages.link_pairs(source.links(last)).toDF("found_on", "url")
+    first_source = F.min("found_on").alias("found_on")
+    if is_small(visited.select("url")):
+        # While the visited URLs are few, they go through the links' shuffle and cancel them there.
+        both = links.union(visited.selectExpr("NULL", "url")).groupBy("url")
+        return both.agg(first_source, F.expr("any(found_on IS NULL) AS seen")).where("NOT seen")
+    linked = scratch.save(links.groupBy("url").agg(first_source), "linked")
+    return absent_from(visited, linked, ["url"])
+
+
+def _visit_waiting(change: Change, source: PageSource, room: float) -> None:
     progress = change.notes["crawl"]
     level = change.read("waiting")
-    size = min(progress["waiting"], room)
-    if size < progress["waiting"]:
-        queue = number_rows(level, ["url"], "_turn")
-        level = scratch.save(queue.where(F.col("_turn") <= size), "level")
-        change.replace("waiting", queue.where(F.col("_turn") > size))
+    if room < progress["waiting"]:
+        queue = number_rows(level, ["url"], "_turn", at_most=progress["waiting"])
+        level = scratch.save(queue.where(F.col("_turn") <= room), "level")
+        change.replace("waiting", queue.where(F.col("_turn") > room))
     else:
         change.clear("waiting")
-    answers = source(level).select("url", "title", "content", "links", "reject_reason")
-    reason = F.coalesce("reject_reason", F.when(F.isnull("links"), "no_page"))
-    change.append("visited", level.join(answers, "url", "left").withColumn("reject_reason", reason))
-    progress.update(waiting=progress["waiting"] - size, visited=progress["visited"] + size)
-    log.info("visited %d URLs at depth %d", size, progress["depth"])
+    progress["waiting"] -= _visit(change, level, source, progress["depth"])
+
+
+def _visit(change: Change, level: DataFrame, source: PageSource, depth: int) -> int:
+    """Journal what the source has for each URL of ``level``, and count them."""
+    progress = change.notes["crawl"]
+    reason = F.coalesce("reject_reason", F.when(F.isnull("fetch_id"), "no_page"))
+    change.append("visited", source.find(level).withColumn("reject_reason", reason))
+    size = change.count("visited") - progress["visited"]
+    progress["visited"] += size
+    log.info("visited %d URLs at depth %d", size, depth)
+    return size

@@ -88,14 +88,20 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
     return latest
 
 
-def live_pages(store: Store, policy: FetchPolicy = FetchPolicy()) -> PageSource:
+class LivePages(PageSource):
     """A page source for the crawl that asks the web and keeps every answer in ``store``."""
 
-    def fetch_and_parse(level: DataFrame) -> DataFrame:
-        screened = pages.screen_fetches(fetch_urls(store, level, policy))
-        return pages.parse(screened.withColumn("base_url", F.coalesce("final_url", "base_url")))
+    def __init__(self, store: Store, policy: FetchPolicy = FetchPolicy()):
+        self._store, self._policy = store, policy
 
-    return fetch_and_parse
+    def find(self, level: DataFrame) -> DataFrame:
+        level = scratch.save(level, "level")
+        answers = pages.screen_fetches(fetch_urls(self._store, level, self._policy))
+        return level.join(answers.select("url", "fetch_id", "reject_reason"), "url", "left")
+
+    def bodies(self) -> DataFrame:
+        screened = pages.screen_fetches(self._store.read("fetches"))
+        return screened.withColumn("base_url", F.coalesce("final_url", "base_url"))
 
 
 def _host_fetcher(policy: FetchPolicy) -> Callable:

@@ -1,20 +1,23 @@
 """Add documents and links to a corpus. Each job is one atomic change, and a rerun adds nothing."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rookmill.operators import pages
-from rookmill.operators.documents import new_documents, resolve_links
+from rookmill.operators.documents import new_documents, number_new, resolve_links
 from rookmill.operators.joins import absent_from, lookup
 from rookmill.operators.links import known_links
 from rookmill.sources import scratch
-from rookmill.sources.corpus import add_documents
+from rookmill.sources.corpus import ARRIVING_TEXTS, WAITING_TEXTS, add_documents
 from rookmill.sources.quarantine import report_rejects
 from rookmill.sources.store import Change, Store
 
+log = logging.getLogger(__name__)
+
 LINK_KEY = ["source_id", "target_id"]
 
 
@@ -72,29 +75,57 @@ def ingest_fetches(store: Store, fetches: DataFrame) -> Added:
     with store.change() as change:
         screened = pages.screen_fetches(fetches)
         parsed = _save_readable(change, screened, pages.parse(pages.earliest_per_url(screened)))
-        return merge_pages(change, parsed, ["fetch_id"])
+        new = new_documents(change.read("documents"), parsed, ["fetch_id"])
+        return Added(add_documents(change, new), add_links(change, parsed))
+
 
+def add_pages(
+    change: Change,
+    pointers: DataFrame,
+    order: Sequence[str],
+    read: Callable[[DataFrame], DataFrame],
+    at_most: int,
+) -> DataFrame:
+    """Add a document for each of ``at_most`` pointers with a new URL; return them with ``links``.
 
-def merge_pages(
-    change: Change, parsed: DataFrame, order: Sequence[str], backward_only: bool = False
-) -> Added:
-    """Add the documents and links of parsed pages, which must be unique by URL."""
-    documents = add_documents(change, new_documents(change.read("documents"), parsed, order))
+    The narrow pointers are numbered first, and ``read`` then parses their pages straight into the
+    corpus. Only if a page proves unreadable are the others copied, to close the gap in the ids.
+    """
+    stored = change.read("documents")
+    numbered, seen = number_new(stored, pointers, order, at_most), Observation()
+    parsed = read(numbered).observe(seen, F.count("reject_reason").alias("unreadable"))
+    texts = change.replace(ARRIVING_TEXTS, parsed.where("reject_reason IS NULL"))
+    if seen.get["unreadable"]:
+        lost = numbered.join(texts, "url", "left_anti").select("url")
+        record_failures(change, lost.withColumn("reject_reason", F.lit(pages.UNREADABLE)))
+        ids = number_new(stored, texts.selectExpr("url", "id AS place"), ["place"], at_most)
+        texts = change.replace(ARRIVING_TEXTS, texts.drop("id").join(ids["url", "id"], "url"))
+    change.move(ARRIVING_TEXTS, WAITING_TEXTS)
+    change.append("documents", texts)
+    return texts
+
+
+def add_links(change: Change, parsed: DataFrame, backward_only: bool = False) -> DataFrame:
+    """Add the links to documents that saved pages, unique by URL, have; return the new ones."""
     if change.is_attached("links"):
         change.replace("links", change.read("links").distinct())
     links = resolve_links(parsed, change.read("documents"), backward_only)
-    return Added(documents, change.append_missing("links", links, LINK_KEY))
+    return change.append_missing("links", links, LINK_KEY)
 
 
 def record_failures(change: Change, failed: DataFrame) -> None:
-    """Keep ``(url, reject_reason)`` rows in the table ``failed_pages`` and log the new ones."""
-    recorded = change.append_missing("failed_pages", failed.distinct(), failed.columns)
-    report_rejects(recorded, "pages", "table failed_pages")
+    """Keep distinct ``(url, reject_reason)`` rows in ``failed_pages``, and log the new ones."""
+    new, seen = absent_from(change.read("failed_pages"), failed, failed.columns), Observation()
+    facts = F.count("*").alias("pages"), F.collect_set("reject_reason").alias("reasons")
+    change.append("failed_pages", new.observe(seen, *facts))
+    if count := seen.get["pages"]:
+        reasons = ", ".join(sorted(seen.get["reasons"]))
+        log.warning("set aside %d pages (%s); see table failed_pages", count, reasons)
 
 
 def _save_readable(change: Change, screened: DataFrame, parsed: DataFrame) -> DataFrame:
     parsed = scratch.save(parsed, "pages")
-    record_failures(change, pages.failures(screened).union(pages.failures(parsed)))
+    record_failures(change, pages.failures(screened).union(pages.failures(parsed)).distinct())
     return parsed.where("reject_reason IS NULL")
 
 

@@ -41,7 +41,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that a crawl visits under the default depth limit and page budget, in order."""
     start_urls = read_table(spark, data_dir, "start_urls")
     budget = crawling.BUDGET_PER_START * crawling.distinct_starts(start_urls).count()
-    source = crawling.StoredPages(read_table(spark, data_dir, "page_fetches"), text=False)
+    source = crawling.StoredPages(read_table(spark, data_dir, "page_fetches"))
     visited = crawling.crawl(crawling.open_journal(spark), start_urls, source, budget=budget)
     return crawling.visit_order(visited)
 
@@ -49,7 +49,7 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_full_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL that links lead to from the start URLs, and the page that first led there."""
     fetches = read_table(spark, data_dir, "page_fetches")
-    source = crawling.StoredPages(fetches, text=False, selective=False)
+    source = crawling.StoredPages(fetches, selective=False)
     start_urls = read_table(spark, data_dir, "start_urls")
     visited = crawling.crawl(crawling.open_journal(spark), start_urls, source, max_depth=None)
     return visited.selectExpr("url", "depth", "reject_reason IS NULL AS has_page", "found_on")
@@ -59,7 +59,9 @@ def crawl_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the stored pages into a new corpus and list its documents with their link targets."""
     corpus = open_corpus(spark, scratch.new_folder(spark, "corpus"))
     source = crawling.StoredPages(read_table(spark, data_dir, "page_fetches"))
-    visited = crawling.crawl_into_corpus(corpus, read_table(spark, data_dir, "start_urls"), source)
+    start_urls, journal = read_table(spark, data_dir, "start_urls"), crawling.open_journal(spark)
+    crawling.crawl_into_corpus(corpus, start_urls, source, journal_path=journal.path)
+    visited = journal.read("visited")
     documents = whole_documents(corpus.snapshot()).join(visited.select("url", "depth"), "url")
     return target_lists(documents, corpus.read("links")).select(
         "id", "url", "depth", "title", "content", "pagerank", "indexed", "targets"

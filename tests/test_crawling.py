@@ -6,11 +6,13 @@ import urllib.request
 from email.message import Message
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rookmill.functions.charsets import decode_body
-from rookmill.plans import crawling, fetching
+from rookmill.operators import ordering, partitioning
+from rookmill.plans import crawling, fetching, indexing
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.http import http_get
 from tests.support import assert_rows, fetch, rows_of, saved_tables, stopping_before_commit, table
@@ -44,15 +46,17 @@ def site(spark):
 def test_a_crawl_goes_on_after_a_stop_and_after_its_budget(spark, tmp_path, starts, site):
     asked = []
 
-    def source(level):
+    def find_and_note(level, find=site.find):
         asked.extend(path for (path,) in rows_of(level.select(url_path())))
-        return site(level)
+        return find(level)
+
+    site.find = find_and_note
 
     def crawl(**limits):
-        return crawling.crawl(crawling.open_journal(spark, str(tmp_path)), starts, source, **limits)
+        return crawling.crawl(crawling.open_journal(spark, str(tmp_path)), starts, site, **limits)
 
     with stopping_before_commit(4):
-        crawl()
+        crawl(budget=10)
     assert asked == ["a"]
     assert rows_of(crawl(budget=2).select(url_path())) == [("a",), ("b",)]
     visits = crawling.visit_order(crawl(max_depth=None)).withColumn("url", url_path())
@@ -61,6 +65,15 @@ def test_a_crawl_goes_on_after_a_stop_and_after_its_budget(spark, tmp_path, star
     assert_rows(visits, zip(asked, depths, range(1, 6), (path != "gone" for path in asked)))
 
 
+def test_a_crawl_without_a_budget_loses_one_level_at_most(spark, tmp_path, starts, site):
+    journal = crawling.open_journal(spark, str(tmp_path))
+    with stopping_before_commit(2):
+        crawling.crawl(journal, starts, site)
+    assert rows_of(journal.read("visited").select(url_path())) == [("a",)]
+    visited = crawling.crawl(journal, starts, site).select(url_path(), "depth")
+    assert rows_of(visited) == [("a", 0), ("b", 1), ("c", 1), ("d", 2), ("gone", 1)]
+
+
 def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path, starts, site):
     corpus = open_corpus(spark, str(tmp_path / "corpus"))
     options = {"max_depth": 1, "journal_path": str(tmp_path / "journal")}
@@ -72,13 +85,35 @@ def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path,
     assert rows_of(corpus.read("failed_pages")) == [("https://e.test/gone", "no_page")]
 
 
-def test_numbering_new_pages_saves_no_text(spark, tmp_path, starts, site):
+def test_numbering_new_pages_saves_no_text(spark, tmp_path, starts, site, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 0)
     with saved_tables() as saved:
         crawling.crawl_into_corpus(open_corpus(spark, str(tmp_path)), starts, site, max_depth=0)
     assert saved["ranges"]
     assert not any("content" in rows.columns for tables in saved.values() for rows in tables)
 
 
+def test_page_text_is_written_once(spark, tmp_path, starts, site):
+    corpus = open_corpus(spark, str(tmp_path / "corpus"))
+    crawling.crawl_into_corpus(corpus, starts, site, journal_path=str(tmp_path / "journal"))
+    indexing.build_index(corpus)
+    files = tmp_path.rglob("*.parquet")
+    assert len({file.parent for file in files if "content" in pq.read_schema(file).names}) == 1
+
+
+def test_an_unreadable_page_leaves_no_gap_in_the_ids(spark, tmp_path, starts, monkeypatch):
+    monkeypatch.setattr(partitioning, "SMALL_BELOW_BYTES", 0)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 0)
+    # Made up: a character reference with more digits than Python converts.
+    broken = (*fetch(0, "b")[:4], f"<body>&#{'9' * 5000};</body>")
+    corpus = open_corpus(spark, str(tmp_path))
+    source = crawling.StoredPages(table(spark, "page_fetches", [broken, *SITE]))
+    crawling.crawl_into_corpus(corpus, starts, source, backward_only=False)
+    assert_rows(corpus.read("documents").select("id", url_path()), enumerate("acd", 1))
+    assert rows_of(corpus.read("links")) == [(1, 1), (1, 2), (2, 3)]
+    assert ("https://e.test/b", "unreadable_html") in rows_of(corpus.read("failed_pages"))
+
+
 def test_fetching_is_polite_and_asks_again_only_after_silence(spark, tmp_path):
     def get(url, user_agent, timeout):
         return (None, None) if "down" in url else (200, f"{user_agent} {timeout}")
@@ -102,7 +137,7 @@ def test_a_crawl_can_take_its_pages_from_the_fetcher(spark, tmp_path, starts):
         return (200, "<a href=b>", "https://e.test/moved/") if url.endswith("/a") else (404, None)
 
     store = fetching.open_fetch_log(spark, str(tmp_path))
-    source = fetching.live_pages(store, fetching.FetchPolicy(delay=0, get=get))
+    source = fetching.LivePages(store, fetching.FetchPolicy(delay=0, get=get))
     visited = crawling.crawl(crawling.open_journal(spark), starts, source)
     assert_rows(visited.select(url_path(), "reject_reason"), [("a", None), ("b", "http_error")])
     assert visited.where("depth = 1").first().url == "https://e.test/moved/b"
