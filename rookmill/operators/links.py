@@ -20,8 +20,8 @@ def outgoing(links: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def incoming(links: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(doc_id, source_id)`` for each link that leads to a requested ``doc_id``."""
-    return _requested(links.selectExpr("target_id AS doc_id", "source_id"), requests)
+    """``(doc_id, source_id)`` for each distinct link that leads to a requested ``doc_id``."""
+    return _requested(links.selectExpr("target_id AS doc_id", "source_id"), requests).distinct()
 
 
 def target_lists(documents: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def target_lists(documents: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def adjacency(documents: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document's neighbour list and degrees, for export. Algorithms use the edge rows."""
-    edges = known_links(documents, links)
+    """Each document's distinct neighbours and degrees, for export. Algorithms use edge rows."""
+    edges = known_links(documents, links).distinct()
     in_degrees = edges.groupBy(F.col("target_id").alias("id")).count()
     return (
         target_lists(documents.select("id"), edges)

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rookmill.operators import pagerank
 from rookmill.operators.documents import with_ranks
@@ -16,8 +17,9 @@ log = logging.getLogger(__name__)
 def write_ranks(corpus: Store, ranks: DataFrame) -> int:
     """Store ``(id, pagerank)`` rows, ignoring unknown ids; count the updated documents."""
     with corpus.change() as change:
-        documents = change.replace("documents", with_ranks(change.read("documents"), ranks))
-        updated = documents.join(ranks, "id", "left_semi").count()
+        ranked, seen = with_ranks(change.read("documents"), ranks), Observation()
+        change.replace("documents", ranked.observe(seen, F.count_if("updated").alias("updated")))
+    updated = seen.get["updated"]
     log.info("updated the rank of %d documents", updated)
     return updated
 
@@ -29,8 +31,9 @@ def rank_by_power_iteration(
     tolerance: float = pagerank.TOLERANCE,
     max_iterations: int = pagerank.MAX_ITERATIONS,
 ) -> list[float]:
-    """Rank by power iteration and return the total change of each iteration."""
-    result = pagerank.power_iteration(_stored_graph(corpus), damping, tolerance, max_iterations)
+    """Rank by power iteration, a repeated link counting once; return each iteration's change."""
+    graph = _stored_graph(corpus, distinct=True)
+    result = pagerank.power_iteration(graph, damping, tolerance, max_iterations)
     write_ranks(corpus, result.ranks)
     return result.changes
 
@@ -47,6 +50,10 @@ def rank_by_vertex_program(
     return write_ranks(corpus, ranks)
 
 
-def _stored_graph(corpus: Store) -> LinkGraph:
+def _stored_graph(corpus: Store, distinct: bool = False) -> LinkGraph:
+    """Jobs store each pair once, so only links from outside can repeat."""
     snapshot = corpus.snapshot()
-    return build_graph(snapshot.read("documents"), snapshot.read("links"))
+    links = snapshot.read("links")
+    if distinct and snapshot.is_attached("links"):
+        links = links.distinct()
+    return build_graph(snapshot.read("documents"), links)

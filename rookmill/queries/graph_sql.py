@@ -16,14 +16,15 @@ WHERE source_id IN (SELECT doc_id FROM doc_requests)
 """
 
 INCOMING_LINKS = """
-SELECT target_id AS doc_id, source_id FROM doc_links
+SELECT DISTINCT target_id AS doc_id, source_id FROM doc_links
 WHERE target_id IN (SELECT doc_id FROM doc_requests)
 """
 
 ADJACENCY = f"""
-WITH {_GRAPH}
-SELECT id, list_sort(array(SELECT target_id FROM edges WHERE source_id = id)) AS targets,
-       out_degree, (SELECT count(*) FROM edges WHERE target_id = id) AS in_degree
+WITH {_GRAPH}, pairs AS (SELECT DISTINCT * FROM edges)
+SELECT id, list_sort(array(SELECT target_id FROM pairs WHERE source_id = id)) AS targets,
+       (SELECT count(*) FROM pairs WHERE source_id = id) AS out_degree,
+       (SELECT count(*) FROM pairs WHERE target_id = id) AS in_degree
 FROM vertices
 """
 

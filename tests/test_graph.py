@@ -5,13 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookmill.operators import graph as link_graph
+from rookmill.operators import links as link_lists
 from rookmill.operators import pagerank, vertex_programs
 from rookmill.operators.cocitation import most_cocited
 from rookmill.operators.components import connected_components
 from rookmill.operators.vertex_programs import VertexProgram, run_program
-from rookmill.sources import scratch
+from rookmill.plans import ranking
+from rookmill.sources import buckets, scratch
+from rookmill.sources.corpus import open_corpus
 from tests.brute_force.graph import Graph
-from tests.support import assert_rows, documents_of, rows_of, saved_tables, table
+from tests.support import assert_rows, documents_of, rows_of, saved_tables, scanned_rows, table
 
 
 def tables_of(spark, ids, links):
@@ -161,8 +164,8 @@ def test_a_chain_in_a_large_graph_moves_only_its_own_vertices(spark, monkeypatch
     graph = link_graph.build_graph(marked, links, "is_start")
     save, sizes = scratch.save, defaultdict(list)
 
-    def save_and_count(frame, label):
-        sizes[label].append((saved := save(frame, label)).count())
+    def save_and_count(frame, label, **options):
+        sizes[label].append((saved := save(frame, label, **options)).count())
         return saved
 
     monkeypatch.setattr(scratch, "save", save_and_count)
@@ -174,6 +177,42 @@ def test_a_chain_in_a_large_graph_moves_only_its_own_vertices(spark, monkeypatch
     assert len(sizes["vertex-state"]) <= 4
 
 
+def test_asking_for_a_few_ids_reads_a_few_rows_however_hot_another_id_is(spark):
+    edges = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS target_id")
+    layout = buckets.Buckets.for_rows(600_000)
+    stored = buckets.BucketedTable(edges, layout, "target_id")
+    assert stored.holding(range(layout.count)) is edges
+    wanted = [row._bucket for row in layout.mark(spark.range(1, 3)).collect()]
+    assert rows_of(stored.holding(wanted).where("id IN (1, 2)")) == [(1, 1), (2, 2)]
+    assert scanned_rows(stored.holding(wanted)) <= 6 * buckets.ROWS_PER_BUCKET
+
+
+def test_labels_that_change_again_come_out_alike_from_pruned_layers(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "LARGE_ABOVE_ROWS", 0)
+    monkeypatch.setattr(vertex_programs, "FRONTIER_SHARE", 1)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1)
+    chain = [(n, n + 1) for n in range(8)] + [(8, 30), (7, 3)]
+    links = chain + [(2, n) for n in range(20, 60)] + [(30, 70)]
+    with saved_tables() as saved:
+        labels = vertex_programs.min_label(graph_of(spark, range(80), links))
+    assert_rows(labels, Graph(range(80), links).min_labels())
+    assert len(saved["buckets"]) == 2
+
+
+def test_a_repeated_link_counts_once_in_lists_and_in_the_power_iteration(spark, tmp_path):
+    pairs = [(1, 2), (1, 2), (1, 3), (3, 3), (3, 3)]
+    documents, links = tables_of(spark, [1, 2, 3], pairs)
+    expected = [(1, [2, 3], 2, 0), (2, [], 0, 1), (3, [3], 1, 2)]
+    assert rows_of(link_lists.adjacency(documents, links)) == expected
+    assert rows_of(link_lists.incoming(links, table(spark, "doc_requests", [(1, 2)]))) == [(2, 1)]
+    documents.write.parquet(f"{tmp_path}/documents")
+    links.write.parquet(f"{tmp_path}/links")
+    corpus = open_corpus(spark, f"{tmp_path}/corpus", f"{tmp_path}/documents", f"{tmp_path}/links")
+    ranking.rank_by_power_iteration(corpus, max_iterations=2)
+    ranks, _ = Graph([1, 2, 3], set(pairs)).power_ranks(limit=2)
+    assert_rows(corpus.read("documents").select("id", "pagerank"), ranks.items())
+
+
 def test_a_frontier_that_widens_goes_back_to_whole_steps(spark, monkeypatch):
     monkeypatch.setattr(link_graph, "LARGE_ABOVE_ROWS", 0)
     fan = [(5, n) for n in range(10, 40)] + [(n, n + 30) for n in range(10, 40)]
