@@ -17,6 +17,7 @@ The result is the same as that of the full join.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,20 @@ PRUNE_ABOVE_PASSES = 4
 MIN_CHAMPIONS = 16
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The longest list that the terms ask for, and the rows of their full join."""
+
+    AGGREGATES = ("coalesce(max(if(df IS NULL, NULL, depth)), 1)", "coalesce(sum(df), 0)")
+
+    depth: int
+    joined_rows: int
+
+
 def best_documents(
     terms: DataFrame,
     impacts: DataFrame,
+    extent: Extent,
     prune: bool | None = None,
     requests: DataFrame | None = None,
     miss_share: float = 0.0,
@@ -50,11 +62,12 @@ def best_documents(
         F.expr("sum(df) AS postings"), F.expr("count(*) AS words")
     )
     is_costly = f"postings > words * words * reach AND reach <= {short_list_limit(terms)}"
-    depth, costly_rows, reach = bags.selectExpr(
-        "coalesce(max(depth), 1)",
-        f"coalesce(sum(postings) FILTER (WHERE {is_costly}), 0)",
-        f"max(reach) FILTER (WHERE {is_costly})",
-    ).first()
+    depth, costly_rows = extent.depth, 0
+    if prune or miss_share or extent.joined_rows > PRUNE_ABOVE_ROWS:
+        costly_rows, reach = bags.selectExpr(
+            f"coalesce(sum(postings) FILTER (WHERE {is_costly}), 0)",
+            f"max(reach) FILTER (WHERE {is_costly})",
+        ).first()
     if miss_share:
         prune = True
     elif prune is None and costly_rows > PRUNE_ABOVE_ROWS:

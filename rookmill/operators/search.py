@@ -4,6 +4,7 @@ Requests with the same words, in any order or case, form one bag that is scored
 that makes up a third of the log costs no more than any other.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from rookmill.functions.text import tokenize
 from rookmill.operators.documents import details
 from rookmill.operators.joins import lookup
-from rookmill.operators.retrieval import all_matches, best_documents
+from rookmill.operators.retrieval import Extent, all_matches, best_documents
 from rookmill.operators.tfidf import Index, count_words
 from rookmill.sources import scratch
 
+log = logging.getLogger(__name__)
+
 # The accepted names of search methods. They give the same hits, so one plan serves both.
 METHODS = ("doc_at_a_time", "term_at_a_time")
 DEFAULT_TOP_K = 10
@@ -42,13 +45,17 @@ def search(
 
     A document matches if it holds any of the request's tokens, and a repeated token counts each
     time. Scores are always exact; ``miss_share`` is the largest share of all hits that may be given
-    up for worse ones to save work. Requests with an unknown method get no hits.
+    up for worse ones to save work. Requests with an unknown method are logged and get no hits.
     """
-    accepted = requests.where(F.coalesce(F.col("search_method").isin(*METHODS), F.lit(True)))
-    wanted = accepted.fillna({"top_k": DEFAULT_TOP_K}).where("top_k > 0")
-    bags = _Bags.of(index, _tokenized(wanted, "top_k"))
+    is_rejected = F.coalesce(~F.col("search_method").isin(*METHODS), F.lit(False))
+    queries = _tokenized(requests.withColumn("is_rejected", is_rejected), "top_k", "is_rejected")
+    queries, (rejected,) = scratch.save_measured(queries, "requests", "count_if(is_rejected)")
+    if rejected:
+        log.warning("rejected %d requests with an unknown search method", rejected)
+    wanted = queries.fillna({"top_k": DEFAULT_TOP_K}).where("top_k > 0 AND NOT is_rejected")
+    bags = _Bags.of(index, wanted)
     impacts = _blended_impacts(bags.postings, documents)
-    hits = best_documents(bags.terms, impacts, prune, bags.requests, miss_share)
+    hits = bags.best(impacts, prune, miss_share)
     described = lookup(hits.withColumnRenamed("doc_id", "id"), details(documents), "id")
     return bags.hand_out(described).selectExpr(
         "query_id", "hit_rank", "id", "url", "title", "pagerank", "score", "tokens AS matched_words"
@@ -61,7 +68,7 @@ def weight_sum_search(index: Index, requests: DataFrame, k: int = 100) -> DataFr
         {"tokens": F.array_distinct("tokens"), "top_k": F.lit(k)}
     )
     bags = _Bags.of(index, queries)
-    hits = best_documents(bags.terms, _impacts(bags.postings, "weight", "0D"))
+    hits = bags.best(_impacts(bags.postings, "weight", "0D"))
     return bags.hand_out(hits).select("query_id", "hit_rank", "doc_id", "score")
 
 
@@ -70,8 +77,8 @@ def pagerank_effect(
 ) -> DataFrame:
     """Each request's top ``k`` by text alone and blended with PageRank, side by side."""
     bags = _Bags.of(index, _tokenized(requests).withColumn("top_k", F.lit(k)))
-    by_text = best_documents(bags.terms, _impacts(bags.postings, "weight * idf", "0D"))
-    blended = best_documents(bags.terms, _blended_impacts(bags.postings, documents))
+    by_text = bags.best(_impacts(bags.postings, "weight * idf", "0D"))
+    blended = bags.best(_blended_impacts(bags.postings, documents))
     either = by_text.selectExpr("bag_id", "doc_id", "hit_rank AS text_rank", "score").join(
         blended.selectExpr("bag_id", "doc_id", "hit_rank AS blended_rank", "relevance"),
         ["bag_id", "doc_id"],
@@ -133,6 +140,7 @@ class _Bags:
     requests: DataFrame
     terms: DataFrame
     postings: DataFrame
+    extent: Extent
 
     @classmethod
     def of(cls, index: Index, queries: DataFrame) -> "_Bags":
@@ -140,13 +148,20 @@ class _Bags:
         bags = queries.groupBy("bag").agg(
             F.min("query_id").alias("bag_id"), F.max("top_k").alias("depth")
         )
-        words = count_words(bags, "split(bag, ' ')", "bag_id", "depth")
-        terms = lookup(words, index.words(), "word").selectExpr(
-            "bag_id", "depth", "word", "occurrences AS repeats", "df", "idf"
+        words = count_words(bags, "split(bag, ' ')", "bag_id", "depth", "bag")
+        # A bag's first word, known or not, also keeps the way from its requests to its id.
+        words = lookup(words, index.words(), "word", "left").selectExpr(
+            *("bag_id", "depth", "word", "occurrences AS repeats", "df", "idf"),
+            "if(first_position = 0, bag, NULL) AS bag",
         )
-        terms = scratch.save(terms, "terms")
+        words, extent = scratch.save_measured(words, "terms", *Extent.AGGREGATES)
+        terms = words.where("df IS NOT NULL").drop("bag")
         postings = index.weighted_for(terms.select("word", "idf").distinct())
-        return cls(lookup(queries, bags.drop("depth"), "bag"), terms.drop("idf"), postings)
+        requests = lookup(queries, words.select("bag", "bag_id"), "bag")
+        return cls(requests, terms.drop("idf"), postings, Extent(*extent))
+
+    def best(self, impacts: DataFrame, prune: bool | None = None, misses: float = 0.0) -> DataFrame:
+        return best_documents(self.terms, impacts, self.extent, prune, self.requests, misses)
 
     def hand_out(self, hits: DataFrame) -> DataFrame:
         """Give each request as many of its bag's hits as it asked for."""

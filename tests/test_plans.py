@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
+import re
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 
 from rookmill.operators import partitioning
+from rookmill.operators.regression import Design
 from rookmill.plans import indexing, search_engine
-from rookmill.queries import games, index, linear_algebra, web
+from rookmill.queries import games, index, linear_algebra, search, web
 from rookmill.sources.corpus import scratch_corpus
-from tests.support import plan_of
+from rookmill.sources.tables import read_table
+from tests.support import plan_of, started_jobs
 
 
 @pytest.fixture
@@ -52,3 +55,18 @@ def test_a_single_search_can_skip_most_of_the_index(spark, data_dir):
     scans = plan_of(search_engine.search_corpus(corpus, "pawn rook")).split("FileScan")
     (postings_scan,) = [scan for scan in scans[1:] if scan.startswith(" parquet [doc_id")]
     assert "PushedFilters: [In(word, [pawn,rook])" in postings_scan
+
+
+def test_building_and_searching_a_corpus_takes_few_jobs(spark, data_dir):
+    with started_jobs(spark) as jobs:
+        assert search.search_engine_job(spark, data_dir).collect()
+    assert len(jobs) < 60
+
+
+@pytest.mark.parametrize("by", [[], ["batch_id"]])
+def test_the_sums_of_a_fit_run_in_generated_code(spark, data_dir, by):
+    design = Design([f"x{n}" for n in range(1, 9)], "y")
+    with design.sums(read_table(spark, data_dir, "observations"), *by) as sums:
+        sums.collect()
+    assert len(re.findall(r"\*\(\d\) HashAggregate", plan_of(sums))) == 2
+    assert spark.conf.get("spark.sql.codegen.maxFields") == "100"
