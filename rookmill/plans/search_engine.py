@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rookmill.functions.text import tokenize
-from rookmill.operators import documents, search
+from rookmill.operators import documents, search, spelling
 from rookmill.operators.tfidf import Index
 from rookmill.plans import crawling, indexing, ingest, ranking
 from rookmill.sources.schemas import SEARCH_REQUESTS
@@ -39,8 +39,10 @@ def build(
         "rank": lambda: ranking.rank_by_vertex_program(corpus),
     }
     # No stage's output makes a later stage look done, so one check at the start serves them all.
-    state = readiness(corpus)
-    missing = [s for s in STAGES[: STAGES.index(last_stage) + 1] if not state[f"{s}_done"]]
+    missing = list(STAGES[: STAGES.index(last_stage) + 1])
+    if not corpus.snapshot().is_empty("documents"):
+        state = readiness(corpus)
+        missing = [stage for stage in missing if not state[f"{stage}_done"]]
     log.info("stages to run: %s", ", ".join(missing) or "none")
     for stage in missing:
         actions[stage]()
@@ -90,11 +92,17 @@ def answer(
         index = replace(
             index, postings=index.postings.where(asked), word_stats=index.word_stats.where(asked)
         )
-    elif rejected := search.unknown_method_requests(queries).count():
-        log.warning("rejected %d requests with an unknown search method", rejected)
     return search.search(index, indexed_documents, queries, miss_share)
 
 
+def correct(index: Index, queries: str | DataFrame) -> DataFrame:
+    """Suggest a spelling for one text, which has ``query_id`` 1, or for a table of requests."""
+    if isinstance(queries, str):
+        schema = "query_id bigint, query_text string"
+        queries = small_table(index.postings.sparkSession, [(1, queries)], schema)
+    return spelling.suggest(index, queries)
+
+
 def search_corpus(corpus: Store, queries: str | DataFrame, **options) -> DataFrame:
     """``answer`` against the stored index and documents, both as of the same moment."""
     snapshot = corpus.snapshot()

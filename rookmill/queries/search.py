@@ -26,6 +26,12 @@ def search_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.unknown_words(tfidf.word_statistics(documents), requests)
 
 
+def search_spelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A correction for each query with a misspelled word, and how many documents it would find."""
+    documents, requests = _documents_and_log(spark, data_dir)
+    return search_engine.correct(tfidf.index_documents(documents), requests)
+
+
 def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that hold at least one word of a query text."""
     documents, requests = _documents_and_log(spark, data_dir)

@@ -63,3 +63,21 @@ SELECT word, count(DISTINCT query_id) AS queries,
        max(asked_at) AS last_asked_at
 FROM terms ANTI JOIN words USING (word) GROUP BY 1
 """
+
+SPELLING_SUGGESTIONS = f"""
+WITH {_SEARCH}, fixes AS (
+    SELECT typo.word, words.word AS correction, levenshtein(typo.word, words.word) AS edits
+    FROM (SELECT word FROM terms EXCEPT SELECT word FROM words) typo
+    JOIN words ON levenshtein(typo.word, words.word) <= 2
+    QUALIFY row_number() OVER (PARTITION BY typo.word ORDER BY edits, df DESC, correction) = 1
+), corrected AS (
+    SELECT *, coalesce(correction, word) AS suggested FROM terms LEFT JOIN fixes USING (word)
+)
+SELECT query_id, string_agg(suggested, ' ' ORDER BY token_no) AS suggestion,
+       sum(edits)::INT AS edits,
+       (SELECT count(DISTINCT doc_id) FROM terms t JOIN frequencies USING (word)
+        WHERE t.query_id = c.query_id) AS matches_before,
+       (SELECT count(DISTINCT doc_id) FROM corrected t JOIN frequencies f ON f.word = t.suggested
+        WHERE t.query_id = c.query_id) AS matches_after
+FROM corrected c GROUP BY query_id HAVING sum(c.edits) > 0
+"""

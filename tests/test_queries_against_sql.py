@@ -53,6 +53,7 @@ SQL_OF = {
     index.document_keywords: index_sql.KEYWORDS,
     search.query_term_lookup: search_sql.BOUND_TERMS,
     search.search_unknown_words: search_sql.UNKNOWN_WORDS,
+    search.search_spelling_job: search_sql.SPELLING_SUGGESTIONS,
     search.search_candidates: search_sql.CANDIDATES,
     search.search_weight_sum: search_sql.WEIGHT_SUM_HITS,
     search.search_job: search_sql.BLENDED_HITS,
