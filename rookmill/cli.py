@@ -13,6 +13,7 @@ from rookmill.operators.search import DEFAULT_TOP_K, METHODS
 from rookmill.plans import (
     crawling,
     fetching,
+    index_patches,
     indexing,
     ingest,
     matrix_catalog,
@@ -20,13 +21,13 @@ from rookmill.plans import (
     search_engine,
     upset_analysis,
 )
-from rookmill.plans.recrawl import apply_recrawl
+from rookmill.plans.recrawl import apply_recrawl, recrawl_patch, remove_documents
 from rookmill.queries.catalog import all_queries
 from rookmill.session import build_session
 from rookmill.sources import filesystem, scratch
 from rookmill.sources.corpus import open_corpus
-from rookmill.sources.store import Store
-from rookmill.sources.tables import read_as, stream_as
+from rookmill.sources.store import MAX_DEAD_SHARE, Store
+from rookmill.sources.tables import read_as, small_table, stream_as
 from rookmill.streaming import corpus as corpus_streams
 from rookmill.streaming.games import follow_export_lines, follow_games, open_game_counts
 from rookmill.streaming.regression import follow_observations, open_model
@@ -132,6 +133,47 @@ def recrawl(spark: SparkSession, args: Namespace) -> DataFrame:
     return apply_recrawl(_existing_corpus(spark, args.corpus), fetches)
 
 
+def remove(spark: SparkSession, args: Namespace) -> None:
+    """Delete documents from a corpus by their ids, with their links and postings."""
+    ids = small_table(spark, zip(args.ids), "id bigint")
+    print(f"removed: {remove_documents(_existing_corpus(spark, args.corpus), ids)}")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables of a corpus that hold many deleted rows, and list the unused folders."""
+    corpus = _existing_corpus(spark, args.corpus)
+    print(f"rewritten: {', '.join(corpus.compact_worn(args.dead_share)) or 'nothing'}")
+    for folder in corpus.unlisted_folders():
+        print(f"unused: {folder}")
+
+
+def copy_index(spark: SparkSession, args: Namespace) -> None:
+    """Save the index of a corpus on its own, to be kept current by patches."""
+    index_patches.copy_index(_existing_corpus(spark, args.corpus).snapshot(), args.copy)
+
+
+def make_patch(spark: SparkSession, args: Namespace) -> None:
+    """Publish the postings that a recrawl would change. Do this before the recrawl itself."""
+    corpus = _existing_corpus(spark, args.corpus).snapshot()
+    patch = recrawl_patch(corpus, read_as(spark, args.fetches, "page_fetches"))
+    index_patches.write_patch(patch, args.patch)
+
+
+def apply_patch(spark: SparkSession, args: Namespace) -> None:
+    """Apply a published patch to a copy of an index."""
+    if not filesystem.exists(spark, args.copy):
+        raise SystemExit(f"there is no index in {args.copy}; start one with copy-index")
+    patch = index_patches.read_patch(spark, args.patch)
+    index_patches.apply_patch(index_patches.open_index(spark, args.copy), patch)
+
+
+def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Correct the spelling of one text or of a table of requests by the words of a corpus."""
+    stored = indexing.read_index(_existing_corpus(spark, args.corpus).snapshot())
+    asked = read_as(spark, args.requests, "search_log") if args.requests else args.text
+    return search_engine.correct(stored, asked)
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search a corpus for one text or for a table of requests."""
     corpus = _existing_corpus(spark, args.corpus)
@@ -185,7 +227,7 @@ def _crawl_inputs(
 ) -> tuple[Store, DataFrame, crawling.PageSource]:
     if args.live:
         policy = fetching.FetchPolicy(args.user_agent, args.timeout, args.delay)
-        source = fetching.live_pages(fetching.open_fetch_log(spark, args.live), policy)
+        source = fetching.LivePages(fetching.open_fetch_log(spark, args.live), policy)
     else:
         source = crawling.StoredPages(read_as(spark, args.fetches, "page_fetches"))
     return open_corpus(spark, args.corpus), read_as(spark, args.start_urls, "start_urls"), source
@@ -243,12 +285,19 @@ def _parser() -> ArgumentParser:
     add(refresh, "corpus", "fetches")
     add(recrawl, "corpus", "fetches")
 
-    command = add(search, "corpus")
-    asked = command.add_mutually_exclusive_group(required=True)
-    asked.add_argument("text", nargs="?")
-    asked.add_argument("--requests", help="answer this table of requests")
-    command.add_argument("--method", choices=METHODS, default=METHODS[0])
-    command.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+    add(remove, "corpus").add_argument("ids", nargs="+", type=int)
+    add(compact, "corpus").add_argument("--dead-share", type=float, default=MAX_DEAD_SHARE)
+    add(copy_index, "corpus", "copy")
+    add(make_patch, "corpus", "fetches", "patch")
+    add(apply_patch, "copy", "patch")
+
+    searcher = add(search, "corpus")
+    for command in (searcher, add(suggest, "corpus")):
+        asked = command.add_mutually_exclusive_group(required=True)
+        asked.add_argument("text", nargs="?")
+        asked.add_argument("--requests", help="answer this table of requests")
+    searcher.add_argument("--method", choices=METHODS, default=METHODS[0])
+    searcher.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
     add(status, "corpus")
 
     follower, fitter = add(follow), add(follow_fit)

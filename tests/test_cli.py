@@ -20,6 +20,25 @@ def test_a_corpus_from_loading_to_searching(spark, tmp_path, capsys):
     assert {"words: 4", "rank_done: True"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_a_copy_follows_a_recrawl_and_compacting_purges_removed_rows(spark, tmp_path, capsys):
+    corpus, documents, links, fetches, copy, patch = (str(tmp_path / name) for name in "cdlfyp")
+    documents_of(spark, {1: "rook endgame", 2: "rook opening", 3: "pawn"}).write.parquet(documents)
+    table(spark, "doc_links", [(1, 2), (3, 2)]).write.parquet(links)
+    table(spark, "page_fetches", [fetch(1, "2", text="queen")]).write.parquet(fetches)
+    main(["load", corpus, documents, links])
+    main(["index", corpus])
+    main(["copy-index", corpus, copy])
+    main(["make-patch", corpus, fetches, patch])
+    main(["apply-patch", copy, patch])
+    main(["suggest", copy, "quean"])
+    assert "queen" in capsys.readouterr().out
+    main(["remove", corpus, "3", "99"])
+    main(["compact", corpus, "--dead-share", "0"])
+    removed, rewritten, *unused = capsys.readouterr().out.splitlines()
+    assert removed == "removed: 1" and any("waiting_texts" in line for line in unused)
+    assert rewritten == "rewritten: documents, indexed_texts, links, indexed_ids, postings"
+
+
 def test_a_mistyped_corpus_is_not_created(spark, tmp_path):
     with pytest.raises(SystemExit, match="there is no corpus"):
         main(["search", str(tmp_path / "typo"), "rook"])
