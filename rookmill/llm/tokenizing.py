@@ -1,6 +1,8 @@
 """Token ids of whole texts from a file of the ``tokenizers`` library."""
 
 import os
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -49,26 +51,39 @@ class Encoder:
 
     Where no token reaches across the edge of a word, a text's ids are those of its words in a row.
     The library then encodes each distinct word once, and the rest is array lookups. A tokenizer
-    for which that gives other ids on ``PROBE`` is handed whole texts instead.
+    for which that gives other ids on ``PROBE`` is handed whole texts instead. So is any text with
+    an added token, because the library splits there first, which regroups white space beside it.
     """
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._cache_bytes = cache_bytes
         self._words = self._word_ids = pa.array([], pa.binary())
-        self._tokenizer = _load(definition)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" x ".join([PROBE, *added, PROBE])])
-        expected, _ = self._encode_whole(probe)
+        self._definition, self._tokenizer = definition, _load(definition)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content) for token in added)
+        may_hide_added = any(t.normalized for t in added if self._tokenizer.normalizer is not None)
+        expected = _ids(self._tokenizer, PROBE)
         self._tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
-        self.by_words = np.array_equal(self._encode_by_words(probe)[0], expected)
-        if not self.by_words:
-            self._tokenizer = _load(definition)
+        by_words, _ = self._encode_by_words(pa.array([PROBE]))
+        self.by_words = np.array_equal(by_words, expected) and not may_hide_added
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
+        is_whole = np.full(len(texts), not self.by_words)
+        if self._added:
+            is_whole |= pc.match_substring_regex(texts, self._added).to_numpy(zero_copy_only=False)
+        if is_whole.all() or not is_whole.any():
+            return self._encode_whole(texts) if is_whole.any() else self._encode_by_words(texts)
+        by_words = binaries(*self._encode_by_words(texts.filter(~is_whole)))
+        whole = binaries(*self._encode_whole(texts.filter(is_whole)))
+        places = np.argsort(np.argsort(is_whole, kind="stable"))
+        return flat(pa.concat_arrays([by_words, whole]).take(places), ID_TYPE)
+
+    @cached_property
+    def _without_separator(self) -> Tokenizer:
+        return _load(self._definition)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts.to_pylist()]
+        ids = [_ids(self._without_separator, text) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of([len(of_text) for of_text in ids])
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +111,14 @@ class Encoder:
     def _encode_each(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.string()).to_pylist()
         calls = (texts[at : at + WORDS_PER_CALL] for at in range(0, len(texts), WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(SEPARATOR.join(call) + SEPARATOR) for call in calls])
+        ids = np.concatenate([_ids(self._tokenizer, SEPARATOR.join([*call, ""])) for call in calls])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(SEPARATOR))
         return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -1,5 +1,5 @@
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from rookmill.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*" \n\t\r\x85\xa0 　aZ9.'é́Σ漢", "  ", "'s", "<|endoftext|>", "<end of word>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0 　aZ9.'é́Σ漢", "  ", "\n\n", "'s", "<|endoftext|>", "<end of word>"]
 
 
 @cache
@@ -42,6 +42,15 @@ def test_any_texts(name, texts):
     assert_same_ids(*loaded(name), texts)
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_white_space_around_every_added_token(name):
+    encoder, library = loaded(name)
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
+    spaces = ["", " ", "\n", "\n\n", " \n", "\n ", "  "]
+    texts = [f"The end.{''.join(around)}Next" for around in product(spaces, [*added, ""], spaces)]
+    assert_same_ids(encoder, library, [*texts, f"a <end of word> \n\n{added[0]}"])
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts():
     library = Tokenizer.from_file(tokenizer_path(NAMES[0]))
     library.normalizer = normalizers.Prepend("_")
