@@ -2,22 +2,28 @@
 
 Inside a task, all sequences of a batch advance together, so a step is one small matrix product.
 Forward probabilities are scaled to sum to 1 at every step, and the scales multiply up to the exact
-likelihood of a sequence of any length.
+likelihood of a sequence of any length. Training keeps the forward probabilities of one window of
+steps at a time; of the others it keeps the vectors at their edges and recomputes them going back.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.llm.batches import flat, sliced, windows
+from rookmill.llm.batches import SLICE_BYTES, flat, offsets_of, sliced
 
-SYMBOL_TYPE = "<u2"
-# Training keeps a sequence's forward probabilities, so it takes a longer one in several windows.
-TRAINING_WINDOW = 1024
+# The symbols, over all sequences of a batch, whose forward probabilities are held at once.
+WINDOW_SYMBOLS = 2**19
+# A step costs about the same for one sequence as for this many, so long ones go in large batches.
+SEQUENCES_PER_STEP = 256
+MAX_BATCH_BYTES = 32 * 2**20
 # States start out lasting long, which lets them find languages and topics within a few iterations.
 FIRST_STAY = 0.98
 # The weight of the background in each state's emissions, and of an even spread in its transitions.
@@ -36,37 +42,45 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each of the sequences between ``offsets``, summed over all paths of states."""
         totals = np.zeros(len(offsets) - 1)
-        for scales, _, _ in self._forward(_steps(symbols, offsets)):
+        for scales, _, _ in self._forward(_Steps(symbols, offsets).between(), self.initial[None]):
             totals[: len(scales)] += np.log10(scales)
         return totals[np.argsort(_longest_first(offsets))]
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def expected_counts(
+        self, symbols: np.ndarray, offsets: np.ndarray, window_symbols: int = WINDOW_SYMBOLS
+    ) -> np.ndarray:
         """A row for each state: how often it comes first, goes to each state, emits each symbol."""
-        steps = list(_steps(symbols, offsets))
-        forward = list(self._forward(steps))
+        steps, entries = _Steps(symbols, offsets), [self.initial[None]]
+        windows = steps.windows(window_symbols)
+        for window in windows[:-1]:
+            ((_, _, beliefs),) = deque(self._forward(steps.between(*window), entries[-1]), 1)
+            entries.append(beliefs @ self.transitions)
+
         backwards = np.ascontiguousarray(self.transitions.T)
         moves, later = np.zeros(backwards.shape), backwards[:0]
-        posteriors, end = np.empty((len(backwards), len(symbols)), backwards.dtype), len(symbols)
-        while forward:
-            scales, weights, beliefs = forward.pop()
-            going_on = len(later)
-            moves += beliefs[:going_on].T @ later
-            backward = later @ backwards
-            beliefs[:going_on] *= backward
-            posteriors[:, end - len(beliefs) : end] = beliefs.T
-            end -= len(beliefs)
-            later = np.divide(weights, scales[:, None], out=weights)
-            later[:going_on] *= backward
-
-        seen, width = np.concatenate(steps, dtype=np.intp), self.emissions.shape[1]
-        emitted = [np.bincount(seen, of_state, width) for of_state in posteriors]
-        firsts = posteriors[:, : len(steps[0])].sum(axis=1)
-        return np.column_stack([firsts, moves * self.transitions, emitted])
-
-    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple]:
+        emitted = np.zeros(self.emissions.shape)
+        for window in reversed(windows):
+            seen = list(steps.between(*window))
+            forward, end = list(self._forward(seen, entries.pop())), sum(map(len, seen))
+            posteriors = np.empty((len(backwards), end), backwards.dtype)
+            while forward:
+                scales, weights, beliefs = forward.pop()
+                going_on = len(later)
+                moves += beliefs[:going_on].T @ later
+                backward = later @ backwards
+                beliefs[:going_on] *= backward
+                posteriors[:, end - len(beliefs) : end] = beliefs.T
+                end -= len(beliefs)
+                later = np.divide(weights, scales[:, None], out=weights)
+                later[:going_on] *= backward
+            in_order = np.concatenate(seen, dtype=np.intp)
+            for total, of_state in zip(emitted, posteriors):
+                total += np.bincount(in_order, of_state, len(total))
+        return np.column_stack([beliefs.sum(axis=0), moves * self.transitions, emitted])
+
+    def _forward(self, steps: Iterable[np.ndarray], predicted: np.ndarray) -> Iterator[tuple]:
         """At each step, the scales, and the emission weights and beliefs as sequence by state."""
         by_symbol, ones = np.ascontiguousarray(self.emissions.T), np.ones_like(self.initial)
-        predicted = self.initial[None]
         for seen in steps:
             weights = by_symbol.take(seen, axis=0)
             beliefs = weights * predicted[: len(seen)]
@@ -76,6 +90,11 @@ class HiddenMarkovModel:
             yield scales, weights, beliefs
 
 
+def symbol_type(symbols: int) -> str:
+    """How a sequence over so many symbols is stored."""
+    return "<u2" if symbols <= 2**16 else "<u4"
+
+
 def fit_hidden_markov(
     sequences: DataFrame, background: np.ndarray, states: int, iterations: int, seed: int
 ) -> HiddenMarkovModel:
@@ -110,9 +129,10 @@ def count_expected(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = HiddenMarkovModel(**shared.value), np.zeros(shape)
-        for batch in sliced(batches, "symbols"):
-            symbols, offsets = flat(batch["symbols"], SYMBOL_TYPE)
-            counts += current.expected_counts(symbols, windows(offsets, TRAINING_WINDOW)[1])
+        for whole in batches:
+            wanted = SEQUENCES_PER_STEP * pc.max(pc.binary_length(whole["symbols"])).as_py()
+            for batch in sliced([whole], "symbols", np.clip(wanted, SLICE_BYTES, MAX_BATCH_BYTES)):
+                counts += current.expected_counts(*flat(batch["symbols"], symbol_type(width)))
         events = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"event": events, **dict(zip(names, counts.take(events, axis=1)))})
 
@@ -129,12 +149,23 @@ def _longest_first(offsets: np.ndarray) -> np.ndarray:
     return np.argsort(-np.diff(offsets), kind="stable")
 
 
-def _steps(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+class _Steps:
     """All first symbols, then all second ones and so on, the longest sequence foremost."""
-    order = _longest_first(offsets)
-    starts, lengths = offsets[order], np.diff(offsets)[order]
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-        yield symbols[step:].take(starts[:running])
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
+        order = _longest_first(offsets)
+        lengths = np.diff(offsets)[order]
+        self._symbols, self._starts = symbols, offsets[order]
+        self._running = np.searchsorted(-lengths, -np.arange(lengths[0]))
+
+    def between(self, first: int = 0, end: int | None = None) -> Iterator[np.ndarray]:
+        for step, running in enumerate(self._running[first:end].tolist(), first):
+            yield self._symbols[step:].take(self._starts[:running])
+
+    def windows(self, size: int) -> list[tuple[int, int]]:
+        """The bounds of consecutive runs of steps with about ``size`` symbols each."""
+        _, firsts = np.unique(offsets_of(self._running)[:-1] // size, return_index=True)
+        return list(pairwise([*firsts.tolist(), len(self._running)]))
 
 
 def _blended(counts: np.ndarray, fallback: np.ndarray, share: float) -> np.ndarray:

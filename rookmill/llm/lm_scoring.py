@@ -26,7 +26,7 @@ from rookmill.llm.batches import (
     text_function,
     whole_text,
 )
-from rookmill.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkovModel, fit_hidden_markov
+from rookmill.llm.hidden_markov import HiddenMarkovModel, fit_hidden_markov, symbol_type
 from rookmill.operators.joins import lookup
 from rookmill.sources import scratch
 
@@ -37,8 +37,11 @@ ENDING_SYMBOLS = 8191
 ENDING_BYTES = 4
 TOKEN_SYMBOLS = 16384
 MIN_SYMBOL_COUNT = 20
-# How many of the commonest tokens every task holds. The counts of the others are joined.
+# Every task holds the commonest short tokens, 40 MB at most. The counts of the others are joined.
 HELD_TOKENS = 2**19
+HELD_TOKEN_BYTES = 64
+# Longer sequences are stored apart, so that training takes many of them through a step together.
+LONG_SEQUENCE_BYTES = 4096
 TEXT_BYTES_PER_CALL = 4 * 2**20
 
 SCORED = """
@@ -70,16 +73,20 @@ def fit_text_model(
     states: int = STATES,
     iterations: int = ITERATIONS,
     held_tokens: int = HELD_TOKENS,
+    token_symbols: int | None = TOKEN_SYMBOLS,
     seed: int = 42,
 ) -> TextModel:
     """Learn from every token of every ``text``; a repeated row counts each time.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text.
+    Texts and words of any length are taken whole. ``token_symbols`` is the size of the model: how
+    many tokens get a symbol of their own. With ``None``, every held one that is seen often does.
     """
-    vocabulary = _count_tokens(documents, held_tokens)
+    vocabulary = _count_tokens(documents, held_tokens, token_symbols)
     mass = _symbol_mass(vocabulary)
     sequences = documents.select(_symbols("text", vocabulary.held).alias("symbols"))
-    sequences = scratch.save(sequences, "symbols")
+    is_long = F.length("symbols") > LONG_SEQUENCE_BYTES
+    sequences = scratch.save(sequences.withColumn("long", is_long), "symbols", partitionBy="long")
     chain = fit_hidden_markov(sequences, mass / mass.sum(), states, iterations, seed)
     scratch.discard(sequences)
     return TextModel(vocabulary, mass, chain)
@@ -93,7 +100,8 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
 
     A null or empty text is the end token alone. An unseen token counts as seen 0 times, so scores
     are finite even if the model has learned from no rows. Null ids and repeated rows stay as they
-    are; other columns are ignored.
+    are; other columns are ignored. Texts and words of any length are scored whole, and no rows give
+    no rows.
     """
     vocabulary, held = model.vocabulary, model.vocabulary.held
     # With these weights, a token's probability in a state is its weight times its count plus one.
@@ -106,7 +114,8 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
         parts = [_encode(texts[rows], held.value) for rows in slices(texts, TEXT_BYTES_PER_CALL)]
         encoded = pa.RecordBatch.from_struct_array(pa.concat_arrays(parts))
         chain = HiddenMarkovModel(**shared.value)
-        paths = pa.array(chain.log10_likelihoods(*flat(encoded["symbols"], SYMBOL_TYPE)))
+        sequences = flat(encoded["symbols"], symbol_type(chain.emissions.shape[1]))
+        paths = pa.array(chain.log10_likelihoods(*sequences))
         return encoded.drop_columns("symbols").append_column("path_log10", paths).to_struct_array()
 
     scored = documents.select("doc_id", score(whole_text()).alias("text"))
@@ -145,16 +154,18 @@ def look_up(tokens: pa.Array, held: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     for back in range(1, ENDING_BYTES + 1):
         ending = ending << 8 | padded.take(offsets[1:] - back, mode="clip") * (lengths >= back)
     symbols = np.where(lengths > 0, 1 + ending % ENDING_SYMBOLS, 0)
-    has_own = (ranks < _token_symbols(held)) & (lengths > 0)
-    symbols = np.where(has_own, 1 + ENDING_SYMBOLS + ranks, symbols)
-    return symbols.astype(SYMBOL_TYPE), np.append(held["count"].to_numpy(), 0)[ranks]
+    own = len(_with_symbols(held))
+    symbols = np.where((ranks < own) & (lengths > 0), 1 + ENDING_SYMBOLS + ranks, symbols)
+    counts = np.append(held["count"].to_numpy(), 0)[ranks]
+    return symbols.astype(symbol_type(1 + ENDING_SYMBOLS + own)), counts
 
 
-def _token_symbols(held: pa.Table) -> int:
-    return int(np.count_nonzero(held["count"][:TOKEN_SYMBOLS].to_numpy() >= MIN_SYMBOL_COUNT))
+def _with_symbols(held: pa.Table) -> pa.Table:
+    """The first held tokens, which have symbols of their own."""
+    return held[: pc.sum(held["has_symbol"], min_count=0).as_py()]
 
 
-def _count_tokens(documents: DataFrame, held_tokens: int) -> Vocabulary:
+def _count_tokens(documents: DataFrame, held_tokens: int, token_symbols: int | None) -> Vocabulary:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", TEXT_BYTES_PER_CALL):
             counted = split_tokens(batch["text"]).flatten().value_counts()
@@ -165,21 +176,25 @@ def _count_tokens(documents: DataFrame, held_tokens: int) -> Vocabulary:
     counts = scratch.save(partial.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
 
     # N tokens have fewer than sqrt(2N) different counts.
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
-    values, tokens = (c.to_numpy() for c in spectrum.sort_by([("count", "descending")]).columns)
-    too_rare = int(values[tokens.cumsum() > held_tokens].max(initial=0))
-    held = counts.where(F.col("count") > too_rare).toArrow()
+    is_short = F.octet_length("token") <= HELD_TOKEN_BYTES
+    spectrum = counts.groupBy("count").agg(F.count("*"), F.count_if(is_short)).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
+    values, tokens, short = (column.to_numpy() for column in spectrum.columns)
+    too_rare = int(values[short.cumsum() > held_tokens].max(initial=0))
+    held = counts.where(is_short & (F.col("count") > too_rare)).toArrow()
     held = held.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
+    frequent = np.count_nonzero(held["count"].to_numpy()[:token_symbols] >= MIN_SYMBOL_COUNT)
+    held = held.append_column("has_symbol", pa.array(np.arange(len(held)) < frequent))
     shared = documents.sparkSession.sparkContext.broadcast(held)
     return Vocabulary(counts, int(values @ tokens), int(tokens.sum()), shared)
 
 
 def _symbol_mass(vocabulary: Vocabulary) -> np.ndarray:
     held = vocabulary.held
-    size = 1 + ENDING_SYMBOLS + _token_symbols(held.value)
+    size = 1 + ENDING_SYMBOLS + len(_with_symbols(held.value))
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, mass = held.value[:TOKEN_SYMBOLS], np.zeros(size)
+        own, mass = _with_symbols(held.value), np.zeros(size)
         for batch in batches:
             symbols, _ = look_up(batch["token"], own)
             mass += np.bincount(symbols, batch["count"].to_numpy() + 1, size)
@@ -194,7 +209,7 @@ def _symbol_mass(vocabulary: Vocabulary) -> np.ndarray:
 def _symbols(text: Column | str, held: Broadcast) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         lists = split_tokens(texts)
-        symbols, _ = look_up(lists.flatten(), held.value[:TOKEN_SYMBOLS])
+        symbols, _ = look_up(lists.flatten(), _with_symbols(held.value))
         return binaries(symbols, offsets_of(lists.value_lengths().to_numpy()))
 
     return text_function(encode, "binary")(text)

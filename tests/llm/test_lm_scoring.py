@@ -55,6 +55,43 @@ def test_expected_counts_over_partitions_match_all_paths(spark, chain):
     assert count_expected(table, chain) == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("window_symbols", [1, 700, 10**6])
+def test_counts_of_long_sequences_equal_an_uncut_pass(chain, window_symbols):
+    lengths, expected = [3, 5000, 1, 1200], np.zeros((3, 1 + 3 + 4))
+    sequences = [np.random.default_rng(length).integers(4, size=length) for length in lengths]
+    for symbols in sequences:
+        weights = chain.emissions.T[symbols]
+        forward, backward = [chain.initial * weights[0]], [np.ones(3)]
+        for weight, from_the_end in zip(weights[1:], weights[:0:-1]):
+            forward.append(forward[-1] / forward[-1].sum() @ chain.transitions * weight)
+            backward.insert(0, chain.transitions @ (from_the_end * backward[0]) / backward[0].sum())
+        for step, symbol in enumerate(symbols):
+            posterior = forward[step] * backward[step] / (forward[step] @ backward[step])
+            expected[:, [4 + symbol, *[0] * (step == 0)]] += posterior[:, None]
+            if step:
+                move = np.outer(forward[step - 1], weights[step] * backward[step])
+                expected[:, 1:4] += move * chain.transitions / (move * chain.transitions).sum()
+    found = chain.expected_counts(np.concatenate(sequences), offsets_of(lengths), window_symbols)
+    assert found == pytest.approx(expected)
+
+
+def test_texts_without_white_space_are_counted_but_not_broadcast(spark):
+    table = documents(spark, [(n, f"{n % 20}{'漢字' * 2000}") for n in range(40)])
+    model = fit_text_model(table, states=2, iterations=1)
+    assert model.vocabulary.held.value["token"].to_pylist() == [""]
+    assert {row.n_known for row in score_texts(table, model).collect()} == {2}
+
+
+def test_every_frequent_token_can_have_a_symbol_of_its_own(spark):
+    words = [f"w{number}" for number in range(60_000)]
+    texts = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)] * 20
+    model = fit_text_model(documents(spark, enumerate(texts)), 2, 1, token_symbols=None)
+    symbols, _ = look_up(pa.array(words), model.vocabulary.held.value)
+    assert len(set(symbols)) == len(words) and symbols.max() >= 2**16
+    row = score_texts(documents(spark, [(1, texts[-1])]), model).first()
+    assert row.score == pytest.approx(row.base_score, rel=0.05)
+
+
 def test_odd_rows_match_a_plain_forward_pass_in_log_space(spark):
     training = ODD_ROWS[:8] + [(n, prose(n)) for n in range(30)] * 2
     model = fit_text_model(documents(spark, training), states=3, iterations=2, held_tokens=40)
