@@ -6,6 +6,7 @@ join a text's set one by one while they raise its likelihood by more than a pena
 and Baldwin, TACL 2014).
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookmill.llm.batches import (
+    SLICE_BYTES,
     flat,
     offsets_of,
     sliced,
@@ -27,8 +29,11 @@ from rookmill.llm.batches import (
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-BUCKET_BITS = 17
-MAX_LANGUAGES = 256
+# The n-grams of a language share this many buckets, or fewer if the model would grow too large.
+MAX_BUCKETS, MIN_BUCKETS = 2**17, 2**6
+MODEL_BYTES = 64 * 2**20
+# Likelihoods take memory for each language, so with many of them less text is taken at a time.
+LANGUAGES_PER_SLICE = 16
 SPAN_LETTERS = 32
 EM_STEPS = 15
 # The weight of all languages' pooled n-grams in each language's own, which smooths rare ones.
@@ -52,31 +57,33 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_languages(examples: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+def fit_languages(examples: DataFrame, model_bytes: int = MODEL_BYTES) -> LanguageModel:
     """Count the n-grams of every ``text`` by ``lang``. Rows without language or letter add nothing.
 
-    The model takes half a megabyte for each language, whatever the size of the corpus. More than
-    ``max_languages`` values in ``lang`` raise a ``ValueError``.
+    The model takes at most ``model_bytes``, whatever the size of the corpus. The default has room
+    for a quarter of a million values of ``lang``; more raise a ``ValueError``.
     """
     labelled = examples.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
+    max_languages = model_bytes // (4 * MIN_BUCKETS)
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
     if len(names) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
+    width = min(MAX_BUCKETS, 2 ** int(np.log2(model_bytes // (4 * max(len(names), 1)))))
 
     def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), 2**BUCKET_BITS), np.int64)
+        counts = np.zeros((len(names), width), np.int64)
         for batch in sliced(batches, "text"):
             for name in batch["lang"].unique():
                 letters, _ = _letters(batch["text"].filter(pc.equal(batch["lang"], name)))
-                of_language = counts[names.index(name.as_py())]
-                for buckets in _ngram_buckets(letters):
-                    of_language += np.bincount(buckets, minlength=2**BUCKET_BITS)
+                of_language = counts[bisect_left(names, name.as_py())]
+                for buckets in _ngram_buckets(letters, width):
+                    of_language += np.bincount(buckets, minlength=width)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 
     partial = labelled.mapInArrow(count_ngrams, "cell bigint, count bigint")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(names), 2**BUCKET_BITS))
+    counts = np.zeros((len(names), width))
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return _smoothed(names, counts)
 
@@ -92,11 +99,13 @@ def identify_languages(
 
     A null or empty text, one without a letter, and any text if the model knows no language, is
     ``und`` with score 0. Texts of any length are read whole. Each row is judged by its text alone,
-    so null ids and repeated rows stay as they are; other columns are ignored.
+    so null ids and repeated rows stay as they are; other columns are ignored. No rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     predict = text_function(
-        lambda texts: predict_languages(LanguageModel(**shared.value), texts, penalty), PREDICTION
+        lambda texts: predict_languages(LanguageModel(**shared.value), texts, penalty),
+        PREDICTION,
+        SLICE_BYTES // (1 + len(model.languages) // LANGUAGES_PER_SLICE),
     )
     return documents.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
 
@@ -128,7 +137,7 @@ def select_mixtures(
     """Proportions (language by text) from likelihoods (language by span) and span counts."""
     alone = np.add.reduceat(np.log(likelihoods), offsets_of(spans)[:-1], axis=1)
     first = (alone + log_priors[:, None]).argmax(axis=0)
-    proportions = np.eye(len(likelihoods))[:, first]
+    proportions = (np.arange(len(likelihoods))[:, None] == first).astype(float)
     reached = alone[first, np.arange(len(spans))]
     price = penalty + np.log(spans) / 2
 
@@ -163,7 +172,7 @@ def _smoothed(names: list[str], counts: np.ndarray) -> LanguageModel:
     learned = np.flatnonzero(counts.any(axis=1))
     totals = counts[learned].sum(axis=1)
     own = counts[learned] / totals[:, None]
-    pooled = (own.sum(axis=0) + 2.0**-BUCKET_BITS) / (len(learned) + 1)
+    pooled = (own.sum(axis=0) + 1 / counts.shape[1]) / (len(learned) + 1)
     probabilities = (1 - POOLED_SHARE) * own + POOLED_SHARE * pooled
     return LanguageModel(
         [names[index] for index in learned],
@@ -183,20 +192,20 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_letter, points, SPACE)[kept], offsets_of(lengths)
 
 
-def _ngram_buckets(letters: np.ndarray) -> Iterator[np.ndarray]:
+def _ngram_buckets(letters: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """For each length, the bucket of the n-gram that ends at each place, cut to its word."""
     inside_word = np.roll(letters, 1) != SPACE
     hashes = np.zeros(len(letters), np.uint32)
     for length in range(1, LONGEST_NGRAM + 1):
         before = np.roll(hashes, 1) * inside_word
         hashes = (before + letters + np.uint32(length << 24)) * HASH_MULTIPLIER
-        yield (hashes >> (32 - BUCKET_BITS)).astype(np.intp)
+        yield (hashes >> (33 - width.bit_length())).astype(np.intp)
 
 
 def _span_likelihoods(model: LanguageModel, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Language by span, relative to the span's best language."""
     logs = np.zeros((len(model.languages), len(offsets) - 1))
-    for buckets in _ngram_buckets(letters):
+    for buckets in _ngram_buckets(letters, model.log_probabilities.shape[1]):
         for of_language, table in zip(logs, model.log_probabilities):
             of_language += np.add.reduceat(table.take(buckets), offsets[:-1])
     # Every letter ends an n-gram of each length, which would count its evidence that many times.
