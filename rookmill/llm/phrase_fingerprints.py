@@ -33,7 +33,8 @@ def fingerprint_documents(
 
     A fingerprint holds up to ``size`` hashes of 8 hex digits, ascending. It depends on the text
     alone, so equal texts and repeated rows get equal ones. A null or empty text has the empty
-    fingerprint, whose likeness is 1 to itself and 0 to any other. Other columns are ignored.
+    fingerprint, whose likeness is 1 to itself and 0 to any other. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
