@@ -16,6 +16,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def quoted(name: str) -> str:
+    """Refer to a column whose name may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

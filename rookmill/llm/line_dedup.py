@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rookmill.llm.batches import binaries, flat, offsets_of, sliced, slices, struct_of, whole_text
+from rookmill.llm.batches import (
+    binaries,
+    flat,
+    offsets_of,
+    quoted,
+    sliced,
+    slices,
+    struct_of,
+    whole_text,
+)
 from rookmill.llm.perfect_hash import PerfectHash
 from rookmill.llm.selection import text_hash
 from rookmill.operators.joins import lookup
@@ -277,5 +286,4 @@ def _texts(documents: DataFrame, *more) -> DataFrame:
 
 
 def _others(documents: DataFrame) -> list[str]:
-    names = documents.drop("text", "n_lines", "n_dropped").columns
-    return ["`" + name.replace("`", "``") + "`" for name in names]
+    return list(map(quoted, documents.drop("text", "n_lines", "n_dropped").columns))

@@ -1,26 +1,35 @@
 """Pack tokenised documents into training sequences of a fixed length, cutting only longer ones.
 
-The pieces are dealt at random into groups of bounded size, so every group has the corpus's mix of
-lengths and is packed by one task. What that costs is at most one part-filled sequence for each
-group, out of some thousands.
+The pieces are sorted by length and dealt in turn into groups of bounded size, so every group has
+the corpus's mix of lengths to within one piece, and is packed by one task. The emptiest bins of
+several groups then meet and are searched again, until a single group is left. Only lengths take
+part in this; token ids move once at most, to join their places.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.llm.batches import binaries, offsets_of, sliced, whole_text, windows
+from rookmill.llm.batches import binaries, offsets_of, quoted, sliced, whole_text, windows
 from rookmill.llm.bin_search import best_fit, improve
 from rookmill.llm.tokenizing import TEXT_BYTES_PER_CALL, SharedTokenizer
-from rookmill.operators.partitioning import shuffle_partitions
+from rookmill.operators.ordering import number_rows
+from rookmill.operators.partitioning import MAX_BROADCAST_ROWS, shuffle_partitions
 from rookmill.sources import scratch
 
 SEQUENCE_LENGTH = 4096
 PIECES_PER_GROUP = 8192
+# How many groups hand their emptiest bins to one group of the next round.
+FAN_IN = 8
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PLACED = """
+    serial bigint, length bigint, turn bigint, group bigint,
+    sequence_id bigint, offset bigint, is_open boolean
+"""
 
 
 def cut_pieces(
@@ -62,36 +71,36 @@ def pack_pieces(
     Within a sequence the offsets run from 0 without a gap, and the values of ``length`` add up to
     ``capacity`` at most. All columns are carried along, but for two that have the names of the new
     ones. Repeated rows are placed one by one, and no rows give no sequences. A ``length`` that is
-    null or outside 1 to ``capacity`` fails the job. Which pieces share a sequence, and which of
-    equal lengths comes first, follows from the order in which the rows are stored.
+    null or outside 1 to ``capacity`` fails the job. Pieces of equal length go by the hash of their
+    columns, so the order in which the rows are stored doesn't matter.
     """
-    rows = pieces.drop("sequence_id", "offset").select(
-        F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("piece")
+    pieces = pieces.drop("sequence_id", "offset")
+    hashable = [quoted(name) for name, kind in pieces.dtypes if "map<" not in kind]
+    rows = pieces.select(
+        F.monotonically_increasing_id().alias("serial"),
+        F.xxhash64(*hashable).alias("identity"),
+        F.col("length").cast("bigint"),
+        F.struct("*").alias("piece"),
     )
-    rows = scratch.save(rows, "pieces")
-    groups = max(1, -(-rows.count() // group_size))
-
-    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        members = group.sort_by("serial")["piece"].combine_chunks()
-        lengths = members.field("length").to_pylist()
-        bins = improve(best_fit(lengths, capacity), lengths, capacity)
-        order = np.concatenate(bins)
-        counts = [len(held) for held in bins]
-        before = offsets_of(np.take(lengths, order))
-        return pa.table(
-            {
-                "piece": members.take(order),
-                "sequence_id": np.arange(len(bins)).repeat(counts) * groups + key[0].as_py(),
-                "offset": before[:-1] - before[offsets_of(counts)[:-1]].repeat(counts),
-            }
-        )
-
-    schema = rows.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("serial"), F.lit(groups)))
-    # The rows are small but costly, so Spark is kept from merging their partitions by size.
-    tasks = min(groups, shuffle_partitions(pieces.sparkSession))
-    packed = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    rows, (count,) = scratch.save_measured(rows, "pieces", "count(*)", compression="zstd")
+    groups = first_groups = max(1, -(-count // group_size))
+    turns = number_rows(rows.drop("piece"), ["length", "identity", "serial"], "turn", start=0)
+    waiting = turns.selectExpr("serial", "length", "turn", f"turn % {groups} AS group")
+
+    def pack(group: pa.Table) -> pa.Table:
+        return _pack_group(group.sort_by("turn"), capacity, first_groups, group_size // FAN_IN)
+
+    settled = []
+    while groups:
+        # The rows are small but costly, so Spark is kept from merging their partitions by size.
+        dealt = waiting.repartition(min(groups, shuffle_partitions(rows.sparkSession)), "group")
+        placed = scratch.save(dealt.groupBy("group").applyInArrow(pack, PLACED), "places")
+        groups = -(-groups // FAN_IN) if groups > 1 else 0
+        settled.append(placed.where("NOT is_open") if groups else placed)
+        waiting = placed.where("is_open").withColumn("group", F.expr(f"group DIV {FAN_IN}"))
+    places = reduce(DataFrame.union, settled).select("serial", "sequence_id", "offset")
+    places = F.broadcast(places) if count <= MAX_BROADCAST_ROWS else places.hint("shuffle_hash")
+    return rows.join(places, "serial").select("piece.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -107,3 +116,26 @@ def join_sequences(packed: DataFrame) -> DataFrame:
             "pieces.length AS lengths",
         )
     )
+
+
+def _pack_group(group: pa.Table, capacity: int, id_step: int, open_pieces: int) -> pa.Table:
+    """Search from the bins that the pieces have, or from best fit; mark the emptiest as open."""
+    lengths = group["length"].to_pylist()
+    if "sequence_id" in group.column_names:
+        ids, sizes = np.unique(holders := group["sequence_id"].to_numpy(), return_counts=True)
+        start = np.split(np.argsort(holders, kind="stable"), offsets_of(sizes)[1:-1])
+        start = [items.tolist() for items in start]
+    else:
+        start = best_fit(lengths, capacity)
+        ids = np.arange(len(start)) * id_step + group["group"][0].as_py()
+    bins = sorted(improve(start, lengths, capacity), key=lambda b: sum(lengths[n] for n in b))
+    order, sizes = np.concatenate(bins), [len(items) for items in bins]
+    bounds, before = offsets_of(sizes), offsets_of(np.take(lengths, order))
+    is_open = (np.diff(before[bounds]) < capacity) & (bounds[1:] <= open_pieces)
+    places = {
+        "sequence_id": ids[: len(bins)].repeat(sizes),
+        "offset": before[:-1] - before[bounds[:-1]].repeat(sizes),
+        "is_open": is_open.repeat(sizes),
+    }
+    given = {name: group[name].take(order) for name in ("serial", "length", "turn", "group")}
+    return pa.table(given | places)

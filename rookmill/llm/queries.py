@@ -38,7 +38,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_plan(_documents(spark, data_dir))
+    return packing.pack_pieces(_with_checksum(sequence_pieces(_documents(spark, data_dir))))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +115,9 @@ def mixing_plan(documents: DataFrame) -> DataFrame:
     return mixing.mix_sources(documents, weight, MIX_SHARE, MAX_EPOCHS)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Every piece's place in a sequence, with a checksum in place of its token ids."""
-    pieces = packing.cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
-    return packing.pack_pieces(_with_checksum(pieces))
+def sequence_pieces(documents: DataFrame) -> DataFrame:
+    """The token ids of the documents, in pieces that fit a training sequence."""
+    return packing.cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,5 +106,36 @@ def test_one_repeated_row_is_spread_over_groups_that_each_waste_under_a_sequence
     assert {row.sequence_id % 6 for row in rows if row.length == 17} == set(range(6))
 
 
+def test_complementary_lengths_find_each_other_across_groups_in_any_row_order(spark):
+    chance = random.Random(3)
+    halves = [chance.randint(1, 4095) for _ in range(16_384)]
+    rows = list(enumerate([*halves, *(4096 - length for length in halves)]))
+    tables = [small_table(spark, r, "doc_id bigint, length bigint") for r in (rows, rows[::-1])]
+    first, second = (pack_pieces(table).collect() for table in tables)
+    assert len(gapless_sequences(first, 4096)) <= 16_384 + 4
+    assert sorted(first) == sorted(second)
+
+
+def test_underfull_bins_of_different_groups_are_merged(spark):
+    pieces = small_table(spark, [(1,)] * 1220, "length bigint")
+    assert len(gapless_sequences(pack_pieces(pieces, 20, group_size=61).collect(), 20)) <= 63
+
+
+def fewest_bins(lengths: list[int], capacity: int, gaps: tuple[int, ...] = ()) -> int:
+    """By trying every bin for every item."""
+    if not lengths:
+        return len(gaps)
+    first, *rest = lengths
+    ways = {(*gaps[:n], gap - first, *gaps[n + 1 :]) for n, gap in enumerate((*gaps, capacity))}
+    return min(fewest_bins(rest, capacity, way) for way in ways if min(way) >= 0)
+
+
+def test_small_packings_are_nearly_always_optimal():
+    chance = random.Random(4)
+    cases = [[chance.randint(4, 14) for _ in range(8)] for _ in range(100)]
+    excess = [len(improve(best_fit(case, 24), case, 24)) - fewest_bins(case, 24) for case in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
+
+
 def test_empty_table(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_path(TOKENIZER), 1)).count() == 0
