@@ -8,8 +8,9 @@ All but the last return the columns that they were given, extra ones included.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rookmill.llm import exact_dedup, quality, queries, simhash
+from rookmill.llm import exact_dedup, packing, quality, queries, simhash
 from rookmill.llm.selection import keep_documents, repeat_documents
 from rookmill.llm.tables import on_all_cores, read_table
 from rookmill.sources import scratch
@@ -44,8 +45,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens, those of repeated rows each time, in sequences of 4096."""
-    return queries.packing_plan(on_all_cores(docs))
+    """Place every row's token ``ids``, those of repeated rows each time, in sequences of 4096."""
+    pieces = queries.sequence_pieces(on_all_cores(docs))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -58,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages; return the place of every piece."""
+    """Take the folder's ``documents`` through all stages; return each piece with its place."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch.discarding():
@@ -66,3 +68,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch.discard(docs)
         docs = result
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run all stages and write one row of token ids for each training sequence to a new folder."""
+    packed = run(spark, sf_dir)
+    packing.join_sequences(packed).write.parquet(output)
+    scratch.discard(packed)
