@@ -46,7 +46,7 @@ def format_conversations(
 
     A null text or role is empty, and no text is ever shortened. Rows with a null ``conv_id`` form
     one conversation. Null turns come last, tied turns go by role and then text, and a repeated row
-    is rendered each time. Other columns are ignored.
+    is rendered each time. Other columns are ignored, and no rows give no rows.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:

@@ -4,6 +4,8 @@ The forest is fitted on a bounded sample of the labelled documents. It has a fix
 kilobytes and travels with the tasks, so scoring is one scan without a shuffle.
 """
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from rookmill.llm.batches import offsets_of, text_function
 from rookmill.llm.boosted_trees import Boosting, Forest, fit_forest
 from rookmill.llm.text_statistics import NAMES, text_statistics
 
+log = logging.getLogger(__name__)
+
 MAX_EXAMPLES = 50_000
 THRESHOLD = 0.7
 
@@ -45,6 +49,8 @@ def fit_quality(
         .toArrow()
         .sort_by("doc_id")
     )
+    if not len(examples):
+        log.warning("no document has a label, so every text scores 0.5")
     rows = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(NAMES))
     return fit_forest(rows, examples["label"].to_numpy(), settings)
 
@@ -54,6 +60,7 @@ def score_quality(documents: DataFrame, forest: Forest, threshold: float = THRES
 
     The score depends on the whole text and nothing else. A null text scores as an empty one, whose
     statistics are all 0. Null ids and repeated rows stay as they are; other columns are ignored.
+    No rows give no rows.
     """
     scored = documents.select("doc_id", quality_score("text", forest).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -49,7 +49,7 @@ def near_duplicates(
 
     A null, empty or blank text has fingerprint 0 and links like any other; a text of any length is
     read whole. Null ids come after all others, so ``component_id`` is null only if all ids of the
-    component are. Repeated rows get equal results. Other columns are ignored.
+    component are. Repeated rows get equal results. Other columns are ignored. No rows give no rows.
     """
     marked = documents.select("doc_id", simhash("text", shingle_words).alias("id"), text_hash())
     marked = scratch.save(marked, "simhashes")

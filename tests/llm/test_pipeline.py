@@ -1,9 +1,13 @@
 from collections import Counter
+from itertools import batched
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rookmill.llm.tables import SCHEMAS
+from rookmill.llm.tokenizing import tokenizer_path
 from rookmill.sources import scratch
 from rookmill.sources.tables import small_table, table_path
 from tests.llm.samples import ODD_ROWS, documents, prose
@@ -27,9 +31,18 @@ def folder(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | COPIES, labels)
 
 
-def test_junk_and_copies_go_and_the_rest_is_mixed_and_packed(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).collect()
-    times = Counter(row.doc_id for row in pieces if row.piece == 0)
+def test_junk_and_copies_go_and_the_rest_reads_back_from_the_sequences(spark, folder, tmp_path):
+    corpus_pipeline.write_sequences(spark, folder, str(tmp_path / "sequences"))
+    found, times = Counter(), Counter()
+    for row in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(row.lengths) <= 4096
+        found.update(zip(row.doc_ids, map(tuple, np.split(ids, np.cumsum(row.lengths)))))
+    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    for key in {key for key, _ in found}:
+        pieces = batched([*library.encode(CLEAN[key], add_special_tokens=False).ids, 1], 4096)
+        (times[key],) = {found.pop((key, piece)) for piece in pieces}
+    assert not found
     assert times.keys() <= CLEAN.keys() and set(times.values()) == {1, 2}
     assert all(times[key] == 2 for key in CLEAN if key % 3 == 0)
     words = {key: len(text.split()) for key, text in CLEAN.items()}

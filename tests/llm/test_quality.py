@@ -93,3 +93,19 @@ def test_empty_tables(spark, forest):
     assert score_quality(documents(spark, []), forest).count() == 0
     untrained = fit_quality(documents(spark, []), labels_of(spark, []))
     assert rows_of(score_quality(documents(spark, ROWS[:1]), untrained)) == [(0, 0.5, 0)]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_histograms_find_the_split_that_trying_every_value_finds(seed):
+    chance = np.random.default_rng(seed)
+    rows = chance.integers(12, size=(300, 5)).astype(float)
+    labels = (rows @ chance.normal(size=5) > 8 * chance.normal(size=300)).astype(float)
+    stump = fit_forest(rows, labels, Boosting(trees=1, depth=1, feature_share=1))
+    prior = 1 / (1 + np.exp(-stump.bias))
+
+    def merit(goes_right: np.ndarray) -> float:
+        sides = labels[goes_right], labels[~goes_right]
+        return sum((prior - s).sum() ** 2 / (len(s) * prior * (1 - prior) + 1) for s in sides)
+
+    best = max(merit(values > value) for values in rows.T for value in range(12))
+    assert merit(rows[:, stump.features[0, 0]] > stump.thresholds[0, 0]) == pytest.approx(best)
