@@ -23,7 +23,7 @@ from rookmill.sources import scratch
 
 
 def related_documents(
-    index: Index, k: int = 5, min_similarity: float = 0.3, min_recall: float = 0.8, effort: int = 8
+    index: Index, k: int = 5, min_similarity: float = 0.3, min_recall: float = 0.9, effort: int = 8
 ) -> DataFrame:
     """``(id, related_id, similarity, place)`` for up to ``k`` partners of each document.
 

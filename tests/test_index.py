@@ -176,4 +176,4 @@ def test_poor_proposals_are_completed_as_far_as_the_recall_needs(spark):
     exact = best_partners(texts)
     assert_rows(related.related_documents(index, min_recall=1, effort=1), exact)
     found = {row[:2] for row in rows_of(related.related_documents(index, effort=1))}
-    assert sum(row[:2] in found for row in exact) >= 0.8 * len(exact)
+    assert sum(row[:2] in found for row in exact) >= 0.9 * len(exact)
