@@ -19,20 +19,23 @@ from rookmill.operators.ordering import number_rows, top_k
 from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.plans.crawling import PageSource
 from rookmill.sources import scratch
-from rookmill.sources.http import Answer, Getter, http_session
+from rookmill.sources.http import Answer, Getter, cookies_as_json, cookies_from_json, http_session
 from rookmill.sources.schemas import FETCHES
 from rookmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FETCH_LOG = f"{FETCHES}, final_url string"
+SESSIONS = "host string, cookies string"
+# The last answer of a host's wave also has its cookies, if they have changed.
+FETCH_LOG = f"{FETCHES}, final_url string, {SESSIONS}"
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
     """How to ask. ``delay`` is the pause, in seconds, between two requests to the same host.
 
-    A host's requests of one wave share a connection and cookies, unless ``get`` replaces HTTP.
+    Unless ``get`` replaces HTTP, a host's requests of one wave share a connection, and its cookies
+    last as long as the fetch log does.
     """
 
     user_agent: str = "rookmill/0.1"
@@ -44,7 +47,7 @@ class FetchPolicy:
 
 
 def open_fetch_log(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, {"fetches": FETCH_LOG})
+    return Store(spark, path, {"fetches": FETCH_LOG, "sessions": SESSIONS})
 
 
 @scratch.discarding()
@@ -57,7 +60,7 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
     stayed silent is counted in the log and asked for again by the next call.
     """
     wanted = urls.select("url").distinct()
-    known = store.read("fetches")
+    known = store.read("fetches").drop("host", "cookies")
     (last_id,) = known.agg(F.max("fetch_id")).first()
     missing = absent_from(known.where("http_status IS NOT NULL"), wanted, ["url"])
     missing = missing.withColumn("host", F.lower(url_host(F.col("url"))))
@@ -75,10 +78,13 @@ def fetch_urls(store: Store, urls: DataFrame, policy: FetchPolicy = FetchPolicy(
             .repartition(shuffle_partitions(store.spark), "host")
             .groupBy("host")
             .agg(F.expr("sort_array(collect_list(struct(fetch_id, url))) AS requests"))
+            .join(store.read("sessions"), "host", "left")
+            .fillna({"cookies": "[]"})
         )
         time.sleep(policy.delay)
         with store.change() as change:
-            change.append("fetches", hosts.mapInPandas(_host_fetcher(policy), FETCH_LOG))
+            answers = change.append("fetches", hosts.mapInPandas(_host_fetcher(policy), FETCH_LOG))
+            change.upsert("sessions", answers.where("cookies IS NOT NULL"), "host")
             change.merge_small_folders()
         log.info("fetched wave %d of %d", number + 1, waves)
     attempts = store.read("fetches").join(wanted, "url", "left_semi")
@@ -105,19 +111,22 @@ class LivePages(PageSource):
 
 
 def _host_fetcher(policy: FetchPolicy) -> Callable:
-    def fetch_host(requests: list[dict]) -> pd.DataFrame:
-        answers = []
-        with nullcontext(policy.get) if policy.get else http_session() as get:
+    def fetch_host(host: str, requests: list[dict], saved: str) -> pd.DataFrame:
+        answers, cookies = [], cookies_from_json(saved)
+        with nullcontext(policy.get) if policy.get else http_session(cookies) as get:
             for request in requests:
                 if answers:
                     time.sleep(policy.delay)
                 answer = Answer(*get(request["url"], policy.user_agent, policy.timeout))
                 answers.append({**request, "fetched_at": datetime.now(UTC), **answer._asdict()})
-        return pd.DataFrame(answers).astype({"http_status": "Int32"})
+        now = cookies_as_json(cookies)
+        changes = [None] * (len(answers) - 1) + [None if now == saved else now]
+        rows = pd.DataFrame(answers).astype({"http_status": "Int32"})
+        return rows.assign(host=host, cookies=changes)
 
     def fetch_hosts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(policy.hosts_per_task) as threads:
             for batch in batches:
-                yield from threads.map(fetch_host, batch["requests"])
+                yield from threads.map(fetch_host, batch.host, batch.requests, batch.cookies)
 
     return fetch_hosts

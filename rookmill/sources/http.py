@@ -1,5 +1,6 @@
 """Ask for pages over HTTP, keeping a host's connection and cookies from one request to the next."""
 
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -7,6 +8,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from http import client
+from http.cookiejar import Cookie, CookieJar
 from typing import NamedTuple
 
 from rookmill.functions.charsets import decode_body
@@ -49,10 +51,11 @@ def http_get(url: str, user_agent: str, timeout: float, open_url: Callable | Non
 
 
 @contextmanager
-def http_session() -> Iterator[Getter]:
-    """An ``http_get`` for one thread that returns cookies and leaves its connection open."""
+def http_session(cookies: CookieJar | None = None) -> Iterator[Getter]:
+    """An ``http_get`` for one thread that keeps ``cookies`` and leaves its connection open."""
     with closing(_KeepAlive()) as connection:
-        opener = urllib.request.build_opener(connection, urllib.request.HTTPCookieProcessor())
+        keeper = urllib.request.HTTPCookieProcessor(cookies)
+        opener = urllib.request.build_opener(connection, keeper)
 
         def get(url: str, user_agent: str, timeout: float) -> Answer:
             answer = http_get(url, user_agent, timeout, opener.open)
@@ -64,6 +67,19 @@ def http_session() -> Iterator[Getter]:
         yield get
 
 
+def cookies_as_json(cookies: CookieJar) -> str:
+    """A session's cookies in a form that another task can take up."""
+    public = [{k: v for k, v in vars(cookie).items() if k != "_rest"} for cookie in cookies]
+    return json.dumps(public)
+
+
+def cookies_from_json(saved: str) -> CookieJar:
+    cookies = CookieJar()
+    for attributes in json.loads(saved):
+        cookies.set_cookie(Cookie(**attributes, rest={}))
+    return cookies
+
+
 class _KeepAlive(urllib.request.BaseHandler):
     """Holds one connection, to the latest host. Requests through a proxy are left to urllib."""
 

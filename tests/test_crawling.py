@@ -3,8 +3,11 @@
 import io
 import urllib.error
 import urllib.request
+from contextlib import nullcontext
 from email.message import Message
 from itertools import pairwise
+from urllib.request import Request
+from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,6 +135,25 @@ def test_fetching_is_polite_and_asks_again_only_after_silence(spark, tmp_path):
     assert unchanged == rows_of(answers)[:5] and retried[3:5] == (200, "back")
 
 
+def test_a_hosts_cookies_last_across_waves_and_calls(spark, tmp_path, monkeypatch):
+    def counting_session(cookies):
+        def get(url, user_agent, timeout):
+            visit, headers = 1 + sum(int(cookie.value) for cookie in cookies), Message()
+            headers["Set-Cookie"] = f"visit={visit}"
+            cookies.extract_cookies(addinfourl(io.BytesIO(), headers, url), Request(url))
+            return 200, str(visit)
+
+        return nullcontext(get)
+
+    monkeypatch.setattr(fetching, "http_session", counting_session)
+    store = fetching.open_fetch_log(spark, str(tmp_path))
+    policy = fetching.FetchPolicy(delay=0, urls_per_host_and_wave=1)
+    urls = ["https://a.test/1", "https://a.test/2", "https://b.test/1", "https://a.test/3"]
+    for wanted in (urls[:3], urls):
+        answers = fetching.fetch_urls(store, table(spark, "start_urls", zip(wanted)), policy)
+    assert_rows(answers.select("url", "html"), [(url, url[-1]) for url in urls])
+
+
 def test_a_crawl_can_take_its_pages_from_the_fetcher(spark, tmp_path, starts):
     def get(url, user_agent, timeout):
         return (200, "<a href=b>", "https://e.test/moved/") if url.endswith("/a") else (404, None)

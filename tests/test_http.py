@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from rookmill.sources.http import http_session
+from rookmill.sources.http import cookies_as_json, cookies_from_json, http_session
 
 
 def reply(status: int, body: str = "", *headers: str) -> bytes:
@@ -19,7 +19,7 @@ def converse(monkeypatch):
     """Ask for URLs in one session: the answers, and each connection's host and requests."""
     monkeypatch.setenv("no_proxy", "*")
 
-    def run(urls: list[str], replies: list[bytes]) -> tuple[list, list]:
+    def run(urls: list[str], replies: list[bytes], cookies=None) -> tuple[list, list]:
         waiting, connections = iter(replies), []
 
         def connect(address, *_):
@@ -27,7 +27,7 @@ def converse(monkeypatch):
             return Mock(sendall=requests.append, makefile=lambda _: io.BytesIO(next(waiting)))
 
         monkeypatch.setattr(socket, "create_connection", connect)
-        with http_session() as get:
+        with http_session(cookies) as get:
             return [get(f"http://{url}", "bot", 2) for url in urls], connections
 
     return run
@@ -45,6 +45,14 @@ def test_a_host_gets_one_connection_and_its_cookies_back(converse):
     assert all(b"user-agent: bot" in request.lower() for request in requests)
 
 
+def test_saved_cookies_go_on_in_another_session(converse):
+    cookies = cookies_from_json("[]")
+    converse(["e.test/a/b"], [reply(200, "one", "Set-Cookie: visit=1; Path=/a; HttpOnly")], cookies)
+    restored = cookies_from_json(cookies_as_json(cookies))
+    _, [(_, requests)] = converse(["e.test/a/c", "e.test/d"], [reply(200, "two")] * 2, restored)
+    assert [b"Cookie: visit=1" in request for request in requests] == [True, False]
+
+
 def test_cookies_do_not_follow_a_redirect_to_another_host(converse):
     replies = [reply(302, "", "Set-Cookie: visit=1", "Location: http://other.test/"), reply(200)]
     answers, [_, (host, [request])] = converse(["e.test/a"], replies)
