@@ -77,25 +77,29 @@ def best_documents(
         return best_by_depth(terms, lambda some: _score(all_matches(some, impacts)), depth)
 
     impacts = scratch.save(impacts, "impacts")
-    costly_bags = bags.where(is_costly).select("bag_id")
-    costly = scratch.save(terms.join(costly_bags, "bag_id", "left_semi"), "terms")
+    costly = terms.join(bags.where(is_costly).select("bag_id"), "bag_id", "left_semi")
+    costly = terms if costly_rows == extent.joined_rows else scratch.save(costly, "terms")
     ranked = impacts.withColumn("impact", F.expr("value + prior"))
     champions = top_k(ranked, "word", [F.desc("impact"), "doc_id"], reach, "place")
     champions = scratch.save(champions.select("word", "place", "doc_id", "impact"), "champions")
     found = scratch.save(_best(_score_champions(costly, champions, impacts), reach), "hits")
-    tails = scratch.save(_open_tails(costly, champions, ranked, found), "tails")
-    if miss_share:
+    tails = _open_tails(costly, champions, ranked, found)
+    tails, (open_terms,) = scratch.save_measured(tails, "tails", "count(*)")
+    if open_terms and miss_share:
         tails = _without_affordable_misses(tails, found, terms, requests, miss_share)
-    rescued = _score_tails(tails, ranked)
-    merged = (
-        found.select(*rescued.columns)
-        .union(rescued)
-        .groupBy("bag_id", "depth", "doc_id")
-        .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
-    )
+    if open_terms and tails is not None:
+        rescued = _score_tails(tails, ranked)
+        merged = (
+            found.select(*rescued.columns)
+            .union(rescued)
+            .groupBy("bag_id", "depth", "doc_id")
+            .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
+        )
+        found = _best(merged, reach)
+    if costly is terms:
+        return found
     cheap = terms.join(costly, "bag_id", "left_anti")
-    in_full = best_by_depth(cheap, lambda some: _score(all_matches(some, impacts)), depth)
-    return _best(merged, reach).union(in_full)
+    return found.union(best_by_depth(cheap, lambda some: _score(all_matches(some, impacts)), depth))
 
 
 def best_by_depth(
@@ -195,28 +199,31 @@ def _score_tails(tails: DataFrame, impacts: DataFrame, tiers: int = 32) -> DataF
 
 def _without_affordable_misses(
     tails: DataFrame, found: DataFrame, terms: DataFrame, requests: DataFrame, miss_share: float
-) -> DataFrame:
-    """Drop the tails that cost most for each hit they might improve, as far as the misses allow."""
-    demand = scratch.save(requests.groupBy("bag_id", "top_k").count(), "demand")
-    matches = demand.join(terms.groupBy("bag_id").agg(F.max("df").alias("at_least")), "bag_id")
-    (hits,) = matches.selectExpr("sum(count * least(top_k, at_least))").first()
-
+) -> DataFrame | None:
+    """Drop the tails that cost most for each hit they might improve; return those left, if any."""
     bags = tails.groupBy("bag_id", "ceiling").agg(F.sum("df").alias("cost"))
     certain = (
         found.join(bags, "bag_id")
         .groupBy("bag_id", "cost")
         .agg(F.expr("count_if(score > ceiling) AS certain"))
     )
+    demand = requests.groupBy("bag_id", "top_k").count()
     risks = (
-        demand.join(certain, "bag_id")
+        demand.join(terms.groupBy("bag_id").agg(F.max("df").alias("at_least")), "bag_id")
+        .join(certain, "bag_id", "left")
         .groupBy("bag_id", "cost")
-        .agg(F.expr("sum(count * greatest(top_k - certain, 0)) AS at_risk"))
+        .agg(
+            F.expr("sum(count * least(top_k, at_least)) AS hits"),
+            F.expr("sum(count * greatest(top_k - certain, 0)) AS at_risk"),
+        )
         .withColumn("grade", F.expr("floor(4 * log2(greatest(at_risk, 1) / cost))"))
     )
-    risks = scratch.save(risks, "risks")
+    risks, (hits, all_at_risk) = scratch.save_measured(risks, "risks", "sum(hits)", "sum(at_risk)")
     allowance, skipped = miss_share * hits, []
+    if all_at_risk <= allowance:
+        return None
     # Grades are logarithms of 64-bit counts, so there are a few hundred at most.
-    for grade, at_risk in sorted(risks.groupBy("grade").sum("at_risk").collect()):
+    for grade, at_risk in sorted(risks.dropna().groupBy("grade").sum("at_risk").collect()):
         if at_risk <= allowance:
             allowance -= at_risk
             skipped.append(grade)
