@@ -39,7 +39,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop, keep or double each row so that the sources, null among them, meet their targets.
 
-    A document that is taken twice is two equal rows.
+    A document that is taken twice is two equal rows. Better prose is likelier to be taken. Rows
+    that differ only in extra columns each keep their own.
     """
     return repeat_documents(docs, queries.mixing_plan(on_all_cores(docs)), also_by=["source"])
 

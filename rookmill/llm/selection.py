@@ -1,7 +1,8 @@
 """Apply the decisions of an operator to the documents that they were made for.
 
-Operators decide on narrow rows. A decision names its document by ``doc_id`` and ``text_hash``, so
-it finds the right text even where ids are null or repeated.
+Operators decide on narrow rows, one for each row of the documents. A decision names its document by
+``doc_id`` and ``text_hash``, so it finds the right text even where ids are null or repeated. The
+documents stay where they are if the decisions that matter are few, and else are shuffled once.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookmill.llm.batches import whole_text
-from rookmill.llm.copies import numbered_copies
+from rookmill.operators.joins import lookup
+from rookmill.operators.ordering import number_rows
+from rookmill.operators.partitioning import fits_broadcast
 from rookmill.sources import scratch
 
 
@@ -24,23 +27,44 @@ def precedence() -> Column:
 
 
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document whose decision says ``kept``."""
-    kept = decisions.where("kept").select(_identity(F.col("text_hash")))
-    return _one_row_each(documents).join(kept, "identity", "left_semi").select("row.*")
+    """Drop the documents for which no decision says ``kept``, and leave one row of each other.
+
+    Rows keep all their columns. A row without any decision stays.
+    """
+    outcomes = decisions.groupBy(_identity(F.col("text_hash"))).agg(
+        F.count("*").alias("rows"), (F.count_if("kept") > 0).alias("kept")
+    )
+    affected = scratch.save(outcomes.where("rows > 1 OR NOT kept").drop("rows"), "affected")
+    rows = _identified(documents, affected)
+    if not fits_broadcast(affected):
+        decided = _one_row_each(rows).join(affected, "identity", "left")
+        return decided.where("kept IS NOT FALSE").select("row.*")
+
+    kept = rows.join(F.broadcast(affected), "identity", "left_anti")
+    if not (repeated := affected.where("kept")).isEmpty():
+        kept = kept.union(_one_row_each(rows.join(F.broadcast(repeated), "identity", "left_semi")))
+    return kept.select("row.*")
 
 
 def repeat_documents(
     documents: DataFrame, decisions: DataFrame, also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each document, with all its columns, as many ``times`` as its decisions add up to."""
-    wanted = (
-        decisions.where("times > 0")
-        .select(_identity(F.col("text_hash"), also_by), "times")
-        .groupBy("identity")
-        .agg(F.sum("times").alias("times"))
+    """Each row, with all its columns, as many ``times`` as its decision says.
+
+    Rows that agree in id, text and ``also_by`` share their decisions evenly, in a fixed order, so
+    none of them ever stands in for another.
+    """
+    shares = decisions.groupBy(_identity(F.col("text_hash"), also_by)).agg(
+        F.expr("int(sum(times) DIV count(*)) AS times"), F.expr("sum(times) % count(*) AS spare")
     )
-    chosen = _one_row_each(documents, also_by).join(scratch.save(wanted, "repeats"), "identity")
-    return numbered_copies(chosen, "times", "copy").select("row.*")
+    shares = scratch.save(shares.where("times > 0 OR spare > 0"), "repeats")
+    rows = _identified(documents, shares, also_by)
+    copies = F.explode(F.array_repeat("row", F.col("times"))).alias("row")
+    repeated = lookup(rows, shares, "identity").select(copies)
+    if not (uneven := shares.where("spare > 0")).isEmpty():
+        sharing = lookup(rows, scratch.save(uneven, "uneven"), "identity")
+        repeated = repeated.union(_spare_copies(sharing))
+    return repeated.select("row.*")
 
 
 def _identity(hashed_text: Column, also_by: Sequence[str] = ()) -> Column:
@@ -48,8 +72,27 @@ def _identity(hashed_text: Column, also_by: Sequence[str] = ()) -> Column:
     return F.struct("doc_id", hashed_text, *also_by).alias("identity")
 
 
-def _one_row_each(documents: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Spark drops repeated rows before the shuffle, which the join that follows reuses."""
-    rows = documents.select(_identity(text_hash(), also_by), F.struct("*").alias("row"))
-    in_fixed_order = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return rows.withColumn("place", F.row_number().over(in_fixed_order)).where("place = 1")
+def _identified(documents: DataFrame, saved: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Saved fields are nullable. Were the types to differ in that, a join would shuffle anew."""
+    identity = _identity(text_hash(), also_by).cast(saved.schema["identity"].dataType)
+    return documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+
+
+def _fixed_order() -> Column:
+    return F.xxhash64(F.col("row").cast("string"))
+
+
+def _one_row_each(rows: DataFrame) -> DataFrame:
+    """Spark drops repeated rows before the shuffle, which a join on the identity then reuses."""
+    place = F.row_number().over(Window.partitionBy("identity").orderBy(_fixed_order()))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
+def _spare_copies(rows: DataFrame) -> DataFrame:
+    """The first ``spare`` rows of each identity, which may be hot and is sorted by many tasks."""
+    order = {"tie": _fixed_order(), "serial": F.monotonically_increasing_id()}
+    rows = scratch.save(rows.withColumns(order), "sharing")
+    numbered = number_rows(rows, ["identity", *order], "number")
+    scratch.discard(rows)
+    firsts = numbered.groupBy("identity").agg(F.min("number").alias("first"))
+    return lookup(numbered, firsts, "identity").where("number - first < spare").select("row")
