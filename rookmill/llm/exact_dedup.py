@@ -1,11 +1,17 @@
 """Exact duplicates from recipes of content-defined chunks, in built-in expressions only.
 
-A text is cut after those sentences whose hash says so, which cuts equal passages alike wherever
-they stand. The distinct chunks of each task are shuffled once, in order to verify byte for byte
-that every identifier stands for one content. From then on a document is only its recipe, the
-ordered list of its chunks' identifiers, and two texts are equal exactly if their recipes are.
+A text is cut after those sentences whose hash says so. Where that leaves a long stretch, as in
+scripts without the full stop, the hash of a short sliding window picks further cuts. Both cut equal
+passages alike wherever they stand.
+
+One pass over the texts yields each document's recipe, the ordered list of its chunks' identifiers,
+and the chunks themselves. A task's distinct chunks are shuffled once, in order to verify byte for
+byte that every identifier stands for one content. From then on a document is only its recipe, and
+two texts are equal exactly if their recipes are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +23,28 @@ from rookmill.sources import scratch
 
 MEAN_CHUNK_SENTENCES = 12
 MAX_CHUNK_CHARS = 8192
+WINDOW_BYTES = 16
+WINDOWS_PER_CUT = 512
+MIN_CUT_DISTANCE = 64
+FULL_DIGEST_BITS = 256
 # A run of ASCII white space, unless it is a single space already.
 LOOSE_SPACE = r"\s(?:\s++|(?<! ))"
 
 
 def exact_duplicates(
-    documents: DataFrame, chunk_sentences: int = MEAN_CHUNK_SENTENCES, digest_bits: int = 64
+    documents: DataFrame, chunk_sentences: int = MEAN_CHUNK_SENTENCES, digest_bits: int = 128
 ) -> DataFrame:
     """Group the texts that are identical once each run of ASCII white space is one space.
 
     Every row comes back with ``doc_id``, ``keep_id`` (its group's smallest id), ``group_size``,
     ``kept``, ``text_sha256`` of the normalised text, and ``text_hash``. Neither parameter affects
-    the result: chunks whose digests collide are told apart by their content.
+    the result: digests that prove too short to tell the chunks apart are replaced.
 
     A null text equals an empty one, and texts of any length are compared whole. Null ids come after
     all others. Repeated rows count towards ``group_size``, and exactly one row of each group is
-    ``kept``. Other columns are ignored.
+    ``kept``. Other columns are ignored. No rows give no rows.
     """
     recipes = chunk_recipes(split_chunks(documents, chunk_sentences), digest_bits)
-    recipes = scratch.save(recipes, "recipes")
     groups = recipes.groupBy("recipe").agg(
         F.min(precedence()).alias("first"), F.sum("rows").alias("group_size")
     )
@@ -51,46 +60,52 @@ def exact_duplicates(
 
 
 def split_chunks(documents: DataFrame, chunk_sentences: int = MEAN_CHUNK_SENTENCES) -> DataFrame:
-    """Each ``chunk`` by ``position``. In a row, they spell the normalised text and a stop."""
+    """Each document's ``chunks``. In a row, they spell the normalised text and a full stop."""
     normalised = documents.select(
         "doc_id", text_hash(), F.regexp_replace(whole_text(), LOOSE_SPACE, " ").alias("text")
     )
-    document = ["doc_id", "text_hash", "text_sha256"]
+    document, sentences = ["doc_id", "text_hash", "text_sha256"], F.col("sentences")
+    stretches = _sentence_runs(sentences, F.col("cuts"))
+    chunks = _cut_long(_cut_long(stretches, _cut_at_windows), _cut_at_limit)
     return (
         normalised.withColumn("text_sha256", F.sha2("text", 256))
         .withColumn("sentences", F.split("text", r"\."))
-        .select(*document, "sentences", _cuts(F.col("sentences"), chunk_sentences).alias("cuts"))
-        .select(*document, _chunks(F.col("sentences"), F.col("cuts")).alias("chunks"))
-        # For a plain explode, Spark adds a filter that would compute the chunks a second time.
-        .select(*document, F.posexplode_outer("chunks").alias("position", "chunk"))
+        .select(*document, sentences, _sentence_cuts(sentences, chunk_sentences).alias("cuts"))
+        .select(*document, chunks.alias("chunks"))
     )
 
 
-def chunk_recipes(chunks: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Each document's ``recipe``, and the number of ``rows`` that repeat it under the same id.
+def chunk_recipes(chunked: DataFrame, digest_bits: int = 128) -> DataFrame:
+    """Each document's verified ``recipe``, and how many ``rows`` repeat it under the same id.
 
-    An identifier is a chunk's digest and its place among the different contents of that digest.
+    An identifier is the start of a chunk's SHA-256. Should two different chunks share one, the
+    recipes are made anew from whole digests.
     """
-    digest = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits)
-    chunks = chunks.withColumn("digest", digest)
-    contents = chunks.groupBy("digest").agg(F.sort_array(F.collect_set("chunk")).alias("contents"))
-    # Once saved, this nearly empty table has a known size and is joined without a shuffle.
-    collisions = scratch.save(contents.where("size(contents) > 1"), "collisions")
-
-    variant = F.coalesce(F.array_position("contents", F.col("chunk")), F.lit(1))
-    step = F.struct("position", F.array("digest", variant).alias("identifier"))
-    return (
-        lookup(chunks, collisions, "digest", "left")
-        .select("doc_id", "text_hash", "text_sha256", step.alias("step"))
-        .groupBy("doc_id", "text_hash", "text_sha256")
-        .agg(
-            F.flatten(F.sort_array(F.collect_set("step"))["identifier"]).alias("recipe"),
-            F.count_if(F.col("step.position") == 0).alias("rows"),
-        )
+    counts = F.size(F.collect_set("chunk")).alias("contents"), F.count("*").alias("rows")
+    for bits in (digest_bits, FULL_DIGEST_BITS):
+        counted = _entries(chunked, bits).groupBy("key", "document").agg(*counts)
+        # A recipe has no content, and a sound identifier has one and is done with.
+        found = scratch.save(counted.where("contents != 1"), "recipes")
+        if found.where("contents > 1").isEmpty():
+            return found.selectExpr("document.*", "key AS recipe", "rows")
+        scratch.discard(found)
+    raise ValueError("two different chunks have the same SHA-256")
+
+
+def _entries(chunked: DataFrame, digest_bits: int) -> DataFrame:
+    """A row for each ``document``, whose ``key`` is its recipe, and one for each ``chunk``."""
+    digits = F.lit(2 * -(-digest_bits // 8))
+    identifiers = F.transform("chunks", lambda chunk: F.left(F.sha2(chunk, 256), digits))
+    lists = chunked.withColumn("ids", identifiers).selectExpr(
+        "transform(concat(array(array_join(ids, '')), ids), digits -> unhex(digits)) AS key",
+        "array(struct(doc_id, text_hash, text_sha256)) AS document",
+        "concat(array(string(NULL)), chunks) AS chunk",
     )
+    # For a plain inline, Spark may add a filter that would compute the chunks a second time.
+    return lists.select(F.inline_outer(F.arrays_zip(*lists.columns)))
 
 
-def _cuts(sentences: Column, chunk_sentences: int) -> Column:
+def _sentence_cuts(sentences: Column, chunk_sentences: int) -> Column:
     """The numbers of sentences before each cut; the last cut is the end of the text."""
 
     def is_cut(before: Column) -> Column:
@@ -100,13 +115,56 @@ def _cuts(sentences: Column, chunk_sentences: int) -> Column:
     return F.filter(F.sequence(F.lit(1), F.size(sentences)), is_cut)
 
 
-def _chunks(sentences: Column, cuts: Column) -> Column:
-    def stretch(end: Column, number: Column) -> Column:
-        start = F.coalesce(F.get(cuts, number - 1), F.lit(0))
-        return F.concat(F.array_join(F.slice(sentences, start + 1, end - start), "."), F.lit("."))
+def _sentence_runs(sentences: Column, cuts: Column) -> Column:
+    def run(start: Column, length: Column) -> Column:
+        return F.concat(F.array_join(F.slice(sentences, start, length), "."), F.lit("."))
+
+    return _between(cuts, run)
+
+
+def _cut_long(chunks: Column, cut: Callable[[Column], Column]) -> Column:
+    def parts(chunk: Column) -> Column:
+        return F.when(F.octet_length(chunk) > MAX_CHUNK_CHARS, cut(chunk)).otherwise(F.array(chunk))
+
+    return F.flatten(F.transform(chunks, parts))
+
+
+def _cut_at_windows(stretch: Column) -> Column:
+    """Cut between two characters wherever the hash of the bytes before says so."""
+
+    def parts(content: Column) -> Column:
+        def is_chosen(end: Column) -> Column:
+            window = F.substring(content, end - (WINDOW_BYTES - 1), WINDOW_BYTES)
+            inside_character = F.substring(content, end + 1, 1).between(b"\x80", b"\xbf")
+            return (F.xxhash64(window) % WINDOWS_PER_CUT == 0) & ~inside_character
+
+        def spaced(ends: Column) -> Column:
+            return F.filter(ends, lambda end, n: end - _before(ends, n) >= MIN_CUT_DISTANCE)
+
+        def part(start: Column, length: Column) -> Column:
+            return F.substring(content, start, length).cast("string")
+
+        chosen = F.filter(F.sequence(F.lit(WINDOW_BYTES), F.length(content) - 1), is_chosen)
+        cuts = F.array_append(_once(chosen, spaced), F.length(content))
+        return _once(cuts, lambda ends: _between(ends, part))
+
+    return _once(stretch.cast("binary"), parts)
+
+
+def _cut_at_limit(stretch: Column) -> Column:
+    """The last resort, for text so repetitive that no window marks a place in it."""
+    return F.regexp_extract_all(stretch, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)
+
+
+def _between(cuts: Column, part: Callable[[Column, Column], Column]) -> Column:
+    """The ``part``, by its start from 1 and its length, that ends at each cut."""
+    return F.transform(cuts, lambda end, n: part(_before(cuts, n) + 1, end - _before(cuts, n)))
+
+
+def _before(cuts: Column, number: Column) -> Column:
+    return F.coalesce(F.get(cuts, number - 1), F.lit(0))
 
-    def within_limit(chunk: Column) -> Column:
-        parts = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)
-        return F.when(F.octet_length(chunk) <= MAX_CHUNK_CHARS, F.array(chunk)).otherwise(parts)
 
-    return F.flatten(F.transform(F.transform(cuts, stretch), within_limit))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, but inside a lambda Spark would compute ``value`` anew at every mention."""
+    return F.transform(F.array(value), use)[0]

@@ -1,17 +1,27 @@
+import random
 import re
 from collections import defaultdict
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 
 from rookmill.llm.exact_dedup import MAX_CHUNK_CHARS, exact_duplicates, split_chunks
 from rookmill.llm.selection import keep_documents
+from rookmill.sources import scratch
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 FIRST, SECOND = prose(20, 400), prose(21, 400)
+# Made-up texts without a full stop: prose, random Chinese characters and random hex digits.
+STOPLESS = [
+    prose(23, 9000).replace(".", ""),
+    "".join(random.Random(1).choices([*map(chr, range(0x4E00, 0x4E40)), "。"], k=60_000)),
+    random.Random(2).randbytes(30_000).hex(),
+]
 ROWS = [
     *ODD_ROWS,
+    *enumerate([*STOPLESS, *STOPLESS, STOPLESS[1][::-1]], 60),
     (100, f"{FIRST} {SECOND}"),
     (101, f"{SECOND} {FIRST}"),
     (102, f"{FIRST}\r\n\t{SECOND}".replace(" ", "  ")),
@@ -29,11 +39,8 @@ def normalised(text: str | None) -> str:
 
 
 def chunks_of(spark, texts) -> list[list[str]]:
-    found = [[] for _ in texts]
-    chunks = split_chunks(documents(spark, enumerate(texts)))
-    for doc_id, _, chunk in rows_of(chunks.select("doc_id", "position", "chunk")):
-        found[doc_id].append(chunk)
-    return found
+    chunked = split_chunks(documents(spark, enumerate(texts)))
+    return [chunks for _, chunks in rows_of(chunked.select("doc_id", "chunks"))]
 
 
 def expected_rows():
@@ -61,7 +68,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_chunks_spell_the_text_and_are_bounded(spark):
-    texts = [*ODD_TEXTS, "😀" * 9000]
+    texts = [*ODD_TEXTS, *STOPLESS, "😀" * 9000]
     for text, chunks in zip(texts, chunks_of(spark, texts)):
         assert "".join(chunks) == normalised(text) + "."
         assert max(map(len, chunks)) <= MAX_CHUNK_CHARS
@@ -73,5 +80,19 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
     assert len(plain) > 20 and shifted[-len(plain) + 1 :] == plain[1:]
 
 
+def test_text_without_full_stops_is_cut_by_its_content_too(spark):
+    edited = [f"x{text[:30_000]}é{text[30_000:]}" for text in STOPLESS]
+    found = chunks_of(spark, STOPLESS + edited)
+    for plain, shifted in zip(found, found[len(STOPLESS) :]):
+        assert len(plain) > 50 and len(set(plain) - set(shifted)) <= 4
+
+
+def test_each_text_is_read_and_chunked_once(spark):
+    table = scratch.save(documents(spark, ROWS), "documents")
+    with patch.object(scratch, "save", wraps=scratch.save) as save:
+        frames = [exact_duplicates(table), *(call.args[0] for call in save.call_args_list)]
+    assert sum(plan_of(frame).count("split(") for frame in frames) == 1
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
