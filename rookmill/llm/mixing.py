@@ -20,6 +20,12 @@ from rookmill.operators.partitioning import shuffle_partitions
 from rookmill.sources import scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
+LINE = r"[^\n]+"
+# The rest of a word from its first symbol, doubled exclamation or run of capitals.
+NOISY_WORD = r"(?=[^a-z ])(?:[\p{S}#%&*@\\_{}]|[!?]{2}|\p{Lu}{3})\S*+"
+LONG_WORD_BYTES = 20
+HEAPS_EXPONENT = 0.75
+WEIGHT_POWER = 4
 QUALITY_RANGE = (1e-6, 1e6)
 
 
@@ -36,14 +42,15 @@ def mix_sources(
     The sources share ``total_share`` of all words by ``weight``, an expression over ``source``,
     ``source_size`` and ``source_rank`` (from 0, by code point, null last). No ``target`` exceeds
     ``max_epochs`` times its source; the excess goes to the others by weight. ``quality`` is an
-    expression over the documents, by default their ``letter_share``. Documents are never cut, so a
+    expression over the documents, by default their ``prose_weight``. Documents are never cut, so a
     source ends within half a document of its target.
 
     Every row comes back with ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words,
     repeats counted), ``times``, ``source`` and ``text_hash``. The result depends on the rows and
     the ``seed`` alone. A null text has size 0, and the null source is a source. A source without
     words or positive weight has target 0. A null or non-positive quality is the lowest. Tied keys
-    go by id, repeated rows are decided one after the other, and other columns are ignored.
+    go by id, repeated rows are decided one after the other, and other columns are ignored. Texts
+    and words of any length are counted whole. No rows give no rows.
     """
     drawn = documents.select(
         "doc_id",
@@ -51,7 +58,7 @@ def mix_sources(
         # Wrapped in a struct, the null source joins like any other.
         F.struct("source").alias("origin"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
-        (letter_share("text") if quality is None else quality).cast("double").alias("quality"),
+        (prose_weight("text") if quality is None else quality).cast("double").alias("quality"),
     )
     drawn = drawn.withColumn("key", _sampling_key(seed)).drop("quality")
     # Repeated rows draw the same key, which no block can split, so they queue as one counted row.
@@ -87,10 +94,22 @@ def repeating_weights(weights: Sequence[float]) -> Column:
     return F.get(cycle, (F.col("source_rank") % len(weights)).cast("int"))
 
 
-def letter_share(text: Column | str) -> Column:
-    """A simple quality weight: the share of a text that is letters or white space."""
-    others = F.regexp_count(whole_text(text), F.lit(r"[^\p{L}\p{M}\s]"))
-    return 1 - F.try_divide(others, F.length(text))
+def prose_weight(text: Column | str) -> Column:
+    """A quality weight from 0 to 1, after the rules of Rae et al. (2021), for any language.
+
+    It multiplies three shares that are near 1 for prose: of words without symbols or shouting, of
+    distinct lines, and of the vocabulary that Heaps' law expects at the text's length. The product
+    is raised to a power, so that one clear defect is enough. A text without words weighs 0.
+    """
+    text = whole_text(text)
+    words, lines = (F.regexp_extract_all(text, F.lit(unit), 0) for unit in (WORD, LINE))
+    # Scripts without spaces would otherwise count as a few long words.
+    word_count = F.greatest(F.size(words), F.octet_length(text) / LONG_WORD_BYTES)
+    plain = 1 - F.try_divide(F.regexp_count(text, F.lit(NOISY_WORD)), word_count)
+    distinct_lines = F.try_divide(F.size(F.array_distinct(lines)), F.size(lines))
+    expected = F.pow(F.greatest(F.size(words), F.lit(1)), HEAPS_EXPONENT)
+    varied = F.least(F.size(F.array_distinct(words)) / expected, F.lit(1.0))
+    return F.coalesce(F.pow(plain * distinct_lines * varied, WEIGHT_POWER), F.lit(0.0))
 
 
 def _sampling_key(seed: int) -> Column:

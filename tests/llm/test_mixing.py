@@ -1,9 +1,12 @@
+import math
+import struct
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from rookmill.llm.mixing import mix_sources, repeating_weights
+from rookmill.llm.mixing import mix_sources, prose_weight, repeating_weights
 from rookmill.llm.selection import repeat_documents
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_rows, rows_of, settings
@@ -38,6 +41,45 @@ def test_excess_is_reshared_until_no_target_is_above_its_limit(spark):
     assert {row.times for row in mix[None]} == {1, 2} and {row.times for row in mix["b"]} == {0, 1}
 
 
+def brute_force_times(rows, targets, quality, seed):
+    """Whole epochs, then documents by rising key while at least half of the next one fits."""
+
+    def key(doc_id, text):
+        state = 42
+        for field in (("<i", seed), ("<q", doc_id), ("<Q", xxh64_intdigest(text.encode(), 42))):
+            state = xxh64_intdigest(struct.pack(*field), state)
+        return -math.log(((state >> 12) + 0.5) / 2**52) / quality(doc_id)
+
+    for source, target in targets.items():
+        queue = sorted((key(n, text), n, len(text.split())) for n, text, s in rows if s == source)
+        epochs, budget = divmod(target, sum(size for _, _, size in queue))
+        for _, doc_id, size in queue:
+            yield doc_id, int(epochs) + (size / 2 < budget)
+            budget -= size
+
+
+def test_the_chosen_documents_match_brute_force(spark):
+    rows = [(n, prose(n, 1 + n % 37), "ab"[n % 2]) for n in range(-50, 350)]
+    words = sum(len(text.split()) for _, text, _ in rows)
+    quality = F.expr("1 + pmod(doc_id, 5)")
+    mix = mix_sources(table_of(spark, rows), repeating_weights([5, 2]), 1.1, 2, quality, seed=7)
+    targets = {"a": 1.1 * words * 5 / 7, "b": 1.1 * words * 2 / 7}
+    expected = list(brute_force_times(rows, targets, lambda n: 1 + n % 5, seed=7))
+    assert {times for _, times in expected} == {0, 1, 2}
+    assert_rows(mix.select("doc_id", "times"), expected)
+
+
+def test_the_default_weight_tells_prose_from_junk(spark):
+    good = [prose(1, 30), prose(2, 3000), prose(3, 200, "bb"), prose(4, 200, "cc")]
+    good.append("".join(map(chr, range(0x4E00, 0x5400))) + "+1")
+    # Deliberately corrupted versions of made-up prose.
+    text, line = prose(5, 200), prose(6, 12).replace("\n", " ") + "\n"
+    junk = [text.upper(), text.replace(" ", "## "), text.replace(" ", " | "), "buy " * 99, line * 9]
+    table = documents(spark, enumerate([*good, *junk, None, "", " \n"]))
+    weights = [weight for _, weight in rows_of(table.select("doc_id", prose_weight("text")))]
+    assert min(weights[: len(good)]) > 0.8 and max(weights[len(good) :]) < 0.1
+
+
 def test_better_documents_are_drawn_more_often(spark):
     table = table_of(spark, [(n, "one", "s") for n in range(4000)])
     mix = mix_sources(table, F.lit(1), total_share=0.1, quality=F.expr("if(doc_id % 2 = 0, 4, 1)"))
