@@ -31,6 +31,13 @@ def fits_broadcast(distinct_rows: DataFrame) -> bool:
     return has_fewer_bytes or distinct_rows.count() <= MAX_BROADCAST_ROWS
 
 
+def within_broadcast_limit(distinct_rows: DataFrame) -> bool:
+    """``fits_broadcast``, and no larger than what the session allows Spark itself to broadcast."""
+    settings = distinct_rows.sparkSession._jsparkSession.sessionState().conf()
+    is_allowed = estimated_bytes(distinct_rows) <= settings.autoBroadcastJoinThreshold()
+    return is_allowed and fits_broadcast(distinct_rows)
+
+
 def has_a_file_per_core(scan: DataFrame) -> bool:
     return len(scan._jdf.inputFiles()) >= scan.sparkSession.sparkContext.defaultParallelism
 
