@@ -18,7 +18,7 @@ from rookmill.llm.batches import binaries, offsets_of, quoted, sliced, whole_tex
 from rookmill.llm.bin_search import best_fit, improve
 from rookmill.llm.tokenizing import TEXT_BYTES_PER_CALL, SharedTokenizer
 from rookmill.operators.ordering import number_rows
-from rookmill.operators.partitioning import MAX_BROADCAST_ROWS, shuffle_partitions
+from rookmill.operators.partitioning import shuffle_partitions, within_broadcast_limit
 from rookmill.sources import scratch
 
 SEQUENCE_LENGTH = 4096
@@ -99,7 +99,7 @@ def pack_pieces(
         settled.append(placed.where("NOT is_open") if groups else placed)
         waiting = placed.where("is_open").withColumn("group", F.expr(f"group DIV {FAN_IN}"))
     places = reduce(DataFrame.union, settled).select("serial", "sequence_id", "offset")
-    places = F.broadcast(places) if count <= MAX_BROADCAST_ROWS else places.hint("shuffle_hash")
+    places = F.broadcast(places) if within_broadcast_limit(places) else places.hint("shuffle_hash")
     return rows.join(places, "serial").select("piece.*", "sequence_id", "offset")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rookmill.llm.batches import whole_text
 from rookmill.operators.joins import lookup
 from rookmill.operators.ordering import number_rows
-from rookmill.operators.partitioning import fits_broadcast
+from rookmill.operators.partitioning import within_broadcast_limit
 from rookmill.sources import scratch
 
 
@@ -36,7 +36,7 @@ def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     affected = scratch.save(outcomes.where("rows > 1 OR NOT kept").drop("rows"), "affected")
     rows = _identified(documents, affected)
-    if not fits_broadcast(affected):
+    if not within_broadcast_limit(affected):
         decided = _one_row_each(rows).join(affected, "identity", "left")
         return decided.where("kept IS NOT FALSE").select("row.*")
 
