@@ -169,7 +169,8 @@ def apply_patch(spark: SparkSession, args: Namespace) -> None:
 
 def suggest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Correct the spelling of one text or of a table of requests by the words of a corpus."""
-    stored = indexing.read_index(_existing_corpus(spark, args.corpus).snapshot())
+    index = _existing_corpus(spark, args.corpus, index_patches.open_index)
+    stored = indexing.read_index(index.snapshot())
     asked = read_as(spark, args.requests, "search_log") if args.requests else args.text
     return search_engine.correct(stored, asked)
 
@@ -216,10 +217,10 @@ def follow_fit(spark: SparkSession, args: Namespace) -> None:
     follow_observations(stream, args.features, args.label, store, args.every).awaitTermination()
 
 
-def _existing_corpus(spark: SparkSession, path: str) -> Store:
+def _existing_corpus(spark: SparkSession, path: str, opener: Callable = open_corpus) -> Store:
     if not filesystem.exists(spark, path):
         raise SystemExit(f"there is no corpus in {path}; start one with load, crawl or build")
-    return open_corpus(spark, path)
+    return opener(spark, path)
 
 
 def _crawl_inputs(
