@@ -18,6 +18,8 @@ The result is the same as that of the full join.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,48 +60,14 @@ def best_documents(
     that share of the hits of all ``requests``, rows of ``(bag_id, top_k)``, may be displaced.
     """
     terms = terms.withColumn("reach", F.expr(f"greatest(2L * depth, {MIN_CHAMPIONS})"))
-    bags = terms.groupBy("bag_id", "depth", "reach").agg(
-        F.expr("sum(df) AS postings"), F.expr("count(*) AS words")
-    )
-    is_costly = f"postings > words * words * reach AND reach <= {short_list_limit(terms)}"
-    depth, costly_rows = extent.depth, 0
-    if prune or miss_share or extent.joined_rows > PRUNE_ABOVE_ROWS:
-        costly_rows, reach = bags.selectExpr(
-            f"coalesce(sum(postings) FILTER (WHERE {is_costly}), 0)",
-            f"max(reach) FILTER (WHERE {is_costly})",
-        ).first()
-    if miss_share:
-        prune = True
-    elif prune is None and costly_rows > PRUNE_ABOVE_ROWS:
-        (postings,) = terms.select("word", "df").distinct().agg(F.sum("df")).first()
-        prune = costly_rows > PRUNE_ABOVE_PASSES * postings
-    if not (prune and costly_rows):
-        return best_by_depth(terms, lambda some: _score(all_matches(some, impacts)), depth)
-
-    impacts = scratch.save(impacts, "impacts")
-    costly = terms.join(bags.where(is_costly).select("bag_id"), "bag_id", "left_semi")
-    costly = terms if costly_rows == extent.joined_rows else scratch.save(costly, "terms")
-    ranked = impacts.withColumn("impact", F.expr("value + prior"))
-    champions = top_k(ranked, "word", [F.desc("impact"), "doc_id"], reach, "place")
-    champions = scratch.save(champions.select("word", "place", "doc_id", "impact"), "champions")
-    found = scratch.save(_best(_score_champions(costly, champions, impacts), reach), "hits")
-    tails = _open_tails(costly, champions, ranked, found)
-    tails, (open_terms,) = scratch.save_measured(tails, "tails", "count(*)")
-    if open_terms and miss_share:
-        tails = _without_affordable_misses(tails, found, terms, requests, miss_share)
-    if open_terms and tails is not None:
-        rescued = _score_tails(tails, ranked)
-        merged = (
-            found.select(*rescued.columns)
-            .union(rescued)
-            .groupBy("bag_id", "depth", "doc_id")
-            .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
-        )
-        found = _best(merged, reach)
-    if costly is terms:
-        return found
-    cheap = terms.join(costly, "bag_id", "left_anti")
-    return found.union(best_by_depth(cheap, lambda some: _score(all_matches(some, impacts)), depth))
+    split = _split_by_depth(terms, extent) if miss_share else _split_by_cost(terms, extent, prune)
+    parts = []
+    if split.pruned is not None:
+        impacts = scratch.save(impacts, "impacts")
+        parts.append(_in_two_steps(split.pruned, impacts, split.reach, requests, miss_share))
+    if split.joined is not None:
+        parts.append(_by_full_join(split.joined, impacts, extent.depth))
+    return reduce(DataFrame.union, parts)
 
 
 def best_by_depth(
@@ -130,6 +98,72 @@ def all_matches(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return tiled_join(terms, postings, ["word"], sizes)
 
 
+class _Split(NamedTuple):
+    """The terms that are ``pruned`` to at most ``reach`` champions, and those ``joined`` whole."""
+
+    pruned: DataFrame | None
+    reach: int
+    joined: DataFrame | None
+
+
+def _split_by_depth(terms: DataFrame, extent: Extent) -> _Split:
+    """Prune every bag whose champions are a short list. This takes no job."""
+    reach, limit = max(2 * extent.depth, MIN_CHAMPIONS), short_list_limit(terms)
+    if reach <= limit:
+        return _Split(terms, reach, None)
+    return _Split(terms.where(f"reach <= {limit}"), limit, terms.where(f"reach > {limit}"))
+
+
+def _split_by_cost(terms: DataFrame, extent: Extent, prune: bool | None) -> _Split:
+    """Prune the bags that have far more postings than champions, if together they repay it."""
+    unpruned = _Split(None, 0, terms)
+    if prune is False or (prune is None and extent.joined_rows <= PRUNE_ABOVE_ROWS):
+        return unpruned
+    bags = terms.groupBy("bag_id", "reach").agg(
+        F.expr("sum(df) AS postings"), F.expr("count(*) AS words")
+    )
+    bags = bags.where(f"postings > words * words * reach AND reach <= {short_list_limit(terms)}")
+    costly_rows, reach = bags.selectExpr("coalesce(sum(postings), 0)", "max(reach)").first()
+    if prune is None and costly_rows > PRUNE_ABOVE_ROWS:
+        (postings,) = terms.select("word", "df").distinct().agg(F.sum("df")).first()
+        prune = costly_rows > PRUNE_ABOVE_PASSES * postings
+    if not (prune and costly_rows):
+        return unpruned
+    if costly_rows == extent.joined_rows:
+        return _Split(terms, reach, None)
+    costly = scratch.save(terms.join(bags, "bag_id", "left_semi"), "terms")
+    return _Split(costly, reach, terms.join(costly, "bag_id", "left_anti"))
+
+
+def _by_full_join(terms: DataFrame, impacts: DataFrame, max_depth: int) -> DataFrame:
+    return best_by_depth(terms, lambda some: _score(all_matches(some, impacts)), max_depth)
+
+
+def _in_two_steps(
+    terms: DataFrame, impacts: DataFrame, reach: int, requests: DataFrame | None, miss_share: float
+) -> DataFrame:
+    ranked = impacts.withColumn("impact", F.expr("value + prior"))
+    champions = top_k(ranked, "word", [F.desc("impact"), "doc_id"], reach, "place")
+    champions = scratch.save(champions.select("word", "place", "doc_id", "impact"), "champions")
+    found = scratch.save(_best(_score_champions(terms, champions, impacts), reach), "hits")
+    tails = _open_tails(terms, champions, ranked, found)
+    if miss_share:
+        tails = _without_affordable_misses(tails, found, terms, requests, miss_share)
+        if tails is None:
+            return found
+    tails, (open_terms,) = scratch.save_measured(tails, "tails", "count(*)")
+    if not open_terms:
+        return found
+    rescued = _score_tails(tails, ranked)
+    merged = (
+        found.select(*rescued.columns)
+        .union(rescued)
+        .groupBy("bag_id", "depth", "doc_id")
+        .agg(F.max("relevance").alias("relevance"), F.max("score").alias("score"))
+    )
+    return _best(merged, reach)
+
+
 def _score(matches: DataFrame) -> DataFrame:
     return matches.groupBy("bag_id", "depth", "doc_id").agg(
         F.expr("sum(repeats * value) AS relevance"),
@@ -218,13 +252,14 @@ def _without_affordable_misses(
         )
         .withColumn("grade", F.expr("floor(4 * log2(greatest(at_risk, 1) / cost))"))
     )
-    risks, (hits, all_at_risk) = scratch.save_measured(risks, "risks", "sum(hits)", "sum(at_risk)")
-    allowance, skipped = miss_share * hits, []
-    if all_at_risk <= allowance:
-        return None
     # Grades are logarithms of 64-bit counts, so there are a few hundred at most.
-    for grade, at_risk in sorted(risks.dropna().groupBy("grade").sum("at_risk").collect()):
+    totals = risks.groupBy("grade").sum("hits", "at_risk").collect()
+    allowance, skipped = miss_share * sum(hits for _, hits, _ in totals), []
+    open_grades = sorted((grade, at_risk) for grade, _, at_risk in totals if grade is not None)
+    for grade, at_risk in open_grades:
         if at_risk <= allowance:
             allowance -= at_risk
             skipped.append(grade)
+    if len(skipped) == len(open_grades):
+        return None
     return tails.join(risks.where(F.col("grade").isin(skipped)), "bag_id", "left_anti")
