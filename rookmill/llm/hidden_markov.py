@@ -64,30 +64,33 @@ class HiddenMarkovModel:
             forward, end = list(self._forward(seen, entries.pop())), sum(map(len, seen))
             posteriors = np.empty((len(backwards), end), backwards.dtype)
             while forward:
-                scales, weights, beliefs = forward.pop()
+                _, weights, beliefs = forward.pop()
                 going_on = len(later)
                 moves += beliefs[:going_on].T @ later
                 backward = later @ backwards
                 beliefs[:going_on] *= backward
                 posteriors[:, end - len(beliefs) : end] = beliefs.T
                 end -= len(beliefs)
-                later = np.divide(weights, scales[:, None], out=weights)
-                later[:going_on] *= backward
+                weights[:going_on] *= backward
+                later = weights
             in_order = np.concatenate(seen, dtype=np.intp)
             for total, of_state in zip(emitted, posteriors):
                 total += np.bincount(in_order, of_state, len(total))
         return np.column_stack([beliefs.sum(axis=0), moves * self.transitions, emitted])
 
     def _forward(self, steps: Iterable[np.ndarray], predicted: np.ndarray) -> Iterator[tuple]:
-        """At each step, the scales, and the emission weights and beliefs as sequence by state."""
-        by_symbol, ones = np.ascontiguousarray(self.emissions.T), np.ones_like(self.initial)
+        """At each step, the scales, and the scaled emissions and beliefs as sequence by state."""
+        by_symbol = np.ascontiguousarray(self.emissions.T)
+        # Repeats a row's sum in each column, as NumPy is slow to broadcast along such short rows.
+        ones = np.ones_like(self.transitions)
         for seen in steps:
             weights = by_symbol.take(seen, axis=0)
             beliefs = weights * predicted[: len(seen)]
             scales = beliefs @ ones
-            beliefs /= scales[:, None]
+            beliefs /= scales
+            weights /= scales
             predicted = beliefs @ self.transitions
-            yield scales, weights, beliefs
+            yield scales[:, 0].copy(), weights, beliefs
 
 
 def symbol_type(symbols: int) -> str:
@@ -129,10 +132,8 @@ def count_expected(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, counts = HiddenMarkovModel(**shared.value), np.zeros(shape)
-        for whole in batches:
-            wanted = SEQUENCES_PER_STEP * pc.max(pc.binary_length(whole["symbols"])).as_py()
-            for batch in sliced([whole], "symbols", np.clip(wanted, SLICE_BYTES, MAX_BATCH_BYTES)):
-                counts += current.expected_counts(*flat(batch["symbols"], symbol_type(width)))
+        for batch in _of_similar_lengths(batches):
+            counts += current.expected_counts(*flat(batch["symbols"], symbol_type(width)))
         events = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"event": events, **dict(zip(names, counts.take(events, axis=1)))})
 
@@ -145,6 +146,14 @@ def count_expected(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
     return counts
 
 
+def _of_similar_lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch takes as many steps as its longest sequence, so short ones are kept together."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["symbols"])
+        size = np.clip(SEQUENCES_PER_STEP * pc.max(lengths).as_py(), SLICE_BYTES, MAX_BATCH_BYTES)
+        yield from sliced([batch.take(pc.sort_indices(lengths))], "symbols", size)
+
+
 def _longest_first(offsets: np.ndarray) -> np.ndarray:
     return np.argsort(-np.diff(offsets), kind="stable")
 
