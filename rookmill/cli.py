@@ -17,6 +17,7 @@ from rookmill.plans import (
     indexing,
     ingest,
     matrix_catalog,
+    phrase_index,
     ranking,
     search_engine,
     upset_analysis,
@@ -26,6 +27,7 @@ from rookmill.queries.catalog import all_queries
 from rookmill.session import build_session
 from rookmill.sources import filesystem, scratch
 from rookmill.sources.corpus import open_corpus
+from rookmill.sources.schemas import DOCUMENTS
 from rookmill.sources.store import MAX_DEAD_SHARE, Store
 from rookmill.sources.tables import read_as, small_table, stream_as
 from rookmill.streaming import corpus as corpus_streams
@@ -184,6 +186,27 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     return hits.drop("query_id").orderBy("hit_rank")
 
 
+def index_phrases(spark: SparkSession, args: Namespace) -> None:
+    """Add, replace and remove documents in an index of word positions."""
+    changed = small_table(spark, [], DOCUMENTS)
+    if args.documents:
+        changed = read_as(spark, args.documents, "corpus_docs")
+    store = phrase_index.open_phrase_index(spark, args.index)
+    removed = small_table(spark, zip(args.remove), "id bigint")
+    phrase_index.update_phrase_index(store, changed, removed)
+
+
+def phrase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search an index of word positions for one phrase or for a table of requests."""
+    if not filesystem.exists(spark, args.index):
+        raise SystemExit(f"there is no index in {args.index}; start one with index-phrases")
+    store = phrase_index.open_phrase_index(spark, args.index)
+    if args.requests:
+        return phrase_index.find_phrases(store, read_as(spark, args.requests, "search_log"))
+    hits = phrase_index.find_phrases(store, args.text, args.top_k)
+    return hits.drop("query_id").orderBy("hit_rank")
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Print the size of a corpus and the stages that it has been through."""
     corpus = _existing_corpus(spark, args.corpus)
@@ -292,13 +315,18 @@ def _parser() -> ArgumentParser:
     add(make_patch, "corpus", "fetches", "patch")
     add(apply_patch, "copy", "patch")
 
-    searcher = add(search, "corpus")
-    for command in (searcher, add(suggest, "corpus")):
+    command = add(index_phrases, "index")
+    command.add_argument("documents", nargs="?", help="table of new and changed documents")
+    command.add_argument("--remove", nargs="+", type=int, default=[], metavar="ID")
+
+    searcher, phraser = add(search, "corpus"), add(phrase, "index")
+    for command in (searcher, phraser, add(suggest, "corpus")):
         asked = command.add_mutually_exclusive_group(required=True)
         asked.add_argument("text", nargs="?")
         asked.add_argument("--requests", help="answer this table of requests")
     searcher.add_argument("--method", choices=METHODS, default=METHODS[0])
-    searcher.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+    for command in (searcher, phraser):
+        command.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
     add(status, "corpus")
 
     follower, fitter = add(follow), add(follow_fit)

@@ -90,7 +90,7 @@ def take_pending(corpus: Store) -> DataFrame:
 def read_index(corpus: Snapshot) -> tfidf.Index:
     """The index as it stands, without opening any text."""
     size = corpus.notes.get("index_size", 0)
-    return tfidf.Index(corpus.read("postings"), _word_stats(corpus), size)
+    return tfidf.Index(corpus.read("postings"), read_word_stats(corpus), size)
 
 
 def extend_index(change: Change, batch: DataFrame, removed: DataFrame | None = None) -> None:
@@ -125,19 +125,25 @@ def drop_postings(change: Change, doc_ids: DataFrame) -> DataFrame | None:
 
 def add_postings(change: Change, postings: DataFrame, dropped: DataFrame | None) -> None:
     """Append ``postings``, number their new words, and move ``df`` by them less the ``dropped``."""
-    changes = _add_words(change, _append_sorted(change, postings))
+    move_word_stats(change, _add_words(change, _append_sorted(change, postings)), dropped)
+
+
+def move_word_stats(change: Change, gains: DataFrame, dropped: DataFrame | None) -> None:
+    """Add the ``(word, df)`` rows of ``gains``, and subtract one for each ``dropped`` posting."""
+    changes = gains
     if dropped is not None:
-        changes = tfidf.net_changes(changes.union(dropped.selectExpr("word", "-1L")))
+        changes = tfidf.net_changes(gains.union(dropped.selectExpr("word", "-1L")))
     if change.is_empty("word_stats"):
         change.replace("word_stats", changes)
         return
     change.append("df_changes", changes)
     if change.count("df_changes") > FOLD_ABOVE_SHARE * change.count("word_stats"):
-        change.replace("word_stats", _word_stats(change))
+        change.replace("word_stats", read_word_stats(change))
         change.clear("df_changes")
 
 
-def _word_stats(corpus: Snapshot) -> DataFrame:
+def read_word_stats(corpus: Snapshot) -> DataFrame:
+    """``(word, df)`` after all signed changes."""
     if corpus.is_empty("df_changes"):
         return corpus.read("word_stats")
     return tfidf.with_changes(corpus.read("word_stats"), corpus.read("df_changes"))

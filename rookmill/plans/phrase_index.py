@@ -1,15 +1,22 @@
-"""A saved index of word positions, from which phrases are answered without any document text."""
+"""A saved index of word positions, from which phrases are answered without any document text.
+
+Like the index of words, it follows single documents: their old postings are hidden by id, and what
+they gain and lose is appended as signed changes to ``df``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookmill.operators import phrases, tfidf
+from rookmill.operators.joins import holding_keys
 from rookmill.operators.search import DEFAULT_TOP_K
-from rookmill.sources.store import Store
+from rookmill.plans.indexing import move_word_stats, read_word_stats
+from rookmill.sources.store import Change, Store
 from rookmill.sources.tables import small_table
 
 TABLES = {
     "postings": "word string, doc_id bigint, tf double, positions array<int>",
     "word_stats": "word string, df bigint",
+    "df_changes": "word string, df bigint",
     "ranks": "id bigint, pagerank double",
 }
 
@@ -21,10 +28,24 @@ def open_phrase_index(spark: SparkSession, path: str) -> Store:
 def build_phrase_index(store: Store, documents: DataFrame) -> None:
     """Index all ``documents`` in place of what the store held, as one change."""
     with store.change() as change:
-        in_order = tfidf.term_frequencies(documents).sortWithinPartitions("word", "doc_id")
-        postings = change.replace("postings", in_order)
-        change.replace("word_stats", tfidf.document_frequencies(postings))
-        change.notes["documents"] = change.replace("ranks", documents).count()
+        for table in TABLES:
+            change.clear(table)
+        _add(change, documents, dropped=None)
+
+
+def update_phrase_index(
+    store: Store, documents: DataFrame, removed: DataFrame | None = None
+) -> None:
+    """Forget the ``removed`` ids, then index ``documents`` in place of any with the same ids.
+
+    Each id may come once in ``documents``. The answers afterwards are those of a rebuild, also
+    after a rerun, and no posting of another document is rewritten.
+    """
+    ids = documents.selectExpr("bigint(id) AS id")
+    if removed is not None:
+        ids = ids.union(removed.select("id"))
+    with store.change() as change:
+        _add(change, documents, _drop(change, ids))
 
 
 def find_phrases(store: Store, queries: str | DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -33,6 +54,21 @@ def find_phrases(store: Store, queries: str | DataFrame, top_k: int = DEFAULT_TO
         schema = "query_id bigint, query_text string, top_k int"
         queries = small_table(store.spark, [(1, queries, top_k)], schema)
     saved = store.snapshot()
-    size = saved.notes.get("documents", 0)
-    index = tfidf.Index(saved.read("postings"), saved.read("word_stats"), size)
+    index = tfidf.Index(saved.read("postings"), read_word_stats(saved), saved.count("ranks"))
     return phrases.search_phrases(index, saved.read("ranks"), queries)
+
+
+def _drop(change: Change, ids: DataFrame) -> DataFrame | None:
+    """Hide documents and return their postings. Unknown ids cause no scan of any posting."""
+    if (found := change.delete("ranks", ids)) is None:
+        return None
+    dropped = holding_keys(change.read("postings"), found.toDF("doc_id"))
+    change.delete("postings", found.toDF("doc_id"))
+    return dropped
+
+
+def _add(change: Change, documents: DataFrame, dropped: DataFrame | None) -> None:
+    in_order = tfidf.term_frequencies(documents).sortWithinPartitions("word", "doc_id")
+    postings = change.append("postings", in_order)
+    move_word_stats(change, tfidf.document_frequencies(postings), dropped)
+    change.append("ranks", documents)

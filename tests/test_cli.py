@@ -39,6 +39,19 @@ def test_a_copy_follows_a_recrawl_and_compacting_purges_removed_rows(spark, tmp_
     assert rewritten == "rewritten: documents, indexed_texts, links, indexed_ids, postings"
 
 
+def test_a_phrase_is_found_until_its_document_is_removed(spark, tmp_path):
+    index, documents, before, after = (str(tmp_path / name) for name in "idba")
+    with pytest.raises(SystemExit, match="there is no index"):
+        main(["phrase", index, "rook pawn"])
+    documents_of(spark, {1: "rook pawn", 2: "pawn rook", 3: "rook pawn"}).write.parquet(documents)
+    main(["index-phrases", index, documents])
+    main(["phrase", index, "Rook pawn", "--top-k", "1", "--output", before])
+    main(["index-phrases", index, "--remove", "1", "99"])
+    main(["phrase", index, "Rook pawn", "--output", after])
+    assert rows_of(spark.read.parquet(before).select("doc_id")) == [(1,)]
+    assert rows_of(spark.read.parquet(after).select("doc_id")) == [(3,)]
+
+
 def test_a_mistyped_corpus_is_not_created(spark, tmp_path):
     with pytest.raises(SystemExit, match="there is no corpus"):
         main(["search", str(tmp_path / "typo"), "rook"])
