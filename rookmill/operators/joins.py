@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookmill.operators.partitioning import is_small, shuffle_partitions
+from rookmill.operators.partitioning import estimated_bytes, is_small, shuffle_partitions
+from rookmill.sources import scratch
 
 TILE_SIDE = 500
 MAX_TILED_KEYS = 100_000
 MAX_LISTED_KEYS = 1_000
+# The most keys, by their size on disk, that one join in a loop sends through the driver.
+MAX_STEP_KEY_BYTES = 2**18
 
 
 def lookup(
@@ -47,6 +50,20 @@ def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(narrowed(table.select(*keys), rows, keys), list(keys), "left_anti")
 
 
+def step_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join the ``rows`` of one step of a loop to a ``table`` that every step reads.
+
+    Left to itself, Spark would collect either side on the driver again at each step to broadcast
+    it. Here they meet on the executors. Only the keys of a narrow step are broadcast, to cut the
+    table down during its scan; the rows are saved first, which tells their size.
+    """
+    if estimated_bytes(table) > MAX_STEP_KEY_BYTES:
+        rows = rows if scratch.is_saved(rows) else scratch.save(rows, "step")
+        if estimated_bytes(keys := rows.select(key)) <= MAX_STEP_KEY_BYTES:
+            table = table.join(keys, key, "left_semi")
+    return rows.join(table.hint("merge"), key, how)
+
+
 def holding_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` whose key is in the single column of ``keys``.
 

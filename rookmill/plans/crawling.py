@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rookmill.functions.urls import normalize_url
 from rookmill.operators import pages
-from rookmill.operators.joins import absent_from, narrowed
+from rookmill.operators.joins import step_join
 from rookmill.operators.ordering import number_rows, top_k
 from rookmill.operators.partitioning import is_small, shuffle_partitions
 from rookmill.plans import ingest
@@ -78,8 +78,8 @@ class StoredPages(PageSource):
 
     def find(self, level: DataFrame) -> DataFrame:
         earliest = self._good.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
-        pointers = narrowed(self._once(earliest, "pointers"), level, ["url"])
-        return level.join(pointers, "url", "left").withColumn("reject_reason", F.lit(None))
+        found = step_join(level, self._once(earliest, "pointers"), "url", "left")
+        return found.withColumn("reject_reason", F.lit(None))
 
     def bodies(self) -> DataFrame:
         return self._good
@@ -89,7 +89,8 @@ class StoredPages(PageSource):
         if self._scans_left >= 0:
             return super().links(pointers)
         of_all = pages.parse(self._good, text=False).select("fetch_id", "links")
-        return pointers.join(self._once(of_all.dropDuplicates(["fetch_id"]), "links"), "fetch_id")
+        saved = self._once(of_all.dropDuplicates(["fetch_id"]), "links")
+        return step_join(pointers, saved, "fetch_id")
 
     def _once(self, rows: DataFrame, label: str) -> DataFrame:
         if label not in self._saved or not scratch.is_saved(self._saved[label]):
@@ -199,8 +200,8 @@ def _unseen_links(visited: DataFrame, depth: int, source: PageSource) -> DataFra
         # While the visited URLs are few, they go through the links' shuffle and cancel them there.
         both = links.union(visited.selectExpr("NULL", "url")).groupBy("url")
         return both.agg(first_source, F.expr("any(found_on IS NULL) AS seen")).where("NOT seen")
-    linked = scratch.save(links.groupBy("url").agg(first_source), "linked")
-    return absent_from(visited, linked, ["url"])
+    linked = links.groupBy("url").agg(first_source)
+    return step_join(linked, visited.select("url"), "url", "left_anti")
 
 
 def _visit_waiting(change: Change, source: PageSource, room: float) -> None:

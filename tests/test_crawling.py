@@ -1,6 +1,7 @@
 """The sites and HTTP answers here are made up for the tests; no connection is opened."""
 
 import io
+import re
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
@@ -14,11 +15,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookmill.functions.charsets import decode_body
-from rookmill.operators import ordering, partitioning
+from rookmill.operators import joins, ordering, partitioning
 from rookmill.plans import crawling, fetching, indexing
+from rookmill.sources import scratch
 from rookmill.sources.corpus import open_corpus
 from rookmill.sources.http import http_get
-from tests.support import assert_rows, fetch, rows_of, saved_tables, stopping_before_commit, table
+from tests.support import (
+    assert_rows,
+    fetch,
+    plan_of,
+    rows_of,
+    saved_tables,
+    stopping_before_commit,
+    table,
+)
 
 SITE = [
     fetch(1, "a", "d", status=503),
@@ -77,6 +87,30 @@ def test_a_crawl_without_a_budget_loses_one_level_at_most(spark, tmp_path, start
     assert rows_of(visited) == [("a", 0), ("b", 1), ("c", 1), ("d", 2), ("gone", 1)]
 
 
+def test_a_level_sends_no_stored_table_through_the_driver(spark, starts):
+    source = crawling.StoredPages(table(spark, "page_fetches", SITE), selective=False)
+    linking = source.links(source.find(crawling.distinct_starts(starts)))
+    assert [(page.fetch_id, len(page.links)) for page in linking.collect()] == [(2, 4)]
+    assert "Broadcast" not in plan_of(linking)
+
+
+@pytest.mark.parametrize("width, broadcast_joins", [(10, ["LeftSemi"]), (50_000, [])])
+def test_only_the_keys_of_a_narrow_step_are_broadcast(spark, width, broadcast_joins):
+    stored = scratch.save(spark.range(50_000).selectExpr("md5(string(id)) AS url", "id"), "stored")
+    level = spark.range(-1, width).selectExpr("md5(string(id)) AS url")
+    counts = joins.step_join(level, stored, "url", "left").selectExpr("count(*)", "count(id)")
+    assert rows_of(counts) == [(width + 1, width)]
+    assert re.findall(r"BroadcastHashJoin .*\], (\w+),", plan_of(counts)) == broadcast_joins
+
+
+def test_a_large_crawl_visits_the_same_urls(spark, starts, site, monkeypatch):
+    expected = rows_of(crawling.crawl(crawling.open_journal(spark), starts, site, max_depth=None))
+    monkeypatch.setattr(partitioning, "SMALL_BELOW_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_STEP_KEY_BYTES", 0)
+    visited = crawling.crawl(crawling.open_journal(spark), starts, site, max_depth=None)
+    assert len(expected) == 5 and rows_of(visited) == expected
+
+
 def test_a_second_crawl_keeps_ids_and_can_add_the_forward_links(spark, tmp_path, starts, site):
     corpus = open_corpus(spark, str(tmp_path / "corpus"))
     options = {"max_depth": 1, "journal_path": str(tmp_path / "journal")}
