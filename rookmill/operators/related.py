@@ -7,8 +7,15 @@ weighs heavily in both documents. Each proposal gets its true cosine over all wo
 The proposals set the similarity to beat, and an exact search adds every partner that could. Only
 the documents for which that search is dearest go without it, and only as many as the wanted recall
 allows even if all their proposals were wrong.
+
+Comparing a pair moves one of its vectors, and that is always the shorter one. The many pairs of the
+exact search first compare sketches of three bytes a word, which can only overstate a cosine, so
+whole vectors move just for the few that may change a list.
 """
 
+from collections.abc import Callable
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,9 +25,18 @@ from pyspark.sql import functions as F
 from rookmill.functions.sketches import set_fingerprint
 from rookmill.operators.joins import lookup, tiled_join
 from rookmill.operators.ordering import SCORE_MARGIN, best_first, top_k
-from rookmill.operators.tfidf import Index
+from rookmill.operators.tfidf import MAX_BROADCAST_WORDS, Index
 from rookmill.sources import scratch
 
+# A sketch keeps the leading 16 bits of a word's hash, and in so many levels the root of its unit as
+# a share of the document's heaviest.
+SKETCH_SHIFT = 48
+SKETCH_LEVELS = 255
+# About how many words of paired vectors a worker compares at a time.
+WORDS_PER_SLICE = 2**16
+
+_A_IS_SHORTER = "size_a < size_b OR size_a = size_b AND a < b AS a_is_shorter"
+
 
 def related_documents(
     index: Index, k: int = 5, min_similarity: float = 0.3, min_recall: float = 0.9, effort: int = 8
@@ -32,8 +48,12 @@ def related_documents(
     its heaviest holders each word offers.
     """
     classes = _Classes(index, k, min_similarity)
-    found = classes.best_partners(_proposed_pairs(classes.leaders, 2 * k, effort))
-    found = classes.best_partners(_possible_pairs(classes, found, min_recall), known=found)
+    proposed = scratch.save(_proposed_pairs(classes.leaders, 2 * k, effort), "proposed-pairs")
+    found = classes.best_partners(proposed)
+    bars = classes.bars(found)
+    possible = _possible_pairs(classes, found, bars, min_recall)
+    untried = possible.join(proposed, ["a", "b"], "left_anti")
+    found = classes.best_partners(_close_pairs(classes.leaders, bars, untried), known=found)
     partners = lookup(classes.members, found.drop("place"), "class").where("id != related_id")
     best = top_k(partners, "id", best_first("similarity", "related_id"), k, "place")
     return best.select("id", "related_id", "similarity", "place")
@@ -43,24 +63,27 @@ class _Classes:
     """The ``members`` of each class, and its ``leaders`` row with the vector that they share."""
 
     def __init__(self, index: Index, k: int, min_similarity: float):
+        self.index = index
         self.k = k
         self.min_similarity = min_similarity
-        vectors = scratch.save(_vectors(index), "vectors")
-        self.members = vectors.select("class", "id")
+        documents = index.weighted().groupBy(F.col("doc_id").alias("id"))
+        members = documents.agg(set_fingerprint("word", "weight").alias("class"))
+        self.members = scratch.save(members, "members")
         # Ties go to the smallest id, so only the first few of a class can be anyone's partner.
         firsts = top_k(self.members, "class", ["id"], k + 1, "place").groupBy("class")
         stand_ins = firsts.agg(F.min("id").alias("id"), F.collect_list("id").alias("stand_ins"))
-        self.leaders = vectors.join(scratch.save(stand_ins.drop("class"), "classes"), "id")
+        # The vectors are made in partitions by id, so this join doesn't move them again.
+        leaders = _vectors(index).join(stand_ins.hint("shuffle_hash"), "id")
+        self.leaders = scratch.save(leaders.withColumn("size", F.size("words")), "vectors")
 
     def best_partners(self, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Compare the leaders ``(a, b)`` and save each class's best documents, its own included."""
-        pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         for side in "ab":
             leader = f"struct(class, stand_ins, words, units) AS of_{side}"
             pairs = lookup(pairs, self.leaders.selectExpr(f"id AS {side}", leader), side)
         both_ways = "array(struct(of_a.class, of_b.stand_ins), struct(of_b.class, of_a.stand_ins))"
         offers = (
-            pairs.withColumn("similarity", _cosine("of_a", "of_b"))
+            pairs.withColumn("similarity", F.least(_dot("of_a", "of_b"), F.lit(1.0)))
             .selectExpr(f"inline({both_ways})", "similarity")
             .union(self.leaders.selectExpr("class", "stand_ins", "1D"))
             .where(F.col("similarity") >= self.min_similarity)
@@ -71,6 +94,12 @@ class _Classes:
         best = top_k(offers, "class", best_first("similarity", "related_id"), self.k + 1, "place")
         return scratch.save(best, "partners")
 
+    def bars(self, found: DataFrame) -> DataFrame:
+        """For each leader's ``id``, the ``bar`` that a similarity must reach to enter its list."""
+        last = found.where(F.col("place") > self.k).select("class", "similarity")
+        bar = f"coalesce(similarity, {self.min_similarity}) - {SCORE_MARGIN} AS bar"
+        return scratch.save(self.leaders.join(last, "class", "left").selectExpr("id", bar), "bars")
+
 
 def _vectors(index: Index) -> DataFrame:
     """One row for each document, with an entry in three arrays for each word that others hold too.
@@ -85,7 +114,6 @@ def _vectors(index: Index) -> DataFrame:
         .withColumn("reach", F.expr(so_far))
         .groupBy(F.col("doc_id").alias("id"))
         .agg(
-            set_fingerprint("word", "weight").alias("class"),
             F.expr(f"collect_list(xxhash64(word)) {shared} AS words"),
             F.expr(f"transform(collect_list(weight) {shared}, x -> x / max(reach)) AS units"),
             F.expr(f"transform(collect_list(reach) {shared}, x -> x / max(reach)) AS reaches"),
@@ -96,42 +124,90 @@ def _vectors(index: Index) -> DataFrame:
 def _proposed_pairs(leaders: DataFrame, per_document: int, effort: int) -> DataFrame:
     """The pairs with the most promising overlap in heavy words."""
     heaviest = f"slice(sort_array(arrays_zip(units, words), false), 1, {effort})"
-    heavy = leaders.selectExpr("id", f"inline({heaviest}) AS (unit, word)")
+    heavy = leaders.selectExpr("id", "size", f"inline({heaviest}) AS (unit, word)")
     holders = top_k(heavy, "word", [F.desc("unit"), "id"], effort, "place")
     overlaps = (
         lookup(
-            heavy.selectExpr("word", "id AS a", "unit AS unit_a"),
-            holders.selectExpr("word", "id AS b", "unit AS unit_b"),
+            heavy.selectExpr("word", "id AS a", "unit AS unit_a", "size AS size_a"),
+            holders.selectExpr("word", "id AS b", "unit AS unit_b", "size AS size_b"),
             "word",
         )
         .where("a != b")
-        .groupBy("a", "b")
-        .agg(F.expr("sum(unit_a * unit_b) AS overlap"))
+        .selectExpr("a", "b", _A_IS_SHORTER, "unit_a * unit_b AS product")
+        # One shuffle serves the sums and the choice among them.
+        .repartition("a")
+        .groupBy("a", "b", "a_is_shorter")
+        .agg(F.sum("product").alias("overlap"))
     )
-    return top_k(overlaps, "a", best_first("overlap", "b"), per_document, "place")
+    return _shorter_first(top_k(overlaps, "a", best_first("overlap", "b"), per_document, "place"))
 
 
-def _possible_pairs(classes: _Classes, found: DataFrame, min_recall: float) -> DataFrame:
+def _possible_pairs(
+    classes: _Classes, found: DataFrame, bars: DataFrame, min_recall: float
+) -> DataFrame:
     """The pairs that could match or beat what was ``found``, as far as ``min_recall`` needs them.
 
     By the Cauchy-Schwarz inequality a cosine is at most the product of the two reaches at the
     rarest shared word (Anastasiu and Karypis, ICDE 2014), which rules out most frequent words.
     """
-    last = found.where(F.col("place") > classes.k).select("class", "similarity")
     entries = "inline(arrays_zip(words, reaches)) AS (word, reach)"
-    bar = f"coalesce(similarity, {classes.min_similarity}) - {SCORE_MARGIN}"
     wanted = (
-        classes.leaders.join(last, "class", "left")
-        .selectExpr("id", f"{bar} AS bar", entries)
-        .selectExpr("word", "id AS a", "bar / reach AS least_reach")
+        classes.leaders.join(bars, "id")
+        .selectExpr("id", "bar", "size AS size_a", entries)
+        .selectExpr("word", "id AS a", "size_a", "bar / reach AS least_reach")
         .where("least_reach <= 1")
     )
     wanted = scratch.save(wanted, "wanted-words")
     demands = wanted.groupBy("word").agg(F.min("least_reach").alias("demand"))
-    offered = lookup(classes.leaders.selectExpr("id AS b", entries), demands, "word")
-    offered = scratch.save(offered.where("reach >= demand"), "offered-words")
+    held = classes.leaders.selectExpr("id AS b", "size AS size_b", entries)
+    offered = scratch.save(_in_demand(held, demands, classes.index.word_stats), "offered-words")
     wanted = _without_dearest(classes, found, wanted, offered, min_recall)
-    return tiled_join(wanted, offered, ["word"]).where("a != b AND reach >= least_reach")
+    met = tiled_join(wanted, offered, ["word"]).where("a != b AND reach >= least_reach")
+    return _shorter_first(met.selectExpr("a", "b", _A_IS_SHORTER))
+
+
+def _in_demand(held: DataFrame, demands: DataFrame, word_stats: DataFrame) -> DataFrame:
+    """The entries that reach their word's demand. Those of frequent words aren't shuffled."""
+    least_df = word_stats.selectExpr(f"sum(df) / {MAX_BROADCAST_WORDS}").scalar()
+    frequent = word_stats.where(F.col("df") >= least_df).selectExpr("xxhash64(word) AS word")
+    of_frequent = demands.join(F.broadcast(frequent), "word", "left_semi")
+    rest = lookup(held.join(F.broadcast(frequent), "word", "left_anti"), demands, "word")
+    joined = held.join(F.broadcast(of_frequent), "word").unionByName(rest)
+    return joined.where("reach >= demand").drop("demand")
+
+
+def _shorter_first(pairs: DataFrame) -> DataFrame:
+    """Each pair once, as ``(a, b)`` with the shorter vector in ``a``."""
+    ends = "if(a_is_shorter, a, b) AS a", "if(a_is_shorter, b, a) AS b"
+    return pairs.selectExpr(*ends).distinct()
+
+
+def _close_pairs(leaders: DataFrame, bars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """At least those ``pairs`` whose cosine reaches the bar of either end.
+
+    Units are rounded up, and of words with the same short hash the heaviest stands first and is the
+    one that gets matched. So no product of two sketches is below the true one.
+    """
+    level = f"least(ceil({SKETCH_LEVELS} * sqrt(unit / own[0].units)), {SKETCH_LEVELS})"
+    heaviest_first = leaders.selectExpr("id", "sort_array(arrays_zip(units, words), false) AS own")
+    sketches = heaviest_first.selectExpr(
+        "id",
+        "get(own, 0).units AS heaviest",
+        f"transform(own.words, word -> smallint(shiftright(word, {SKETCH_SHIFT}))) AS words",
+        f"transform(own.units, unit -> tinyint({level} - 128)) AS units",
+    )
+    sketches = scratch.save(sketches.join(bars, "id"), "sketches")
+    for side in "ab":
+        sketch = f"struct(bar, heaviest, words, units) AS of_{side}"
+        pairs = lookup(pairs, sketches.selectExpr(f"id AS {side}", sketch).hint("merge"), side)
+
+    def widened(words: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes that leave their lower half to the number of the row, and units."""
+        return words.astype(np.int64) << 32, ((levels + 128.0) / SKETCH_LEVELS) ** 2
+
+    at_most = _dot("of_a", "of_b", widened) * F.expr("of_a.heaviest * of_b.heaviest")
+    is_close = at_most >= F.least("of_a.bar", "of_b.bar")
+    return scratch.save(pairs.where(is_close).select("a", "b"), "close-pairs")
 
 
 def _without_dearest(
@@ -161,18 +237,27 @@ def _without_dearest(
     return wanted.join(searches.where(F.col("grade").isin(skipped)), "a", "left_anti")
 
 
-def _cosine(a: str, b: str) -> Column:
-    def entries(words: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-        """Each entry's row, and a key that mixes that row into the hash of its word."""
-        rows = pc.list_parent_indices(words).to_numpy()
-        return rows, pa.array(words.flatten().to_numpy() ^ rows)
+def _dot(a: str, b: str, unpack: Callable = lambda words, units: (words, units)) -> Column:
+    def entries(words: pa.ListArray, units: pa.ListArray) -> tuple:
+        """Each entry's row, a key that mixes that row into the hash of its word, and its unit."""
+        rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+        hashes, values = unpack(words.flatten().to_numpy(), units.flatten().to_numpy())
+        return rows, pa.array(hashes ^ rows), values
+
+    def of_slice(*vectors: pa.ListArray) -> np.ndarray:
+        rows, keys, units = entries(*vectors[:2])
+        _, keys_b, units_b = entries(*vectors[2:])
+        matched = pa.array(units_b).take(pc.index_in(keys, value_set=keys_b))
+        return np.bincount(rows, units * matched.fill_null(0).to_numpy(), len(vectors[0]))
 
     @F.arrow_udf("double")
     def dots(words: pa.Array, units: pa.Array, words_b: pa.Array, units_b: pa.Array) -> pa.Array:
-        rows, keys = entries(words)
-        matched = units_b.flatten().take(pc.index_in(keys, value_set=entries(words_b)[1]))
-        products = pc.multiply(units.flatten(), matched).fill_null(0).to_numpy()
-        return pa.array(np.bincount(rows, products, len(words)).clip(max=1), pa.float64())
+        sizes = words.value_lengths().to_numpy() + words_b.value_lengths().to_numpy()
+        _, starts = np.unique(np.cumsum(sizes) // WORDS_PER_SLICE, return_index=True)
+        found = np.empty(len(words))
+        for start, stop in pairwise([*starts, len(words)]):
+            found[start:stop] = of_slice(*(x[start:stop] for x in (words, units, words_b, units_b)))
+        return pa.array(found)
 
     # The marker keeps Spark from repeating the call in the filter on its result.
     return dots.asNondeterministic()(f"{a}.words", f"{a}.units", f"{b}.words", f"{b}.units")

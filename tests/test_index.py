@@ -177,3 +177,34 @@ def test_poor_proposals_are_completed_as_far_as_the_recall_needs(spark):
     assert_rows(related.related_documents(index, min_recall=1, effort=1), exact)
     found = {row[:2] for row in rows_of(related.related_documents(index, effort=1))}
     assert sum(row[:2] in found for row in exact) >= 0.9 * len(exact)
+
+
+def overlapping_texts():
+    """Short texts that all share words, and under the smallest id a long one that has them all."""
+    chance = random.Random(3)
+    words = [first + second for first in "qwxyz" for second in "abcdefgh"]
+    short = {key: " ".join(chance.choices(words, k=12)) for key in range(1, 200)}
+    return {0: " ".join(words)} | short
+
+
+def test_few_pairs_move_a_whole_vector_and_only_the_shorter_one(spark, monkeypatch):
+    moved = []
+
+    def look_up_and_note(rows, *arguments, lookup=related.lookup):
+        if "units:array<double>" in dict(rows.dtypes).get("of_a", ""):
+            moved.extend(size for (size,) in rows.select(F.size("of_a.words")).collect())
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(related, "lookup", look_up_and_note)
+    texts = overlapping_texts()
+    index = tfidf.index_documents(documents_of(spark, texts))
+    assert_rows(related.related_documents(index, min_recall=1), best_partners(texts))
+    assert len(moved) <= 15 * len(texts) and max(moved) <= 12
+
+
+def test_words_that_collide_in_a_sketch_hide_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(related, "SKETCH_SHIFT", 60)
+    monkeypatch.setattr(related, "WORDS_PER_SLICE", 100)
+    texts = overlapping_texts()
+    index = tfidf.index_documents(documents_of(spark, texts))
+    assert_rows(related.related_documents(index, min_recall=1, effort=1), best_partners(texts))
