link_cocitation: count and rank a document's partners in one task

Symptom: The query shuffled 117 MB for 19 MB of input (10 times sf0.1).
Evidence: Candidate pairs crossed three shuffles of 41, 39 and 14 MB: to be counted, to be merged with the partners from very wide sources, and to be ranked. They also went through every join with the wide sources' tables.
Fix: Send each document its sources' target lists once, then count and cut its partners in that task. The number of tasks follows the number of pairs. Much-cited documents are still combined first and spread by pair; their list is broadcast and holds at most 100,000 ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 486 s, shuffle 1.32 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 743 -> 263 MB; at 6 GB of input CPU 1944 -> 1152 s, shuffle 9.04 -> 3.47 GB, spill 2.20 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 1468 -> 436 MB; with hot keys, at 1 GB of input CPU 448 -> 392 s, shuffle 1.26 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 743 -> 263 MB.

@@ -10,47 +10,125 @@ are split in two:
 
 Every further wide source can double the classes, so only the widest count as such: the split is
 put where pairing targets and pairing classes together cost least.
+
+Pairs far outnumber links, so they cross one shuffle only: the task that counts a document's
+partners also drops those that can't be among its best.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookmill.functions.sketches import set_fingerprint
 from rookmill.operators.graph import LinkGraph
 from rookmill.operators.joins import lookup, tiled_join
-from rookmill.operators.ordering import top_k
-from rookmill.operators.partitioning import spread
+from rookmill.operators.ordering import short_list_limit, top_k
+from rookmill.operators.partitioning import shuffle_partitions, spread
 from rookmill.sources import scratch
 
+# The pairs that one task counts. A document that may have more by itself is hot.
+PAIRS_PER_TASK = 250_000
+MAX_HOT_DOCUMENTS = 100_000
+
 
 def most_cocited(graph: LinkGraph, k: int = 5, max_narrow_links: int = 256) -> DataFrame:
     """For each document, the ``k`` others with the most ``shared_sources``, smaller id first."""
     widths = graph.vertices.selectExpr("id AS source_id", "out_degree AS width")
     citations = lookup(graph.edges, widths, "source_id").withColumnRenamed("target_id", "id")
-    is_short = F.col("width") <= max_narrow_links
-    pairs, wide = _pairs_from_lists(citations.where(is_short)), None
-    if graph.max_out_degree > max_narrow_links:
-        longer = citations.where(~is_short).withColumn("tier", F.expr("int(log2(width))"))
+    is_short, tier = F.col("width") <= max_narrow_links, F.expr("int(log2(width))")
+    short = citations.where(is_short)
+    short_width = min(max_narrow_links, graph.max_out_degree)
+    loads = graph.edges.selectExpr("target_id AS id", f"{short_width} AS width")
+    if graph.max_out_degree <= max_narrow_links:
+        pairs = _pairs_from_lists(short.withColumn("class", F.lit(None).cast("bigint")))
+        ordinary_counts, hot_counts = _count_pairs(pairs, loads, widths)
+        counts = ordinary_counts.union(hot_counts)
+    else:
+        longer = citations.where(~is_short).withColumn("tier", tier)
         longer = scratch.save(longer.distinct(), "wide-citations")
-        is_wide = F.col("tier") >= _cheapest_wide_tier(longer)
-        pairs, wide = pairs.union(_pairs_in_tiles(longer.where(~is_wide))), longer.where(is_wide)
-    counts = pairs.groupBy("id", "related_id").agg(F.count("*").alias("shared_sources"))
-    if wide is not None:
-        counts = _add_wide_sources(counts, wide, k)
+        is_wide = tier >= _cheapest_wide_tier(longer)
+        tiled, wide = longer.where(~is_wide), longer.where(is_wide)
+        members = scratch.save(_classify(wide), "classes")
+        pairs = _pairs_from_lists(lookup(short, members, "id", "left")).unionByName(
+            _pairs_in_tiles(lookup(tiled, members, "id", "left"))
+        )
+        loads, widths = loads.union(tiled.select("id", "width")), widths.where(is_short | ~is_wide)
+        counts = _add_wide_sources(pairs, loads, widths, wide, members, k)
     best = top_k(counts, "id", [F.desc("shared_sources"), "related_id"], k, "place")
     return best.select("id", "place", "related_id", "shared_sources")
 
 
 def _pairs_from_lists(citations: DataFrame) -> DataFrame:
-    lists = spread(citations.groupBy("source_id").agg(F.collect_set("id").alias("cited")))
-    cited = lists.selectExpr("explode(cited) AS id", "cited")
-    return cited.selectExpr("id", "explode(array_remove(cited, id)) AS related_id")
+    """One row per citation, with all targets of its source as ``partners``, and their classes."""
+    cited = F.collect_set(F.struct("id", "class")).alias("cited")
+    lists = spread(citations.groupBy("source_id").agg(cited))
+    return lists.selectExpr(
+        "inline(cited)", "cited.id AS partners", "cited.class AS classes", "1 AS sources"
+    )
 
 
 def _pairs_in_tiles(citations: DataFrame) -> DataFrame:
-    cited = citations.select("source_id", "id")
-    pairs = tiled_join(cited, cited.toDF("source_id", "related_id"), ["source_id"])
-    return pairs.where("id != related_id").select("id", "related_id")
+    """The same with a single partner in each row, for sources whose list would be too long."""
+    cited = citations.select("source_id", "id", "class")
+    pairs = tiled_join(cited, cited.toDF("source_id", "related_id", "related_class"), ["source_id"])
+    return _as_lists(pairs, sources=1)
+
+
+def _as_lists(pairs: DataFrame, sources: int) -> DataFrame:
+    """Turn pairs into lists of one partner, each of which counts for so many ``sources``."""
+    lists = "array(related_id) AS partners", "array(related_class) AS classes"
+    return pairs.selectExpr("id", "class", *lists, f"{sources} AS sources")
+
+
+def _hot_documents(loads: DataFrame) -> DataFrame:
+    """The ids that may have too many pairs for one task, if a row brings up to ``width`` of them.
+
+    Only the heaviest are listed, so that the list can be broadcast at any size. Any other document
+    holds too small a share of the work to matter.
+    """
+    totals = loads.groupBy("id").agg(F.sum("width").alias("pairs"))
+    hot = totals.where(F.col("pairs") > PAIRS_PER_TASK).orderBy(F.desc("pairs"), "id")
+    return scratch.save(hot.limit(MAX_HOT_DOCUMENTS).select("id"), "hot-documents")
+
+
+def _task_count(widths: DataFrame) -> int:
+    """How many tasks should count the pairs of these sources."""
+    (pairs,) = widths.agg(F.expr("ifnull(sum(pow(width, 2)), 0)")).first()
+    return max(shuffle_partitions(widths.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+
+
+def _count_pairs(
+    pairs: DataFrame, loads: DataFrame, widths: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``shared_sources`` of each pair, apart for ordinary and for hot documents.
+
+    An ordinary document's lists meet in one task, which can count and rank its partners without a
+    further shuffle. A hot one's pairs are combined where they arise and shared out over all tasks.
+    ``loads`` tells the hot documents, and the ``widths`` of the sources the number of tasks.
+    """
+
+    def count(lists: DataFrame) -> DataFrame:
+        partner = "inline(arrays_zip(partners, classes)) AS (related_id, related_class)"
+        others = lists.selectExpr("*", partner).where("id != related_id")
+        by_pair = others.groupBy("id", "class", "related_id", "related_class")
+        return by_pair.agg(F.sum("sources").alias("shared_sources"))
+
+    # A document that no wide source cites has no use for the classes of its partners.
+    pairs = pairs.withColumn("classes", F.expr("if(class IS NULL, array(), classes)"))
+    hot = F.broadcast(_hot_documents(loads))
+    ordinary = pairs.join(hot, "id", "left_anti").repartition(_task_count(widths), "id")
+    return count(ordinary), count(pairs.join(hot, "id", "left_semi"))
+
+
+def _best_of_each_class(counts: DataFrame, k: int) -> DataFrame:
+    """Wide sources add the same to all partners of a class, so only its best ``k`` can place."""
+    if k > short_list_limit(counts):
+        # Spark wouldn't cut so long a list before it brings a hot document into one task.
+        return counts
+    rivals = Window.partitionBy("id", "related_class")
+    place = F.row_number().over(rivals.orderBy(F.desc("shared_sources"), "related_id"))
+    return counts.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
 def _cheapest_wide_tier(citations: DataFrame) -> int:
@@ -75,21 +153,28 @@ def _cheapest_wide_tier(citations: DataFrame) -> int:
     return min(costs, key=costs.get)
 
 
-def _add_wide_sources(narrow_counts: DataFrame, wide: DataFrame, k: int) -> DataFrame:
-    """Add the wide sources to the counts, and the partners that only wide sources bring."""
-    members = scratch.save(_classify(wide), "classes")
+def _add_wide_sources(
+    narrow_pairs: DataFrame,
+    loads: DataFrame,
+    narrow_widths: DataFrame,
+    wide: DataFrame,
+    members: DataFrame,
+    k: int,
+) -> DataFrame:
+    """Count the narrow pairs; add the wide sources, and the partners that only they bring."""
     # One more than k, because a document may be among the first of its own class.
     stand_ins = scratch.save(top_k(members, "class", ["id"], k + 1, "place"), "stand-ins")
     leaders = stand_ins.where("place = 1")
-    overlaps = scratch.save(_class_overlaps(lookup(wide, leaders, "id")), "overlaps")
+    class_sources = scratch.save(lookup(wide, leaders, "id"), "class-sources")
+    overlaps = scratch.save(_class_overlaps(class_sources), "overlaps")
 
     def with_wide_count(pairs: DataFrame) -> DataFrame:
-        """Add ``shared_wide`` to rows of ``class``, ``widest`` and ``related_id``."""
-        classes = members.selectExpr("id AS related_id", "class AS related_class")
-        by_widest = wide.selectExpr("source_id AS widest", "id AS related_id", "1 AS by_widest")
-        pairs = lookup(pairs, classes, "related_id", "left")
+        """Add ``shared_wide`` to rows of ``class``, ``widest`` and ``related_class``."""
+        by_widest = class_sources.selectExpr(
+            "source_id AS widest", "class AS related_class", "1 AS by_widest"
+        )
         pairs = lookup(pairs, overlaps, ["class", "related_class"], "left")
-        pairs = lookup(pairs, by_widest, ["widest", "related_id"], "left")
+        pairs = lookup(pairs, by_widest, ["widest", "related_class"], "left")
         return pairs.withColumn("shared_wide", F.expr("ifnull(overlap, 0) + ifnull(by_widest, 0)"))
 
     first_cited = top_k(wide, "source_id", ["id"], k + 1, "place")
@@ -102,27 +187,29 @@ def _add_wide_sources(narrow_counts: DataFrame, wide: DataFrame, k: int) -> Data
         "related_class",
     )
     offer = ["class", "widest", "related_id"]
-    offers = with_wide_count(via_widest.select(*offer).union(via_others.select(*offer)).distinct())
+    offers = via_widest.select(*offer).union(via_others.select(*offer)).distinct()
+    classes = members.selectExpr("id AS related_id", "class AS related_class")
+    offers = with_wide_count(lookup(offers, classes, "related_id", "left"))
     best_offers = top_k(offers, "class", [F.desc("shared_wide"), "related_id"], k + 1, "place")
-    offered = lookup(members, best_offers.select("class", "related_id"), "class")
-    pairs = (
-        offered.where("id != related_id")
-        .selectExpr("id", "related_id", "0L AS shared_sources")
-        .unionByName(narrow_counts)
-        .groupBy("id", "related_id")
-        .agg(F.sum("shared_sources").alias("shared_narrow"))
-    )
-    return with_wide_count(lookup(pairs, members, "id", "left")).selectExpr(
-        "id", "related_id", "shared_narrow + shared_wide AS shared_sources"
+    best_offers = scratch.save(best_offers.select("class", "related_class", "related_id"), "offers")
+    pairs = narrow_pairs.unionByName(_as_lists(lookup(members, best_offers, "class"), sources=0))
+    ordinary_counts, hot_counts = _count_pairs(pairs, loads, narrow_widths)
+    counts = _best_of_each_class(ordinary_counts, k).union(_best_of_each_class(hot_counts, k))
+    counts = lookup(counts, leaders.select("class", "widest"), "class", "left")
+    return with_wide_count(counts).selectExpr(
+        "id", "related_id", "shared_sources + shared_wide AS shared_sources"
     )
 
 
 def _classify(wide: DataFrame) -> DataFrame:
-    """Each cited document's ``class``, a fingerprint of its wide sources, and the widest."""
-    return wide.groupBy("id").agg(
-        set_fingerprint("source_id").alias("class"),
+    """Each cited document's ``class``, the least id with the same wide sources, and the widest."""
+    cited = wide.groupBy("id").agg(
+        set_fingerprint("source_id").alias("fingerprint"),
         F.expr("max(struct(width, source_id)).source_id AS widest"),
     )
+    cited = scratch.save(cited, "fingerprints")
+    classes = cited.groupBy("fingerprint").agg(F.min("id").alias("class"))
+    return lookup(cited, classes, "fingerprint").select("id", "class", "widest")
 
 
 def _class_overlaps(class_sources: DataFrame) -> DataFrame:
