link_cocitation: find long sources' links without shuffling all links

Symptom: Every link was shuffled to pick out those of the few sources with more than 256 links.
Evidence: At 10 times sf0.1, 399,136 links (7.4 MB) were shuffled to keep 2,515. Spark sized the other side of the join as the whole vertex table, although only 8 of its rows passed the filter.
Fix: Save the long sources first, and split the links by a join and an anti join with that table. Spark now knows its size and broadcasts it only while it is small; nothing is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 486 s, shuffle 1.32 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 743 -> 263 MB; at 6 GB of input CPU 1944 -> 1152 s, shuffle 9.04 -> 3.47 GB, spill 2.20 -> 0.00 GB, read 0.64 -> 0.66 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 1468 -> 436 MB; with hot keys, at 1 GB of input CPU 448 -> 392 s, shuffle 1.26 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 743 -> 263 MB.

@@ -35,17 +35,18 @@ MAX_HOT_DOCUMENTS = 100_000
 def most_cocited(graph: LinkGraph, k: int = 5, max_narrow_links: int = 256) -> DataFrame:
     """For each document, the ``k`` others with the most ``shared_sources``, smaller id first."""
     widths = graph.vertices.selectExpr("id AS source_id", "out_degree AS width")
-    citations = lookup(graph.edges, widths, "source_id").withColumnRenamed("target_id", "id")
     is_short, tier = F.col("width") <= max_narrow_links, F.expr("int(log2(width))")
-    short = citations.where(is_short)
     short_width = min(max_narrow_links, graph.max_out_degree)
     loads = graph.edges.selectExpr("target_id AS id", f"{short_width} AS width")
     if graph.max_out_degree <= max_narrow_links:
-        pairs = _pairs_from_lists(short.withColumn("class", F.lit(None).cast("bigint")))
-        ordinary_counts, hot_counts = _count_pairs(pairs, loads, widths)
+        short = _citations(graph, widths).withColumn("class", F.lit(None).cast("bigint"))
+        ordinary_counts, hot_counts = _count_pairs(_pairs_from_lists(short), loads, widths)
         counts = ordinary_counts.union(hot_counts)
     else:
-        longer = citations.where(~is_short).withColumn("tier", tier)
+        # Saved, so that Spark knows their size and shuffles the links only if they are many.
+        long_sources = scratch.save(widths.where(~is_short), "long-sources")
+        short = _citations(graph, long_sources, "left_anti")
+        longer = _citations(graph, long_sources).withColumn("tier", tier)
         longer = scratch.save(longer.distinct(), "wide-citations")
         is_wide = tier >= _cheapest_wide_tier(longer)
         tiled, wide = longer.where(~is_wide), longer.where(is_wide)
@@ -59,6 +60,10 @@ def most_cocited(graph: LinkGraph, k: int = 5, max_narrow_links: int = 256) -> D
     return best.select("id", "place", "related_id", "shared_sources")
 
 
+def _citations(graph: LinkGraph, sources: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup(graph.edges, sources, "source_id", how).withColumnRenamed("target_id", "id")
+
+
 def _pairs_from_lists(citations: DataFrame) -> DataFrame:
     """One row per citation, with all targets of its source as ``partners``, and their classes."""
     cited = F.collect_set(F.struct("id", "class")).alias("cited")

@@ -6,6 +6,7 @@ import pytest
 from rookmill.operators import cocitation
 from rookmill.operators.cocitation import most_cocited
 from rookmill.operators.graph import build_graph
+from rookmill.sources import scratch
 from rookmill.sources.tables import small_table
 from tests.brute_force.graph import Graph
 from tests.support import assert_rows, plan_of, rows_of, saved_tables, settings, table
@@ -69,6 +70,22 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     assert ", 30), REPARTITION_BY_NUM" in plan_of(most_cocited(graph))
 
 
+def test_links_are_not_shuffled_to_find_those_of_a_few_long_sources(spark, monkeypatch):
+    ids = range(20_000)
+    graph = graph_of(spark, ids, [(0, n) for n in range(300)] + [(n, n + 1) for n in ids])
+    save, plans = scratch.save, {}
+
+    def save_and_note_plan(frame, label):
+        plans[label] = plan_of(frame)
+        return save(frame, label)
+
+    monkeypatch.setattr(scratch, "save", save_and_note_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        most_cocited(graph)
+    assert "BroadcastHashJoin" in plans["wide-citations"]
+    assert "SortMergeJoin" not in plans["wide-citations"]
+
+
 def test_lists_too_long_to_cut_early_are_exact(spark):
     ids = range(40)
     links = links_of(random_targets(ids, [30, 20] + [5] * 20))
